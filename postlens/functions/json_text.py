@@ -18,8 +18,12 @@ def widest_object(value: Column) -> Column:
 
     Bytes that are not valid UTF-8 are dropped, as is the replacement character itself.
     """
-    decoded = F.replace(F.make_valid_utf8(value.cast("string")), F.lit("\ufffd"))
-    return F.nullif(F.regexp_extract(decoded, r"(?s)^[^{]*+(\{.*\})", 1), F.lit(""))
+    # Only the framing at either end is searched, and positions count bytes.
+    raw = value.cast("string")
+    before = F.octet_length(F.substring_index(raw, "{", 1))
+    size = F.octet_length(value) - before - F.octet_length(F.substring_index(raw, "}", -1))
+    inside = F.substr(value, before + 1, size).cast("string")
+    return F.when(size > 0, F.replace(F.make_valid_utf8(inside), F.lit("\ufffd")))
 
 
 def scrub_line_breaks(json: Column) -> Column:
@@ -35,7 +39,11 @@ def mask_surrogate_escapes(json: Column) -> Column:
 
     Spark decodes half an emoji as ``?``, which would pass for a question mark in the text.
     """
-    return F.regexp_replace(json, r"\\(?<!\\\\)((?:\\\\)*+)u[dD](?=[89a-fA-F])", r"\\$1ue")
+    masked = json
+    # Escaped backslashes are respelt first, so that what follows one is not taken for an escape.
+    for escape, replacement in ((r"\\", r"\u005c"), (r"\ud", r"\ue"), (r"\uD", r"\ue")):
+        masked = F.replace(masked, F.lit(escape), F.lit(replacement))
+    return F.when(F.contains(json, F.lit(r"\u")), masked).otherwise(json)
 
 
 def parse_json(text: Column, schema: Schema) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from postlens.models.forest import Forest
 from postlens.operators.sampling import SPLIT_SEED, add_random_ranks
-from postlens.runtime import local_frame
+from postlens.runtime import local_frame, shuffle_partitions
 
 _IMPORTANCE = {
     "feature": "STRING",
@@ -125,7 +125,7 @@ def _shuffled_variants(
     variants = f"sequence(0, if(repeat = 0, 0, {len(features) - 1}))"
     mixed = [f"if(shuffled = {i}, lent[{i}], own.lent[{i}]) AS {f}" for i, f in enumerate(features)]
     # The rows multiply after this shuffle, so Spark must not merge its partitions by their size.
-    tasks = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(examples.sparkSession)
     return (
         add_random_ranks(copies, ids, "repeat", seed)
         .repartition(tasks, "rank")

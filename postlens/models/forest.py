@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from postlens import schemas
-from postlens.operators.relational import evaluate_once
+from postlens.operators.relational import evaluate_once, join_per_key
+from postlens.runtime import shuffle_partitions
 
 # Up to this size a forest is written into the query plan; a larger one is joined, level by level.
 MAX_INLINE_NODES = 6_000
@@ -89,7 +90,7 @@ class Forest:
     def leaves_reached(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per input row and tree: ``keep``, ``tree_no`` and the leaf's ``node_no``."""
         if self._inline is None:
-            return self._descend(rows, keep)
+            return self._descend(rows, keep).select(*keep, *_NODE)
         leaves = f"array({', '.join(self._tree_expressions('node_no'))})"
         return (
             self._project(rows, {"leaves": leaves})
@@ -154,31 +155,32 @@ class Forest:
 
     def _descend(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Walk every tree with one join per level. The levels where rows crowd are the smallest."""
+        # One number for a node of any tree is a much faster join key than two.
+        span = 2 << self._depth
+        place = F.expr(f"tree_no * {span}L + node_no")
+        nodes = self.nodes.withColumn("place", place).drop(*_NODE)
         walkers = rows.withColumn("vector", F.array(*self.features)).selectExpr(
             *keep, "vector", f"explode({self._tree_array()}) AS tree_no", "1L AS node_no"
         )
+        step = "coalesce(2 * node_no + int(vector[feature_no] > threshold), node_no) AS node_no"
         for level in range(self._depth):
-            splits = self.nodes.where(f"NOT is_leaf AND shiftright(node_no, {level}) = 1")
-            walkers = walkers.join(splits, _NODE, "left").selectExpr(
-                *keep,
-                "vector",
-                "tree_no",
-                "coalesce(2 * node_no + int(vector[feature_no] > threshold), node_no) AS node_no",
-            )
-        return walkers.drop("vector")
+            splits = nodes.where(f"NOT is_leaf AND shiftright(place % {span}L, {level}) = 1")
+            at_splits = walkers.withColumn("place", place).join(splits, "place", "left")
+            walkers = at_splits.selectExpr(*keep, "vector", "tree_no", step)
+        return walkers.withColumn("place", place).join(nodes.where("is_leaf"), "place")
 
     def _join_leaf_sums(self, rows: DataFrame, sums: Mapping[str, str]) -> DataFrame:
+        # Rows with the same features are walked once, under a digest of those features.
+        keyed = rows.withColumn("digest", F.unhex(F.md5(F.to_json(F.array(*self.features)))))
+        distinct = keyed.select("digest", *self.features).distinct().dropna()
+        # The rows multiply by the trees, so Spark must not merge partitions by their size.
+        spread = distinct.repartition(shuffle_partitions(rows.sparkSession), "digest")
         totals = [
             F.sum(column).cast(schemas.FOREST_NODE[column]).alias(name)
             for name, column in sums.items()
         ]
-        per_vector = (
-            self._descend(rows.select(*self.features).distinct().dropna(), self.features)
-            .join(self.nodes.where("is_leaf"), _NODE)
-            .groupBy(*self.features)
-            .agg(*totals)
-        )
-        return rows.join(per_vector, self.features, "left").select(*rows.columns, *sums)
+        per_digest = self._descend(spread, ["digest"]).groupBy("digest").agg(*totals)
+        return join_per_key(keyed, per_digest, "digest", "left").drop("digest")
 
 
 def _literal(number: int | float) -> str:

@@ -10,10 +10,11 @@ from postlens.models.forest import Forest
 from postlens.operators.documents import build_sentiment_docs
 from postlens.operators.features import featurize
 from postlens.operators.lexicon import Lexicon
-from postlens.operators.messages import winning_posts
+from postlens.operators.messages import accepted_posts
 from postlens.runtime import run_together
 from postlens.sources.corpus import read_lexicon_lines
 from postlens.sources.files import Folder
+from postlens.sources.inputs import read_parquet
 
 _DESCRIPTION = "model.json"
 
@@ -39,7 +40,7 @@ class SentimentModel:
         else:
             nodes_path = f"{path}/nodes"
             features = json.loads(folder.read(_DESCRIPTION))["features"]
-        nodes = spark.read.schema(schemas.ddl(schemas.FOREST_NODE)).parquet(nodes_path)
+        nodes = read_parquet(spark, nodes_path, schemas.FOREST_NODE)
         lines = read_lexicon_lines(spark, lexicon_path or f"{path}/lexicon")
         return cls(
             *run_together(spark, lambda: Lexicon.from_lines(lines), lambda: Forest(nodes, features))
@@ -64,9 +65,9 @@ class SentimentModel:
         return voted.drop(*schemas.FEATURES)
 
     def score_messages(self, extracted: DataFrame) -> DataFrame:
-        """From the rows of ``extract_scoring_fields``, the sentiment document of each post.
+        """From the rows of ``extract_scoring_fields``, a sentiment document for each that is ok.
 
         The columns that order messages stay, as the document's version.
         """
-        scored = self.score(winning_posts(extracted))
+        scored = self.score(accepted_posts(extracted))
         return build_sentiment_docs(scored, keep=list(schemas.MESSAGE_ORDER))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.analyzers import ANALYZERS, field_tokens, whole_value
-from postlens.operators.relational import top_k_per_group
+from postlens.operators.relational import join_per_key, top_k_per_group
 from postlens.runtime import materialize
 
 _FACET = ["field_name", "facet_value"]
@@ -43,8 +43,7 @@ def facet_hits(hits: DataFrame, docs: DataFrame, facets: Sequence[str]) -> DataF
     hit_docs = materialize(
         hits.select("search_id", "id").join(docs, "id").select("search_id", *facets), "hits"
     )
-    return (
-        _count_values(hit_docs, facets, "search_id")
-        .join(hit_docs.groupBy("search_id").count(), "search_id")
-        .selectExpr("search_id", *_FACET, "documents", "documents / count AS share")
+    counts = _count_values(hit_docs, facets, "search_id")
+    return join_per_key(counts, hit_docs.groupBy("search_id").count(), "search_id").selectExpr(
+        "search_id", *_FACET, "documents", "documents / count AS share"
     )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from postlens.runtime import cached, materialize
+from postlens.operators.relational import join_per_key
+from postlens.runtime import cached, materialize, shuffle_partitions
 
 # An account's outgoing links are spread over shards of about this many.
 LINKS_PER_SHARD = 100_000
@@ -31,7 +32,6 @@ def influence(
     base is whatever brings the total back to 1, so only the received part has to be stored. Links
     are partitioned once; an iteration moves one row per account.
     """
-    spark = links.sparkSession
     links = materialize(links, "links")
     counted = Observation()
     accounts = materialize(
@@ -56,7 +56,7 @@ def influence(
             "shards",
             f"{damping!r}D * weight / given AS share",
         )
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *shard)
+        .repartition(shuffle_partitions(links.sparkSession), *shard)
     )
     base = 1 / size
     received = accounts.selectExpr("account", "shards", "0D AS amount").limit(0)
@@ -102,8 +102,8 @@ def communities(pairs: DataFrame) -> DataFrame:
     while not _all_stars(pairs):
         pairs = materialize(_small_star(_large_star(pairs)), "pairs")
     sizes = pairs.groupBy("low").agg(F.expr("count(*) + 1 AS members"))
-    rays = pairs.join(sizes, "low").selectExpr("high AS account", "low AS community", "members")
-    return rays.union(sizes.select("low", "low", "members"))
+    rays = join_per_key(pairs, sizes, "low").select("high", "low", "members")
+    return rays.union(sizes.select("low", "low", "members")).toDF("account", "community", "members")
 
 
 def _all_stars(pairs: DataFrame) -> bool:
@@ -120,14 +120,15 @@ def _all_stars(pairs: DataFrame) -> bool:
 def _large_star(pairs: DataFrame) -> DataFrame:
     """Link each account's greater neighbours to the least name next to it, or to itself."""
     least = pairs.groupBy("high").agg(F.min("low")).toDF("low", "least")
-    return pairs.join(least, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+    linked = join_per_key(pairs, least, "low", "left")
+    return linked.selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
     """Link each account and its smaller neighbours to the least of them."""
     least = pairs.groupBy("high").agg(F.expr("min(low) AS least"))
     return (
-        pairs.join(least, "high")
+        join_per_key(pairs, least, "high")
         .selectExpr("if(low = least, high, low) AS high", "least AS low")
         .distinct()
     )

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from postlens.operators.relational import join_per_key
+
 LANGUAGES = ("en", "ms")
 
 # Up to this size a lexicon is written into the query plan; a larger one is joined.
@@ -91,7 +93,7 @@ class Lexicon:
             .agg(F.collect_list("score").alias(scores))
         )
         return (
-            keyed.join(found, "words_key", "left")
+            join_per_key(keyed, found, "words_key", "left")
             .withColumn(scores, F.when(F.isnotnull(words), F.coalesce(scores, F.array())))
             .drop("words_key")
         )

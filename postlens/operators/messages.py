@@ -73,12 +73,15 @@ def extract_scoring_fields(messages: DataFrame) -> DataFrame:
     return judged.withColumns({name: F.expr(f"if(status = 'ok', {name}, NULL)") for name in fields})
 
 
-def winning_posts(extracted: DataFrame) -> DataFrame:
-    """From the rows of ``extract_scoring_fields``, each post's last usable message, with time keys."""
-    accepted = extracted.where("status = 'ok'").select(
-        "id", "created_instant", "text", *schemas.MESSAGE_ORDER
-    )
-    return add_calendar_keys(latest_per_key(accepted, ["id"], schemas.MESSAGE_ORDER))
+def accepted_posts(extracted: DataFrame) -> DataFrame:
+    """The ``ok`` rows of ``extract_scoring_fields``, with their local time keys."""
+    accepted = extracted.where("status = 'ok'")
+    return add_calendar_keys(accepted.select("id", "created_instant", "text", *schemas.MESSAGE_ORDER))
+
+
+def last_per_post(rows: DataFrame) -> DataFrame:
+    """For each ``id``, the row that came from the latest message."""
+    return latest_per_key(rows, ["id"], schemas.MESSAGE_ORDER)
 
 
 def without_accepted_bytes(messages: DataFrame) -> DataFrame:

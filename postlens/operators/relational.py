@@ -36,6 +36,18 @@ def latest_per_key(rows: DataFrame, key: Iterable[str], version: Iterable[str])
     return top_k_per_group(rows, key, map(F.desc, version), 1).drop("rank_no")
 
 
+def join_per_key(
+    rows: DataFrame, per_key: DataFrame, key: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows whose key may be hot with an aggregate that has one row per key.
+
+    Spark splits a skewed join only when both sides come straight from a shuffle, and it would join
+    such an aggregate where it was computed. Rebalancing moves it, and reveals its true size in case
+    it is small enough to broadcast.
+    """
+    return rows.join(per_key.hint("rebalance"), key, how)
+
+
 def explode_with_positions(rows: DataFrame, array: str, value: str) -> DataFrame:
     """Replace an array without nulls by one row per distinct ``value`` and its ``positions``.
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.analyzers import ANALYZERS, field_tokens, query_tokens
-from postlens.operators.relational import explode_with_positions, top_k_per_group
+from postlens.operators.relational import explode_with_positions, join_per_key, top_k_per_group
 from postlens.runtime import materialize
 
 _TERM = ["field_name", "term"]
@@ -118,9 +118,9 @@ def rank_matches(docs: DataFrame, searches: DataFrame, field: str, k: int) -> Da
         .select("term", F.pow(1 + F.ln(total / (F.col("count") + 1)), 2).alias("rarity"))
     )
     scored = (
-        frequencies.join(terms, "term")
+        join_per_key(frequencies, rarity, "term")
+        .join(terms, "term")
         .where(_WITHIN_DATES)
-        .join(rarity, "term")
         .groupBy("search_id", "id", "needed")
         .agg(F.expr("count(*) AS found"), F.expr("sum(sqrt(tf / field_length) * rarity) AS score"))
         .where("found >= needed")

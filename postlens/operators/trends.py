@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.times import day_number
-from postlens.operators.relational import top_k_per_group
+from postlens.operators.relational import join_per_key, top_k_per_group
 from postlens.runtime import materialize
 
 # The pairs of a long tag list are produced in slices of this many first tags, in separate tasks.
@@ -141,7 +141,7 @@ def hashtag_pairs(posts: DataFrame) -> DataFrame:
     firsts = tag_lists.selectExpr(
         "*", f"posexplode(slice(tags, slice_start, {_TAGS_PER_SLICE})) AS (step, tag_a)"
     )
-    totals = firsts.groupBy("tag_a").agg(F.expr("sum(count) AS posts_a"))
+    totals = firsts.groupBy("tag_a").sum("count")
     pairs = (
         firsts.selectExpr(
             "tag_a", "explode(slice(tags, slice_start + step + 1, size(tags))) AS tag_b", "count"
@@ -149,8 +149,7 @@ def hashtag_pairs(posts: DataFrame) -> DataFrame:
         .groupBy("tag_a", "tag_b")
         .agg(F.expr("sum(count) AS posts"))
     )
-    return (
-        pairs.join(totals, "tag_a")
-        .join(totals.toDF("tag_b", "posts_b"), "tag_b")
-        .selectExpr("tag_a", "tag_b", "posts", "posts / (posts_a + posts_b - posts) AS jaccard")
-    )
+    for side in ("a", "b"):
+        pairs = join_per_key(pairs, totals.toDF(f"tag_{side}", f"posts_{side}"), f"tag_{side}")
+    jaccard = "posts / (posts_a + posts_b - posts) AS jaccard"
+    return pairs.selectExpr("tag_a", "tag_b", "posts", jaccard)

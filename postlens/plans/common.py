@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from postlens.models.sentiment import SentimentModel
-from postlens.models.training import usable_examples
+from postlens.models.training import train_on_all, usable_examples
 from postlens.operators import documents, messages, posts
 from postlens.operators.lexicon import Lexicon
+from postlens.runtime import scratch_folder
 from postlens.sources.inputs import read_spread, read_table, table_path
 from postlens.sources.landing import is_finished
 
@@ -22,9 +23,16 @@ def saved_model(spark: SparkSession, data_dir: str) -> SentimentModel:
     )
 
 
+def retrained_model(spark: SparkSession, data_dir: str) -> SentimentModel:
+    """A model fitted on all examples, as loaded from the files that it was saved to."""
+    path = scratch_folder(spark, "model")
+    train_on_all(labelled_texts(spark, data_dir), lexicon(spark, data_dir), path)
+    return SentimentModel.load(spark, path)
+
+
 def labelled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All labelled texts, ready for heavy per-row work."""
-    return read_spread(spark, data_dir, "labelled_texts", "*")
+    return read_spread(spark, data_dir, "labelled_texts")
 
 
 def examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +42,7 @@ def examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``arrival_no`` and ``text`` of every delivery, ready for heavy per-row work."""
-    return read_spread(spark, data_dir, "staged_posts", "arrival_no", "text")
+    return read_spread(spark, data_dir, "staged_posts").select("arrival_no", "text")
 
 
 def latest_posts(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
@@ -43,20 +51,26 @@ def latest_posts(spark: SparkSession, data_dir: str, *columns: Column | str) ->
 
 
 def posts_with_text(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
-    """``latest_posts`` with ``text``, without the posts whose last delivery has none."""
-    return latest_posts(spark, data_dir, "text", *columns).where("text IS NOT NULL")
+    """``latest_posts`` that have a ``text``, ready for heavy per-row work on it."""
+    staged = read_spread(spark, data_dir, "staged_posts", "id")
+    return posts.latest_posts(staged, "text", *columns).where("text IS NOT NULL")
 
 
 def extracted_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic message with its scoring fields and status."""
-    return messages.extract_scoring_fields(read_spread(spark, data_dir, "topic_messages", "*"))
+    return messages.extract_scoring_fields(read_spread(spark, data_dir, "topic_messages"))
+
+
+def topic_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post in the topic that can be scored, as its latest message has it."""
+    return messages.last_per_post(messages.accepted_posts(extracted_messages(spark, data_dir)))
 
 
 def finished_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of the finished landing files."""
-    return read_spread(spark, data_dir, "landing_lines", "*").where(is_finished())
+    return read_spread(spark, data_dir, "landing_lines").where(is_finished())
 
 
 def live_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest valid version of every submitted search document."""
-    return documents.live_docs(read_table(spark, data_dir, "index_updates"))
+    return documents.live_docs(read_spread(spark, data_dir, "index_updates", "id"))

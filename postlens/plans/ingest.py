@@ -85,7 +85,7 @@ def archive_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line parsed into the ten post fields, or marked as malformed."""
-    scanned = posts.scan_posts(read_spread(spark, data_dir, "landing_lines", *schemas.FILE_LINE))
+    scanned = posts.scan_posts(read_spread(spark, data_dir, "landing_lines"))
     return scanned.select("file_name", "line_no", "malformed", *schemas.POST)
 
 

@@ -29,9 +29,9 @@ def _mention_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How positive and negative each local hour was, from raw messages and the lexicons alone."""
-    winners = messages.winning_posts(common.extracted_messages(spark, data_dir))
-    scored = features.language_features(winners, common.lexicon(spark, data_dir))
-    return trends.hourly_polarity(scored)
+    accepted = messages.accepted_posts(common.extracted_messages(spark, data_dir))
+    scored = features.language_features(accepted, common.lexicon(spark, data_dir))
+    return trends.hourly_polarity(messages.last_per_post(scored))
 
 
 def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

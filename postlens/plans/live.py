@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from postlens import schemas
 from postlens.models.sentiment import SentimentModel
 from postlens.plans import common
-from postlens.plans.training import retrained_model
 from postlens.runtime import scratch_folder, unique_name
-from postlens.sources.inputs import read_table, stream_table
+from postlens.sources.inputs import read_table, stream_spread, stream_table
 from postlens.sources.landing import is_finished
 from postlens.streaming.activity import AuthorBursts, HashtagWindows
 from postlens.streaming.deployment import Deployment
@@ -25,7 +24,7 @@ def _score_topic(spark: SparkSession, data_dir: str, model: SentimentModel) -> D
     collection = SentimentCollection(spark, f"{folder}/documents")
     quarantine = Quarantine(spark, f"{folder}/quarantine")
     scorer = LiveScorer(model, collection, quarantine, f"{folder}/checkpoint")
-    scorer.drain(stream_table(spark, data_dir, "topic_messages"))
+    scorer.drain(stream_spread(spark, data_dir, "topic_messages"))
     return collection.read().select(*schemas.SENTIMENT_DOCUMENT)
 
 
@@ -36,7 +35,7 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_and_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a new model, then score the topic with the saved files."""
-    return _score_topic(spark, data_dir, retrained_model(spark, data_dir))
+    return _score_topic(spark, data_dir, common.retrained_model(spark, data_dir))
 
 
 def feed_to_collections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +70,7 @@ def stream_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live count of positive and negative posts per local hour."""
     model = common.saved_model(spark, data_dir)
     job = HourlySentiment(spark, scratch_folder(spark, "hourly_sentiment"), model)
-    job.drain(stream_table(spark, data_dir, "topic_messages"))
+    job.drain(stream_spread(spark, data_dir, "topic_messages"))
     return job.read()
 
 
@@ -79,8 +78,8 @@ def stream_enrich_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live sentiment of each post, joined with its author, client and hashtags."""
     model = common.saved_model(spark, data_dir)
     job = SentimentEnricher(spark, scratch_folder(spark, "enriched_sentiment"), model)
-    lines = stream_table(spark, data_dir, "landing_lines").where(is_finished())
-    job.drain(job.both(stream_table(spark, data_dir, "topic_messages"), lines))
+    lines = stream_spread(spark, data_dir, "landing_lines").where(is_finished())
+    job.drain(job.both(stream_spread(spark, data_dir, "topic_messages"), lines))
     return job.read()
 
 
@@ -115,5 +114,5 @@ def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the saved searches raise on arriving documents."""
     searches = read_table(spark, data_dir, "saved_searches")
     job = SearchAlerts(spark, scratch_folder(spark, "alerts"), searches)
-    job.drain(stream_table(spark, data_dir, "index_updates"))
+    job.drain(stream_spread(spark, data_dir, "index_updates"))
     return job.alerts.read()

@@ -9,6 +9,7 @@ from postlens.models import evaluation
 from postlens.models.rescoring import ScoreStore
 from postlens.models.training import stored_features
 from postlens.operators.features import featurize
+from postlens.operators.messages import last_per_post
 from postlens.plans import common
 from postlens.runtime import scratch_folder
 from postlens.sources.delivery import FolderReceiver, deliver, read_received
@@ -70,7 +71,7 @@ def build_sentiment_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment document of every post in the topic, scored in one batch."""
     model = common.saved_model(spark, data_dir)
     docs = model.score_messages(common.extracted_messages(spark, data_dir))
-    return docs.select(*schemas.SENTIMENT_DOCUMENT)
+    return last_per_post(docs).select(*schemas.SENTIMENT_DOCUMENT)
 
 
 def write_doc_batches(spark: SparkSession, data_dir: str) -> DataFrame:

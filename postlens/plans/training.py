@@ -4,7 +4,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.models import experiments, ngram_bayes, out_of_bag, training
-from postlens.models.sentiment import SentimentModel
 from postlens.operators import sampling
 from postlens.operators.features import featurize
 from postlens.plans import common
@@ -41,7 +40,7 @@ def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the label and features of the whole corpus as CSV, and read that back."""
     folder = scratch_folder(spark, "training_set")
     training.prepare_training_set(
-        read_spread(spark, data_dir, "corpus_lines", "*"),
+        read_spread(spark, data_dir, "corpus_lines"),
         common.lexicon(spark, data_dir),
         f"{folder}/features",
         Quarantine(spark, f"{folder}/quarantine"),
@@ -70,22 +69,14 @@ def split_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a forest on 70% of the corpus, save and reload it, and predict every line with it."""
-    corpus = read_spread(spark, data_dir, "corpus_lines", "*")
+    corpus = read_spread(spark, data_dir, "corpus_lines")
     path = scratch_folder(spark, "model")
     return training.train_and_test(corpus, common.lexicon(spark, data_dir), path).rows
 
 
-def retrained_model(spark: SparkSession, data_dir: str) -> SentimentModel:
-    """A model fitted on all examples, as loaded from the files that it was saved to."""
-    path = scratch_folder(spark, "model")
-    labelled = common.labelled_texts(spark, data_dir)
-    training.train_on_all(labelled, common.lexicon(spark, data_dir), path)
-    return SentimentModel.load(spark, path)
-
-
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the production forest on all examples, and list the nodes that were saved."""
-    return retrained_model(spark, data_dir).forest.nodes
+    return common.retrained_model(spark, data_dir).forest.nodes
 
 
 def select_and_refit(spark: SparkSession, data_dir: str) -> DataFrame:

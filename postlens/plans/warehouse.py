@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens import schemas
-from postlens.operators import documents, messages, posts
+from postlens.operators import documents, posts
 from postlens.operators.relational import latest_per_key
 from postlens.plans import common
 from postlens.runtime import materialize, scratch_folder, unique_name
 from postlens.sources.inputs import read_spread, read_table
 from postlens.sources.landing import LandingFolder
 from postlens.sources.table import Load
-from postlens.streaming.loader import Warehouse, WarehouseLoader
+from postlens.streaming.loader import WarehouseLoader
 from postlens.warehouse import maintenance
 from postlens.warehouse.catalog import SqlFactTable
 from postlens.warehouse.collections import search_docs
 from postlens.warehouse.fact import FactTable, fact_rows
+from postlens.warehouse.layout import Warehouse
 
 # Plans that show successive loads cut the staged posts at this landing time.
 SECOND_LOAD_FROM = "2016-03-09 00:00:00Z"
@@ -129,7 +130,7 @@ def backfill_missing_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the gaps of the landing files' fact table from the topic, and count each day's gain."""
     fact = _new_fact_table(spark)
     fact.load(fact_rows(posts.file_deliveries(common.finished_lines(spark, data_dir))))
-    maintenance.backfill(fact, read_spread(spark, data_dir, "topic_messages", "*"))
+    maintenance.backfill(fact, read_spread(spark, data_dir, "topic_messages"))
     return (
         fact.read()
         .withColumn("is_new", F.col("origin") == posts.RESTORED)
@@ -147,5 +148,4 @@ def reconcile_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check by day that the landing files and the topic give documents for the same posts."""
     submitted = search_docs(posts.file_deliveries(common.finished_lines(spark, data_dir)))
     searchable = latest_per_key(documents.valid_docs(submitted), ["id"], schemas.LINEAGE)
-    scorable = messages.winning_posts(common.extracted_messages(spark, data_dir))
-    return documents.reconcile(searchable, scorable)
+    return documents.reconcile(searchable, common.topic_posts(spark, data_dir))

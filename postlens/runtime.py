@@ -72,6 +72,11 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     return [future.result() for future in futures]
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for shuffles that Spark must not coalesce."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
     """A DataFrame of a few tuples. It goes through Arrow, so no Python worker has to start."""
     columns = dict(zip(schema, zip(*rows)))

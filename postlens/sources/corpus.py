@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postlens import schemas
 from postlens.operators.relational import evaluate_once
 from postlens.sources.files import Folder
+from postlens.sources.inputs import read_parquet
 from postlens.sources.text_files import read_lines
 
 HEADER = "id,sentiment,text"
@@ -40,6 +41,6 @@ def parse_labelled_lines(lines: DataFrame) -> DataFrame:
 def read_lexicon_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of word lists, from a folder of ``<lang>.txt`` files or from a Parquet table."""
     if not Folder(spark, path).find("*.txt"):
-        return spark.read.schema(schemas.ddl(schemas.LEXICON_LINE)).parquet(path)
+        return read_parquet(spark, path, schemas.LEXICON_LINE)
     lang = F.regexp_replace("file_name", r"\.txt\z", "")
     return read_lines(spark, f"{path}/*.txt").select(lang.alias("lang"), "line_no", "line")

@@ -62,6 +62,12 @@ class FolderReceiver:
         files.move(draft, f"{folder}/{batch_id}.json")
 
 
+def open_receiver(location: str) -> Receiver:
+    """The receiver at an HTTP address, or in the folder at any other location."""
+    is_address = urlparse(location).scheme in ("http", "https")
+    return HttpReceiver(location) if is_address else FolderReceiver(location)
+
+
 def read_received(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
     """The documents that a ``FolderReceiver`` holds, each with ``batch_id`` and ``batch_size``."""
     Folder(spark, path).make()

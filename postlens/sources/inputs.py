@@ -28,20 +28,29 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_parquet(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
+    """A Parquet file or folder, under a declared schema."""
+    return spark.read.schema(schemas.ddl(schema)).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table."""
-    return spark.read.schema(schemas.ddl(INPUT_SCHEMAS[name])).parquet(table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name), INPUT_SCHEMAS[name])
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
-    """Some columns of an input table, for work that costs much more per row than reading it.
+def read_spread(spark: SparkSession, data_dir: str, name: str, *by: str) -> DataFrame:
+    """An input table, for work that costs much more per row than reading it.
 
-    A table too small to give most cores a split is dealt out over them. Others are not shuffled.
+    A table too small to give most cores a split is dealt out over them, ``by`` the key that it will
+    be grouped on next, if any. Larger tables are not shuffled.
     """
-    rows = read_table(spark, data_dir, name).select(*columns)
-    cores = spark.sparkContext.defaultParallelism
-    _, size = Folder(spark, table_path(data_dir, name)).usage()
-    return rows.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES // 2 else rows
+    return _spread(read_table(spark, data_dir, name), table_path(data_dir, name), *by)
+
+
+def _spread(rows: DataFrame, path: str, *by: str) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    _, size = Folder(rows.sparkSession, path).usage()
+    return rows.repartition(cores, *by) if size < cores * _SMALLEST_SPLIT_BYTES // 2 else rows
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
@@ -59,3 +68,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream, from its beginning."""
     # A file stream refuses the path of a single file, but takes a glob for a file or a folder.
     return stream_parquet(spark, table_path(data_dir, f"{{{name}}}"), INPUT_SCHEMAS[name])
+
+
+def stream_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream, dealt out over the cores as by ``read_spread``."""
+    return _spread(stream_table(spark, data_dir, name), table_path(data_dir, name))

@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from postlens import schemas
 from postlens.sources.files import Folder
-from postlens.sources.inputs import stream_parquet
+from postlens.sources.inputs import read_parquet, stream_parquet
 
 PARTITIONS = 20
 _KAFKA_SCHEME = "kafka://"
@@ -20,6 +20,9 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest on, with the columns of ``schemas.MESSAGE``."""
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The messages that are retained now, as a batch."""
+
     def writer(self, encoded_posts: DataFrame) -> DataStreamWriter:
         """A writer that publishes a stream of ``arrival_no`` and ``msg_value``."""
 
@@ -41,8 +44,7 @@ class FolderTopic:
         return stream_parquet(spark, self.path, schemas.MESSAGE)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The messages published so far."""
-        return spark.read.schema(schemas.ddl(schemas.MESSAGE)).parquet(self.path)
+        return read_parquet(spark, self.path, schemas.MESSAGE)
 
     def writer(self, encoded_posts: DataFrame) -> DataStreamWriter:
         messages = encoded_posts.selectExpr(
@@ -65,8 +67,14 @@ class KafkaTopic:
     partitions: int = PARTITIONS
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        return self._subscribe(spark.readStream)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._subscribe(spark.read)
+
+    def _subscribe(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return self.from_records(
-            spark.readStream.format("kafka")
+            reader.format("kafka")
             .option("kafka.bootstrap.servers", self.brokers)
             .options(subscribe=self.name, startingOffsets="earliest")
             .load()

@@ -12,9 +12,10 @@ from postlens.sources.landing import LandingFolder
 from postlens.sources.topic import FolderTopic, Topic
 from postlens.streaming.collector import start_collector
 from postlens.streaming.lander import Lander
-from postlens.streaming.loader import DATABASE, Warehouse, WarehouseLoader
+from postlens.streaming.loader import WarehouseLoader
 from postlens.streaming.scorer import LiveScorer
 from postlens.warehouse.collections import SentimentCollection
+from postlens.warehouse.layout import DATABASE, Warehouse
 from postlens.warehouse.quarantine import LoadReport, Quarantine
 
 

@@ -1,6 +1,6 @@
 """The warehouse load: landing files feed the fact table, the search collection and the archive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens import schemas
@@ -10,26 +10,11 @@ from postlens.sources.landing import LandingFolder
 from postlens.sources.table import Load
 from postlens.sources.text_files import number_lines
 from postlens.streaming.job import StreamJob
-from postlens.warehouse.archive import Archive, archive_date
-from postlens.warehouse.catalog import SqlFactTable
-from postlens.warehouse.collections import SearchCollection, missing_field_reason
-from postlens.warehouse.fact import FactTable, fact_rows
-from postlens.warehouse.quarantine import LoadReport, Quarantine
-
-DATABASE = "postlens"
-
-
-class Warehouse:
-    """The tables that the load feeds, under one folder and one SQL database name."""
-
-    def __init__(self, spark: SparkSession, path: str, database: str = DATABASE):
-        self.spark = spark
-        self.path = path
-        self.fact = FactTable(spark, f"{path}/fact")
-        self.sql_fact = SqlFactTable(self.fact, database)
-        self.documents = SearchCollection(spark, f"{path}/documents")
-        self.archive = Archive(spark, f"{path}/archive")
-        self.quarantine = Quarantine(spark, f"{path}/quarantine")
+from postlens.warehouse.archive import archive_date
+from postlens.warehouse.collections import missing_field_reason
+from postlens.warehouse.fact import fact_rows
+from postlens.warehouse.layout import Warehouse
+from postlens.warehouse.quarantine import LoadReport
 
 
 class WarehouseLoader(StreamJob):
@@ -60,10 +45,10 @@ class WarehouseLoader(StreamJob):
                 documents.build_search_docs(lines, keep=[*schemas.LINEAGE, "malformed", "line"])
             )
             reason = F.when(F.col("malformed"), "malformed").otherwise(missing_field_reason())
-            report = LoadReport.count(docs, reason)
             archived = lines.withColumn("archive_date", archive_date(F.current_timestamp()))
-            run_together(
+            report, *_ = run_together(
                 self.spark,
+                lambda: LoadReport.count(docs, reason),
                 lambda: warehouse.fact.load(fact_rows(lines.where("NOT malformed")), load),
                 lambda: warehouse.archive.append(archived, load),
                 lambda: warehouse.quarantine.reject(docs, reason, F.col("line"), load),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postlens import schemas
 from postlens.models.sentiment import SentimentModel
 from postlens.operators import documents
-from postlens.operators.messages import extract_scoring_fields
+from postlens.operators.messages import extract_scoring_fields, last_per_post
 from postlens.operators.posts import file_deliveries
 from postlens.runtime import cached, run_together
 from postlens.sources.keyed import KeyedTable, Tally
@@ -43,7 +43,7 @@ class HourlySentiment(StreamJob):
         self.hours = Tally(spark, f"{path}/hours", _HOURLY_COUNT, _HOUR)
 
     def process(self, batch: DataFrame, load: Load) -> None:
-        with cached(_score(batch, self.model)) as arrived:
+        with cached(last_per_post(_score(batch, self.model))) as arrived:
             # The message order leads each struct, so the later delivery is the greater struct.
             post = F.struct(*schemas.MESSAGE_ORDER, *_HOUR, "sentiment")
             before = self.counted.lookup(arrived).select("id", post.alias("old"))

@@ -13,6 +13,10 @@ from postlens.sources.inputs import read_parquet, stream_parquet
 PARTITIONS = 20
 _KAFKA_SCHEME = "kafka://"
 
+# Spark delivers a partition column last. A stream that starts on an empty folder cannot discover
+# that, and would mix up the columns of its batches unless they are declared in this order.
+_FOLDER_COLUMNS = dict(sorted(schemas.MESSAGE.items(), key=lambda c: c[0] == "topic_partition"))
+
 
 class Topic(Protocol):
     """Somewhere to publish messages and read them again."""
@@ -41,7 +45,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         Folder(spark, self.path).make()
-        return stream_parquet(spark, self.path, schemas.MESSAGE)
+        return stream_parquet(spark, self.path, _FOLDER_COLUMNS)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_parquet(spark, self.path, schemas.MESSAGE)

@@ -4,9 +4,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from postlens.plans import common
-from postlens.sources.inputs import INPUT_SCHEMAS
 from tests import awkward
-from tests.support import add_file
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -41,11 +40,9 @@ def large_dir():
 
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
-    """The hand-made tables of odd rows, each in two files."""
+    """The hand-made tables of odd rows."""
     folder = tmp_path_factory.mktemp("awkward")
-    for name, schema in INPUT_SCHEMAS.items():
-        for half in (0, 1):
-            add_file(folder / f"{name}.parquet", awkward.TABLES[name][half::2], schema)
+    write_tables(folder, awkward.TABLES)
     return str(folder)
 
 

@@ -1,8 +1,10 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -81,6 +83,32 @@ def add_file(folder: Path, rows: Iterable[dict | tuple], schema: schemas.Schema)
     pq.write_table(arrow_table(rows, schema), folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
+def write_tables(folder: Path, tables: Mapping[str, list]) -> None:
+    """Write a full set of input tables, each as two files."""
+    for name, schema in INPUT_SCHEMAS.items():
+        for half in (0, 1):
+            add_file(folder / f"{name}.parquet", tables[name][half::2], schema)
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping) -> Iterator[None]:
+    """Set some otherwise unset session settings for a block."""
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in changed:
+            spark.conf.unset(key)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan of a result, as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns of a result as sorted tuples, with instants in UTC."""
     return _sorted_rows((result.select(*columns) if columns else result).toArrow())

@@ -1,18 +1,18 @@
 """A forest of binary decision trees, kept as a table of nodes and applied inside the JVM."""
 
-import math
-from collections.abc import Iterable, Mapping, Sequence
-from functools import cached_property
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens import schemas
+from postlens.functions.constants import constant_array
+from postlens.models.leaf_masks import LEAF_COLUMNS, MAX_DISTINCT_TESTS, LeafMasks
 from postlens.operators.relational import evaluate_once, join_per_key
-from postlens.runtime import shuffle_partitions
+from postlens.runtime import collect_at_most, shuffle_partitions
 
 # Up to this size a forest is written into the query plan; a larger one is joined, level by level.
-MAX_INLINE_NODES = 6_000
+MAX_INLINE_NODES = 60_000
 
 NEUTRAL_MARGIN = 0.20
 
@@ -22,8 +22,8 @@ _NODE = ["tree_no", "node_no"]
 class Forest:
     """Trees in the form of ``schemas.FOREST_NODE``, and the columns that their features stand for.
 
-    Every tree casts one whole vote. Spark ML's own forests average leaf shares instead, which gives
-    another class for a few rows in a hundred.
+    Every tree casts one whole vote. Spark ML's own forests average leaf shares instead, which can
+    give another class.
     """
 
     def __init__(
@@ -34,21 +34,21 @@ class Forest:
     ):
         self.nodes = nodes
         self.features = list(features)
-        head = nodes.take(max_inline_nodes + 1)
-        if not head:
+        local = collect_at_most(nodes, max_inline_nodes)
+        last_nodes = nodes.groupBy("tree_no").agg(F.expr("max(node_no) AS node_no"))
+        known = local or last_nodes.collect()
+        if not known:
             raise ValueError("The forest has no trees")
-        self._inline: dict[tuple[int, int], Row] | None = None
-        if len(head) <= max_inline_nodes:
-            self._inline = {(node.tree_no, node.node_no): node for node in head}
-
-    @cached_property
-    def tree_numbers(self) -> list[int]:
-        """The ``tree_no`` of every tree, ascending."""
-        roots = self._inline.values() if self._inline else self.nodes.where("node_no = 1").collect()
-        return sorted({node.tree_no for node in roots})
+        self.tree_numbers: list[int] = sorted({node.tree_no for node in known})
+        self.depth: int = max(node.node_no for node in known).bit_length() - 1
+        self._masks: LeafMasks | None = None
+        if local and len({(n.feature_no, n.threshold) for n in local}) <= MAX_DISTINCT_TESTS:
+            self._masks = LeafMasks(local, self.features)
 
     def truncated(self, depth: int) -> "Forest":
         """This forest with the nodes at ``depth`` turned into leaves."""
+        if depth >= self.depth:
+            return self
         is_leaf = F.expr(f"is_leaf OR node_no >= {1 << depth}")
         nodes = self.nodes.where(f"node_no < {2 << depth}").withColumns(
             {
@@ -61,21 +61,13 @@ class Forest:
 
     def vote(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add ``positive_votes`` and the majority's class, 0 on a tie. Null features give nulls."""
+        if self._masks:
+            voted = evaluate_once(rows, positive_votes=self._masks.positive_votes)
+        else:
+            voted = self._join_votes(rows)
         majority = F.expr(f"int(2 * positive_votes > {len(self.tree_numbers)})")
-        voted = self._add_leaf_sums(rows, {"positive_votes": "node_class"})
         return voted.withColumn(output, majority)
 
-    def class_probabilities(self, rows: DataFrame) -> DataFrame:
-        """Add the vote shares ``p_negative`` and ``p_positive``, and the mean leaf share."""
-        trees = len(self.tree_numbers)
-        summed = self._add_leaf_sums(rows, {"votes": "node_class", "shares": "positive_share"})
-        return summed.selectExpr(
-            "* EXCEPT (votes, shares)",
-            f"({trees} - votes) / {trees} AS p_negative",
-            f"votes / {trees} AS p_positive",
-            f"shares / {trees} AS soft_positive",
-        )
-
     def add_mood(self, voted: DataFrame, neutral_margin: float = NEUTRAL_MARGIN) -> DataFrame:
         """Add the vote ``margin``, and a ``mood`` that is neutral below ``neutral_margin``."""
         trees = len(self.tree_numbers)
@@ -87,17 +79,23 @@ class Forest:
         )
         return voted.withColumns({"margin": margin, "mood": mood})
 
-    def leaves_reached(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """One row per input row and tree: ``keep``, ``tree_no`` and the leaf's ``node_no``."""
-        if self._inline is None:
-            return self._descend(rows, keep).select(*keep, *_NODE)
-        leaves = f"array({', '.join(self._tree_expressions('node_no'))})"
+    def class_probabilities(self, rows: DataFrame, ids: Sequence[str]) -> DataFrame:
+        """For rows with unique ``ids``, the two vote shares and the mean of the leaves' shares."""
         return (
-            self._project(rows, {"leaves": leaves})
-            .selectExpr(*keep, "posexplode(leaves) AS (tree, leaf)")
-            .selectExpr(*keep, f"{self._tree_array()}[tree] AS tree_no", "bigint(leaf) AS node_no")
+            self.leaves_reached(rows, ids)
+            .groupBy(*ids)
+            .agg(
+                F.expr("avg(1 - node_class) AS p_negative"),
+                F.expr("avg(node_class) AS p_positive"),
+                # Whole numbers add up exactly, so equal rows get equal results in any order.
+                F.expr("avg(rint(positive_share * 1e12)) / 1e12 AS soft_positive"),
+            )
         )
 
+    def leaves_reached(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """For each row and tree, ``keep`` and the leaf's ``LEAF_COLUMNS``. Features must be set."""
+        return self._masks.leaves_reached(rows, keep) if self._masks else self._descend(rows, keep)
+
     def listing(self) -> DataFrame:
         """Every node with its ``route`` from the root, and its test or its ``leaf_class``."""
         return self.nodes.select(
@@ -116,82 +114,36 @@ class Forest:
             coalesce(concat(feature, ' <= ', threshold, '?'), concat('class ', leaf_class)))"""
         return self.listing().orderBy("tree_no", "route").selectExpr(f"{line} AS line")
 
-    def _add_leaf_sums(self, rows: DataFrame, sums: Mapping[str, str]) -> DataFrame:
-        """Add, under each name of ``sums``, that node column summed over the leaves reached."""
-        if self._inline is None:
-            return self._join_leaf_sums(rows, sums)
-        return self._project(
-            rows, {name: _sum_of(self._tree_expressions(column)) for name, column in sums.items()}
-        )
-
-    def _tree_expressions(self, leaf_column: str) -> list[str]:
-        """Each tree as nested SQL conditions that give a column of the leaf reached."""
-
-        def below(tree_no: int, node_no: int) -> str:
-            node = self._inline[tree_no, node_no]
-            if node.is_leaf:
-                return _literal(node[leaf_column])
-            left, right = below(tree_no, 2 * node_no), below(tree_no, 2 * node_no + 1)
-            test = f"`{self.features[node.feature_no]}` <= {_literal(node.threshold)}"
-            return left if left == right else f"if({test}, {left}, {right})"
-
-        return [below(tree_no, 1) for tree_no in self.tree_numbers]
-
-    def _project(self, rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-        # Whole-stage code generation would put all trees in one method, too large for the JVM to
-        # compile, and run ten times slower. Spark splits a projection that holds a lambda function
-        # into small methods instead, so the null check is written with one.
-        features = ", ".join(f"`{name}`" for name in self.features)
-        present = f"forall(array({features}), feature -> feature IS NOT NULL)"
-        guarded = {name: F.expr(f"if({present}, {sql}, NULL)") for name, sql in expressions.items()}
-        return evaluate_once(rows, **guarded)
-
-    def _tree_array(self) -> str:
-        return f"array({', '.join(f'{tree_no}L' for tree_no in self.tree_numbers)})"
-
-    @cached_property
-    def _depth(self) -> int:
-        return self.nodes.agg(F.max("node_no")).first()[0].bit_length() - 1
-
     def _descend(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Walk every tree with one join per level. The levels where rows crowd are the smallest."""
         # One number for a node of any tree is a much faster join key than two.
-        span = 2 << self._depth
-        place = F.expr(f"tree_no * {span}L + node_no")
-        nodes = self.nodes.withColumn("place", place).drop(*_NODE)
-        walkers = rows.withColumn("vector", F.array(*self.features)).selectExpr(
-            *keep, "vector", f"explode({self._tree_array()}) AS tree_no", "1L AS node_no"
+        place = F.expr(f"tree_no * {2 << self.depth}L + node_no")
+
+        def meet(walkers: DataFrame, which: str) -> DataFrame:
+            nodes = self.nodes.where(which).withColumn("place", place).drop(*_NODE)
+            return walkers.withColumn("place", place).join(nodes, "place", "left")
+
+        walkers = rows.select(
+            *keep,
+            F.array(*self.features).alias("vector"),
+            F.explode(constant_array(self.tree_numbers, "BIGINT")).alias("tree_no"),
+            F.expr("1L AS node_no"),
         )
         step = "coalesce(2 * node_no + int(vector[feature_no] > threshold), node_no) AS node_no"
-        for level in range(self._depth):
-            splits = nodes.where(f"NOT is_leaf AND shiftright(place % {span}L, {level}) = 1")
-            at_splits = walkers.withColumn("place", place).join(splits, "place", "left")
+        for level in range(self.depth):
+            at_splits = meet(walkers, f"NOT is_leaf AND shiftright(node_no, {level}) = 1")
             walkers = at_splits.selectExpr(*keep, "vector", "tree_no", step)
-        return walkers.withColumn("place", place).join(nodes.where("is_leaf"), "place")
+        return meet(walkers, "is_leaf").select(*keep, *LEAF_COLUMNS)
 
-    def _join_leaf_sums(self, rows: DataFrame, sums: Mapping[str, str]) -> DataFrame:
+    def _join_votes(self, rows: DataFrame) -> DataFrame:
         # Rows with the same features are walked once, under a digest of those features.
         keyed = rows.withColumn("digest", F.unhex(F.md5(F.to_json(F.array(*self.features)))))
-        distinct = keyed.select("digest", *self.features).distinct().dropna()
         # The rows multiply by the trees, so Spark must not merge partitions by their size.
+        distinct = keyed.select("digest", *self.features).distinct().dropna()
         spread = distinct.repartition(shuffle_partitions(rows.sparkSession), "digest")
-        totals = [
-            F.sum(column).cast(schemas.FOREST_NODE[column]).alias(name)
-            for name, column in sums.items()
-        ]
-        per_digest = self._descend(spread, ["digest"]).groupBy("digest").agg(*totals)
-        return join_per_key(keyed, per_digest, "digest", "left").drop("digest")
-
-
-def _literal(number: int | float) -> str:
-    if isinstance(number, int):
-        return str(number)
-    return f"{number!r}D" if math.isfinite(number) else f"double('{number}')"
-
-
-def _sum_of(terms: Sequence[str]) -> str:
-    """Add up SQL terms by halves, which keeps the expression shallow."""
-    if len(terms) == 1:
-        return terms[0]
-    half = len(terms) // 2
-    return f"({_sum_of(terms[:half])} + {_sum_of(terms[half:])})"
+        votes = (
+            self.leaves_reached(spread, ["digest"])
+            .groupBy("digest")
+            .agg(F.expr("int(sum(node_class)) AS positive_votes"))
+        )
+        return join_per_key(keyed, votes, "digest", "left").drop("digest")

@@ -131,7 +131,8 @@ def _numbered_nodes(spark: SparkSession, model: RandomForestClassificationModel)
         "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0D)",
         "nodeData.impurityStats",
     )
-    nodes = {(tree_no, node_id): rest for tree_no, node_id, *rest in saved.collect()}
+    columns = saved.toArrow().to_pydict().values()
+    nodes = {(tree_no, node_id): rest for tree_no, node_id, *rest in zip(*columns)}
     pending = [(tree_no, 0, 1) for tree_no, node_id in nodes if node_id == 0]
     while pending:
         tree_no, node_id, node_no = pending.pop()

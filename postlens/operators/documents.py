@@ -41,7 +41,7 @@ def build_sentiment_docs(scored_posts: DataFrame, keep: Sequence[str] = ()) -> D
 
 
 def validate_docs(docs: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
-    """Add ``missing_field``: the first required field that is null, or null for a valid document."""
+    """Add ``missing_field``: the first required field that is null, if there is one."""
     cases = " ".join(f"WHEN {field} IS NULL THEN '{field}'" for field in required)
     return docs.withColumn("missing_field", F.expr(f"CASE {cases} END"))
 
@@ -57,7 +57,7 @@ def live_docs(updates: DataFrame) -> DataFrame:
 
 
 def reconcile(search_docs: DataFrame, sentiment_docs: DataFrame) -> DataFrame:
-    """Count per day the posts in both collections, in only one, and in both with differing texts."""
+    """Count per day the posts in both collections, in only one, and with differing texts."""
     search = search_docs.select("id", "date_id", ascii_only(F.col("text")).alias("search_text"))
     sentiment = sentiment_docs.selectExpr(f"{SEARCH_ID} AS id", "date_id", "text AS scored_text")
     return (

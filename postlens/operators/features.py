@@ -74,7 +74,7 @@ def lexicon_polarity(
 def lexicon_mean(
     rows: DataFrame, lexicon: Lexicon, languages: Sequence[str] = LANGUAGES, text: str = "text"
 ) -> DataFrame:
-    """One row per input row and ``lexicon`` language: words ``matched`` and their ``mean_score``."""
+    """One row per input row and ``lexicon`` language: words ``matched``, and ``mean_score``."""
     return _scores_per_language(rows, lexicon, languages, text).selectExpr(
         "* EXCEPT (scores)",
         "array_size(scores) AS matched",

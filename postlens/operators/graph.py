@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from postlens.operators.relational import join_per_key
-from postlens.runtime import cached, materialize, shuffle_partitions
+from postlens.runtime import cached, cut_lineage, materialize, shuffle_partitions
 
 # An account's outgoing links are spread over shards of about this many.
 LINKS_PER_SHARD = 100_000
 
+_SHARD = ["source", "shard"]
+
 
 def mention_links(posts: DataFrame) -> DataFrame:
     """Links from ``source`` to ``target``, weighted by posts, from ``author`` and ``mentioned``."""
@@ -37,47 +39,54 @@ def influence(
     accounts = materialize(
         links.selectExpr("stack(2, source, weight, target, 0L) AS (account, weight)")
         .groupBy("account")
-        .agg(
-            F.expr("sum(weight) AS given"),
-            F.expr(f"int(ceil(count_if(weight > 0) / {links_per_shard:d})) AS shards"),
-        )
-        .observe(counted, F.expr("count(*) AS accounts")),
+        .agg(F.expr("sum(weight) AS given"), F.expr("count_if(weight > 0) AS links"))
+        .observe(counted, F.expr("count(*) AS accounts"), F.expr("sum(links) AS links"))
+        .selectExpr("account", "given", f"int(ceil(links / {links_per_shard:d})) AS shards"),
         "accounts",
     )
     size = max(counted.get["accounts"], 1)
-    shard = ["source", "shard"]
-    shares = (
+    full_shards = (counted.get["links"] or 0) // links_per_shard
+    tasks = min(full_shards + 1, shuffle_partitions(links.sparkSession))
+
+    base = 1 / size
+    received = accounts.selectExpr("account", "shards", "0D AS amount").limit(0)
+    with cached(_link_shares(links, accounts, damping).repartition(tasks, *_SHARD)) as shares:
+        for _ in range(iterations):
+            received, total = _hand_on(shares, received, base)
+            base = (1 - total) / size
+    return accounts.join(received, "account", "left").selectExpr(
+        "account", f"coalesce(amount, 0) + {base!r}D AS influence"
+    )
+
+
+def _link_shares(links: DataFrame, accounts: DataFrame, damping: float) -> DataFrame:
+    """Each link's shard, the ``share`` of influence that it carries, and its target."""
+    return (
         links.join(accounts.toDF("source", "given", "source_shards"), "source")
         .join(accounts.selectExpr("account AS target", "shards"), "target")
         .selectExpr(
             "source",
             "int(pmod(xxhash64(target), source_shards)) AS shard",
+            f"{damping!r}D * weight / given AS share",
             "target AS account",
             "shards",
-            f"{damping!r}D * weight / given AS share",
         )
-        .repartition(shuffle_partitions(links.sparkSession), *shard)
     )
-    base = 1 / size
-    received = accounts.selectExpr("account", "shards", "0D AS amount").limit(0)
-    with cached(shares):
-        for _ in range(iterations):
-            per_shard = received.where("shards > 0").selectExpr(
-                "account AS source", "explode(sequence(0, shards - 1)) AS shard", "amount"
-            )
-            handed = F.col("share") * (F.zeroifnull("amount") + base)
-            summed = Observation()
-            received = materialize(
-                shares.join(per_shard.hint("shuffle_hash"), shard, "left")
-                .groupBy("account", "shards")
-                .agg(F.sum(handed).alias("amount"))
-                .observe(summed, F.expr("coalesce(sum(amount), 0D) AS amount")),
-                "influence",
-            )
-            base = (1 - summed.get["amount"]) / size
-    return accounts.join(received, "account", "left").select(
-        "account", (F.zeroifnull("amount") + base).alias("influence")
+
+
+def _hand_on(shares: DataFrame, received: DataFrame, base: float) -> tuple[DataFrame, float]:
+    """One iteration: the ``amount`` that each account receives next, and the sum of those."""
+    per_shard = received.where("shards > 0").selectExpr(
+        "account AS source", "explode(sequence(0, shards - 1)) AS shard", "amount"
+    )
+    summed = Observation()
+    handed = (
+        shares.join(per_shard.hint("shuffle_hash"), _SHARD, "left")
+        .groupBy("account", "shards")
+        .agg(F.expr(f"sum(share * (coalesce(amount, 0) + {base!r}D)) AS amount"))
+        .observe(summed, F.expr("coalesce(sum(amount), 0) AS total"))
     )
+    return cut_lineage(handed), summed.get["total"]
 
 
 def mutual_links(links: DataFrame) -> DataFrame:

@@ -1,14 +1,16 @@
 """Word lists with sentiment scores, and looking words up in them."""
 
-import json
 import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlens.functions.constants import constant_array
 from postlens.operators.relational import join_per_key
+from postlens.runtime import collect_at_most
 
 LANGUAGES = ("en", "ms")
 
@@ -43,7 +45,7 @@ class Lexicon:
     """
 
     entries: DataFrame
-    inline: Sequence[Row] | None
+    inline: Sequence[NamedTuple] | None
 
     @classmethod
     def from_lines(
@@ -54,8 +56,8 @@ class Lexicon:
     ) -> "Lexicon":
         """Load the word lists of ``languages`` from their numbered lines."""
         entries = parse_lexicon(lines.where(F.col("lang").isin(*languages))).drop("definitions")
-        head = entries.take(max_inline_terms + 1)
-        return cls(entries, sorted(head) if len(head) <= max_inline_terms else None)
+        inline = collect_at_most(entries, max_inline_terms)
+        return cls(entries, inline and sorted(inline))
 
     def only(self, lang: str) -> "Lexicon":
         """The part of this lexicon that belongs to one language."""
@@ -78,7 +80,7 @@ class Lexicon:
         for _, term, score in self.inline:
             if score:
                 buckets[zlib.crc32(term.encode()) % len(buckets)].setdefault(term, []).append(score)
-        table = F.from_json(F.lit(json.dumps(buckets)), "ARRAY<MAP<STRING, ARRAY<INT>>>")
+        table = constant_array(buckets, "MAP<STRING, ARRAY<INT>>")
         bucket = (F.crc32(word.cast("binary")) % len(buckets)).cast("int")
         return F.coalesce(table[bucket][word], F.array())
 

@@ -75,8 +75,8 @@ def extract_scoring_fields(messages: DataFrame) -> DataFrame:
 
 def accepted_posts(extracted: DataFrame) -> DataFrame:
     """The ``ok`` rows of ``extract_scoring_fields``, with their local time keys."""
-    accepted = extracted.where("status = 'ok'")
-    return add_calendar_keys(accepted.select("id", "created_instant", "text", *schemas.MESSAGE_ORDER))
+    columns = ["id", "created_instant", "text", *schemas.MESSAGE_ORDER]
+    return add_calendar_keys(extracted.where("status = 'ok'").select(*columns))
 
 
 def last_per_post(rows: DataFrame) -> DataFrame:

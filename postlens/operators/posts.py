@@ -46,7 +46,7 @@ def scan_file_lines(lines: DataFrame) -> DataFrame:
 
 
 def scrub_line_breaks(lines: DataFrame, column: str = "line") -> DataFrame:
-    """Add ``scrubbed``, the JSON with escaped line breaks as spaces, and their number ``replaced``."""
+    """Add ``scrubbed``, with escaped line breaks as spaces, and their number ``replaced``."""
     scrubbed = lines.withColumn("scrubbed", json_text.scrub_line_breaks(F.col(column)))
     return scrubbed.withColumn("replaced", F.octet_length(column) - F.octet_length("scrubbed"))
 

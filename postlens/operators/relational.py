@@ -72,6 +72,7 @@ def explode_with_positions(rows: DataFrame, array: str, value: str) -> DataFrame
                   slice(edges, 2, size(edges)),
                   (stop, run) -> struct(
                     ordered[stop - 1].item AS {value},
-                    transform(sequence(edges[run], stop - 1), i -> ordered[i].at) AS positions)))""",
+                    transform(sequence(edges[run], stop - 1), i -> ordered[i].at)
+                      AS positions)))""",
         )
     )

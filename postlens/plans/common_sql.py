@@ -1,7 +1,7 @@
 """Steps that the plans' DuckDB SQL shares.
 
-The SQL is a second, deliberately plain statement of each result. It takes no patterns or logic from
-the Spark code, so that a mistake there cannot hide in both.
+The SQL is a second, deliberately plain statement of each result. It shares no logic with the Spark
+code, so that a mistake there cannot hide in both.
 """
 
 import json
@@ -192,7 +192,7 @@ _STEPS = {
                                             lambda tag: tag <> '')) AS tags
         FROM dated_staged WHERE id IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrival_no DESC) = 1""",
-    "usable_examples": "SELECT * FROM labelled_texts WHERE text IS NOT NULL AND sentiment IN (0, 1)",
+    "usable_examples": "FROM labelled_texts WHERE text IS NOT NULL AND sentiment IN (0, 1)",
     "payloads": rf"""
         SELECT *, nullif(regexp_extract(decode(unhex(coalesce(list_aggregate(
                    regexp_extract_all(hex(msg_value), 'EFBFBD|({_UTF8_HEX})|..', 1),
@@ -216,8 +216,8 @@ _STEPS = {
         FROM ({dated("message_fields")})""",
     "winning_messages": """
         SELECT * FROM judged_messages WHERE status = 'ok'
-        QUALIFY row_number() OVER (
-            PARTITION BY id ORDER BY received_at DESC, topic_partition DESC, msg_offset DESC) = 1""",
+        QUALIFY row_number() OVER (PARTITION BY id
+            ORDER BY received_at DESC, topic_partition DESC, msg_offset DESC) = 1""",
     "finished_lines": r"""
         SELECT * FROM landing_lines WHERE regexp_full_match(file_name, 'FlumeData\.[0-9]+')""",
     "landed_posts": dated(f"({scanned('finished_lines', 'line')}) WHERE NOT malformed"),

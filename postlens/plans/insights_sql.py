@@ -88,7 +88,8 @@ ACCOUNT_INFLUENCE = _over_posts(
         SELECT giver, taker, weight / sum(weight) OVER (PARTITION BY giver) AS share, 0 AS to_all
         FROM links
         UNION ALL
-        SELECT account, account, 0, (account NOT IN (SELECT giver FROM links))::INT FROM accounts""",
+        SELECT account, account, 0, (account NOT IN (SELECT giver FROM links))::INT
+        FROM accounts""",
     accounts="SELECT DISTINCT unnest([giver, taker]) AS account FROM links",
     ranks="""
         SELECT 0 AS step, account, 1 / count(*) OVER () AS influence FROM accounts

@@ -25,8 +25,7 @@ def class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled text's class probabilities, by vote share and by mean leaf share."""
     model = common.saved_model(spark, data_dir)
     texts = common.labelled_texts(spark, data_dir).where("text IS NOT NULL")
-    shares = model.forest.class_probabilities(featurize(texts, model.lexicon))
-    return shares.select("item_id", "p_negative", "p_positive", "soft_positive")
+    return model.forest.class_probabilities(featurize(texts, model.lexicon), ["item_id"])
 
 
 def neutral_band(spark: SparkSession, data_dir: str) -> DataFrame:

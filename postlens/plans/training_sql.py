@@ -5,7 +5,7 @@ from postlens.plans.common_sql import FEATURE_NAMES, with_steps
 
 _FIELD = '("(?:[^"]|"")*"|[^",][^,]*|)'
 
-_PARSED_CORPUS = f"""
+LABELLED_LINES = f"""
     SELECT file_name, line_no,
            CASE WHEN line = 'id,sentiment,text' THEN 'header'
                 WHEN regexp_full_match(fields[1], '[0-9]{{1,18}}') AND fields[2] IN ('0', '1')
@@ -19,12 +19,10 @@ _PARSED_CORPUS = f"""
                                          ['a', 'b', 'c']) AS raw
                 FROM corpus_lines))"""
 
-LABELLED_LINES = _PARSED_CORPUS
+_TYPED_ROW = ", ".join(f"{name}::{kind} AS {name}" for name, kind in schemas.TRAINING_ROW.items())
 
 TRAINING_ROWS = with_steps(
-    f"""SELECT {", ".join(f"{name}::{kind} AS {name}" for name, kind in schemas.TRAINING_ROW.items())}
-        FROM texts JOIN text_features USING (text)""",
-    texts=_PARSED_CORPUS,
+    f"SELECT {_TYPED_ROW} FROM texts JOIN text_features USING (text)", texts=LABELLED_LINES
 )
 
 LABELLED_VECTORS = with_steps(

@@ -2,10 +2,11 @@
 
 import tempfile
 import uuid
+from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -52,6 +53,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def cut_lineage(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows`` to the shared scratch space: a lighter ``materialize`` for loops."""
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(scratch_root(spark))
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are recomputed."""
@@ -77,6 +86,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def collect_at_most(rows: DataFrame, limit: int) -> list[NamedTuple] | None:
+    """All rows as named tuples, or None if there are more than ``limit``."""
+    head = rows.limit(limit + 1).toArrow()
+    if head.num_rows > limit:
+        return None
+    record = namedtuple("Record", head.column_names)
+    return list(map(record, *head.to_pydict().values()))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
     """A DataFrame of a few tuples. It goes through Arrow, so no Python worker has to start."""
     columns = dict(zip(schema, zip(*rows)))

@@ -18,11 +18,11 @@ _RECORD = rf"^{_ITEM_ID},{_LABEL},{_TEXT}(?=,|\z)"
 
 
 def parse_labelled_lines(lines: DataFrame) -> DataFrame:
-    """Add ``status``, ``item_id``, ``sentiment`` and ``text`` to lines of ``id,sentiment,text`` CSV.
+    """Add ``status``, ``item_id``, ``sentiment`` and ``text`` to lines of labelled CSV.
 
-    The status is ``ok``, ``header`` or ``bad``; the other three are null unless it is ``ok``. Fields
-    after the third are ignored. Spark's CSV reader is not used because it repairs unclosed and stray
-    quotes silently, and such lines must not become training data.
+    The status is ``ok``, ``header`` or ``bad``; the other three are null unless it is ``ok``.
+    Fields after the third are ignored. Spark's CSV reader is not used because it silently repairs
+    unclosed and stray quotes, and such lines must not become training data.
     """
     record = F.regexp_extract("line", _RECORD, 0)
     return evaluate_once(lines, fields=F.split(record, ",", 3)).selectExpr(

@@ -48,7 +48,7 @@ class HttpReceiver:
 
 @dataclass(frozen=True)
 class FolderReceiver:
-    """Keeps each batch as ``<batch_id>.json`` in a folder that Arrow can reach from all executors."""
+    """Keeps each batch as ``<batch_id>.json`` in a folder that all executors can reach."""
 
     path: str
 

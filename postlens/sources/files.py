@@ -52,7 +52,7 @@ class Folder:
         return summary.getFileCount(), summary.getLength()
 
     def rename(self, name: str, new_name: str) -> bool:
-        """Give a file a name that is still free. Returns False, changing nothing, if it is taken."""
+        """Give a file a new name. Returns False, changing nothing, if it is taken."""
         target = self._at(new_name)
         with _RENAMING:
             if not self._fs.exists(target) and self._fs.rename(self._at(name), target):
@@ -62,7 +62,7 @@ class Folder:
         raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
 
     def create(self, name: str, text: str) -> bool:
-        """Write a small file that appears whole or not at all. Returns False if the name is taken."""
+        """Write a small file that appears whole or not at all. Returns False if it exists."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._at(draft), False)
         try:

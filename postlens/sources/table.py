@@ -1,8 +1,8 @@
 """Parquet tables whose writes take effect all at once, and only once.
 
-Plain Parquet cannot retry an append or swap a partition safely: a job that stops halfway leaves rows
-doubled or lost. So each write here is an ordinary Spark write into a new folder, and counts only
-when a numbered commit file lists it::
+Plain Parquet cannot retry an append or swap a partition safely: a job that stops halfway leaves
+rows doubled or lost. So each write here is an ordinary Spark write into a new folder, and counts
+only when a numbered commit file lists it::
 
     <table>/write_id=<id>/month_id=201603/date_id=20160301/part-....snappy.parquet
     <table>/_commits/000000000007.json

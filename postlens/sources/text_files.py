@@ -18,8 +18,8 @@ def number_lines(tagged: DataFrame) -> DataFrame:
     """Turn the unshuffled rows of ``tag_with_file`` into ``file_name``, ``line_no`` and ``line``.
 
     A task reads its split of a file in order, so a line's number is its place in the split plus the
-    lines of the splits before. The lines stay where they are. What is broadcast is one short row per
-    split, less than Spark already holds to plan the scan.
+    lines of the splits before. The lines stay where they are. What is broadcast is one short row
+    per split, less than Spark already holds to plan the scan.
     """
     split = ["file_name", "split_start"]
     rows = tagged.withColumn("row_no", F.monotonically_increasing_id())

@@ -32,7 +32,7 @@ class Topic(Protocol):
 
 
 def _partition_of(partitions: int) -> str:
-    # Feed positions spread evenly whoever writes the posts, and do so alike when a batch is retried.
+    # Feed positions spread evenly whoever writes the posts, and alike when a batch is retried.
     return f"pmod(xxhash64(arrival_no), {partitions:d})"
 
 

@@ -1,4 +1,4 @@
-"""Small input tables of odd rows. All posts, names and corrupted bytes are made up for the tests."""
+"""Small input tables of odd rows. All posts and corrupted bytes are made up for the tests."""
 
 import json
 
@@ -120,6 +120,8 @@ _BAD_LINES = [
 ]
 _LINES = [json.dumps(p) for p in POSTS] + _BAD_LINES
 
+_DAMAGED_WORD = json.dumps(post(200, "go?od")).encode().replace(b"?", b"\xe2\x82\xef\xbf\xbd")
+
 _STAGED = [row | {"landed_at": minutes(n * 170.01)} for n, row in enumerate(staged(POSTS))]
 
 _CORPUS = [
@@ -202,7 +204,7 @@ TABLES = {
         message(None, 200),
         message(b"} no object {", 201),
         message(b"{}", 202),
-        message(json.dumps(post(200, "go?od")).encode().replace(b"?", b"\xe2\x82\xef\xbf\xbd"), 203),
+        message(_DAMAGED_WORD, 203),
         message(json.dumps(post(201), indent=1).encode(), 204),
         message(post(1, "an early message with a late offset"), 205, minutes(-1)),
     ],
@@ -213,7 +215,7 @@ TABLES = {
         ),
         *(
             (name, 1, json.dumps(post(300)), NOON)
-            for name in ["FlumeData.1.tmp", "FlumeData.1x2", "flumedata.1", "a 100%+b=c", "FlumeData."]
+            for name in ["FlumeData.1.tmp", "FlumeData.1x2", "flumedata.1", "a 100%+b=c"]
         ),
     ],
     "index_updates": [

@@ -32,7 +32,8 @@ def work(spark, tmp_path):
 @pytest.fixture
 def saved(awkward_dir):
     """The options that name a ready model."""
-    return f"--model {awkward_dir}/model_nodes.parquet --lexicons {awkward_dir}/lexicon_lines.parquet"
+    lexicons = f"{awkward_dir}/lexicon_lines.parquet"
+    return f"--model {awkward_dir}/model_nodes.parquet --lexicons {lexicons}"
 
 
 def test_from_corpus_to_scores(spark, work, capsys):

@@ -107,8 +107,8 @@ def test_kafka_records_map_to_messages_and_back(spark):
     assert topic == KafkaTopic("one:9092,two:9092", "posts")
     assert open_topic("/data/posts") == FolderTopic("/data/posts")
 
-    encoded = messages.encode_posts(frame(spark, staged(map(post, range(300))), schemas.STAGED_POST))
-    records = topic.to_records(encoded).selectExpr(
+    feed = frame(spark, staged(map(post, range(300))), schemas.STAGED_POST)
+    records = topic.to_records(messages.encode_posts(feed)).selectExpr(
         "*", "binary(NULL) AS key", "7L AS offset", f"TIMESTAMP '{NOON}' AS timestamp"
     )
     received = topic.from_records(records)

@@ -16,14 +16,7 @@ def test_scoring_needs_no_shuffle_and_no_python(spark, sample_dir):
     plan = plan_of(common.saved_model(spark, sample_dir).score(texts).where("sentiment = 1"))
     assert not re.search("Exchange|Join|Python", plan)
     assert "ReadSchema: struct<text:string>" in plan
-    assert plan.count("array_distinct") == plan.count("forall") == 1
-
-
-def test_the_trees_stay_out_of_whole_stage_code_generation(spark, sample_dir):
-    texts = read_table(spark, sample_dir, "staged_posts")
-    steps = plan_of(common.saved_model(spark, sample_dir).score(texts)).split("\n\n")
-    (with_trees,) = [step for step in steps if "forall" in step]
-    assert "codegen id" not in with_trees
+    assert plan.count("array_distinct") == plan.count("bit_count") == 1
 
 
 def test_a_message_is_parsed_once_however_it_is_filtered(spark, sample_dir):

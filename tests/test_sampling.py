@@ -58,4 +58,5 @@ def test_a_large_corpus_gives_full_samples_from_all_its_files(spark, large_dir):
 def test_a_small_corpus_is_shared_out_and_written_unchanged(spark, awkward_dir, tmp_path):
     sampled = sample_corpus(read_table(spark, awkward_dir, "corpus_lines"), f"{tmp_path}/samples")
     assert counts(sampled, "sample_name") == {"keep": 11, "translate": 3}
-    assert rows_of(spark.read.text(f"{tmp_path}/samples")) == rows_of(sampled, "line", "sample_name")
+    written = spark.read.text(f"{tmp_path}/samples")
+    assert rows_of(written) == rows_of(sampled, "line", "sample_name")

@@ -1,4 +1,4 @@
-"""Streaming jobs must end with the batch result however their input is cut and wherever they stop."""
+"""Streams must end with the batch result however their input is cut and wherever they stop."""
 
 import random
 from pathlib import Path

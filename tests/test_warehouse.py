@@ -108,7 +108,8 @@ def test_submitting_twice_changes_nothing(spark, warehouse):
     for _ in range(2):
         assert warehouse.documents.submit(docs, warehouse.quarantine) == LoadReport(3, 2)
         assert rows_of(warehouse.documents.read(), "id", "text") == [("1-20160301", "kept")]
-        assert rows_of(warehouse.quarantine.read(), "reason") == [("missing_id",), ("missing_text",)]
+        reasons = rows_of(warehouse.quarantine.read(), "reason")
+        assert reasons == [("missing_id",), ("missing_text",)]
 
 
 def test_the_error_budget_is_a_tenth_inclusive():

@@ -62,6 +62,23 @@ def evaluate(predicted: DataFrame, by: str) -> DataFrame:
     )
 
 
+def neutral_band_tradeoff(voted: DataFrame, trees: int) -> DataFrame:
+    """What each choice of ``neutral_margin`` would do to voted examples.
+
+    Gives the examples that are still ``decided``, their share of all, and the accuracy on them.
+    """
+    per_lead = voted.groupBy(F.expr(f"abs(2 * positive_votes - {trees:d}) AS lead")).agg(
+        F.expr("count(*) AS examples"), F.expr("count_if(prediction = sentiment) AS correct")
+    )
+    # These windows see at most one row per tree.
+    return per_lead.selectExpr(
+        f"lead / {trees:d} AS neutral_margin",
+        "sum(examples) OVER (ORDER BY lead DESC) AS decided",
+        "decided / sum(examples) OVER () AS decided_share",
+        "sum(correct) OVER (ORDER BY lead DESC) / decided AS accuracy",
+    )
+
+
 def node_traffic(forest: Forest, examples: DataFrame) -> DataFrame:
     """The forest's listing, with the ``examples`` that reach each node and their ``positives``."""
     at_leaves = (

@@ -84,6 +84,15 @@ def last_per_post(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["id"], schemas.MESSAGE_ORDER)
 
 
+def partition_health(extracted: DataFrame) -> DataFrame:
+    """For each topic partition and status: its messages, their share, and where the last one is."""
+    counted = extracted.groupBy("topic_partition", "status").agg(
+        F.expr("count(*) AS messages"), F.expr("max(msg_offset) AS last_offset")
+    )
+    share = "messages / sum(messages) OVER (PARTITION BY topic_partition) AS share"
+    return counted.selectExpr("*", share)
+
+
 def without_accepted_bytes(messages: DataFrame) -> DataFrame:
     """Blank the raw bytes of ``ok`` messages before caching, as only rejected ones need them."""
     return messages.withColumn("msg_value", F.expr("if(status = 'ok', NULL, msg_value)"))

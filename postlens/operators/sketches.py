@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 _HLL_PRECISION = 15
 # Quantiles are off by at most one part in this many ranks.
 _QUANTILE_ACCURACY = 2_000
-# Frequent items are tracked in this many separate sketches, so that no task merges them all.
-_ITEM_SHARDS = 16
+# The tasks' item sketches are merged in this many groups first, so that no task merges them all.
+_MERGE_GROUPS = 256
 
 
 def daily_author_sketches(posts: DataFrame) -> DataFrame:
@@ -43,17 +43,20 @@ def frequent_items(rows: DataFrame, item: str, support: float, error: float) ->
     """
     # A sketch that tracks k items is off by at most 3.5 / k of its rows. Half of the allowed error
     # goes to that, and half to the margin below the threshold.
-    tracked = math.ceil(7 / error)
-    sketches = rows.groupBy(F.pmod(F.xxhash64(item), F.lit(_ITEM_SHARDS))).agg(
-        F.expr("count(*) AS seen"), F.expr(f"approx_top_k({item}, {tracked}, {tracked}) AS items")
+    tracked, share = math.ceil(7 / error), support - error / 2
+    merged = (
+        rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(F.count(item), F.expr(f"approx_top_k_accumulate({item}, {tracked})"))
+        .toDF("merge_group", "seen", "sketch")
+        # Without a grouping key, Spark would try to combine no sketches at all, and fail.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("seen"), F.expr(f"approx_top_k_combine(sketch, {tracked})"))
+        .toDF("all", "total", "sketch")
     )
-    share = f"{support - error / 2!r}D"
-    return (
-        # This leaves each shard at most 1 / share items to gather.
-        sketches.selectExpr("seen", f"filter(items, it -> it.count >= {share} * seen) AS items")
-        .selectExpr("sum(seen) AS total", "flatten(collect_list(items)) AS items")
-        .selectExpr(f"inline(items) AS ({item}, occurrences)", "total")
-        .where(f"occurrences >= {share} * total")
+    top = f"approx_top_k_estimate(sketch, {math.ceil(1 / (support - error))})"
+    return merged.selectExpr(f"inline({top}) AS ({item}, occurrences)", "total").where(
+        f"occurrences >= {share!r}D * total"
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.times import day_number
 from postlens.operators.relational import join_per_key, top_k_per_group
-from postlens.runtime import materialize
+from postlens.runtime import materialize, shuffle_partitions
 
 # The pairs of a long tag list are produced in slices of this many first tags, in separate tasks.
 _TAGS_PER_SLICE = 32
@@ -138,12 +138,12 @@ def hashtag_pairs(posts: DataFrame) -> DataFrame:
         .count(),
         "tag_lists",
     )
-    firsts = tag_lists.selectExpr(
-        "*", f"posexplode(slice(tags, slice_start, {_TAGS_PER_SLICE})) AS (step, tag_a)"
-    )
-    totals = firsts.groupBy("tag_a").sum("count")
+    firsts = f"posexplode(slice(tags, slice_start, {_TAGS_PER_SLICE})) AS (step, tag_a)"
+    totals = tag_lists.selectExpr(firsts, "count").groupBy("tag_a").sum("count")
     pairs = (
-        firsts.selectExpr(
+        tag_lists.repartition(shuffle_partitions(posts.sparkSession), "tags", "slice_start")
+        .selectExpr("*", firsts)
+        .selectExpr(
             "tag_a", "explode(slice(tags, slice_start + step + 1, size(tags))) AS tag_b", "count"
         )
         .groupBy("tag_a", "tag_b")

@@ -7,7 +7,7 @@ from postlens.models.training import train_on_all, usable_examples
 from postlens.operators import documents, messages, posts
 from postlens.operators.lexicon import Lexicon
 from postlens.runtime import scratch_folder
-from postlens.sources.inputs import read_spread, read_table, table_path
+from postlens.sources.inputs import read_spread, read_table, spread_if_small, table_path
 from postlens.sources.landing import is_finished
 
 
@@ -52,8 +52,8 @@ def latest_posts(spark: SparkSession, data_dir: str, *columns: Column | str) ->
 
 def posts_with_text(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
     """``latest_posts`` that have a ``text``, ready for heavy per-row work on it."""
-    staged = read_spread(spark, data_dir, "staged_posts", "id")
-    return posts.latest_posts(staged, "text", *columns).where("text IS NOT NULL")
+    latest = latest_posts(spark, data_dir, "text", *columns).where("text IS NOT NULL")
+    return spread_if_small(latest, data_dir, "staged_posts", "id")
 
 
 def extracted_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,4 +73,5 @@ def finished_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest valid version of every submitted search document."""
-    return documents.live_docs(read_spread(spark, data_dir, "index_updates", "id"))
+    live = documents.live_docs(read_table(spark, data_dir, "index_updates"))
+    return spread_if_small(live, data_dir, "index_updates", "id")

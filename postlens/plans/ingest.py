@@ -56,6 +56,11 @@ def extract_scoring_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full each topic partition is, and how many of its messages are rejected and why."""
+    return messages.partition_health(common.extracted_messages(spark, data_dir))
+
+
 def land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the topic into rolling landing files, and read their lines back."""
     folder = scratch_folder(spark, "lander")

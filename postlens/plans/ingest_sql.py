@@ -33,6 +33,11 @@ SCORING_FIELDS = with_steps("""
            if(status = 'ok', created_at, NULL) AS created_at, if(status = 'ok', text, NULL) AS text
     FROM judged_messages""")
 
+PARTITION_HEALTH = with_steps("""
+    SELECT topic_partition, status, count(*) AS messages, max(msg_offset) AS last_offset,
+           count(*) / sum(count(*)) OVER (PARTITION BY topic_partition) AS share
+    FROM judged_messages GROUP BY topic_partition, status""")
+
 ARCHIVED_LINES = with_steps("""
     SELECT file_name, line_no,
            strftime(make_timestamp(max(epoch_us(modified_at)) OVER (PARTITION BY file_name))

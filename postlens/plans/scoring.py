@@ -35,6 +35,13 @@ def neutral_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.forest.add_mood(scored).select("id", "margin", "mood")
 
 
+def tune_neutral_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each width of the neutral band, how many examples stay decided and how accurately."""
+    model = common.saved_model(spark, data_dir)
+    predicted = model.score(common.examples(spark, data_dir), output="prediction")
+    return evaluation.neutral_band_tradeoff(predicted, len(model.forest.tree_numbers))
+
+
 def evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's right and wrong answers on the examples, per language and overall."""
     model = common.saved_model(spark, data_dir)

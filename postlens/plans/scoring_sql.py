@@ -23,6 +23,17 @@ MOODS = with_steps(
     texts="FROM latest_staged",
 )
 
+NEUTRAL_BAND_TRADEOFF = with_steps(
+    """SELECT neutral_margin, count(*) AS decided,
+              count(*) / (SELECT count(*) FROM margins) AS decided_share,
+              avg(is_right::INT) AS accuracy
+       FROM (SELECT DISTINCT margin AS neutral_margin FROM margins)
+       JOIN margins ON margin >= neutral_margin GROUP BY neutral_margin""",
+    texts="FROM usable_examples",
+    margins="""SELECT abs(2 * votes - trees) / trees AS margin, class = sentiment AS is_right
+               FROM usable_examples JOIN text_votes USING (text)""",
+)
+
 ERRORS_PER_LANGUAGE = with_steps(
     """SELECT lang, count(*) FILTER (class = sentiment) AS correct,
               count(*) FILTER (class <> sentiment) AS wrong,

@@ -8,7 +8,7 @@ from postlens.operators import documents, facets, posts, search
 from postlens.plans import common
 from postlens.plans.scoring import build_sentiment_docs
 from postlens.runtime import scratch_folder
-from postlens.sources.inputs import read_spread, read_table
+from postlens.sources.inputs import read_table
 from postlens.warehouse.collections import SearchCollection, logged_docs, search_docs
 from postlens.warehouse.postings import PostingsIndex
 from postlens.warehouse.quarantine import Quarantine
@@ -39,7 +39,7 @@ def _existing_collection(spark: SparkSession, data_dir: str) -> SearchCollection
 
 def _stored_index(spark: SparkSession, data_dir: str) -> PostingsIndex:
     index = PostingsIndex(spark, scratch_folder(spark, "index"))
-    index.update(read_spread(spark, data_dir, "index_updates", "id"))
+    index.update(common.live_docs(spark, data_dir))
     return index
 
 

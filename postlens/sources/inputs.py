@@ -17,8 +17,8 @@ INPUT_SCHEMAS = {
     "saved_searches": schemas.SAVED_SEARCH,
 }
 
-# Spark does not cut a scan into tasks smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+_SMALL_TABLE_BYTES = 16 << 20
+_SMALL_TABLE_TASKS = 16
 # A micro-batch takes about this much input for each core, so a backlog is worked off in steps.
 _BATCH_BYTES_PER_CORE = 256 << 20
 
@@ -38,19 +38,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), INPUT_SCHEMAS[name])
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str, *by: str) -> DataFrame:
-    """An input table, for work that costs much more per row than reading it.
+def spread_if_small(rows: DataFrame, data_dir: str, name: str, *by: str) -> DataFrame:
+    """Prepare rows of an input table for work that costs much more per row than reading it.
 
-    A table too small to give most cores a split is dealt out over them, ``by`` the key that it will
-    be grouped on next, if any. Larger tables are not shuffled.
+    Spark sizes tasks by bytes, which leaves a small table to one core. Such a table is dealt out
+    over several, ``by`` a unique key if later steps group on it. Larger tables are left alone.
     """
-    return _spread(read_table(spark, data_dir, name), table_path(data_dir, name), *by)
+    spark = rows.sparkSession
+    _, size = Folder(spark, table_path(data_dir, name)).usage()
+    tasks = min(spark.sparkContext.defaultParallelism, _SMALL_TABLE_TASKS)
+    return rows.repartition(tasks, *by) if size < _SMALL_TABLE_BYTES else rows
 
 
-def _spread(rows: DataFrame, path: str, *by: str) -> DataFrame:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    _, size = Folder(rows.sparkSession, path).usage()
-    return rows.repartition(cores, *by) if size < cores * _SMALLEST_SPLIT_BYTES // 2 else rows
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table, after ``spread_if_small``."""
+    return spread_if_small(read_table(spark, data_dir, name), data_dir, name)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
@@ -71,5 +73,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as a stream, dealt out over the cores as by ``read_spread``."""
-    return _spread(stream_table(spark, data_dir, name), table_path(data_dir, name))
+    """An input table as a stream, after ``spread_if_small``."""
+    return spread_if_small(stream_table(spark, data_dir, name), data_dir, name)

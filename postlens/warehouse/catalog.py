@@ -33,9 +33,12 @@ class SqlFactTable:
         self._spark.catalog.refreshTable(self.name)
 
     def _declare(self) -> None:
+        path = self._fact.path
+        comment = f"Posts stored in {path}"
         if self._spark.catalog.tableExists(self.name):
+            if self._spark.catalog.getTable(self.name).description != comment:
+                raise ValueError(f"{self.name} already names another table than {path}")
             return
-        path = self._fact.path
         columns = schemas.ddl(schemas.FACT | {WRITE_ID: "STRING"})
         partitions = ", ".join([WRITE_ID, *PARTITIONS])
         self._spark.sql(
@@ -43,7 +46,7 @@ class SqlFactTable:
         )
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet"
-            f" PARTITIONED BY ({partitions}) LOCATION {_text(path)}"
+            f" PARTITIONED BY ({partitions}) LOCATION {_text(path)} COMMENT {_text(comment)}"
         )
 
 

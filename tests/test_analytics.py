@@ -71,6 +71,10 @@ def test_frequent_items_stand_out_from_more_rare_ones_than_a_sketch_holds(spark)
     assert_frequent_items(reported, Counter(word for (word,) in rows_of(rows)), 0.04, 0.02)
 
 
+def test_no_rows_have_no_frequent_items(spark):
+    assert sketches.frequent_items(spark.range(9).where("id < 0"), "id", 0.04, 0.02).isEmpty()
+
+
 def test_feature_cuts_are_quantiles(spark, data_dir):
     truth = sql_result(data_dir, text_sql.ALL_FEATURES).drop_null()
     cuts = rows_of(text.approx_feature_quantiles(spark, data_dir))

@@ -27,6 +27,7 @@ SQL_OF = {
     ingest.scrub_line_breaks: ingest_sql.SCRUBBED_LINES,
     ingest.recover_payloads: ingest_sql.RECOVERED_PAYLOADS,
     ingest.extract_scoring_fields: ingest_sql.SCORING_FIELDS,
+    ingest.topic_health: ingest_sql.PARTITION_HEALTH,
     ingest.archive_raw: ingest_sql.ARCHIVED_LINES,
     ingest.scan_posts: ingest_sql.SCANNED_POSTS,
     ingest.add_local_time_keys: ingest_sql.LOCAL_TIME_KEYS,
@@ -55,6 +56,7 @@ SQL_OF = {
     scoring.score_with_saved_model: scoring_sql.VOTES_PER_DELIVERY,
     scoring.class_probabilities: scoring_sql.CLASS_PROBABILITIES,
     scoring.neutral_band: scoring_sql.MOODS,
+    scoring.tune_neutral_band: scoring_sql.NEUTRAL_BAND_TRADEOFF,
     scoring.evaluate: scoring_sql.ERRORS_PER_LANGUAGE,
     scoring.forest_nodes: scoring_sql.NODE_TRAFFIC,
     scoring.rescore_after_lexicon_change: scoring_sql.RESCORED_POSTS,

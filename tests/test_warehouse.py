@@ -55,6 +55,12 @@ def test_sql_follows_loads_and_rewrites_and_prunes_by_day(spark, warehouse):
     assert len(warehouse.obsolete_folders()) == 4
 
 
+def test_a_sql_name_is_not_taken_over_by_another_warehouse(spark, warehouse, tmp_path):
+    warehouse.sql_fact.refresh()
+    with pytest.raises(ValueError, match="another table"):
+        Warehouse(spark, f"{tmp_path}/other", database=tmp_path.name).sql_fact.refresh()
+
+
 def test_compaction_rewrites_only_days_of_several_small_files(warehouse):
     fact = warehouse.fact
     load(fact, [post(0, at=NEXT_DAY)])

@@ -16,9 +16,8 @@ from postlens.functions import tracking
 from postlens.functions.analyzers import ANALYZERS
 from postlens.models import training
 from postlens.models.sentiment import SentimentModel
-from postlens.operators import posts, sampling
+from postlens.operators import sampling
 from postlens.operators.lexicon import Lexicon
-from postlens.operators.search import match_docs
 from postlens.plans.directory import all_plans
 from postlens.runtime import local_frame
 from postlens.sources import delivery, landing
@@ -32,9 +31,9 @@ from postlens.streaming.deployment import Deployment
 from postlens.streaming.lander import Lander
 from postlens.streaming.loader import WarehouseLoader
 from postlens.streaming.scorer import LiveScorer
+from postlens.streaming.views import VIEWS
 from postlens.warehouse import maintenance
-from postlens.warehouse.collections import SentimentCollection, search_docs
-from postlens.warehouse.fact import fact_rows
+from postlens.warehouse.collections import SentimentCollection
 from postlens.warehouse.layout import DATABASE, Warehouse
 from postlens.warehouse.quarantine import Quarantine
 
@@ -51,7 +50,7 @@ _OPTIONS = {
     "collection": dict(required=True, help="folder of the sentiment documents"),
     "quarantine": dict(required=True, help="folder for rejected input"),
     "checkpoint": dict(required=True, help="folder for this job's progress"),
-    "root": dict(required=True, help="folder for everything that the deployment stores"),
+    "root": dict(required=True, help="folder for the job's tables and progress"),
     "live": dict(action="store_true", help="keep running at the job's interval"),
     "keywords": dict(nargs="*", default=tracking.KEYWORDS, help="words that make a post on-topic"),
     "box": dict(nargs=4, type=float, default=tracking.AREA, help="west south east north"),
@@ -71,6 +70,7 @@ _OPTIONS = {
     "field": dict(default="text", choices=ANALYZERS, help="document field to search"),
     "mode": dict(default="any", choices=["any", "all", "phrase"], help="how the terms must match"),
     "name": dict(required=True, help="name of a plan; the 'plans' command lists them"),
+    "view": dict(required=True, choices=VIEWS, help="which live table to keep"),
     "data": dict(required=True, help="folder of the input tables"),
 }
 _OPTIONAL = {"required": False}
@@ -120,11 +120,8 @@ def load_warehouse(spark: SparkSession, args: Args) -> bool:
 @_command("input", "warehouse", "database", "load-name")
 def load_staged(spark: SparkSession, args: Args) -> bool:
     """Load a table of staged posts into the fact table and the search collection."""
-    warehouse = _warehouse(spark, args)
-    deliveries = posts.staged_deliveries(read_parquet(spark, args.input, schemas.STAGED_POST))
-    warehouse.fact.load(fact_rows(deliveries), Load(args.load_name))
-    warehouse.sql_fact.refresh()
-    return warehouse.documents.submit(search_docs(deliveries), warehouse.quarantine).failed
+    staged = read_parquet(spark, args.input, schemas.STAGED_POST)
+    return _warehouse(spark, args).load_staged(staged, Load(args.load_name)).failed
 
 
 @_command(
@@ -219,19 +216,21 @@ def sql(spark: SparkSession, args: Args) -> None:
 @_command("warehouse", "query", "field", "mode", days=_OPTIONAL, output=_SHOWN)
 def search(spark: SparkSession, args: Args) -> None:
     """Search the warehouse's documents."""
-    docs = Warehouse(spark, args.warehouse).documents.read().select(*schemas.SEARCH_DOCUMENT)
     wanted = (0, args.field, args.mode, args.query, *(args.days or (None, None)))
-    hits = match_docs(docs, local_frame(spark, [wanted], schemas.SAVED_SEARCH), [args.field])
-    _emit(docs.join(hits, "id", "left_semi"), args)
+    searches = local_frame(spark, [wanted], schemas.SAVED_SEARCH)
+    _emit(Warehouse(spark, args.warehouse).search(searches).drop("search_id"), args)
+
+
+@_command("warehouse")
+def build_index(spark: SparkSession, args: Args) -> None:
+    """Build the inverted index that speeds up searches. Later loads keep it current."""
+    Warehouse(spark, args.warehouse).build_index()
 
 
 @_command("warehouse", "database")
 def compact(spark: SparkSession, args: Args) -> None:
-    """Merge the small files of the fact table and the search collection."""
-    warehouse = _warehouse(spark, args)
-    maintenance.compact_partitions(warehouse.fact)
-    warehouse.sql_fact.refresh()
-    warehouse.documents.compact()
+    """Merge the small files of the fact table, the search collection and its index."""
+    _warehouse(spark, args).compact()
 
 
 @_command("warehouse", "database")
@@ -278,6 +277,14 @@ def plan(spark: SparkSession, args: Args) -> None:
     _emit(all_plans()[args.name](spark, args.data), args)
 
 
+@_command("view", "data", "root", "live")
+def watch(spark: SparkSession, args: Args) -> None:
+    """Bring a live table up to date with a folder of input tables, and show its start."""
+    job, stream = VIEWS[args.view](spark, args.data, args.root)
+    job.start(stream, args.live).awaitTermination()
+    job.read().show(truncate=60)
+
+
 def _warehouse(spark: SparkSession, args: Args) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.database)
 

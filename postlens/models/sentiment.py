@@ -14,7 +14,7 @@ from postlens.operators.messages import accepted_posts
 from postlens.runtime import run_together
 from postlens.sources.corpus import read_lexicon_lines
 from postlens.sources.files import Folder
-from postlens.sources.inputs import read_parquet
+from postlens.sources.inputs import read_parquet, table_path
 
 _DESCRIPTION = "model.json"
 
@@ -46,6 +46,12 @@ class SentimentModel:
             *run_together(spark, lambda: Lexicon.from_lines(lines), lambda: Forest(nodes, features))
         )
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, data_dir: str) -> "SentimentModel":
+        """Load the forest and the word lists that lie among the input tables of a data folder."""
+        nodes, lines = (table_path(data_dir, name) for name in ("model_nodes", "lexicon_lines"))
+        return cls.load(spark, nodes, lines)
+
     def save(self, path: str) -> None:
         """Write the nodes, a readable listing of them, the word lists and the feature order."""
         spark = self.forest.nodes.sparkSession

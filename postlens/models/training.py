@@ -1,6 +1,7 @@
 """From labelled text to a saved model: sampling, feature files and fitting."""
 
 import logging
+import math
 from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
@@ -31,6 +32,7 @@ MAX_BINS = 32
 SAMPLE_SEED = 1234567890
 SAMPLE_SIZES = {"keep": 10_000, "translate": 2_500}
 
+_ROWS_WORTH_A_TASK = 10_000
 _CORPUS_LINE = ["file_name", "line_no"]
 # Tells Spark ML that there are two classes, even if the examples show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -104,7 +106,12 @@ def fit_forest(
     Splits minimise Gini impurity among a random square root of the features: four of 15.
     """
     features = list(features)
-    vectors = feature_files.to_labelled_vectors(examples, features)
+    size = examples.count()
+    if not size:
+        raise ValueError("There are no examples to fit a forest to")
+    # Every task keeps statistics for every open node, which outweighs its rows if it has too few.
+    tasks = math.ceil(size / min(trees * 2**max_depth / 4, _ROWS_WORTH_A_TASK))
+    vectors = feature_files.to_labelled_vectors(examples, features).coalesce(tasks)
     model = RandomForestClassifier(
         numTrees=trees,
         maxDepth=max_depth,

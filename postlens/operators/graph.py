@@ -7,7 +7,7 @@ from postlens.operators.relational import join_per_key
 from postlens.runtime import cached, cut_lineage, materialize, shuffle_partitions
 
 # An account's outgoing links are spread over shards of about this many.
-LINKS_PER_SHARD = 100_000
+LINKS_PER_SHARD = 50_000
 
 _SHARD = ["source", "shard"]
 
@@ -45,8 +45,9 @@ def influence(
         "accounts",
     )
     size = max(counted.get["accounts"], 1)
-    full_shards = (counted.get["links"] or 0) // links_per_shard
-    tasks = min(full_shards + 1, shuffle_partitions(links.sparkSession))
+    # Spark would shuffle a single partition again for every join, so there are at least two.
+    wanted_tasks = 2 + (counted.get["links"] or 0) // links_per_shard
+    tasks = min(wanted_tasks, shuffle_partitions(links.sparkSession))
 
     base = 1 / size
     received = accounts.selectExpr("account", "shards", "0D AS amount").limit(0)

@@ -7,7 +7,7 @@ from postlens.models.training import train_on_all, usable_examples
 from postlens.operators import documents, messages, posts
 from postlens.operators.lexicon import Lexicon
 from postlens.runtime import scratch_folder
-from postlens.sources.inputs import read_spread, read_table, spread_if_small, table_path
+from postlens.sources.inputs import read_spread, read_table, spread_if_small
 from postlens.sources.landing import is_finished
 
 
@@ -16,13 +16,6 @@ def lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     return Lexicon.from_lines(read_table(spark, data_dir, "lexicon_lines"))
 
 
-def saved_model(spark: SparkSession, data_dir: str) -> SentimentModel:
-    """The saved forest with both word lists."""
-    return SentimentModel.load(
-        spark, table_path(data_dir, "model_nodes"), table_path(data_dir, "lexicon_lines")
-    )
-
-
 def retrained_model(spark: SparkSession, data_dir: str) -> SentimentModel:
     """A model fitted on all examples, as loaded from the files that it was saved to."""
     path = scratch_folder(spark, "model")

@@ -77,7 +77,7 @@ def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     landing.restore(read_table(spark, data_dir, "landing_lines"))
     ledger = FileLedger(spark, folder)
     ledger.drain(landing.stream())
-    return ledger.files.read()
+    return ledger.read()
 
 
 def archive_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.models.sentiment import SentimentModel
 from postlens.operators import features, graph, messages, posts, sketches, trends
 from postlens.plans import common
 from postlens.runtime import materialize
@@ -18,7 +19,7 @@ def _author() -> Column:
 
 
 def _scored_posts(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
-    model = common.saved_model(spark, data_dir)
+    model = SentimentModel.from_tables(spark, data_dir)
     return model.score(common.posts_with_text(spark, data_dir, *columns))
 
 
@@ -49,7 +50,7 @@ def reply_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily and seven-day sentiment of the replies that each account receives."""
     account = F.expr("in_reply_to_screen_name AS account")
     replies = common.posts_with_text(spark, data_dir, "created_at", account)
-    scored = common.saved_model(spark, data_dir).score(replies.where("account IS NOT NULL"))
+    scored = SentimentModel.from_tables(spark, data_dir).score(replies.where("account IS NOT NULL"))
     return trends.reply_sentiment_trend(posts.add_local_time_keys(scored))
 
 

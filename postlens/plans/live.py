@@ -1,5 +1,7 @@
 """The streaming jobs, each run over its input table until that is drained."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,15 +9,11 @@ from postlens import schemas
 from postlens.models.sentiment import SentimentModel
 from postlens.plans import common
 from postlens.runtime import scratch_folder, unique_name
-from postlens.sources.inputs import read_table, stream_spread, stream_table
-from postlens.sources.landing import is_finished
-from postlens.streaming.activity import AuthorBursts, HashtagWindows
+from postlens.sources.inputs import stream_spread, stream_table
+from postlens.streaming import views
 from postlens.streaming.deployment import Deployment
 from postlens.streaming.scorer import LiveScorer
-from postlens.streaming.search_views import Indexer, SearchAlerts
-from postlens.streaming.sentiment_views import HourlySentiment, SentimentEnricher
 from postlens.warehouse.collections import SentimentCollection
-from postlens.warehouse.postings import PostingsIndex
 from postlens.warehouse.quarantine import Quarantine
 
 
@@ -30,7 +28,7 @@ def _score_topic(spark: SparkSession, data_dir: str, model: SentimentModel) -> D
 
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the topic with the saved forest, and read back the one document of each post."""
-    return _score_topic(spark, data_dir, common.saved_model(spark, data_dir))
+    return _score_topic(spark, data_dir, SentimentModel.from_tables(spark, data_dir))
 
 
 def retrain_and_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +41,7 @@ def feed_to_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     deployment = Deployment(
         spark,
         scratch_folder(spark, "deployment"),
-        common.saved_model(spark, data_dir),
+        SentimentModel.from_tables(spark, data_dir),
         database=unique_name("postlens"),
     )
     deployment.drain(stream_table(spark, data_dir, "staged_posts"))
@@ -66,45 +64,36 @@ def feed_to_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _drained(view: Callable[..., views.View], spark: SparkSession, data_dir: str) -> DataFrame:
+    job, stream = view(spark, data_dir, scratch_folder(spark, view.__name__))
+    job.drain(stream)
+    return job.read()
+
+
 def stream_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live count of positive and negative posts per local hour."""
-    model = common.saved_model(spark, data_dir)
-    job = HourlySentiment(spark, scratch_folder(spark, "hourly_sentiment"), model)
-    job.drain(stream_spread(spark, data_dir, "topic_messages"))
-    return job.read()
+    return _drained(views.hourly_sentiment, spark, data_dir)
 
 
 def stream_enrich_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live sentiment of each post, joined with its author, client and hashtags."""
-    model = common.saved_model(spark, data_dir)
-    job = SentimentEnricher(spark, scratch_folder(spark, "enriched_sentiment"), model)
-    lines = stream_spread(spark, data_dir, "landing_lines").where(is_finished())
-    job.drain(job.both(stream_spread(spark, data_dir, "topic_messages"), lines))
-    return job.read()
+    return _drained(views.enriched_sentiment, spark, data_dir)
 
 
 def stream_hashtag_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live count of each hashtag's uses in one-hour windows, a quarter of an hour apart."""
-    job = HashtagWindows(spark, scratch_folder(spark, "hashtag_windows"))
-    job.drain(stream_table(spark, data_dir, "staged_posts"))
-    return job.counts.read()
+    return _drained(views.hashtag_windows, spark, data_dir)
 
 
 def stream_author_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live list of each author's bursts: runs of posts at most 30 minutes apart."""
-    job = AuthorBursts(spark, scratch_folder(spark, "author_bursts"))
-    job.drain(stream_table(spark, data_dir, "staged_posts"))
-    return job.bursts.read()
+    return _drained(views.author_bursts, spark, data_dir)
 
 
 def stream_postings_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the index of texts and hashtags current, and count what it holds for each term."""
-    folder = scratch_folder(spark, "live_index")
-    index = PostingsIndex(spark, folder, fields=["text", "hashtags"])
-    indexer = Indexer(spark, index, f"{folder}/checkpoint")
-    indexer.drain(stream_table(spark, data_dir, "index_updates"))
     return (
-        index.read()
+        _drained(views.text_postings, spark, data_dir)
         .groupBy("field_name", "term")
         .agg(F.expr("count(*) AS documents"), F.expr("sum(size(positions)) AS occurrences"))
     )
@@ -112,7 +101,4 @@ def stream_postings_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the saved searches raise on arriving documents."""
-    searches = read_table(spark, data_dir, "saved_searches")
-    job = SearchAlerts(spark, scratch_folder(spark, "alerts"), searches)
-    job.drain(stream_spread(spark, data_dir, "index_updates"))
-    return job.alerts.read()
+    return _drained(views.search_alerts, spark, data_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens import schemas
 from postlens.models import evaluation
 from postlens.models.rescoring import ScoreStore
+from postlens.models.sentiment import SentimentModel
 from postlens.models.training import stored_features
 from postlens.operators.features import featurize
 from postlens.operators.messages import last_per_post
@@ -17,55 +18,55 @@ from postlens.sources.delivery import FolderReceiver, deliver, read_received
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery's positive votes and majority class."""
-    scored = common.saved_model(spark, data_dir).score(common.staged_texts(spark, data_dir))
+    scored = SentimentModel.from_tables(spark, data_dir).score(common.staged_texts(spark, data_dir))
     return scored.drop("text")
 
 
 def class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled text's class probabilities, by vote share and by mean leaf share."""
-    model = common.saved_model(spark, data_dir)
+    model = SentimentModel.from_tables(spark, data_dir)
     texts = common.labelled_texts(spark, data_dir).where("text IS NOT NULL")
     return model.forest.class_probabilities(featurize(texts, model.lexicon), ["item_id"])
 
 
 def neutral_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post as negative, positive or, where the vote is close, neutral."""
-    model = common.saved_model(spark, data_dir)
+    model = SentimentModel.from_tables(spark, data_dir)
     scored = model.score(common.posts_with_text(spark, data_dir))
     return model.forest.add_mood(scored).select("id", "margin", "mood")
 
 
 def tune_neutral_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each width of the neutral band, how many examples stay decided and how accurately."""
-    model = common.saved_model(spark, data_dir)
+    model = SentimentModel.from_tables(spark, data_dir)
     predicted = model.score(common.examples(spark, data_dir), output="prediction")
     return evaluation.neutral_band_tradeoff(predicted, len(model.forest.tree_numbers))
 
 
 def evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's right and wrong answers on the examples, per language and overall."""
-    model = common.saved_model(spark, data_dir)
+    model = SentimentModel.from_tables(spark, data_dir)
     predicted = model.score(common.examples(spark, data_dir), output="prediction")
     return evaluation.evaluate(predicted, by="lang")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy that the saved forest loses when each feature is shuffled."""
-    model = common.saved_model(spark, data_dir)
+    model = SentimentModel.from_tables(spark, data_dir)
     examples = stored_features(common.examples(spark, data_dir), model.lexicon)
     return evaluation.permutation_importance(model.forest, examples, ["item_id"])
 
 
 def forest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every split and leaf of the saved forest, with the examples that reach it."""
-    model = common.saved_model(spark, data_dir)
+    model = SentimentModel.from_tables(spark, data_dir)
     examples = featurize(common.examples(spark, data_dir), model.lexicon)
     return evaluation.node_traffic(model.forest, examples)
 
 
 def rescore_after_lexicon_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the posts' classes under the English lexicon, then update those that Malay changes."""
-    model = common.saved_model(spark, data_dir)
+    model = SentimentModel.from_tables(spark, data_dir)
     english_only = replace(model, lexicon=model.lexicon.only("en"))
     store = ScoreStore(spark, scratch_folder(spark, "scores"))
     store.add(common.posts_with_text(spark, data_dir), english_only)
@@ -75,7 +76,7 @@ def rescore_after_lexicon_change(spark: SparkSession, data_dir: str) -> DataFram
 
 def build_sentiment_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment document of every post in the topic, scored in one batch."""
-    model = common.saved_model(spark, data_dir)
+    model = SentimentModel.from_tables(spark, data_dir)
     docs = model.score_messages(common.extracted_messages(spark, data_dir))
     return last_per_post(docs).select(*schemas.SENTIMENT_DOCUMENT)
 

@@ -39,7 +39,7 @@ def _existing_collection(spark: SparkSession, data_dir: str) -> SearchCollection
 
 def _stored_index(spark: SparkSession, data_dir: str) -> PostingsIndex:
     index = PostingsIndex(spark, scratch_folder(spark, "index"))
-    index.update(common.live_docs(spark, data_dir))
+    index.update(logged_docs(common.live_docs(spark, data_dir)))
     return index
 
 

@@ -123,7 +123,8 @@ def dedupe_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     fact.load(_staged_fact_rows(spark, data_dir))
     copies = fact.read().groupBy("id").agg(F.expr("count(*) AS copies"))
     maintenance.dedupe(fact, maintenance.FactQuarantine(spark, scratch_folder(spark, "quarantine")))
-    return fact.read().select("id", "date_id", "retweet_count", "text").join(copies, "id")
+    kept = fact.read().select("id", "date_id", "retweet_count", "text")
+    return kept.join(copies.hint("merge"), "id")
 
 
 def backfill_missing_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ class LandingFolder:
         is renamed. A retry of the load only completes those renames.
         """
         folder = Folder(self.spark, self.path)
-        record = f"_staging/{load.writer}-{load.number}.json"
+        record = f"_staging/{load.name}.json"
         if not folder.exists(record):
             staging = self._new_staging_folder()
             lines.write.option("maxRecordsPerFile", max_lines).text(f"{self.path}/{staging}")

@@ -37,6 +37,11 @@ class Load(NamedTuple):
     writer: str
     number: int = 0
 
+    @property
+    def name(self) -> str:
+        """Both parts as one text."""
+        return f"{self.writer}-{self.number}"
+
 
 class DataFolder(NamedTuple):
     """The files that one write put into one partition."""
@@ -101,6 +106,10 @@ class Table:
         """Whether this load is already part of the table."""
         return self._latest().includes(load)
 
+    def last_loads(self) -> list[Load]:
+        """The latest load of every writer."""
+        return [Load(*item) for item in self._latest().loads.items()]
+
     def read(
         self, folders: Sequence[DataFolder] | None = None, with_location: bool = False
     ) -> DataFrame:

@@ -69,9 +69,13 @@ class KafkaTopic:
     brokers: str
     name: str
     partitions: int = PARTITIONS
+    max_messages_per_batch: int = 10_000_000
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._subscribe(spark.readStream)
+        reader = spark.readStream.option("maxOffsetsPerTrigger", self.max_messages_per_batch)
+        # A batch is cut into this many tasks however unevenly the topic's partitions are filled.
+        tasks = spark.sparkContext.defaultParallelism
+        return self._subscribe(reader.option("minPartitions", tasks))
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._subscribe(spark.read)

@@ -10,19 +10,19 @@ from pyspark.sql import functions as F
 from postlens.operators.posts import add_creation_instant, distinct_tags
 from postlens.sources.keyed import Tally
 from postlens.sources.table import Load
-from postlens.streaming.job import DistinctRowsJob
+from postlens.streaming.job import DistinctRowsTable
 
 _WINDOW = {"window_start": "TIMESTAMP", "tag": "STRING"}
 _SPAN = {"screen_name": "STRING", "first_at": "TIMESTAMP", "last_at": "TIMESTAMP"}
 
 
-class HashtagWindows(DistinctRowsJob):
+class HashtagWindows(DistinctRowsTable):
     """Counts the uses of each hashtag in sliding windows of creation time, from staged posts."""
 
     def __init__(
         self, spark: SparkSession, path: str, length: str = "60 minutes", step: str = "15 minutes"
     ):
-        super().__init__(spark, f"{path}/checkpoint")
+        super().__init__(spark, path)
         self.counts = Tally(spark, f"{path}/counts", _WINDOW | {"uses": "BIGINT"}, _WINDOW)
         self.length = length
         self.step = step
@@ -35,8 +35,11 @@ class HashtagWindows(DistinctRowsJob):
         uses = batch.select(F.window("created_instant", self.length, self.step), "tag")
         self.counts.add(uses.selectExpr("window.start AS window_start", "tag", "1L AS uses"), load)
 
+    def read(self) -> DataFrame:
+        return self.counts.read()
 
-class AuthorBursts(DistinctRowsJob):
+
+class AuthorBursts(DistinctRowsTable):
     """Groups each author's staged posts into bursts, which end at a gap of over ``gap_seconds``.
 
     A batch takes back the stored bursts that it touches and stores what they have grown into, so a
@@ -44,7 +47,7 @@ class AuthorBursts(DistinctRowsJob):
     """
 
     def __init__(self, spark: SparkSession, path: str, gap_seconds: int = 30 * 60):
-        super().__init__(spark, f"{path}/checkpoint")
+        super().__init__(spark, path)
         self.bursts = Tally(spark, f"{path}/bursts", _SPAN | {"posts": "BIGINT"}, _SPAN)
         self.gap_seconds = gap_seconds
 
@@ -66,6 +69,9 @@ class AuthorBursts(DistinctRowsJob):
         grown = self._join_spans(arrived.drop("slot").unionByName(touched))
         self.bursts.add(grown.unionByName(taken_back), load)
 
+    def read(self) -> DataFrame:
+        return self.bursts.read()
+
     def _within_reach(self, posts: DataFrame) -> DataFrame:
         """The stored bursts of these posts' authors that are near enough in time to be extended."""
         first, last = posts.selectExpr(

@@ -59,8 +59,19 @@ class StreamJob(ABC):
         self.process(batch, load)
 
 
-class DistinctRowsJob(StreamJob):
-    """A job that processes each distinct row once, however late its copies arrive.
+class LiveTable(StreamJob):
+    """A job that keeps one result current, with its tables and its progress under one folder."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, f"{path}/checkpoint")
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result as of the last finished batch."""
+
+
+class DistinctRowsTable(LiveTable):
+    """A live table that takes in each distinct row once, however late its copies arrive.
 
     The rows seen are kept in Spark's state store. As they only grow in number, that store is on
     disk unless the session has chosen one.

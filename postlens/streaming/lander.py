@@ -7,7 +7,7 @@ from postlens.operators.messages import recover_payloads, without_accepted_bytes
 from postlens.runtime import cached, run_together
 from postlens.sources.landing import MAX_LINES_PER_FILE, LandingFolder
 from postlens.sources.table import Load, Table
-from postlens.streaming.job import StreamJob
+from postlens.streaming.job import LiveTable, StreamJob
 from postlens.warehouse.quarantine import Quarantine
 
 _ADMITTED_FILE = {
@@ -50,13 +50,13 @@ class Lander(StreamJob):
             )
 
 
-class FileLedger(StreamJob):
+class FileLedger(LiveTable):
     """Records each admitted landing file: its lines, its characters and the batch that took it."""
 
     interval = "10 minutes"
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, f"{path}/checkpoint")
+        super().__init__(spark, path)
         self.files = Table(spark, f"{path}/files", _ADMITTED_FILE)
 
     def process(self, batch: DataFrame, load: Load) -> None:
@@ -64,3 +64,6 @@ class FileLedger(StreamJob):
             F.expr("count(*) AS line_count"), F.expr("sum(length(line)) AS char_count")
         )
         self.files.append(sizes.withColumn("batch_no", F.lit(load.number)), load)
+
+    def read(self) -> DataFrame:
+        return self.files.read()

@@ -35,7 +35,8 @@ class WarehouseLoader(StreamJob):
         """Load all new files, batch by batch, and report on the run as a whole."""
         self._run_report = LoadReport()
         self.drain(landing.stream())
-        return self._run_report.announce("warehouse load")
+        self.warehouse.quarantine.announce("warehouse load", self._run_report)
+        return self._run_report
 
     def process(self, batch: DataFrame, load: Load) -> None:
         warehouse = self.warehouse
@@ -56,4 +57,6 @@ class WarehouseLoader(StreamJob):
             # Documents go last, so that a search never finds a post that SQL cannot.
             warehouse.sql_fact.refresh()
             warehouse.documents.upsert(documents.valid_docs(docs), load)
-        self._run_report += report.announce(f"warehouse batch {load.number}")
+            warehouse.update_index(docs, load)
+        warehouse.quarantine.announce(f"warehouse batch {load.number}", report)
+        self._run_report += report

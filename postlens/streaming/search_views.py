@@ -1,29 +1,36 @@
 """Live tables derived from arriving search documents: the inverted index, and search alerts."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from postlens.functions.analyzers import ANALYZERS
 from postlens.operators.documents import valid_docs
 from postlens.operators.search import match_docs
 from postlens.sources.keyed import Tally
 from postlens.sources.table import Load
-from postlens.streaming.job import StreamJob
+from postlens.streaming.job import LiveTable
+from postlens.warehouse.collections import logged_docs
 from postlens.warehouse.postings import PostingsIndex
 
 _ALERT = {"search_id": "BIGINT", "id": "STRING", "first_version": "BIGINT", "versions": "BIGINT"}
 
 
-class Indexer(StreamJob):
+class Indexer(LiveTable):
     """Keeps an index current, so that a replaced document stops matching its old terms."""
 
-    def __init__(self, spark: SparkSession, index: PostingsIndex, checkpoint: str):
-        super().__init__(spark, checkpoint)
-        self.index = index
+    def __init__(self, spark: SparkSession, path: str, fields: Iterable[str] = ANALYZERS):
+        super().__init__(spark, path)
+        self.index = PostingsIndex(spark, path, fields)
 
     def process(self, batch: DataFrame, load: Load) -> None:
-        self.index.update(batch, load)
+        self.index.update(logged_docs(batch), load)
+
+    def read(self) -> DataFrame:
+        return self.index.read()
 
 
-class SearchAlerts(StreamJob):
+class SearchAlerts(LiveTable):
     """Keeps one alert per saved search and document that matched it in any valid version.
 
     An alert has the first matching version and the number of them. It stays when a later version
@@ -31,7 +38,7 @@ class SearchAlerts(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, path: str, searches: DataFrame):
-        super().__init__(spark, f"{path}/checkpoint")
+        super().__init__(spark, path)
         self.searches = searches
         self.alerts = Tally(
             spark, f"{path}/alerts", _ALERT, ["search_id", "id"], extremes={"first_version": "min"}
@@ -41,3 +48,6 @@ class SearchAlerts(StreamJob):
         hits = match_docs(valid_docs(batch), self.searches, keep=["doc_version"])
         amounts = hits.selectExpr("*", "doc_version AS first_version", "1L AS versions")
         self.alerts.add(amounts, load)
+
+    def read(self) -> DataFrame:
+        return self.alerts.read()

@@ -11,7 +11,7 @@ from postlens.operators.posts import file_deliveries
 from postlens.runtime import cached, run_together
 from postlens.sources.keyed import KeyedTable, Tally
 from postlens.sources.table import Load
-from postlens.streaming.job import StreamJob
+from postlens.streaming.job import LiveTable
 
 _HOUR = {"date_id": "BIGINT", "hour_id": "BIGINT"}
 _SCORED_POST = {"id": "STRING"} | schemas.MESSAGE_ORDER | _HOUR | {"sentiment": "INT"}
@@ -30,14 +30,14 @@ def _score(messages: DataFrame, model: SentimentModel) -> DataFrame:
     return model.score_messages(extract_scoring_fields(messages)).select(*_SCORED_POST)
 
 
-class HourlySentiment(StreamJob):
+class HourlySentiment(LiveTable):
     """Counts positive and negative posts per local hour, from topic messages.
 
     A post counts once, as its latest message has it. A redelivery takes the earlier count back.
     """
 
     def __init__(self, spark: SparkSession, path: str, model: SentimentModel):
-        super().__init__(spark, f"{path}/checkpoint")
+        super().__init__(spark, path)
         self.model = model
         self.counted = _scored_posts(spark, f"{path}/counted")
         self.hours = Tally(spark, f"{path}/hours", _HOURLY_COUNT, _HOUR)
@@ -71,7 +71,7 @@ class HourlySentiment(StreamJob):
         )
 
 
-class SentimentEnricher(StreamJob):
+class SentimentEnricher(LiveTable):
     """Adds to each scored post the author, client and hashtags of its search document.
 
     Either side may arrive first, by any delay, and may be replaced later, which is more than a
@@ -80,7 +80,7 @@ class SentimentEnricher(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, path: str, model: SentimentModel):
-        super().__init__(spark, f"{path}/checkpoint")
+        super().__init__(spark, path)
         self.model = model
         self.scored = _scored_posts(spark, f"{path}/scored")
         self.contexts = KeyedTable(

@@ -43,7 +43,8 @@ class SearchCollection(KeyedTable):
             lambda: quarantine.reject(validated, reason, content),
             lambda: self.upsert(documents.valid_docs(docs)),
         )
-        return report.announce("document load")
+        quarantine.announce("document load", report)
+        return report
 
 
 class SentimentCollection(KeyedTable):

@@ -1,13 +1,18 @@
 """The warehouse as a whole."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from postlens import schemas
+from postlens.operators.posts import staged_deliveries
+from postlens.operators.search import match_docs
+from postlens.sources.table import Load
 from postlens.warehouse.archive import Archive
 from postlens.warehouse.catalog import SqlFactTable
-from postlens.warehouse.collections import SearchCollection
-from postlens.warehouse.fact import FactTable
-from postlens.warehouse.maintenance import FactQuarantine
-from postlens.warehouse.quarantine import Quarantine
+from postlens.warehouse.collections import SearchCollection, search_docs
+from postlens.warehouse.fact import FactTable, fact_rows
+from postlens.warehouse.maintenance import FactQuarantine, compact_partitions
+from postlens.warehouse.postings import PostingsIndex
+from postlens.warehouse.quarantine import LoadReport, Quarantine
 
 DATABASE = "postlens"
 
@@ -21,12 +26,44 @@ class Warehouse:
         self.fact = FactTable(spark, f"{path}/fact")
         self.sql_fact = SqlFactTable(self.fact, database)
         self.documents = SearchCollection(spark, f"{path}/documents")
+        self.index = PostingsIndex(spark, f"{path}/index")
         self.archive = Archive(spark, f"{path}/archive")
         self.quarantine = Quarantine(spark, f"{path}/quarantine")
         self.removed_facts = FactQuarantine(spark, f"{path}/removed_facts")
 
+    def load_staged(self, staged: DataFrame, load: Load) -> LoadReport:
+        """Load already parsed posts. Running the same load again changes nothing."""
+        deliveries = staged_deliveries(staged)
+        self.fact.load(fact_rows(deliveries), load)
+        self.sql_fact.refresh()
+        report = self.documents.submit(search_docs(deliveries), self.quarantine)
+        self.update_index(search_docs(deliveries), load)
+        return report
+
+    def build_index(self) -> None:
+        """Index all documents, between two loads. Later loads keep the index current."""
+        self.index.update(self.documents.read())
+
+    def update_index(self, docs: DataFrame, load: Load) -> None:
+        """Index newly loaded documents, if this warehouse has an index."""
+        if self.index.exists():
+            self.index.update(docs, load)
+
+    def search(self, searches: DataFrame) -> DataFrame:
+        """Each ``search_id`` with the documents that match it, by the index if there is one."""
+        docs = self.documents.read().select(*schemas.SEARCH_DOCUMENT)
+        hits = self.index.search(searches) if self.index.exists() else match_docs(docs, searches)
+        return hits.select("search_id", "id").join(docs, "id")
+
+    def compact(self) -> None:
+        """Merge the small files that frequent loads leave, and drop replaced documents."""
+        compact_partitions(self.fact)
+        self.sql_fact.refresh()
+        self.documents.compact()
+        self.index.compact()
+
     def obsolete_folders(self) -> list[str]:
         """The folders of all tables that a retention job may remove once they are old enough."""
-        logs = [self.documents.log, self.quarantine.log]
-        tables = [self.fact, self.archive, self.removed_facts, *logs]
+        logs = [self.documents.log, self.quarantine.log, self.index.current.log]
+        tables = [self.fact, self.archive, self.removed_facts, self.index.postings, *logs]
         return [path for table in tables for path in table.obsolete_folders()]

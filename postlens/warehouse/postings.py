@@ -5,23 +5,24 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens import schemas
 from postlens.functions.analyzers import ANALYZERS
 from postlens.operators import search
-from postlens.operators.documents import live_docs
-from postlens.runtime import unique_name
+from postlens.operators.documents import valid_docs
+from postlens.operators.relational import latest_per_key
+from postlens.runtime import collect_at_most, unique_name
 from postlens.sources.keyed import KeyedTable, merge_similar_writes
 from postlens.sources.table import Load, Table
 
 # Up to this many query terms are pushed into the scan; with more, the join alone selects them.
 MAX_PUSHED_TERMS = 1_000
 
-_CURRENT = {"id": "STRING", "doc_version": "BIGINT", "indexed_in": "STRING"}
+_CURRENT = {"id": "STRING"} | schemas.LINEAGE | {"indexed_in": "STRING"}
 _POSTING = {
     "field_name": "STRING",
     "term": "STRING",
     "id": "STRING",
     "positions": "ARRAY<INT>",
-    "field_length": "INT",
     "date_id": "BIGINT",
     "indexed_in": "STRING",
 }
@@ -30,32 +31,37 @@ _POSTING = {
 class PostingsIndex:
     """Positional postings, sorted by field and term so that a search skips most of each file.
 
-    Every posting names the update that wrote it, and a second table names the update that holds
-    each document's current version. Upserting that one row retires all the document's older
-    postings at once; they are left out for good when files are merged.
+    Every posting names the load that wrote it, and a second table names the load that holds each
+    document's current version. Upserting that one row retires all the document's older postings at
+    once; they are left out for good when files are merged.
     """
 
     def __init__(self, spark: SparkSession, path: str, fields: Iterable[str] = ANALYZERS):
         self.fields = list(fields)
         self.postings = Table(spark, f"{path}/postings", _POSTING)
         self.current = KeyedTable(
-            spark, f"{path}/current", _CURRENT, key=["id"], version=["doc_version", "indexed_in"]
+            spark, f"{path}/current", _CURRENT, key=["id"], version=[*schemas.LINEAGE, "indexed_in"]
         )
 
-    def update(self, updates: DataFrame, load: Load | None = None) -> None:
-        """Index documents. Invalid ones, and older versions than those indexed, change nothing."""
-        name = f"{load.writer}-{load.number}" if load else unique_name("update")
-        docs = live_docs(updates).withColumn("indexed_in", F.lit(name))
-        postings = search.build_postings(docs, self.fields, keep=["indexed_in"])
+    def exists(self) -> bool:
+        """Whether a first update has been completed."""
+        return self.current.log.version() > 0
+
+    def update(self, docs: DataFrame, load: Load | None = None) -> None:
+        """Index documents that have their lineage. Invalid and outdated ones change nothing."""
+        load = load or Load(unique_name("update"))
+        latest = latest_per_key(valid_docs(docs), ["id"], schemas.LINEAGE)
+        latest = latest.withColumn("indexed_in", F.lit(load.name))
+        postings = search.build_postings(latest, self.fields, keep=["indexed_in"])
         self.postings.append(_in_term_order(postings), load)
-        self.current.upsert(docs, load)
+        self.current.upsert(latest, load)
         merge_similar_writes(self.postings, self._without_retired)
 
     def compact(self) -> None:
-        """Rewrite the index without its retired postings. No update may be under way meanwhile."""
+        """Rewrite the index without its retired postings."""
         self.current.compact()
-        folders = self.postings.folders()
-        self.postings.replace(folders, self._without_retired(self.postings.read(folders)))
+        if folders := self.postings.folders():
+            self.postings.replace(folders, self._without_retired(self.postings.read(folders)))
 
     def read(self) -> DataFrame:
         """The postings of every document's current version."""
@@ -66,15 +72,19 @@ class PostingsIndex:
     def search(self, searches: DataFrame) -> DataFrame:
         """The matches of saved searches, as ``match_tokens`` gives them."""
         postings = self.read()
-        terms = search.query_terms(searches).select("term").distinct().take(MAX_PUSHED_TERMS + 1)
-        if len(terms) <= MAX_PUSHED_TERMS:
-            postings = postings.where(F.col("term").isin([row.term for row in terms]))
+        terms = search.query_terms(searches).select("term").distinct()
+        if (few := collect_at_most(terms, MAX_PUSHED_TERMS)) is not None:
+            postings = postings.where(F.col("term").isin([row.term for row in few]))
         tokens = postings.selectExpr("* EXCEPT (positions)", "explode(positions) AS position")
         return search.match_tokens(tokens, searches)
 
     def _without_retired(self, postings: DataFrame) -> DataFrame:
+        # The postings of a load that stopped halfway are not current yet, but will be on its retry.
+        halfway = [ld.name for ld in self.postings.last_loads() if not self.current.log.has(ld)]
+        is_waiting = F.col("indexed_in").isin(halfway)
         current = self.current.lookup(postings.select("id").distinct())
-        return _in_term_order(_current_only(postings, current))
+        kept = _current_only(postings.where(~is_waiting), current)
+        return _in_term_order(kept.unionByName(postings.where(is_waiting)))
 
 
 def _current_only(postings: DataFrame, current: DataFrame) -> DataFrame:

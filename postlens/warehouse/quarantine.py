@@ -1,12 +1,15 @@
 """Where rejected input is kept, and the error budget that a load is held to."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens import schemas
+from postlens.runtime import unique_name
+from postlens.sources.files import Folder
 from postlens.sources.keyed import KeyedTable
 from postlens.sources.table import Load
 
@@ -17,27 +20,6 @@ ERROR_BUDGET_PERCENT = 10
 REJECTED = schemas.LINEAGE | {"reason": "STRING", "content": "BINARY"}
 
 
-class Quarantine(KeyedTable):
-    """Rejected input with a reason. It is keyed by lineage, so a replay rejects nothing twice."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, REJECTED, key=schemas.LINEAGE, version=["reason"])
-
-    def reject(
-        self, rows: DataFrame, reason: Column, content: Column, load: Load | None = None
-    ) -> None:
-        """Keep the lineage and ``content`` of those rows whose ``reason`` is not null."""
-        judged = rows.select(*schemas.LINEAGE, reason.alias("reason"), content.alias("content"))
-        self.upsert(judged.where("reason IS NOT NULL"), load)
-
-    def reject_messages(self, messages: DataFrame, load: Load | None = None) -> None:
-        """Keep the bytes of the messages whose ``status`` is not ``ok``."""
-        located = messages.selectExpr(
-            "*", "concat('partition-', topic_partition) AS origin", "msg_offset AS position"
-        )
-        self.reject(located, F.expr("nullif(status, 'ok')"), F.col("msg_value"), load)
-
-
 @dataclass(frozen=True)
 class LoadReport:
     """How many rows a load saw and how many of them it quarantined."""
@@ -67,7 +49,30 @@ class LoadReport:
             f" quarantined, {self.budget_percent}% allowed"
         )
 
-    def announce(self, job: str) -> "LoadReport":
-        """Log the outcome, as an error if the load failed."""
-        log.log(logging.ERROR if self.failed else logging.INFO, "%s %s", job, self)
-        return self
+
+class Quarantine(KeyedTable):
+    """Rejected input with a reason. It is keyed by lineage, so a replay rejects nothing twice."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, REJECTED, key=schemas.LINEAGE, version=["reason"])
+
+    def reject(
+        self, rows: DataFrame, reason: Column, content: Column, load: Load | None = None
+    ) -> None:
+        """Keep the lineage and ``content`` of those rows whose ``reason`` is not null."""
+        judged = rows.select(*schemas.LINEAGE, reason.alias("reason"), content.alias("content"))
+        self.upsert(judged.where("reason IS NOT NULL"), load)
+
+    def reject_messages(self, messages: DataFrame, load: Load | None = None) -> None:
+        """Keep the bytes of the messages whose ``status`` is not ``ok``."""
+        located = messages.selectExpr(
+            "*", "concat('partition-', topic_partition) AS origin", "msg_offset AS position"
+        )
+        self.reject(located, F.expr("nullif(status, 'ok')"), F.col("msg_value"), load)
+
+    def announce(self, job: str, report: LoadReport) -> None:
+        """Log a load's outcome, as an error if it failed, and keep it as JSON under ``reports``."""
+        log.log(logging.ERROR if report.failed else logging.INFO, "%s %s", job, report)
+        name = unique_name(f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}")
+        outcome = {"job": job, "failed": report.failed} | asdict(report)
+        Folder(self.log.spark, f"{self.log.path}/reports").write_json(f"{name}.json", outcome)

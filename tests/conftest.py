@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from postlens.plans import common
+from postlens.models.sentiment import SentimentModel
 from tests import awkward
 from tests.support import write_tables
 
@@ -55,4 +55,4 @@ def data_dir(request):
 @pytest.fixture(scope="session")
 def model(spark, awkward_dir):
     """A small model that calls "good" positive and "bad" negative."""
-    return common.saved_model(spark, awkward_dir)
+    return SentimentModel.from_tables(spark, awkward_dir)

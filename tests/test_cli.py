@@ -73,6 +73,25 @@ def test_from_feed_to_search_and_sql(spark, work, saved, capsys):
     assert capsys.readouterr().out.count("date_id=20160301") == 4
 
 
+def test_an_index_once_built_follows_later_loads(spark, work, saved):
+    deploy = f"deploy --feed {work}/feed --root {work} {saved} --database {work.name}"
+    run(deploy)
+    run(f"build-index --warehouse {work}/warehouse")
+    later = staged([post(1, "msia"), post(4, "good msia")], first_arrival=10)
+    add_file(work / "feed", later, schemas.STAGED_POST)
+    run(deploy)
+    run(f"search --warehouse {work}/warehouse --query good --output {work}/hits")
+    assert rows_of(spark.read.parquet(f"{work}/hits"), "id") == [("4-20160301",)]
+
+
+def test_a_live_table_resumes_from_its_folder(spark, awkward_dir, tmp_path, capsys):
+    shown = []
+    for _ in range(2):
+        run(f"watch --view search-alerts --data {awkward_dir} --root {tmp_path}")
+        shown.append(capsys.readouterr().out)
+    assert shown[0] == shown[1] and "first_version" in shown[0]
+
+
 def test_a_deployment_over_its_error_budget_exits_with_1(work, saved):
     deploy = f"deploy --feed {work}/feed --root {work}/all {saved} --database {work.name}"
     run(deploy)

@@ -54,7 +54,7 @@ def test_files_are_admitted_once_across_runs_by_the_given_pattern(spark, tmp_pat
         landing.restore(frame(spark, [(name, 1, "é") for name in names], schemas.FILE_LINE))
         ledger = FileLedger(spark, str(tmp_path))
         ledger.drain(landing.stream())
-    admitted = ledger.files.read()
+    admitted = ledger.read()
     assert rows_of(admitted.drop("batch_no")) == [(f"{n}.json", 1, 1) for n in range(1, 5)]
     assert rows_of(admitted.groupBy("batch_no").count()) == [(0, 2), (1, 1), (2, 1)]
 

@@ -4,16 +4,18 @@ import re
 
 from pyspark.sql import functions as F
 
+from postlens.models.sentiment import SentimentModel
 from postlens.operators import messages, posts, search
 from postlens.operators.relational import join_per_key
-from postlens.plans import common, insights
+from postlens.plans import insights
 from postlens.sources.inputs import read_table
 from tests.support import plan_of, settings
 
 
 def test_scoring_needs_no_shuffle_and_no_python(spark, sample_dir):
     texts = read_table(spark, sample_dir, "staged_posts").select("text")
-    plan = plan_of(common.saved_model(spark, sample_dir).score(texts).where("sentiment = 1"))
+    model = SentimentModel.from_tables(spark, sample_dir)
+    plan = plan_of(model.score(texts).where("sentiment = 1"))
     assert not re.search("Exchange|Join|Python", plan)
     assert "ReadSchema: struct<text:string>" in plan
     assert plan.count("array_distinct") == plan.count("bit_count") == 1

@@ -22,7 +22,6 @@ from postlens.streaming.search_views import Indexer, SearchAlerts
 from postlens.streaming.sentiment_views import HourlySentiment, SentimentEnricher
 from postlens.warehouse.collections import SentimentCollection
 from postlens.warehouse.layout import Warehouse
-from postlens.warehouse.postings import PostingsIndex
 from postlens.warehouse.quarantine import Quarantine
 from tests import awkward
 from tests.support import (
@@ -152,33 +151,33 @@ def test_enriched_sentiment(spark, tmp_path, feed, model, awkward_dir):
 def test_hashtag_windows(spark, tmp_path, feed, awkward_dir):
     job = HashtagWindows(spark, str(tmp_path))
     feed(job, "staged_posts")
-    assert_matches_sql(job.counts.read(), awkward_dir, live_sql.HASHTAG_WINDOWS)
+    assert_matches_sql(job.read(), awkward_dir, live_sql.HASHTAG_WINDOWS)
 
 
 def test_author_bursts(spark, tmp_path, feed, awkward_dir):
     job = AuthorBursts(spark, str(tmp_path))
     feed(job, "staged_posts")
-    assert_matches_sql(job.bursts.read(), awkward_dir, live_sql.AUTHOR_BURSTS)
+    assert_matches_sql(job.read(), awkward_dir, live_sql.AUTHOR_BURSTS)
 
 
 def test_a_late_post_joins_two_bursts(spark, tmp_path):
     job = AuthorBursts(spark, str(tmp_path))
     early, late = staged([post(1), post(2, at=minutes(60))]), staged([post(3, at=minutes(30))])
     deliver_each(job, tmp_path / "feed", [early, late, early], schemas.STAGED_POST)
-    assert rows_of(job.bursts.read()) == [("ana", minutes(0), minutes(60), 3)]
+    assert rows_of(job.read()) == [("ana", minutes(0), minutes(60), 3)]
 
 
 def test_live_index(spark, tmp_path, feed, awkward_dir):
-    index = PostingsIndex(spark, str(tmp_path))
-    feed(Indexer(spark, index, f"{tmp_path}/checkpoint"), "index_updates")
-    postings = index.read().select("field_name", "term", "id", "positions")
+    job = Indexer(spark, str(tmp_path))
+    feed(job, "index_updates")
+    postings = job.read().select("field_name", "term", "id", "positions")
     assert_matches_sql(postings, awkward_dir, search_sql.POSTINGS)
 
 
 def test_search_alerts(spark, tmp_path, feed, awkward_dir):
     job = SearchAlerts(spark, str(tmp_path), read_table(spark, awkward_dir, "saved_searches"))
     feed(job, "index_updates")
-    assert_matches_sql(job.alerts.read(), awkward_dir, live_sql.SEARCH_ALERTS)
+    assert_matches_sql(job.read(), awkward_dir, live_sql.SEARCH_ALERTS)
 
 
 def test_the_deployment_carries_every_on_topic_post_to_its_tables(spark, sample_dir):

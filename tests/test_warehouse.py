@@ -5,9 +5,10 @@ import pytest
 from postlens import schemas
 from postlens.operators.posts import file_deliveries, staged_deliveries
 from postlens.sources.landing import LandingFolder
+from postlens.sources.table import Load
 from postlens.streaming.loader import WarehouseLoader
 from postlens.warehouse import maintenance
-from postlens.warehouse.collections import search_docs
+from postlens.warehouse.collections import logged_docs, search_docs
 from postlens.warehouse.fact import FactTable, fact_rows
 from postlens.warehouse.layout import Warehouse
 from postlens.warehouse.postings import PostingsIndex
@@ -30,6 +31,10 @@ def load(fact, posts, first_arrival=0):
     fact.load(fact_rows(deliveries(fact.spark, posts, first_arrival)))
 
 
+def submitted(spark, version, text):
+    return logged_docs(frame(spark, [document(version, "a", text)], schemas.INDEX_UPDATE))
+
+
 def files_per_day(fact):
     return {day: sum(folder.files for folder in folders) for day, folders in fact.days().items()}
 
@@ -130,6 +135,7 @@ def test_a_run_over_budget_is_reported_but_keeps_its_good_rows(spark, warehouse,
 
     assert WarehouseLoader(warehouse).run_once(landing) == LoadReport(3, 2)
     assert "warehouse load FAILED" in caplog.text
+    assert json.loads(max(tmp_path.glob("quarantine/reports/2*.json")).read_text())["failed"]
     assert rows_of(spark.table(warehouse.sql_fact.name), "id") == [(None,), (1,)]
     assert rows_of(warehouse.archive.read(), "line_no", "line") == list(enumerate(lines, 1))
     assert rows_of(warehouse.quarantine.read()) == [
@@ -142,10 +148,22 @@ def test_a_run_over_budget_is_reported_but_keeps_its_good_rows(spark, warehouse,
 def test_a_replaced_document_stops_matching_and_compaction_drops_its_postings(spark, tmp_path):
     index = PostingsIndex(spark, str(tmp_path), fields=["text"])
     for version, text in [(1, "old"), (3, "new"), (2, "stale"), (3, "new")]:
-        index.update(frame(spark, [document(version, "a", text)], schemas.INDEX_UPDATE))
+        index.update(submitted(spark, version, text))
     searches = [(n, "text", "any", word) for n, word in enumerate(["old", "stale", "new"])]
     hits = index.search(frame(spark, searches, schemas.SAVED_SEARCH))
     assert rows_of(hits, "search_id", "id") == [(2, "a")]
     assert "In(term, [new,old,stale])" in plan_of(hits)
     index.compact()
     assert rows_of(index.postings.read(), "term", "positions") == [("new", [0])]
+
+
+def test_compaction_spares_the_postings_of_an_unfinished_load(spark, tmp_path, monkeypatch):
+    index = PostingsIndex(spark, str(tmp_path), fields=["text"])
+    index.update(submitted(spark, 1, "old"), Load("indexer", 0))
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(index.current, "upsert", lambda *args: 1 / 0)
+        index.update(submitted(spark, 2, "new"), Load("indexer", 1))
+    index.compact()
+    assert rows_of(index.read(), "term") == [("old",)]
+    index.update(submitted(spark, 2, "new"), Load("indexer", 1))
+    assert rows_of(index.read(), "term") == [("new",)]

@@ -142,7 +142,7 @@ def score_stream(spark: SparkSession, args: Args) -> None:
         SentimentCollection(spark, args.collection),
         Quarantine(spark, args.quarantine),
         args.checkpoint,
-        args.index and delivery.open_receiver(args.index),
+        args.index and delivery.open_receiver(spark, args.index),
         args.batch_size,
     )
     scorer.start(open_topic(args.topic).stream(spark), args.live).awaitTermination()

@@ -63,15 +63,22 @@ def parsed_fields(parsed: Column) -> Column:
 
 
 def is_one_object(parsed: Column) -> Column:
-    """Whether the text was exactly one complete JSON object. Never null."""
+    """Whether the text was one JSON object with nothing after it. Never null."""
     return F.isnotnull(parsed_fields(parsed)) & F.isnotnull(F.get(parsed["objects"], 1)[_END_MARK])
 
 
 def fits_schema(parsed: Column) -> Column:
-    """Whether every value met under a declared key had the declared type."""
+    """Whether every value under a declared key was valid JSON of the declared type."""
     return F.isnull(parsed["rejected"])
 
 
+def repeats_a_key(json_object: Column) -> Column:
+    """Whether a top-level key occurs more than once."""
+    keys = F.json_object_keys(json_object)
+    return F.array_distinct(keys) != keys
+
+
 def keep_last_repeats(json_object: Column, schema: Schema) -> Column:
     """Rewrite an object so that each key of ``schema`` occurs once, with its last value."""
-    return F.to_json(F.from_json(json_object, ddl(dict.fromkeys(schema, "VARIANT"))))
+    parsed = parse_json(json_object, dict.fromkeys(schema, "VARIANT"))
+    return F.when(fits_schema(parsed), F.to_json(parsed_fields(parsed)))

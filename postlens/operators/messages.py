@@ -40,26 +40,10 @@ def extract_scoring_fields(messages: DataFrame) -> DataFrame:
     Beyond the reasons of ``recover_payloads``, a message that cannot be scored is ``malformed``, or
     has a ``missing_field`` or a ``bad_time``. Its four fields are then null.
     """
-    payload = json_text.mask_surrogate_escapes(F.col("payload"))
-    # Variants keep the JSON type, which tells the text "12" from the number 12.
-    variants = dict.fromkeys(_SCORING_FIELDS, "VARIANT")
-    parsed = F.col("parsed")
-    typed = (
-        evaluate_once(recover_payloads(messages), parsed=json_text.parse_json(payload, variants))
-        .withColumns(
-            {"complete": json_text.is_one_object(parsed), "found": json_text.parsed_fields(parsed)}
-        )
-        .selectExpr(
-            "* EXCEPT (payload, parsed, found)",
-            *(
-                f"if(schema_of_variant(found.{name}) = '{kind}', found.{name}::{kind}, NULL)"
-                f" AS {name}"
-                for name, kind in _SCORING_FIELDS.items()
-            ),
-        )
-    )
     stripped = evaluate_once(
-        typed, created_at=ascii_only(F.col("created_at")), text=ascii_only(F.col("text"))
+        _decode_scoring_fields(recover_payloads(messages)),
+        created_at=ascii_only(F.col("created_at")),
+        text=ascii_only(F.col("text")),
     )
     status = F.expr(
         """CASE WHEN status != 'ok' THEN status
@@ -68,11 +52,28 @@ def extract_scoring_fields(messages: DataFrame) -> DataFrame:
                 WHEN created_instant IS NULL THEN 'bad_time'
                 ELSE 'ok' END"""
     )
-    judged = evaluate_once(add_creation_instant(stripped), status=status)
+    judged = evaluate_once(add_creation_instant(stripped), status=status).drop("complete")
     fields = [*_SCORING_FIELDS, "created_instant"]
     return judged.withColumns({name: F.expr(f"if(status = 'ok', {name}, NULL)") for name in fields})
 
 
+def _decode_scoring_fields(recovered: DataFrame) -> DataFrame:
+    """Replace ``payload`` by whether it is ``complete``, and by the fields of the right type."""
+    # Variants keep the JSON type, which tells the text "12" from the number 12.
+    variants = dict.fromkeys(_SCORING_FIELDS, "VARIANT")
+    payload, parsed = json_text.mask_surrogate_escapes(F.col("payload")), F.col("parsed")
+    typed = [
+        f"if(schema_of_variant(found.{name}) = '{kind}', found.{name}::{kind}, NULL) AS {name}"
+        for name, kind in _SCORING_FIELDS.items()
+    ]
+    return (
+        evaluate_once(recovered, parsed=json_text.parse_json(payload, variants))
+        .withColumn("complete", json_text.is_one_object(parsed) & json_text.fits_schema(parsed))
+        .withColumn("found", json_text.parsed_fields(parsed))
+        .selectExpr("* EXCEPT (payload, parsed, found)", *typed)
+    )
+
+
 def accepted_posts(extracted: DataFrame) -> DataFrame:
     """The ``ok`` rows of ``extract_scoring_fields``, with their local time keys."""
     columns = ["id", "created_instant", "text", *schemas.MESSAGE_ORDER]

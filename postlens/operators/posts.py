@@ -29,10 +29,11 @@ def scan_posts(lines: DataFrame, column: str = "line") -> DataFrame:
     line, parsed = F.col(column), F.col("parsed")
     complete, fits = json_text.is_one_object(parsed), json_text.fits_schema(parsed)
     # A value of the wrong type does no harm if a later repeat of its key overrides it.
+    may_be_overridden = complete & ~fits & json_text.repeats_a_key(line)
     second_try = json_text.parse_json(json_text.keep_last_repeats(line, schemas.POST), schemas.POST)
     settled = evaluate_once(
         lines.withColumn("parsed", json_text.parse_json(line, schemas.POST)),
-        parsed=F.when(complete & ~fits, second_try).otherwise(parsed),
+        parsed=F.when(may_be_overridden, second_try).otherwise(parsed),
     )
     well_formed = complete & fits
     return settled.withColumns(

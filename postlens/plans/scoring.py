@@ -84,5 +84,5 @@ def build_sentiment_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_doc_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the sentiment documents to a receiver in JSON batches, and decode what it received."""
     path = scratch_folder(spark, "received")
-    deliver(build_sentiment_docs(spark, data_dir), FolderReceiver(path))
+    deliver(build_sentiment_docs(spark, data_dir), FolderReceiver(spark, path))
     return read_received(spark, path, schemas.SENTIMENT_DOCUMENT | {"created_at": "STRING"})

@@ -1,14 +1,13 @@
 """Sending documents to an outside index in JSON batches, straight from the executors."""
 
 import hashlib
-import os
 import urllib.request
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 from typing import NamedTuple
-from urllib.parse import urlparse
+from urllib.parse import quote, urlparse
 
 import pyarrow as pa
 import pyarrow.fs
@@ -46,15 +45,16 @@ class HttpReceiver:
         urllib.request.urlopen(request, timeout=self.timeout_seconds).close()
 
 
-@dataclass(frozen=True)
 class FolderReceiver:
     """Keeps each batch as ``<batch_id>.json`` in a folder that all executors can reach."""
 
-    path: str
+    def __init__(self, spark: SparkSession, path: str):
+        # Resolved here, since only Spark knows which file system a bare path is on.
+        qualified = Folder(spark, path).path
+        self._uri = quote(qualified, safe="/:@").replace("s3a://", "s3://", 1)
 
     def __call__(self, batch_id: str, body: bytes) -> None:
-        location = self.path if urlparse(self.path).scheme else os.path.abspath(self.path)
-        files, folder = pyarrow.fs.FileSystem.from_uri(location.replace("s3a://", "s3://"))
+        files, folder = pyarrow.fs.FileSystem.from_uri(self._uri)
         files.create_dir(folder)
         draft = f"{folder}/_draft-{uuid.uuid4().hex}"
         with files.open_output_stream(draft) as stream:
@@ -62,10 +62,10 @@ class FolderReceiver:
         files.move(draft, f"{folder}/{batch_id}.json")
 
 
-def open_receiver(location: str) -> Receiver:
+def open_receiver(spark: SparkSession, location: str) -> Receiver:
     """The receiver at an HTTP address, or in the folder at any other location."""
     is_address = urlparse(location).scheme in ("http", "https")
-    return HttpReceiver(location) if is_address else FolderReceiver(location)
+    return HttpReceiver(location) if is_address else FolderReceiver(spark, location)
 
 
 def read_received(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:

@@ -103,7 +103,7 @@ def test_a_sender_fills_batches_and_ends_with_its_remainder(spark, tmp_path):
     docs = spark.range(250, numPartitions=1)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 33}):
         for _ in range(2):
-            assert delivery.deliver(docs, delivery.FolderReceiver(str(tmp_path))) == (3, 250)
+            assert delivery.deliver(docs, delivery.FolderReceiver(spark, tmp_path)) == (3, 250)
     sizes = [len(json.loads(path.read_text())) for path in tmp_path.iterdir()]
     assert sorted(sizes) == [50, 100, 100]
 
@@ -116,9 +116,9 @@ def test_a_failed_send_fails_the_job(spark):
         delivery.deliver(spark.range(1), refuse)
 
 
-def test_an_http_receiver_posts_json(monkeypatch):
+def test_an_http_receiver_posts_json(spark, monkeypatch):
     monkeypatch.setattr(urllib.request, "urlopen", Mock())
-    delivery.open_receiver("https://index.example/update")("batch-1", b"[{}]")
+    delivery.open_receiver(spark, "https://index.example/update")("batch-1", b"[{}]")
     (request,) = urllib.request.urlopen.call_args.args
     assert (request.get_method(), request.data) == ("POST", b"[{}]")
     assert request.get_header("Content-type") == "application/json"

@@ -4,6 +4,8 @@ import json
 import random
 from datetime import datetime
 
+from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, StringType, StructType
+
 from postlens import schemas
 from postlens.functions.tracking import Box
 from postlens.operators import messages, posts
@@ -53,6 +55,64 @@ def test_the_last_repeat_of_a_key_counts(spark):
     assert {row[0]: row[1:] for row in rows_of(scanned, "line", "malformed", "id")} == expected
 
 
+def damaged_lines() -> list[str]:
+    chance = random.Random(11)
+    values = [None, True, 5, 5.0, 2**31, 2**63, "", "5", [], [None], [5], {}, [{}]]
+    lines = []
+    for number in range(6_000):
+        record = post(number, tags=["a"], favorited=True, retweet_count=1)
+        holder = chance.choice([record, record, record["entities"]])
+        holder[chance.choice(list(holder))] = chance.choice(values)
+        line = json.dumps(record)
+        for _ in range(chance.randrange(3)):
+            at = chance.randrange(len(line))
+            line = line[:at] + chance.choice('{}[]",:\\ 1') + line[at + chance.choice([0, 1, 30]) :]
+        lines.append(line)
+    return lines
+
+
+def loaded_by_python(line: str) -> dict | None:
+    try:
+        value = json.loads(line)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def has_type(value, kind: DataType) -> bool:
+    if value is None or kind == StringType():
+        return True
+    if isinstance(kind, StructType):
+        return type(value) is dict and all(has_type(value.get(f.name), f.dataType) for f in kind)
+    if isinstance(kind, ArrayType):
+        return type(value) is list and all(has_type(member, kind.elementType) for member in value)
+    if kind == BooleanType():
+        return type(value) is bool
+    return type(value) is int and value.bit_length() < (64 if kind == LongType() else 32)
+
+
+def test_damaged_lines_are_judged_as_python_judges_them(spark):
+    post_type = StructType.fromDDL(schemas.ddl(schemas.POST))
+    scanned = posts.scan_posts(frame(spark, zip(damaged_lines()), LINE))
+    for line, malformed, id in rows_of(scanned, "line", "malformed", "id"):
+        record = loaded_by_python(line)
+        fits = record is not None and has_type(record, post_type)
+        assert (malformed, id) == (not fits, record.get("id") if fits else None), line
+
+
+def test_damaged_messages_are_judged_as_python_judges_them(spark):
+    topic = [message(line.encode(), n) for n, line in enumerate(damaged_lines())]
+    extracted = messages.extract_scoring_fields(frame(spark, topic, schemas.MESSAGE))
+    for value, status in rows_of(extracted, "msg_value", "status"):
+        record = loaded_by_python(value[value.find(b"{") : value.rfind(b"}") + 1].decode())
+        if record is None:
+            assert status in ("no_object", "malformed"), value
+        elif [type(record.get(key)) for key in ("id", "created_at", "text")] != [int, str, str]:
+            assert status == "missing_field", value
+        else:
+            assert status in (("ok", "bad_time") if record["id"] < 2**63 else ("missing_field",))
+
+
 def test_scrubbing_changes_only_line_breaks_and_only_once(spark):
     chance = random.Random(3)
     texts = ["".join(chance.choices('\\\r\nnr"é', k=8)) for _ in range(500)] + ["\\" * 20_000]

@@ -103,7 +103,7 @@ def test_a_late_older_message_is_not_sent_to_the_index(spark, tmp_path, model):
         SentimentCollection(spark, tmp_path / "documents"),
         Quarantine(spark, tmp_path / "quarantine"),
         f"{tmp_path}/checkpoint",
-        FolderReceiver(f"{tmp_path}/index"),
+        FolderReceiver(spark, f"{tmp_path}/index"),
     )
     batches = [[message(post(1, "new"), 0, minutes(1))], [message(post(1, "old"), 1)]]
     deliver_each(scorer, tmp_path / "topic", batches, schemas.MESSAGE)

@@ -13,7 +13,7 @@ from postlens.operators.features import featurize
 from postlens.operators.messages import last_per_post
 from postlens.plans import common
 from postlens.runtime import scratch_folder
-from postlens.sources.delivery import FolderReceiver, deliver, read_received
+from postlens.sources.delivery import deliver, open_receiver, read_received
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,5 +84,5 @@ def build_sentiment_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_doc_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the sentiment documents to a receiver in JSON batches, and decode what it received."""
     path = scratch_folder(spark, "received")
-    deliver(build_sentiment_docs(spark, data_dir), FolderReceiver(spark, path))
+    deliver(build_sentiment_docs(spark, data_dir), open_receiver(spark, path))
     return read_received(spark, path, schemas.SENTIMENT_DOCUMENT | {"created_at": "STRING"})

@@ -45,16 +45,14 @@ class HttpReceiver:
         urllib.request.urlopen(request, timeout=self.timeout_seconds).close()
 
 
+@dataclass(frozen=True)
 class FolderReceiver:
     """Keeps each batch as ``<batch_id>.json`` in a folder that all executors can reach."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        # Resolved here, since only Spark knows which file system a bare path is on.
-        qualified = Folder(spark, path).path
-        self._uri = quote(qualified, safe="/:@").replace("s3a://", "s3://", 1)
+    uri: str
 
     def __call__(self, batch_id: str, body: bytes) -> None:
-        files, folder = pyarrow.fs.FileSystem.from_uri(self._uri)
+        files, folder = pyarrow.fs.FileSystem.from_uri(self.uri)
         files.create_dir(folder)
         draft = f"{folder}/_draft-{uuid.uuid4().hex}"
         with files.open_output_stream(draft) as stream:
@@ -64,8 +62,11 @@ class FolderReceiver:
 
 def open_receiver(spark: SparkSession, location: str) -> Receiver:
     """The receiver at an HTTP address, or in the folder at any other location."""
-    is_address = urlparse(location).scheme in ("http", "https")
-    return HttpReceiver(location) if is_address else FolderReceiver(spark, location)
+    if urlparse(location).scheme in ("http", "https"):
+        return HttpReceiver(location)
+    # Only Spark knows which file system a bare path is on. Arrow has its own scheme for S3.
+    uri = quote(Folder(spark, location).path, safe="/:@")
+    return FolderReceiver(uri.replace("s3a://", "s3://", 1))
 
 
 def read_received(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:

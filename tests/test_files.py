@@ -103,7 +103,7 @@ def test_a_sender_fills_batches_and_ends_with_its_remainder(spark, tmp_path):
     docs = spark.range(250, numPartitions=1)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 33}):
         for _ in range(2):
-            assert delivery.deliver(docs, delivery.FolderReceiver(spark, tmp_path)) == (3, 250)
+            assert delivery.deliver(docs, delivery.open_receiver(spark, str(tmp_path))) == (3, 250)
     sizes = [len(json.loads(path.read_text())) for path in tmp_path.iterdir()]
     assert sorted(sizes) == [50, 100, 100]
 

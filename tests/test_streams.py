@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from postlens import schemas
 from postlens.plans import ingest_sql, live, live_sql, scoring_sql, search_sql
 from postlens.plans.common_sql import with_steps
-from postlens.sources.delivery import FolderReceiver, read_received
+from postlens.sources.delivery import open_receiver, read_received
 from postlens.sources.files import Folder
 from postlens.sources.inputs import INPUT_SCHEMAS, read_table, stream_parquet, stream_table
 from postlens.sources.landing import LandingFolder, is_finished
@@ -103,7 +103,7 @@ def test_a_late_older_message_is_not_sent_to_the_index(spark, tmp_path, model):
         SentimentCollection(spark, tmp_path / "documents"),
         Quarantine(spark, tmp_path / "quarantine"),
         f"{tmp_path}/checkpoint",
-        FolderReceiver(spark, f"{tmp_path}/index"),
+        open_receiver(spark, f"{tmp_path}/index"),
     )
     batches = [[message(post(1, "new"), 0, minutes(1))], [message(post(1, "old"), 1)]]
     deliver_each(scorer, tmp_path / "topic", batches, schemas.MESSAGE)

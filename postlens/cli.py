@@ -18,6 +18,7 @@ from postlens.models import training
 from postlens.models.sentiment import SentimentModel
 from postlens.operators import sampling
 from postlens.operators.lexicon import Lexicon
+from postlens.operators.search import Searches
 from postlens.plans.directory import all_plans
 from postlens.runtime import local_frame
 from postlens.sources import delivery, landing
@@ -217,7 +218,7 @@ def sql(spark: SparkSession, args: Args) -> None:
 def search(spark: SparkSession, args: Args) -> None:
     """Search the warehouse's documents."""
     wanted = (0, args.field, args.mode, args.query, *(args.days or (None, None)))
-    searches = local_frame(spark, [wanted], schemas.SAVED_SEARCH)
+    searches = Searches(local_frame(spark, [wanted], schemas.SAVED_SEARCH))
     _emit(Warehouse(spark, args.warehouse).search(searches).drop("search_id"), args)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postlens import schemas
 from postlens.operators.features import add_distinct_words
+from postlens.operators.relational import broadcast_if_few
 from postlens.runtime import local_frame
 
 
@@ -79,6 +80,7 @@ def lexicon_usage(examples: DataFrame, entries: DataFrame) -> DataFrame:
     usage = (
         add_distinct_words(examples)
         .selectExpr("explode(words) AS term", "sentiment")
+        .join(broadcast_if_few(entries.select("term")), "term", "left_semi")
         .groupBy("term")
         .agg(F.expr("count(*) AS examples"), F.expr("count_if(sentiment = 1) AS positives"))
     )

@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 100_000
+
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace columns that are too expensive to compute twice.
@@ -48,6 +50,18 @@ def join_per_key(
     return rows.join(per_key.hint("rebalance"), key, how)
 
 
+def broadcast_if_few(side: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a join side of short rows now, and have it broadcast if there are at most ``limit``.
+
+    Left to itself, Spark would find that out only after it has begun to shuffle the other side.
+    With more rows, the side is prepared as in ``join_per_key``.
+    """
+    head = side.limit(limit + 1).toArrow()
+    if head.num_rows > limit:
+        return side.hint("rebalance")
+    return F.broadcast(side.sparkSession.createDataFrame(head, side.schema))
+
+
 def explode_with_positions(rows: DataFrame, array: str, value: str) -> DataFrame:
     """Replace an array without nulls by one row per distinct ``value`` and its ``positions``.
 

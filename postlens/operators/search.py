@@ -12,9 +12,21 @@ from pyspark.sql import functions as F
 
 from postlens.functions.analyzers import ANALYZERS, field_tokens, query_tokens
 from postlens.operators.relational import explode_with_positions, join_per_key, top_k_per_group
-from postlens.runtime import materialize
-
-_TERM = ["field_name", "term"]
+from postlens.runtime import collect_at_most, local_frame, materialize
+
+MAX_KNOWN_TERMS = 100_000
+
+# A term has its slot in the query, and the query matches once the needed number of slots is found.
+_QUERY_TERM = {
+    "search_id": "BIGINT",
+    "field_name": "STRING",
+    "match_mode": "STRING",
+    "from_date": "BIGINT",
+    "until_date": "BIGINT",
+    "needed": "INT",
+    "slot": "INT",
+    "term": "STRING",
+}
 _WITHIN_DATES = """(from_date IS NULL OR date_id >= from_date)
                    AND (until_date IS NULL OR date_id <= until_date)"""
 
@@ -47,63 +59,74 @@ def build_postings(
     return explode_with_positions(_analysed_fields(docs, fields, keep), "tokens", "term")
 
 
-def query_terms(searches: DataFrame) -> DataFrame:
-    """One row per term of each search: its ``slot`` in the query, and the slots ``needed``."""
+class Searches:
+    """Rows of ``schemas.SAVED_SEARCH``, analysed and ready to be matched all at once.
+
+    ``terms`` has a row for each term of each search. If there are few enough they are broadcast,
+    and are known beforehand as ``known_terms``; otherwise they are joined like any table.
+    """
+
+    def __init__(self, saved: DataFrame, max_known_terms: int = MAX_KNOWN_TERMS):
+        self.terms = _query_terms(saved)
+        self.fields: list[str] = list(ANALYZERS)
+        self.known_terms: list[str] | None = None
+        known = collect_at_most(self.terms, max_known_terms)
+        if known is not None:
+            self.terms = F.broadcast(local_frame(saved.sparkSession, known, _QUERY_TERM))
+            self.fields = sorted({row.field_name for row in known}) or ["id"]
+            self.known_terms = sorted({row.term for row in known})
+
+    def match_docs(self, docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """``match_tokens`` straight on documents. Only the fields that are searched are read."""
+        fields = [field for field in self.fields if field in docs.columns]
+        return self.match_tokens(tokenize(docs, fields, keep), keep)
+
+    def match_tokens(self, tokens: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """One row per search and document that it matches, from the rows of ``tokenize``.
+
+        ``matched_terms`` counts the query terms found. For a phrase, ``occurrences`` counts the
+        places where it starts and ``first_position`` is the first of them.
+        """
+        hit = ["search_id", "id", "date_id", *keep]
+        # The terms of a phrase line up when they all point back to the same start.
+        start = F.expr("if(match_mode = 'phrase', position - slot, 0) AS start")
+        return (
+            tokens.join(self.terms, ["field_name", "term"])
+            .where(_WITHIN_DATES)
+            .groupBy(*hit, "needed", start)
+            .agg(F.expr("int(count(DISTINCT slot)) AS found"))
+            .where("found >= needed")
+            .groupBy(*hit)
+            .agg(
+                F.expr("max(found) AS matched_terms"),
+                F.expr("int(count(*)) AS occurrences"),
+                F.expr("min(start) AS first_position"),
+            )
+        )
+
+
+def _query_terms(saved: DataFrame) -> DataFrame:
     return (
-        searches.where("match_mode IN ('any', 'all', 'phrase')")
+        saved.where("match_mode IN ('any', 'all', 'phrase')")
         .withColumn("tokens", query_tokens(F.col("field_name"), F.col("query_text")))
         .withColumn("tokens", F.expr("if(match_mode = 'phrase', tokens, array_distinct(tokens))"))
         .selectExpr(
-            "* EXCEPT (query_text, tokens)",
+            "*",
             "if(match_mode = 'any', 1, size(tokens)) AS needed",
             "posexplode(tokens) AS (slot, term)",
         )
+        .select(*_QUERY_TERM)
     )
 
 
-def match_tokens(tokens: DataFrame, searches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per search and document that it matches, from the rows of ``tokenize``.
-
-    ``matched_terms`` counts the query terms found. For a phrase, ``occurrences`` counts the places
-    where it starts and ``first_position`` is the first of them.
-    """
-    hit = ["search_id", "id", "date_id", *keep]
-    # The terms of a phrase line up when they all point back to the same start.
-    start = F.expr("if(match_mode = 'phrase', position - slot, 0) AS start")
-    return (
-        tokens.join(query_terms(searches), _TERM)
-        .where(_WITHIN_DATES)
-        .groupBy(*hit, "needed", start)
-        .agg(F.expr("int(count(DISTINCT slot)) AS found"))
-        .where("found >= needed")
-        .groupBy(*hit)
-        .agg(
-            F.expr("max(found) AS matched_terms"),
-            F.expr("int(count(*)) AS occurrences"),
-            F.expr("min(start) AS first_position"),
-        )
-    )
-
-
-def match_docs(
-    docs: DataFrame,
-    searches: DataFrame,
-    fields: Iterable[str] = ANALYZERS,
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """``match_tokens`` straight on documents, for when there is no stored index."""
-    return match_tokens(tokenize(docs, fields, keep), searches, keep)
-
-
-def rank_matches(docs: DataFrame, searches: DataFrame, field: str, k: int) -> DataFrame:
+def rank_matches(docs: DataFrame, saved: DataFrame, field: str, k: int) -> DataFrame:
     """The ``k`` most relevant documents of each any-term or all-terms search on ``field``.
 
     The score is classic TF-IDF: the sum of ``sqrt(tf / length) * (1 + ln(N / (df + 1)))^2`` over
     the terms found. ``N`` and ``df`` count all documents, whatever the search's date bounds.
     """
-    terms = query_terms(
-        searches.where((F.col("field_name") == field) & F.col("match_mode").isin("any", "all"))
-    )
+    on_field = saved.where(F.col("field_name") == field)
+    terms = Searches(on_field.where("match_mode != 'phrase'")).terms
     frequencies = materialize(
         tokenize(docs, [field])
         .join(terms, "term", "left_semi")

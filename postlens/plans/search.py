@@ -26,8 +26,8 @@ DASHBOARD_FACETS = ("date_id", "source", "hashtags")
 BROWSE_RANGES = {"date_id": (20160301, 20160314), "hour_id": (12, 23), "retweet_count": (1, None)}
 
 
-def _saved_searches(spark: SparkSession, data_dir: str, condition: str = "true") -> DataFrame:
-    return read_table(spark, data_dir, "saved_searches").where(condition)
+def _saved_searches(spark: SparkSession, data_dir: str, condition: str = "true") -> search.Searches:
+    return search.Searches(read_table(spark, data_dir, "saved_searches").where(condition))
 
 
 def _existing_collection(spark: SparkSession, data_dir: str) -> SearchCollection:
@@ -88,7 +88,7 @@ def search_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live documents that match each saved any-term or all-terms search."""
     docs = common.live_docs(spark, data_dir)
-    hits = search.match_docs(docs, _saved_searches(spark, data_dir, "match_mode != 'phrase'"))
+    hits = _saved_searches(spark, data_dir, "match_mode != 'phrase'").match_docs(docs)
     return hits.join(docs, "id").select(
         "search_id", "id", "matched_terms", "user_screen_name", "text"
     )
@@ -97,14 +97,14 @@ def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live documents that hold each saved phrase, with how often and where first."""
     phrases = _saved_searches(spark, data_dir, "match_mode = 'phrase'")
-    hits = search.match_docs(common.live_docs(spark, data_dir), phrases)
+    hits = phrases.match_docs(common.live_docs(spark, data_dir))
     return hits.select("search_id", "id", "occurrences", "first_position")
 
 
 def search_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most relevant live documents for each saved free-text search."""
     docs = common.live_docs(spark, data_dir)
-    return search.rank_matches(docs, _saved_searches(spark, data_dir), "text", k=10)
+    return search.rank_matches(docs, read_table(spark, data_dir, "saved_searches"), "text", k=10)
 
 
 def search_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,18 +127,15 @@ def facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits of every saved search, broken down by day, client and hashtag."""
     docs = common.live_docs(spark, data_dir)
-    hits = search.match_docs(docs, _saved_searches(spark, data_dir))
+    hits = _saved_searches(spark, data_dir).match_docs(docs)
     return facets.facet_hits(hits, docs, DASHBOARD_FACETS)
 
 
 def search_sentiment_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sentiment on each saved topic, from searching the sentiment documents' text."""
-    hits = search.match_docs(
-        build_sentiment_docs(spark, data_dir),
-        _saved_searches(spark, data_dir, "field_name = 'text'"),
-        fields=["text"],
-        keep=["sentiment", "created_at"],
-    )
+    topics = _saved_searches(spark, data_dir, "field_name = 'text'")
+    docs = build_sentiment_docs(spark, data_dir)
+    hits = topics.match_docs(docs, keep=["sentiment", "created_at"])
     return hits.groupBy("search_id", "date_id").agg(
         F.expr("count(*) AS hits"),
         F.expr("sum(sentiment) AS positives"),

@@ -8,13 +8,14 @@ import math
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators.relational import latest_per_key
 from postlens.schemas import Schema
-from postlens.sources.table import Load, Table
+from postlens.sources.table import Load, RewriteConflict, Table
 
 # This many writes of similar size are merged into one. A row is thus rewritten only a few times in
 # its life, and a reader meets a few dozen writes however long a stream has run.
@@ -28,7 +29,9 @@ def merge_similar_writes(table: Table, rewrite: Callable[[DataFrame], DataFrame]
         by_magnitude[int(math.log(folder.size + 1, WRITES_PER_MERGE))].append(folder)
     for similar in by_magnitude.values():
         if len(similar) >= WRITES_PER_MERGE:
-            table.replace(similar, rewrite(table.read(similar)))
+            # A compaction that ran meanwhile has done the same work.
+            with suppress(RewriteConflict):
+                table.replace(similar, rewrite(table.read(similar)))
 
 
 class _CombiningTable(ABC):

@@ -3,6 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postlens.operators.relational import broadcast_if_few
+
+# Enough for over 100 TB of text in splits of the usual size.
+_MAX_BROADCAST_SPLITS = 1_000_000
+
 
 def tag_with_file(text: DataFrame) -> DataFrame:
     """Turn Spark's text source into ``file_name``, ``split_start`` and ``line``."""
@@ -18,8 +23,7 @@ def number_lines(tagged: DataFrame) -> DataFrame:
     """Turn the unshuffled rows of ``tag_with_file`` into ``file_name``, ``line_no`` and ``line``.
 
     A task reads its split of a file in order, so a line's number is its place in the split plus the
-    lines of the splits before. The lines stay where they are. What is broadcast is one short row
-    per split, less than Spark already holds to plan the scan.
+    lines of the splits before. The lines themselves need not move.
     """
     split = ["file_name", "split_start"]
     rows = tagged.withColumn("row_no", F.monotonically_increasing_id())
@@ -29,7 +33,7 @@ def number_lines(tagged: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("row_no").alias("last_row_no"))
         .select(*split, (lines_so_far - F.col("last_row_no")).alias("shift"))
     )
-    return rows.join(F.broadcast(shifts), split).selectExpr(
+    return rows.join(broadcast_if_few(shifts, _MAX_BROADCAST_SPLITS), split).selectExpr(
         "file_name", "row_no + shift AS line_no", "line"
     )
 

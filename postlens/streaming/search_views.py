@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.functions.analyzers import ANALYZERS
 from postlens.operators.documents import valid_docs
-from postlens.operators.search import match_docs
+from postlens.operators.search import Searches
 from postlens.sources.keyed import Tally
 from postlens.sources.table import Load
 from postlens.streaming.job import LiveTable
@@ -37,15 +37,15 @@ class SearchAlerts(LiveTable):
     no longer matches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, searches: DataFrame):
+    def __init__(self, spark: SparkSession, path: str, saved: DataFrame):
         super().__init__(spark, path)
-        self.searches = searches
+        self.searches = Searches(saved)
         self.alerts = Tally(
             spark, f"{path}/alerts", _ALERT, ["search_id", "id"], extremes={"first_version": "min"}
         )
 
     def process(self, batch: DataFrame, load: Load) -> None:
-        hits = match_docs(valid_docs(batch), self.searches, keep=["doc_version"])
+        hits = self.searches.match_docs(valid_docs(batch), keep=["doc_version"])
         amounts = hits.selectExpr("*", "doc_version AS first_version", "1L AS versions")
         self.alerts.add(amounts, load)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postlens import schemas
 from postlens.functions.times import date_key, wall_time
-from postlens.runtime import materialize
+from postlens.operators.relational import broadcast_if_few
 from postlens.sources.table import Table
 
 
@@ -27,5 +27,4 @@ class Archive(Table):
             .agg(archive_date(F.max(processed_at)).alias("archive_date"))
             .join(self.read().select("file_name").distinct(), "file_name", "left_anti")
         )
-        # Once stored, the list has a known size, and unless it is huge the lines need no shuffle.
-        self.append(file_lines.join(materialize(new_files, "new_files"), "file_name"))
+        self.append(file_lines.join(broadcast_if_few(new_files), "file_name"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens import schemas
 from postlens.operators.posts import staged_deliveries
-from postlens.operators.search import match_docs
+from postlens.operators.search import Searches
 from postlens.sources.table import Load
 from postlens.warehouse.archive import Archive
 from postlens.warehouse.catalog import SqlFactTable
@@ -49,10 +49,10 @@ class Warehouse:
         if self.index.exists():
             self.index.update(docs, load)
 
-    def search(self, searches: DataFrame) -> DataFrame:
+    def search(self, searches: Searches) -> DataFrame:
         """Each ``search_id`` with the documents that match it, by the index if there is one."""
         docs = self.documents.read().select(*schemas.SEARCH_DOCUMENT)
-        hits = self.index.search(searches) if self.index.exists() else match_docs(docs, searches)
+        hits = self.index.search(searches) if self.index.exists() else searches.match_docs(docs)
         return hits.select("search_id", "id").join(docs, "id")
 
     def compact(self) -> None:

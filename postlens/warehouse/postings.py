@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from postlens import schemas
 from postlens.functions.analyzers import ANALYZERS
-from postlens.operators import search
 from postlens.operators.documents import valid_docs
 from postlens.operators.relational import latest_per_key
-from postlens.runtime import collect_at_most, unique_name
+from postlens.operators.search import Searches, build_postings
+from postlens.runtime import unique_name
 from postlens.sources.keyed import KeyedTable, merge_similar_writes
 from postlens.sources.table import Load, Table
 
@@ -52,7 +52,7 @@ class PostingsIndex:
         load = load or Load(unique_name("update"))
         latest = latest_per_key(valid_docs(docs), ["id"], schemas.LINEAGE)
         latest = latest.withColumn("indexed_in", F.lit(load.name))
-        postings = search.build_postings(latest, self.fields, keep=["indexed_in"])
+        postings = build_postings(latest, self.fields, keep=["indexed_in"])
         self.postings.append(_in_term_order(postings), load)
         self.current.upsert(latest, load)
         merge_similar_writes(self.postings, self._without_retired)
@@ -69,14 +69,13 @@ class PostingsIndex:
         built_at_once = self.current.log.version() == self.postings.version() == 1
         return (postings if built_at_once else _current_only(postings, current)).drop("indexed_in")
 
-    def search(self, searches: DataFrame) -> DataFrame:
-        """The matches of saved searches, as ``match_tokens`` gives them."""
-        postings = self.read()
-        terms = search.query_terms(searches).select("term").distinct()
-        if (few := collect_at_most(terms, MAX_PUSHED_TERMS)) is not None:
-            postings = postings.where(F.col("term").isin([row.term for row in few]))
+    def search(self, searches: Searches) -> DataFrame:
+        """The matches of saved searches, as ``Searches.match_tokens`` gives them."""
+        postings = self.read().where(F.col("field_name").isin(searches.fields))
+        if searches.known_terms is not None and len(searches.known_terms) <= MAX_PUSHED_TERMS:
+            postings = postings.where(F.col("term").isin(searches.known_terms))
         tokens = postings.selectExpr("* EXCEPT (positions)", "explode(positions) AS position")
-        return search.match_tokens(tokens, searches)
+        return searches.match_tokens(tokens)
 
     def _without_retired(self, postings: DataFrame) -> DataFrame:
         # The postings of a load that stopped halfway are not current yet, but will be on its retry.

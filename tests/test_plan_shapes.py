@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from postlens.models.sentiment import SentimentModel
 from postlens.operators import messages, posts, search
-from postlens.operators.relational import join_per_key
-from postlens.plans import insights
+from postlens.operators.relational import broadcast_if_few, join_per_key
+from postlens.plans import common, insights, search_sql
 from postlens.sources.inputs import read_table
-from tests.support import plan_of, settings
+from tests.support import assert_matches_sql, plan_of, settings
 
 
 def test_scoring_needs_no_shuffle_and_no_python(spark, sample_dir):
@@ -43,6 +43,27 @@ def test_postings_are_built_without_a_shuffle(spark, sample_dir):
     assert "Exchange" not in plan_of(postings)
 
 
+def test_a_search_reads_only_the_fields_that_it_searches(spark, sample_dir):
+    saved = read_table(spark, sample_dir, "saved_searches").where("field_name = 'hashtags'")
+    hits = search.Searches(saved).match_docs(read_table(spark, sample_dir, "index_updates"))
+    assert "ReadSchema: struct<id:string,hashtags:string,date_id:bigint>" in plan_of(hits)
+
+
+def test_searches_too_many_to_broadcast_have_the_same_hits(spark, awkward_dir):
+    searches = search.Searches(read_table(spark, awkward_dir, "saved_searches"), max_known_terms=2)
+    assert searches.known_terms is None
+    hits = searches.match_docs(common.live_docs(spark, awkward_dir))
+    assert_matches_sql(hits.select("search_id", "id"), awkward_dir, search_sql.ALL_HITS)
+
+
+def test_a_join_side_is_broadcast_only_up_to_its_limit(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        for size in (0, 10, 11):
+            joined = spark.range(100).join(broadcast_if_few(spark.range(size), limit=10), "id")
+            assert ("Broadcast" in plan_of(joined)) == (size == 10)
+            assert joined.count() == size
+
+
 def test_a_hot_key_is_split_when_joined_with_its_aggregate(spark):
     rows = spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     scaled_down = {

@@ -4,6 +4,7 @@ import pytest
 
 from postlens import schemas
 from postlens.operators.posts import file_deliveries, staged_deliveries
+from postlens.operators.search import Searches
 from postlens.sources.landing import LandingFolder
 from postlens.sources.table import Load
 from postlens.streaming.loader import WarehouseLoader
@@ -150,7 +151,7 @@ def test_a_replaced_document_stops_matching_and_compaction_drops_its_postings(sp
     for version, text in [(1, "old"), (3, "new"), (2, "stale"), (3, "new")]:
         index.update(submitted(spark, version, text))
     searches = [(n, "text", "any", word) for n, word in enumerate(["old", "stale", "new"])]
-    hits = index.search(frame(spark, searches, schemas.SAVED_SEARCH))
+    hits = index.search(Searches(frame(spark, searches, schemas.SAVED_SEARCH)))
     assert rows_of(hits, "search_id", "id") == [(2, "a")]
     assert "In(term, [new,old,stale])" in plan_of(hits)
     index.compact()

@@ -87,12 +87,15 @@ def query_warehouse(
     """
     fact = _new_fact_table(spark)
     declared = SqlFactTable(fact, database=unique_name("postlens"))
-    answers = []
-    for rows, load in _successive_loads(spark, data_dir):
+
+    def answer_after(rows: DataFrame, load: Load) -> DataFrame:
         fact.load(rows, load)
         declared.refresh()
-        answers.append(materialize(spark.sql(question, args={"fact": declared.name}), "answer"))
-    return answers[-1]
+        return spark.sql(question, args={"fact": declared.name})
+
+    first, second = _successive_loads(spark, data_dir)
+    materialize(answer_after(*first), "earlier_answer")
+    return answer_after(*second)
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

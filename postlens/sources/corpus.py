@@ -40,7 +40,8 @@ def parse_labelled_lines(lines: DataFrame) -> DataFrame:
 
 def read_lexicon_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of word lists, from a folder of ``<lang>.txt`` files or from a Parquet table."""
-    if not Folder(spark, path).find("*.txt"):
+    files = [f"{path}/{name}" for name in Folder(spark, path).find("*.txt")]
+    if not files:
         return read_parquet(spark, path, schemas.LEXICON_LINE)
     lang = F.regexp_replace("file_name", r"\.txt\z", "")
-    return read_lines(spark, f"{path}/*.txt").select(lang.alias("lang"), "line_no", "line")
+    return read_lines(spark, *files).select(lang.alias("lang"), "line_no", "line")

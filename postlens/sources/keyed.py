@@ -89,9 +89,12 @@ class KeyedTable(_CombiningTable):
 
         Only those rows are combined, and Parquet's statistics skip files outside their key range.
         """
-        name = self.key[0]
+        name, folders = self.key[0], self.log.folders()
+        stored = self.log.read(folders)
+        if not folders:
+            return stored
         low, high = wanted.agg(F.min(name), F.max(name)).first()
-        in_range = self.log.read().where(F.col(name).between(low, high))
+        in_range = stored.where(F.col(name).between(low, high))
         return self._combine(in_range.join(wanted.select(name), name, "left_semi"))
 
 

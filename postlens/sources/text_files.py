@@ -1,5 +1,7 @@
 """Reading text files as numbered lines, without reading any file in one piece."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,11 +11,15 @@ from postlens.operators.relational import broadcast_if_few
 _MAX_BROADCAST_SPLITS = 1_000_000
 
 
-def tag_with_file(text: DataFrame) -> DataFrame:
-    """Turn Spark's text source into ``file_name``, ``split_start`` and ``line``."""
+def tag_with_file(text: DataFrame, name_parts: int = 1) -> DataFrame:
+    """Turn Spark's text source into ``file_name``, ``split_start`` and ``line``.
+
+    A file is named by the last ``name_parts`` parts of its path.
+    """
+    name = f"substring_index(_metadata.file_path, '/', -{name_parts:d})"
     return text.selectExpr(
-        # Spark reports names in URI form, where a plus sign stands for itself.
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        # Spark reports paths in URI form, where a plus sign stands for itself.
+        f"url_decode(replace({name}, '+', '%2B')) AS file_name",
         "_metadata.file_block_start AS split_start",
         "value AS line",
     )
@@ -39,5 +45,8 @@ def number_lines(tagged: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """The numbered lines of text files, which must differ in their base names."""
-    return number_lines(tag_with_file(spark.read.text(list(paths))))
+    """The numbered lines of text files, each named by as little of its path as tells it apart."""
+    text = spark.read.text(list(paths))
+    files = {tuple(path.split("/")) for path in text.inputFiles()}
+    name_parts = next(n for n in count(1) if len({file[-n:] for file in files}) == len(files))
+    return number_lines(tag_with_file(text, name_parts))

@@ -114,12 +114,15 @@ class SentimentEnricher(LiveTable):
                 lambda: self.scored.upsert(scored, load),
                 lambda: self.contexts.upsert(contexts, load),
             )
-            touched = scored.select("id").union(contexts.select("id")).distinct()
-            joined = self.scored.lookup(touched).join(
-                self.contexts.lookup(touched), list(_POST_AND_DAY), "left"
-            )
-            revision = F.lit(self.enriched.log.version())
-            self.enriched.upsert(joined.withColumn("revision", revision), load)
+            self._join_again(scored.select("id").union(contexts.select("id")).distinct(), load)
+
+    def _join_again(self, ids: DataFrame, load: Load) -> None:
+        scored, contexts = run_together(
+            self.spark, lambda: self.scored.lookup(ids), lambda: self.contexts.lookup(ids)
+        )
+        joined = scored.join(contexts, list(_POST_AND_DAY), "left")
+        revision = F.lit(self.enriched.log.version())
+        self.enriched.upsert(joined.withColumn("revision", revision), load)
 
     def read(self) -> DataFrame:
         """Every scored post so far. Its context is null until its search document has arrived."""

@@ -3,6 +3,7 @@ import urllib.request
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.ml.functions import vector_to_array
 
@@ -27,6 +28,14 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
         assert rows_of(read_lines(spark, str(tmp_path))) == expected
 
 
+def test_files_of_the_same_name_are_told_apart_by_their_folders(spark, tmp_path):
+    for lang in ("en", "ms"):
+        (tmp_path / lang).mkdir()
+        (tmp_path / lang / "corpus.csv").write_text(lang)
+    lines = read_lines(spark, f"{tmp_path}/en", f"{tmp_path}/ms")
+    assert rows_of(lines) == [("en/corpus.csv", 1, "en"), ("ms/corpus.csv", 1, "ms")]
+
+
 def test_landing_rolls_files_and_completes_an_interrupted_load(spark, tmp_path, monkeypatch):
     landing = LandingFolder(spark, str(tmp_path))
     lines = spark.range(25, numPartitions=1).selectExpr("string(id)")
@@ -108,6 +117,19 @@ def test_a_sender_fills_batches_and_ends_with_its_remainder(spark, tmp_path):
     assert sorted(sizes) == [50, 100, 100]
 
 
+def test_a_task_that_is_lost_while_sending_doubles_nothing(spark, tmp_path):
+    keep = delivery.open_receiver(spark, str(tmp_path))
+
+    def keep_then_get_lost(batch_id, body):
+        keep(batch_id, body)
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionResetError
+
+    assert delivery.deliver(spark.range(500).repartition(2), keep_then_get_lost) == (6, 500)
+    received = delivery.read_received(spark, str(tmp_path), {"id": "BIGINT"})
+    assert rows_of(received, "id") == list(zip(range(500)))
+
+
 def test_a_failed_send_fails_the_job(spark):
     def refuse(batch_id, body):
         raise ConnectionError("index is down")

@@ -9,7 +9,8 @@ from postlens import schemas
 from postlens.functions import json_text, times, tracking
 from postlens.operators.relational import evaluate_once, latest_per_key
 
-# Rows restored from an older copy take this origin, which every delivery outranks.
+# Origins compare as text. So a row restored from an older copy loses to any delivery, and a staged
+# post wins over one from a landing file.
 RESTORED = ""
 STAGING = "staging"
 

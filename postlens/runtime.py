@@ -63,9 +63,14 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. Lost partitions are recomputed."""
+    """Cache ``rows`` for the length of a block. Lost partitions are recomputed.
+
+    The cache is filled first. Otherwise actions that run together would each compute the rows, on
+    different executors.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

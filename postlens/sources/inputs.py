@@ -17,6 +17,9 @@ INPUT_SCHEMAS = {
     "saved_searches": schemas.SAVED_SEARCH,
 }
 
+# By default a file stream silently skips files that are a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 _SMALL_TABLE_BYTES = 16 << 20
 _SMALL_TABLE_TASKS = 16
 # A micro-batch takes about this much input for each core, so a backlog is worked off in steps.
@@ -60,8 +63,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: schemas.Schema) -> Da
     batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
     return (
         spark.readStream.schema(schemas.ddl(schema))
-        # By default Spark silently skips files that are a week older than the newest it has seen.
-        .options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+        .options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
         .parquet(path)
     )
 

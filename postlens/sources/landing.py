@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.sources.files import Folder
+from postlens.sources.inputs import ANY_FILE_AGE
 from postlens.sources.table import Load, partition_values
 from postlens.sources.text_files import tag_with_file
 
@@ -42,7 +43,7 @@ class LandingFolder:
         """
         Folder(self.spark, self.path).make()
         reader = self.spark.readStream.options(
-            maxFilesPerTrigger=self.max_files, maxFileAge="36500d"
+            maxFilesPerTrigger=self.max_files, maxFileAge=ANY_FILE_AGE
         )
         if self.name_pattern == FINISHED_NAME:
             # Keeps files that are still being written from even taking a place in a batch.

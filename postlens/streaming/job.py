@@ -103,8 +103,7 @@ class DistinctRowsTable(LiveTable):
                 self.spark.conf.unset(key)
 
     def _handle(self, batch: DataFrame, load: Load) -> None:
+        # Spark saves the state only of a batch that is read in full. Caching does that even on a
+        # retry that finds its tables already written.
         with cached(batch):
-            # Spark saves the state only of a batch that is read in full, and a retry that finds its
-            # tables already written would not read it.
-            batch.count()
             self.process(batch, load)

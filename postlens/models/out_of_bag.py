@@ -1,26 +1,53 @@
 """Feature selection by out-of-bag permutation importance (Breiman, "Random Forests", 2001).
 
-This needs fully grown trees and each tree's unsampled rows, and Spark ML offers neither. A fully
-grown tree is as large as its data, so Spark deals the examples at random into blocks of bounded
-size and each block grows its share of the trees (Breiman, "Pasting Small Votes", 1999). Every
-example takes part; more data gives more blocks and more trees.
+This needs fully grown trees and each tree's unsampled rows, and Spark ML offers neither. So every
+tree's sample is drawn from the whole table by a hash, and all trees are grown together, one level
+for each aggregation. Only the splits come back from the cluster.
 """
 
 import math
+import random
 from collections.abc import Iterable
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens import schemas
+from postlens.functions.constants import constant_array
 from postlens.models.training import TREES
 from postlens.operators.sampling import SPLIT_SEED, assign_folds
+from postlens.runtime import cut_lineage, shuffle_partitions
 
 IMPORTANCE_CUT = 5.0
-MIN_BLOCKS = 4
-ROWS_PER_BLOCK = 50_000
+MAX_SAMPLE_SIZE = 25_000
+
+_ROWS_PER_SHUFFLED_BLOCK = 5_000
+_FEATURE_SUBSETS = 1_024
+_MAX_DRAWS_OF_A_ROW = 12
+
+
+class Trees(NamedTuple):
+    """The nodes of all trees. Node t is tree t's root, and a leaf has ``left`` 0.
+
+    A row goes to ``left`` if its ``feature`` is at most ``threshold``, and otherwise to the next.
+    """
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    vote: np.ndarray
+
+    def classify(self, root: int, x: np.ndarray) -> np.ndarray:
+        """One tree's class for each row of features."""
+        node, rows = np.full(len(x), root), np.arange(len(x))
+        while len(rows := rows[self.left[node[rows]] > 0]):
+            at = node[rows]
+            node[rows] = self.left[at] + (x[rows, self.feature[at]] > self.threshold[at])
+        return self.vote[node]
 
 
 def out_of_bag_importance(
@@ -28,107 +55,130 @@ def out_of_bag_importance(
     features: Iterable[str] = schemas.FEATURES,
     trees: int = TREES,
     cut: float = IMPORTANCE_CUT,
-    rows_per_block: int = ROWS_PER_BLOCK,
+    max_sample_size: int = MAX_SAMPLE_SIZE,
     seed: int = SPLIT_SEED,
 ) -> DataFrame:
-    """Rank the features of stored examples by the accuracy that at least ``trees`` trees lose.
+    """Rank the features of stored examples by the accuracy that ``trees`` trees lose without them.
 
-    ``mean_drop`` is a tree's mean loss on its unsampled rows when the feature is shuffled among
-    them. ``importance`` is that mean over its standard error; above ``cut`` it is ``selected``.
+    A tree draws, with replacement, about as many rows as there are, up to ``max_sample_size``; that
+    bounds its nodes too. ``mean_drop`` is a tree's mean loss on all its unsampled rows when the
+    feature is shuffled among them. ``importance`` is that mean over its standard error; above
+    ``cut`` it is ``selected``.
     """
-    features = list(features)
-    blocks = max(MIN_BLOCKS, math.ceil(examples.count() / rows_per_block))
-    trees_per_block = math.ceil(trees / blocks)
-
-    def measure_block(key: tuple[pa.Scalar], block: pa.Table) -> pa.Table:
-        block = block.sort_by("item_id")
-        values = np.column_stack([block[name].to_numpy() for name in features]).astype(float)
-        labels = block["sentiment"].to_numpy()
-        random = np.random.default_rng([abs(seed), key[0].as_py()])
-        drops = np.concatenate([_drops(values, labels, random) for _ in range(trees_per_block)])
-        names = pa.array(features * (len(drops) // len(features)), pa.string())
-        return pa.table({"feature": names, "loss": drops})
-
+    features, size = list(features), max(examples.count(), 1)
+    rows = examples.selectExpr(
+        "item_id",
+        "sentiment",
+        f"CAST(array({', '.join(features)}) AS ARRAY<DOUBLE>) AS x",
+        f"{_times_drawn(trees, min(max_sample_size / size, 1), seed)} AS weights",
+    )
+    bags = rows.selectExpr("posexplode(weights) AS (node, weight)", "sentiment", "x")
+    grown = grow_trees(bags.where("weight > 0"), trees, len(features), seed)
+    blocks = assign_folds(rows, ["item_id"], math.ceil(size / _ROWS_PER_SHUFFLED_BLOCK), seed)
     return (
-        assign_folds(examples.select("item_id", "sentiment", *features), ["item_id"], blocks, seed)
-        .repartitionById(blocks, "fold")
-        .groupBy("fold")
-        .applyInArrow(measure_block, "feature STRING, loss DOUBLE")
+        _losses(blocks, grown, features, seed)
+        .groupBy("feature", "tree")
+        .agg(F.expr("try_divide(sum(lost), sum(unsampled)) AS loss"))
         .groupBy("feature")
         .agg(
-            F.expr("count(*) AS trees"),
+            F.expr("count(loss) AS trees"),
             F.expr("avg(loss) AS mean_drop"),
-            F.expr("stddev_pop(loss) / sqrt(count(*)) AS std_error"),
+            F.expr("stddev_pop(loss) / sqrt(count(loss)) AS std_error"),
         )
         .selectExpr("*", "coalesce(try_divide(mean_drop, std_error), mean_drop) AS importance")
         .withColumn("selected", F.col("importance") > cut)
     )
 
 
-def _drops(values: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """One tree's loss of accuracy for each feature; empty if its sample left no row out."""
-    size, width = values.shape
-    bag = random.integers(size, size=size)
-    left_out = np.setdiff1d(np.arange(size), bag)
-    if not len(left_out):
-        return np.empty(0)
-    probes = np.tile(values[left_out], (width + 1, 1, 1))
-    for feature in range(width):
-        probes[feature + 1, :, feature] = random.permutation(probes[0, :, feature])
-    classes = _grow_and_classify(values[bag], labels[bag], probes.reshape(-1, width), random)
-    accuracy = (classes.reshape(width + 1, -1) == labels[left_out]).mean(axis=1)
-    return accuracy[0] - accuracy[1:]
-
-
-def _grow_and_classify(
-    values: np.ndarray, labels: np.ndarray, probes: np.ndarray, random: np.random.Generator
-) -> np.ndarray:
-    """Grow a tree level by level until no node can be split, sending the probes down with it."""
-    classes = np.empty(len(probes), int)
-    waiting = np.arange(len(probes))
-    row_nodes, probe_nodes = np.zeros(len(labels), int), np.zeros(len(probes), int)
-    while len(waiting):
-        sizes, positives = np.bincount(row_nodes), np.bincount(row_nodes, labels)
-        feature, threshold = _best_splits(values, labels, row_nodes, random)
-        splits = (positives > 0) & (positives < sizes) & ~np.isnan(threshold)
-        classes[waiting] = (2 * positives > sizes)[probe_nodes]
-
-        left_child = 2 * (np.cumsum(splits) - 1)
-        going_on = splits[row_nodes]
-        values, labels, at = values[going_on], labels[going_on], row_nodes[going_on]
-        row_nodes = left_child[at] + (values[np.arange(len(at)), feature[at]] > threshold[at])
-        going_on = splits[probe_nodes]
-        waiting, at = waiting[going_on], probe_nodes[going_on]
-        probe_nodes = left_child[at] + (probes[waiting, feature[at]] > threshold[at])
-    return classes
-
-
-def _best_splits(
-    values: np.ndarray, labels: np.ndarray, nodes: np.ndarray, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
+def _times_drawn(trees: int, rate: float, seed: int) -> str:
+    """How often each tree draws a row: a Poisson number, from a hash of seed, tree and id."""
+    chances = (rate**n * math.exp(-rate) / math.factorial(n) for n in range(_MAX_DRAWS_OF_A_ROW))
+    times = " + ".join(f"int(draw >= {below!r}D)" for below in accumulate(chances))
+    draw = f"pmod(xxhash64({seed:d}L, tree, item_id), {1 << 52}) / {1 << 52}"
+    return f"transform(transform(sequence(1, {trees:d}), tree -> {draw}), draw -> {times})"
+
+
+def grow_trees(bags: DataFrame, roots: int, width: int, seed: int) -> Trees:
+    """Split rows of root ``node``, ``weight``, ``sentiment`` and features ``x`` while any can be."""
+    spark = bags.sparkSession
+    levels, nodes = [], roots
+    rows = cut_lineage(bags.repartition(shuffle_partitions(spark), "node"))
+    while splits := _best_splits(rows, width, seed).toArrow().sort_by("node"):
+        levels.append(splits.append_column("left", pa.array(nodes + 2 * np.arange(len(splits)))))
+        nodes += 2 * len(splits)
+        rows = cut_lineage(
+            rows.join(F.broadcast(spark.createDataFrame(levels[-1])), "node")
+            .withColumn("side", F.expr("int(x[feature] > threshold)"))
+            .where("shares[side] NOT IN (0, 1)")
+            .selectExpr("left + side AS node", "weight", "sentiment", "x")
+        )
+    trees = Trees(*(np.zeros(nodes, kind) for kind in (np.int32, float, np.int32, bool)))
+    for splits in levels:
+        for name in ("feature", "threshold", "left"):
+            getattr(trees, name)[splits["node"]] = splits[name]
+        children = splits["left"].to_numpy()[:, None] + [0, 1]
+        trees.vote[children] = _matrix(splits["shares"]) > 0.5
+    return trees
+
+
+def _best_splits(rows: DataFrame, width: int, seed: int) -> DataFrame:
     """Each node's split of least Gini impurity among a random square root of the features.
 
-    The threshold is NaN where none of those features varies.
+    ``shares`` has the share of positives on either side. A node has no split if none of those
+    features varies in it.
     """
-    sizes, positives = np.bincount(nodes), np.bincount(nodes, labels)
-    starts, width = np.cumsum(sizes) - sizes, values.shape[1]
-    node = np.repeat(np.arange(len(sizes)), sizes)
-    on_left = np.arange(1, len(nodes) + 1) - starts[node]
-    on_right = np.maximum(sizes[node] - on_left, 1)
-
-    best, feature = np.full(len(sizes), -1.0), np.zeros(len(sizes), int)
-    threshold = np.full(len(sizes), np.nan)
-    for candidate in random.random((len(sizes), width)).argsort(axis=1).T[: math.isqrt(width)]:
-        value = values[np.arange(len(nodes)), candidate[nodes]]
-        order = np.lexsort((value, nodes))
-        value, following = value[order], np.roll(value[order], -1)
-        left = np.cumsum(labels[order]) - (np.cumsum(positives) - positives)[node]
-        # With two classes, the Gini impurity of a split falls as this sum rises.
-        purity = left**2 / on_left + (positives[node] - left) ** 2 / on_right
-        purity[(on_left == sizes[node]) | (value == following)] = -1.0
-        top = np.maximum.reduceat(purity, starts)
-        wins = (purity == top[node]) & (top > best)[node]
-        feature[node[wins]] = candidate[node[wins]]
-        threshold[node[wins]] = (value[wins] + following[wins]) / 2
-        best = np.maximum(best, top)
-    return feature, threshold
+    chance = random.Random(seed)
+    subsets = [chance.sample(range(width), math.isqrt(width)) for _ in range(_FEATURE_SUBSETS)]
+    subset_of_node = F.expr(f"int(pmod(xxhash64(node), {_FEATURE_SUBSETS}))")
+    tried = constant_array(subsets, "ARRAY<INT>")[subset_of_node]
+    whole = Window.partitionBy("node", "feature")
+    up_to_here = whole.orderBy("value")
+    # With two classes, the Gini impurity of a split falls as this sum rises.
+    purity = "left_positive * shares[0] + (positive - left_positive) * shares[1]"
+    return (
+        rows.withColumn("feature", F.explode(tried))
+        .groupBy("node", "feature", F.expr("x[feature] AS value"))
+        .agg(F.expr("sum(weight) AS drawn"), F.expr("sum(weight * sentiment) AS positive"))
+        .repartition("node")
+        .select(
+            "node",
+            "feature",
+            ((F.col("value") + F.lead("value").over(up_to_here)) / 2).alias("threshold"),
+            *(F.sum(n).over(up_to_here).alias(f"left_{n}") for n in ("drawn", "positive")),
+            *(F.sum(n).over(whole).alias(n) for n in ("drawn", "positive")),
+        )
+        .where("threshold IS NOT NULL")
+        .selectExpr(
+            "*",
+            "array(left_positive / left_drawn, (positive - left_positive) / (drawn - left_drawn))"
+            " AS shares",
+        )
+        .groupBy("node")
+        .agg(F.expr(f"max(struct({purity}, hash(node, feature), feature, threshold, shares)) best"))
+        .select("node", "best.feature", "best.threshold", "best.shares")
+    )
+
+
+def _losses(blocks: DataFrame, trees: Trees, features: list[str], seed: int) -> DataFrame:
+    """Per random block and tree: the ``unsampled`` rows, and the hits ``lost`` to each shuffle."""
+    shared = blocks.sparkSession.sparkContext.broadcast(tuple(trees))
+
+    def measure(key: tuple[pa.Scalar], block: pa.Table) -> pa.Table:
+        block, classify = block.sort_by("item_id"), Trees(*shared.value).classify
+        all_x, all_labels = _matrix(block["x"]), block["sentiment"].to_numpy()
+        shuffle = np.random.default_rng([abs(seed), key[0].as_py()]).permuted
+        results = []
+        for tree, unsampled in enumerate(_matrix(block["weights"]).T == 0):
+            x, labels = all_x[unsampled], all_labels[unsampled]
+            hits, shuffled = (classify(tree, x) == labels).sum(), shuffle(x, axis=0)
+            for name, is_shuffled in zip(features, np.eye(len(features), dtype=bool)):
+                kept = (classify(tree, np.where(is_shuffled, shuffled, x)) == labels).sum()
+                results.append((name, tree, len(x), hits - kept))
+        return pa.table(list(zip(*results)), ["feature", "tree", "unsampled", "lost"])
+
+    schema = "feature STRING, tree BIGINT, unsampled BIGINT, lost BIGINT"
+    return blocks.groupBy("fold").applyInArrow(measure, schema)
+
+
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)

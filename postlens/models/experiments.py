@@ -65,25 +65,17 @@ def cross_validate(
     folds: int = 3,
     seed: int = sampling.SPLIT_SEED,
 ) -> Study:
-    """Predict each fold from the others at every depth, and name the depth with the least error.
-
-    Trees grow greedily from the root, so the top of a deep forest is itself a shallow forest. One
-    fit per fold therefore serves all depths.
-    """
+    """Predict each fold from the others at every depth, and name the depth with the least error."""
     folded = sampling.assign_folds(examples, _ID, folds, seed)
 
-    def predict_fold(fold: int) -> DataFrame:
-        deepest = fit_forest(folded.where(f"fold != {fold}"), max_depth=max(depths), seed=seed)
-        held_out = folded.where(f"fold = {fold}")
-        predictions = [
-            deepest.truncated(depth)
-            .vote(held_out)
-            .selectExpr(f"{depth:d} AS max_depth", *_ID, "sentiment", "fold", "prediction")
-            for depth in depths
-        ]
-        return materialize(reduce(DataFrame.union, predictions), "fold_predictions")
+    def predict_fold(depth: int, fold: int) -> DataFrame:
+        forest = fit_forest(folded.where(f"fold != {fold}"), max_depth=depth, seed=seed)
+        predictions = forest.vote(folded.where(f"fold = {fold}")).selectExpr(
+            f"{depth:d} AS max_depth", *_ID, "sentiment", "fold", "prediction"
+        )
+        return materialize(predictions, "fold_predictions")
 
-    jobs = [partial(predict_fold, fold) for fold in range(folds)]
+    jobs = [partial(predict_fold, depth, fold) for depth in depths for fold in range(folds)]
     rows = reduce(DataFrame.union, run_together(examples.sparkSession, *jobs))
     counts = rows.groupBy("max_depth", "fold").agg(
         F.expr("count_if(prediction = sentiment)"), F.expr("count_if(prediction != sentiment)")

@@ -45,20 +45,6 @@ class Forest:
         if local and len({(n.feature_no, n.threshold) for n in local}) <= MAX_DISTINCT_TESTS:
             self._masks = LeafMasks(local, self.features)
 
-    def truncated(self, depth: int) -> "Forest":
-        """This forest with the nodes at ``depth`` turned into leaves."""
-        if depth >= self.depth:
-            return self
-        is_leaf = F.expr(f"is_leaf OR node_no >= {1 << depth}")
-        nodes = self.nodes.where(f"node_no < {2 << depth}").withColumns(
-            {
-                "is_leaf": is_leaf,
-                "feature_no": F.when(is_leaf, -1).otherwise(F.col("feature_no")),
-                "threshold": F.when(is_leaf, 0.0).otherwise(F.col("threshold")),
-            }
-        )
-        return Forest(nodes, self.features)
-
     def vote(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add ``positive_votes`` and the majority's class, 0 on a tie. Null features give nulls."""
         if self._masks:

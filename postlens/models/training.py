@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -32,7 +32,7 @@ MAX_BINS = 32
 SAMPLE_SEED = 1234567890
 SAMPLE_SIZES = {"keep": 10_000, "translate": 2_500}
 
-_ROWS_WORTH_A_TASK = 10_000
+_MAX_ROWS_PER_TASK = 1_000_000
 _CORPUS_LINE = ["file_name", "line_no"]
 # Tells Spark ML that there are two classes, even if the examples show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -100,18 +100,22 @@ def fit_forest(
     max_depth: int = MAX_DEPTH,
     trees: int = TREES,
     seed: int = sampling.SPLIT_SEED,
+    ids: Sequence[str] = ("item_id",),
 ) -> Forest:
-    """Fit a random forest to rows that have a ``sentiment`` label and the feature columns.
+    """Fit a random forest to rows that have unique ``ids``, a ``sentiment`` and the features.
 
-    Splits minimise Gini impurity among a random square root of the features: four of 15.
+    Splits minimise Gini impurity among a random square root of the features: four of 15. Spark ML
+    draws its samples by position, so rows are first laid out by their ids. The same rows and seed
+    then give the same forest from any files and on any cluster.
     """
     features = list(features)
     size = examples.count()
     if not size:
         raise ValueError("There are no examples to fit a forest to")
     # Every task keeps statistics for every open node, which outweighs its rows if it has too few.
-    tasks = math.ceil(size / min(trees * 2**max_depth / 4, _ROWS_WORTH_A_TASK))
-    vectors = feature_files.to_labelled_vectors(examples, features).coalesce(tasks)
+    tasks = math.ceil(max(math.sqrt(size / (trees * 2**max_depth)), size / _MAX_ROWS_PER_TASK))
+    laid_out = examples.repartition(tasks, *ids).sortWithinPartitions(*ids)
+    vectors = feature_files.to_labelled_vectors(laid_out, features)
     model = RandomForestClassifier(
         numTrees=trees,
         maxDepth=max_depth,
@@ -173,7 +177,8 @@ def train_and_test(
     )
     vectors.write.parquet(f"{path}/vectors")
     stored = spark.read.schema(vectors.schema).parquet(f"{path}/vectors")
-    SentimentModel(lexicon, fit_forest(stored.where("NOT is_test"), seed=seed)).save(path)
+    forest = fit_forest(stored.where("NOT is_test"), seed=seed, ids=_CORPUS_LINE)
+    SentimentModel(lexicon, forest).save(path)
     voted = SentimentModel.load(spark, path).forest.vote(stored)
     rows = materialize(voted.select(*_CORPUS_LINE, "sentiment", "is_test", "prediction"), "tested")
     return Study(rows, {"test": Outcome.of(rows.where("is_test")).as_dict()}).publish(path)

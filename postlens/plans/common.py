@@ -7,7 +7,7 @@ from postlens.models.training import train_on_all, usable_examples
 from postlens.operators import documents, messages, posts
 from postlens.operators.lexicon import Lexicon
 from postlens.runtime import scratch_folder
-from postlens.sources.inputs import read_spread, read_table, spread_if_small
+from postlens.sources.inputs import read_table
 from postlens.sources.landing import is_finished
 
 
@@ -24,8 +24,8 @@ def retrained_model(spark: SparkSession, data_dir: str) -> SentimentModel:
 
 
 def labelled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All labelled texts, ready for heavy per-row work."""
-    return read_spread(spark, data_dir, "labelled_texts")
+    """All labelled texts."""
+    return read_table(spark, data_dir, "labelled_texts")
 
 
 def examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +34,8 @@ def examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``arrival_no`` and ``text`` of every delivery, ready for heavy per-row work."""
-    return read_spread(spark, data_dir, "staged_posts").select("arrival_no", "text")
+    """``arrival_no`` and ``text`` of every delivery."""
+    return read_table(spark, data_dir, "staged_posts").select("arrival_no", "text")
 
 
 def latest_posts(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
@@ -44,14 +44,13 @@ def latest_posts(spark: SparkSession, data_dir: str, *columns: Column | str) ->
 
 
 def posts_with_text(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
-    """``latest_posts`` that have a ``text``, ready for heavy per-row work on it."""
-    latest = latest_posts(spark, data_dir, "text", *columns).where("text IS NOT NULL")
-    return spread_if_small(latest, data_dir, "staged_posts", "id")
+    """``latest_posts`` that have a ``text``."""
+    return latest_posts(spark, data_dir, "text", *columns).where("text IS NOT NULL")
 
 
 def extracted_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic message with its scoring fields and status."""
-    return messages.extract_scoring_fields(read_spread(spark, data_dir, "topic_messages"))
+    return messages.extract_scoring_fields(read_table(spark, data_dir, "topic_messages"))
 
 
 def topic_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +60,9 @@ def topic_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finished_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of the finished landing files."""
-    return read_spread(spark, data_dir, "landing_lines").where(is_finished())
+    return read_table(spark, data_dir, "landing_lines").where(is_finished())
 
 
 def live_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest valid version of every submitted search document."""
-    live = documents.live_docs(read_table(spark, data_dir, "index_updates"))
-    return spread_if_small(live, data_dir, "index_updates", "id")
+    return documents.live_docs(read_table(spark, data_dir, "index_updates"))

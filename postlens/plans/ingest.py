@@ -6,7 +6,7 @@ from postlens import schemas
 from postlens.operators import messages, posts
 from postlens.plans import common
 from postlens.runtime import scratch_folder
-from postlens.sources.inputs import read_spread, read_table, stream_table
+from postlens.sources.inputs import read_table, stream_table
 from postlens.sources.landing import LandingFolder, is_finished
 from postlens.sources.topic import FolderTopic
 from postlens.streaming.collector import start_collector
@@ -90,7 +90,7 @@ def archive_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line parsed into the ten post fields, or marked as malformed."""
-    scanned = posts.scan_posts(read_spread(spark, data_dir, "landing_lines"))
+    scanned = posts.scan_posts(read_table(spark, data_dir, "landing_lines"))
     return scanned.select("file_name", "line_no", "malformed", *schemas.POST)
 
 

@@ -9,7 +9,7 @@ from postlens import schemas
 from postlens.models.sentiment import SentimentModel
 from postlens.plans import common
 from postlens.runtime import scratch_folder, unique_name
-from postlens.sources.inputs import stream_spread, stream_table
+from postlens.sources.inputs import stream_table
 from postlens.streaming import views
 from postlens.streaming.deployment import Deployment
 from postlens.streaming.scorer import LiveScorer
@@ -22,7 +22,7 @@ def _score_topic(spark: SparkSession, data_dir: str, model: SentimentModel) -> D
     collection = SentimentCollection(spark, f"{folder}/documents")
     quarantine = Quarantine(spark, f"{folder}/quarantine")
     scorer = LiveScorer(model, collection, quarantine, f"{folder}/checkpoint")
-    scorer.drain(stream_spread(spark, data_dir, "topic_messages"))
+    scorer.drain(stream_table(spark, data_dir, "topic_messages"))
     return collection.read().select(*schemas.SENTIMENT_DOCUMENT)
 
 

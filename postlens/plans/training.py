@@ -10,7 +10,7 @@ from postlens.plans import common
 from postlens.runtime import scratch_folder
 from postlens.sources import feature_files
 from postlens.sources.corpus import parse_labelled_lines
-from postlens.sources.inputs import read_spread, read_table
+from postlens.sources.inputs import read_table
 from postlens.warehouse.quarantine import Quarantine
 
 
@@ -40,7 +40,7 @@ def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the label and features of the whole corpus as CSV, and read that back."""
     folder = scratch_folder(spark, "training_set")
     training.prepare_training_set(
-        read_spread(spark, data_dir, "corpus_lines"),
+        read_table(spark, data_dir, "corpus_lines"),
         common.lexicon(spark, data_dir),
         f"{folder}/features",
         Quarantine(spark, f"{folder}/quarantine"),
@@ -69,7 +69,7 @@ def split_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a forest on 70% of the corpus, save and reload it, and predict every line with it."""
-    corpus = read_spread(spark, data_dir, "corpus_lines")
+    corpus = read_table(spark, data_dir, "corpus_lines")
     path = scratch_folder(spark, "model")
     return training.train_and_test(corpus, common.lexicon(spark, data_dir), path).rows
 

@@ -8,7 +8,7 @@ from postlens.operators import documents, posts
 from postlens.operators.relational import latest_per_key
 from postlens.plans import common
 from postlens.runtime import materialize, scratch_folder, unique_name
-from postlens.sources.inputs import read_spread, read_table
+from postlens.sources.inputs import read_table
 from postlens.sources.landing import LandingFolder
 from postlens.sources.table import Load
 from postlens.streaming.loader import WarehouseLoader
@@ -134,7 +134,7 @@ def backfill_missing_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the gaps of the landing files' fact table from the topic, and count each day's gain."""
     fact = _new_fact_table(spark)
     fact.load(fact_rows(posts.file_deliveries(common.finished_lines(spark, data_dir))))
-    maintenance.backfill(fact, read_spread(spark, data_dir, "topic_messages"))
+    maintenance.backfill(fact, read_table(spark, data_dir, "topic_messages"))
     return (
         fact.read()
         .withColumn("is_new", F.col("origin") == posts.RESTORED)

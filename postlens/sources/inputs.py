@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens import schemas
-from postlens.sources.files import Folder
 
 INPUT_SCHEMAS = {
     "staged_posts": schemas.STAGED_POST,
@@ -20,8 +19,6 @@ INPUT_SCHEMAS = {
 # By default a file stream silently skips files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
-_SMALL_TABLE_BYTES = 16 << 20
-_SMALL_TABLE_TASKS = 16
 # A micro-batch takes about this much input for each core, so a backlog is worked off in steps.
 _BATCH_BYTES_PER_CORE = 256 << 20
 
@@ -41,23 +38,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), INPUT_SCHEMAS[name])
 
 
-def spread_if_small(rows: DataFrame, data_dir: str, name: str, *by: str) -> DataFrame:
-    """Prepare rows of an input table for work that costs much more per row than reading it.
-
-    Spark sizes tasks by bytes, which leaves a small table to one core. Such a table is dealt out
-    over several, ``by`` a unique key if later steps group on it. Larger tables are left alone.
-    """
-    spark = rows.sparkSession
-    _, size = Folder(spark, table_path(data_dir, name)).usage()
-    tasks = min(spark.sparkContext.defaultParallelism, _SMALL_TABLE_TASKS)
-    return rows.repartition(tasks, *by) if size < _SMALL_TABLE_BYTES else rows
-
-
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, after ``spread_if_small``."""
-    return spread_if_small(read_table(spark, data_dir, name), data_dir, name)
-
-
 def stream_parquet(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
     """The Parquet files of a folder or glob as a stream, in micro-batches of bounded size."""
     batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
@@ -72,8 +52,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream, from its beginning."""
     # A file stream refuses the path of a single file, but takes a glob for a file or a folder.
     return stream_parquet(spark, table_path(data_dir, f"{{{name}}}"), INPUT_SCHEMAS[name])
-
-
-def stream_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as a stream, after ``spread_if_small``."""
-    return spread_if_small(stream_table(spark, data_dir, name), data_dir, name)

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.operators.relational import broadcast_if_few
-
-# Enough for over 100 TB of text in splits of the usual size.
-_MAX_BROADCAST_SPLITS = 1_000_000
+from postlens.runtime import materialize
 
 
 def tag_with_file(text: DataFrame, name_parts: int = 1) -> DataFrame:
@@ -25,21 +23,26 @@ def tag_with_file(text: DataFrame, name_parts: int = 1) -> DataFrame:
     )
 
 
-def number_lines(tagged: DataFrame) -> DataFrame:
-    """Turn the unshuffled rows of ``tag_with_file`` into ``file_name``, ``line_no`` and ``line``.
+def with_row_numbers(tagged: DataFrame) -> DataFrame:
+    """Add to the unshuffled rows of ``tag_with_file`` a ``row_no`` that counts along each split."""
+    return tagged.withColumn("row_no", F.monotonically_increasing_id())
+
+
+def number_lines(rows: DataFrame) -> DataFrame:
+    """Turn the rows of ``with_row_numbers`` into ``file_name``, ``line_no`` and ``line``.
 
-    A task reads its split of a file in order, so a line's number is its place in the split plus the
-    lines of the splits before. The lines themselves need not move.
+    A line's number is its place in its split plus the lines of the splits before, so the lines need
+    not move. They are read twice and must be stored or cached: Spark sizes splits by the cores that
+    it has at the time, so a second scan of the files might cut them differently.
     """
     split = ["file_name", "split_start"]
-    rows = tagged.withColumn("row_no", F.monotonically_increasing_id())
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
     shifts = (
         rows.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.max("row_no").alias("last_row_no"))
         .select(*split, (lines_so_far - F.col("last_row_no")).alias("shift"))
     )
-    return rows.join(broadcast_if_few(shifts, _MAX_BROADCAST_SPLITS), split).selectExpr(
+    return rows.join(broadcast_if_few(shifts), split).selectExpr(
         "file_name", "row_no + shift AS line_no", "line"
     )
 
@@ -49,4 +52,4 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     text = spark.read.text(list(paths))
     files = {tuple(path.split("/")) for path in text.inputFiles()}
     name_parts = next(n for n in count(1) if len({file[-n:] for file in files}) == len(files))
-    return number_lines(tag_with_file(text, name_parts))
+    return number_lines(materialize(with_row_numbers(tag_with_file(text, name_parts)), "lines"))

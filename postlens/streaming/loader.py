@@ -8,7 +8,7 @@ from postlens.operators import documents, posts
 from postlens.runtime import cached, run_together
 from postlens.sources.landing import LandingFolder
 from postlens.sources.table import Load
-from postlens.sources.text_files import number_lines
+from postlens.sources.text_files import number_lines, with_row_numbers
 from postlens.streaming.job import StreamJob
 from postlens.warehouse.archive import archive_date
 from postlens.warehouse.collections import missing_field_reason
@@ -40,7 +40,7 @@ class WarehouseLoader(StreamJob):
 
     def process(self, batch: DataFrame, load: Load) -> None:
         warehouse = self.warehouse
-        scanned = posts.add_local_time_keys(posts.scan_file_lines(number_lines(batch)))
+        scanned = posts.add_local_time_keys(posts.scan_file_lines(number_lines(with_row_numbers(batch))))
         with cached(scanned) as lines:
             docs = documents.validate_docs(
                 documents.build_search_docs(lines, keep=[*schemas.LINEAGE, "malformed", "line"])

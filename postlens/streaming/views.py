@@ -7,7 +7,7 @@ start it on. The job's ``read`` gives the table as it stands.
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.models.sentiment import SentimentModel
-from postlens.sources.inputs import read_table, stream_spread, stream_table
+from postlens.sources.inputs import read_table, stream_table
 from postlens.sources.landing import is_finished
 from postlens.streaming.activity import AuthorBursts, HashtagWindows
 from postlens.streaming.job import LiveTable
@@ -20,14 +20,14 @@ View = tuple[LiveTable, DataFrame]
 def hourly_sentiment(spark: SparkSession, data_dir: str, path: str) -> View:
     """Positive and negative posts per local hour."""
     job = HourlySentiment(spark, path, SentimentModel.from_tables(spark, data_dir))
-    return job, stream_spread(spark, data_dir, "topic_messages")
+    return job, stream_table(spark, data_dir, "topic_messages")
 
 
 def enriched_sentiment(spark: SparkSession, data_dir: str, path: str) -> View:
     """Each post's sentiment with its author, client and hashtags."""
     job = SentimentEnricher(spark, path, SentimentModel.from_tables(spark, data_dir))
-    lines = stream_spread(spark, data_dir, "landing_lines").where(is_finished())
-    return job, job.both(stream_spread(spark, data_dir, "topic_messages"), lines)
+    lines = stream_table(spark, data_dir, "landing_lines").where(is_finished())
+    return job, job.both(stream_table(spark, data_dir, "topic_messages"), lines)
 
 
 def hashtag_windows(spark: SparkSession, data_dir: str, path: str) -> View:
@@ -49,7 +49,7 @@ def text_postings(spark: SparkSession, data_dir: str, path: str) -> View:
 def search_alerts(spark: SparkSession, data_dir: str, path: str) -> View:
     """The alerts that the saved searches raise."""
     job = SearchAlerts(spark, path, read_table(spark, data_dir, "saved_searches"))
-    return job, stream_spread(spark, data_dir, "index_updates")
+    return job, stream_table(spark, data_dir, "index_updates")
 
 
 VIEWS = {

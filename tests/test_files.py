@@ -28,6 +28,16 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
         assert rows_of(read_lines(spark, str(tmp_path))) == expected
 
 
+def test_no_line_is_lost_when_splits_change_between_planning_and_running(spark, tmp_path):
+    expected = [("corpus.csv", n, f"line {n}") for n in range(1, 4_001)]
+    (tmp_path / "corpus.csv").write_text("\n".join(line for _, _, line in expected))
+    split_by_cores = {"spark.sql.files.openCostInBytes": 1}
+    with settings(spark, split_by_cores | {"spark.sql.leafNodeDefaultParallelism": 8}):
+        lines = read_lines(spark, str(tmp_path))
+    with settings(spark, split_by_cores | {"spark.sql.leafNodeDefaultParallelism": 10}):
+        assert rows_of(lines) == expected
+
+
 def test_files_of_the_same_name_are_told_apart_by_their_folders(spark, tmp_path):
     for lang in ("en", "ms"):
         (tmp_path / lang).mkdir()

@@ -56,6 +56,29 @@ def test_exported_nodes_describe_the_examples_that_reach_them(examples):
     assert Outcome.of(forest.vote(examples)).error <= 0.27
 
 
+def test_the_same_examples_give_the_same_forest_from_one_file_or_seven(spark, sample_dir, tmp_path):
+    for name, files in [("labelled_texts", 7), ("lexicon_lines", 1)]:
+        table = read_table(spark, sample_dir, name).repartition(files)
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    nodes = rows_of(plans.train_forest(spark, sample_dir))
+    assert {node[0] for node in nodes} == set(range(100))
+    assert rows_of(plans.train_forest(spark, str(tmp_path))) == nodes
+
+
+@pytest.mark.parametrize(
+    "plan, unseen, prediction",
+    [
+        (plans.train_sentiment_model, "is_test", "prediction"),
+        (plans.select_and_refit, "is_test", "int(reduced_share > 0.5)"),
+        (plans.cross_validate_forest, "max_depth = 8", "prediction"),
+        (plans.language_transfer, "true", "prediction"),
+    ],
+)
+def test_a_ready_made_study_predicts_unseen_examples(spark, sample_dir, plan, unseen, prediction):
+    outcome = Outcome.of(plan(spark, sample_dir).where(unseen), prediction)
+    assert sum(outcome) > 200 and outcome.error <= 0.34
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_examples_of_one_class_give_a_forest_that_votes_for_it(planted, label):
     forest = training.fit_forest(planted.where(f"sentiment = {label}"), ["signal"], trees=3)
@@ -111,12 +134,13 @@ def test_bigrams_catch_negation_and_unseen_grams_fall_back_on_the_prior(spark):
     assert rows_of(predicted) == [("Not good!", 0), ("not bad", 1), ("unheard of", 1)]
 
 
-def test_out_of_bag_importance_selects_only_the_planted_signal(planted):
-    features = ["signal", "noise", "coin", "constant"]
-    ranked = out_of_bag.out_of_bag_importance(planted, features, rows_per_block=300)
+@pytest.mark.parametrize("size", [300, 2_000])
+def test_out_of_bag_importance_selects_only_the_planted_signal(planted, size):
+    features, rows = ["signal", "noise", "coin", "constant"], planted.where(f"item_id < {size}")
+    ranked = out_of_bag.out_of_bag_importance(rows, features, max_sample_size=500)
     by_feature = {row.feature: row for row in ranked.collect()}
     assert [name for name in features if by_feature[name].selected] == ["signal"]
-    assert by_feature["signal"].trees >= 100 and by_feature["signal"].mean_drop > 0.2
+    assert by_feature["signal"].trees == 100 and by_feature["signal"].mean_drop > 0.2
     assert by_feature["constant"].importance == 0
 
 
@@ -126,17 +150,20 @@ def test_the_lexicon_scores_make_the_out_of_bag_cut(spark, sample_dir):
     assert {row.feature for row in ranked[:2]} == {"positive_score", "negative_score"}
 
 
-def test_a_fully_grown_tree_reproduces_its_sample_and_splits_where_gini_is_least():
+def test_trees_reproduce_their_samples_and_split_where_gini_is_least(spark):
     random = np.random.default_rng(0)
-    values, labels = random.random((300, 4)), random.integers(2, size=300)
-    assert (out_of_bag._grow_and_classify(values, labels, values, random) == labels).all()
-
-    column, nodes = random.integers(9, size=300).astype(float), random.integers(5, size=300)
-    _, thresholds = out_of_bag._best_splits(column[:, None], labels, nodes, random)
-
-    def impurity(node, threshold):
-        sides = [labels[(nodes == node) & ((column > threshold) == right)] for right in (0, 1)]
-        return sum(len(side) * side.var() for side in sides if len(side))
-
-    for node, threshold in enumerate(thresholds):
-        assert impurity(node, threshold) == pytest.approx(min(impurity(node, t) for t in range(8)))
+    values, labels = random.random(120), random.integers(2, size=120)
+    roots, weights = random.integers(4, size=120), random.integers(1, 4, size=120)
+    rows = zip(roots.tolist(), weights.tolist(), labels.tolist(), values[:, None].tolist())
+    bag = {"node": "BIGINT", "weight": "INT", "sentiment": "INT", "x": "ARRAY<DOUBLE>"}
+    trees = out_of_bag.grow_trees(frame(spark, rows, bag), roots=4, width=1, seed=0)
+
+    def impurity(root, threshold):
+        sides = [(roots == root) & ((values > threshold) == right) for right in (0, 1)]
+        drawn = [np.repeat(labels[side], weights[side]) for side in sides]
+        return sum(len(side) * side.var() for side in drawn if len(side))
+
+    for root in range(4):
+        assert (trees.classify(root, values[roots == root, None]) == labels[roots == root]).all()
+        least = min(impurity(root, threshold) for threshold in values)
+        assert impurity(root, trees.threshold[root]) == pytest.approx(least)

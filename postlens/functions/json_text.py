@@ -1,7 +1,16 @@
-"""Recovering, scrubbing and strictly parsing raw JSON text."""
+"""Recovering, scrubbing and strictly parsing raw JSON text.
+
+Spark's own typed parsing is fast, but it rejects a value of the wrong type even if a later repeat
+of its key overrides it, and it respells numbers that land in a string field. The few texts that
+this affects are read again in *tagged* form. There every string is ``":text"`` and every number
+``"digits:"``, so all values can be fetched as strings without losing their type or spelling.
+"""
+
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
 
 from postlens.schemas import Schema, ddl, struct
 
@@ -10,7 +19,13 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected",
 }
-_END_MARK = "end_of_parsed_text"
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+# What a number shows if Java would print it otherwise: an exponent, trailing zeros, many digits,
+# a very small or large size, or a negative zero.
+_RESPELT_NUMBER = (
+    r"[:,\[]\s*+(?=[-0-9])(?:-0(?!\.)|-?(?:[0-9.]++[eE]|0\.000|[0-9]{8,}+\."
+    r"|(?=[0-9]++\.)(?:[0-9.]{17}|[0-9]++\.[0-9]{2,}+(?<=0))))"
+)
 
 
 def widest_object(value: Column) -> Column:
@@ -26,12 +41,14 @@ def widest_object(value: Column) -> Column:
     return F.when(size > 0, F.replace(F.make_valid_utf8(inside), F.lit("\ufffd")))
 
 
-def scrub_line_breaks(json: Column) -> Column:
+def scrub_line_breaks(json: Column, numeric_escapes: bool = False) -> Column:
     r"""Replace each ``\r`` and ``\n`` escape by a space, keeping valid JSON valid.
 
-    Only an odd run of backslashes escapes the letter after it; an even run is literal text.
+    Only an odd run of backslashes escapes the letter after it; an even run is literal text. With
+    ``numeric_escapes``, the same two characters are also replaced where they are given by number.
     """
-    return F.regexp_replace(json, r"\\(?<!\\\\)((?:\\\\)*+)[rn]", "$1 ")
+    escaped = "(?:[rn]|u000[aAdD])" if numeric_escapes else "[rn]"
+    return F.regexp_replace(json, rf"\\(?<!\\\\)((?:\\\\)*+){escaped}", "$1 ")
 
 
 def mask_surrogate_escapes(json: Column) -> Column:
@@ -46,39 +63,99 @@ def mask_surrogate_escapes(json: Column) -> Column:
     return F.when(F.contains(json, F.lit(r"\u")), masked).otherwise(json)
 
 
-def parse_json(text: Column, schema: Schema) -> Column:
-    """Parse a text, for ``is_one_object``, ``fits_schema`` and ``parsed_fields`` to inspect.
+def try_parse(text: Column, schema: Schema) -> Column:
+    """The declared fields of a text that is one JSON object which Spark accepts, or else null.
 
     On its own, ``from_json`` ignores whatever follows the first value. So the text is parsed as the
-    first element of an array, and was complete only if an end mark comes out as the second.
+    first element of an array, and was complete only if an end mark is the second and last. The
+    array and the mark have a random key, which no text can forge or collide with.
     """
-    wrapped = F.concat(F.lit('{"objects":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
-    objects = f"ARRAY<{struct(schema | {_END_MARK: 'BOOLEAN'})}>"
-    return F.from_json(wrapped, ddl({"objects": objects, "rejected": "STRING"}), _STANDARD_JSON)
-
+    key = f"end_{uuid.uuid4().hex}"
+    wrapped = F.concat(F.lit(f'{{"{key}":['), text, F.lit(f',{{"{key}":true}}]}}'))
+    objects = f"ARRAY<{struct(schema | {key: 'BOOLEAN'})}>"
+    parsed = F.from_json(wrapped, ddl({key: objects, "rejected": "STRING"}), _STANDARD_JSON)
 
-def parsed_fields(parsed: Column) -> Column:
-    """The struct of declared fields in a result of ``parse_json``."""
-    return F.get(parsed["objects"], 0)
+    def unwrap(result: Column) -> Column:
+        ended = (F.size(result[key]) == 2) & F.get(result[key], 1)[key]
+        first = F.get(result[key], 0)
+        return F.when(ended & result["rejected"].isNull(), first.dropFields(key) if schema else first)
 
+    return F.transform(F.array(parsed), unwrap)[0]
 
-def is_one_object(parsed: Column) -> Column:
-    """Whether the text was one JSON object with nothing after it. Never null."""
-    return F.isnotnull(parsed_fields(parsed)) & F.isnotnull(F.get(parsed["objects"], 1)[_END_MARK])
 
+def is_one_object(text: Column) -> Column:
+    """Whether a text is one JSON object with nothing after it. Never null."""
+    return try_parse(text, {}).isNotNull()
 
-def fits_schema(parsed: Column) -> Column:
-    """Whether every value under a declared key was valid JSON of the declared type."""
-    return F.isnull(parsed["rejected"])
 
+def parse_object(column: str, schema: Schema) -> Column:
+    """The declared fields of one JSON object, or null if it is none or a field has a wrong type.
 
-def repeats_a_key(json_object: Column) -> Column:
-    """Whether a top-level key occurs more than once."""
-    keys = F.json_object_keys(json_object)
-    return F.array_distinct(keys) != keys
-
-
-def keep_last_repeats(json_object: Column, schema: Schema) -> Column:
-    """Rewrite an object so that each key of ``schema`` occurs once, with its last value."""
-    parsed = parse_json(json_object, dict.fromkeys(schema, "VARIANT"))
-    return F.when(fits_schema(parsed), F.to_json(parsed_fields(parsed)))
+    The last repeat of a key counts. Anything may stand in a string field, as its compact text.
+    """
+    text = F.col(column)
+    value, fits = _read_tagged("whole", StructType.fromDDL(ddl(schema)), depth=0)
+    exact = F.expr(f"transform(array({tagged(column)}), whole -> if({fits}, {value}, NULL))[0]")
+    fast = F.when(~text.rlike(_RESPELT_NUMBER), try_parse(text, schema))
+    return F.coalesce(fast, F.when(is_one_object(text), exact))
+
+
+def tagged(json: str) -> str:
+    """SQL for the tagged form of valid JSON."""
+    return f"""regexp_replace({json}, r'"({_STRING_BODY})"|(-?[0-9][-+0-9.eE]*+)', '"$2:$1"')"""
+
+
+def member(tagged_object: str, *path: str) -> str:
+    """SQL for the tagged value under a path of keys; null if there is none."""
+    for key in path:
+        tagged_object = f"{_members(tagged_object, key)}.`:{key}`"
+    return tagged_object
+
+
+def as_string(value: str) -> str:
+    """SQL for a tagged value if it is a string, and otherwise null."""
+    return f"transform(array({value}), raw -> if(startswith(raw, ':'), substr(raw, 2), NULL))[0]"
+
+
+def as_integer(value: str, kind: str = "BIGINT") -> str:
+    """SQL for a tagged value if it is a whole number of that kind, and otherwise null."""
+    return f"try_cast(regexp_extract({value}, '^(-?[0-9]+):') AS {kind})"
+
+
+def as_text(value: str) -> str:
+    """SQL for a tagged string's content, or for the compact JSON text of any other value."""
+    inner = f"""r'"([-0-9][^":]*+):"|("):({_STRING_BODY}")'"""
+    return f"""transform(array({value}), raw -> CASE
+        WHEN startswith(raw, ':') THEN substr(raw, 2)
+        WHEN endswith(raw, ':') THEN substring_index(raw, ':', 1)
+        ELSE regexp_replace(raw, {inner}, '$1$2$3') END)[0]"""
+
+
+def _members(tagged_object: str, *keys: str) -> str:
+    schema = ddl({f":{key}": "STRING" for key in keys})
+    return f"from_json({tagged_object}, '{schema}')"
+
+
+def _read_tagged(raw: str, kind: DataType, depth: int) -> tuple[str, str]:
+    """SQL for a tagged value as a declared type, and for whether it is null or of that type."""
+    inner = f"level_{depth}"
+    if isinstance(kind, StringType):
+        return as_text(raw), "true"
+    if isinstance(kind, BooleanType):
+        value, fits = f"{raw} = 'true'", f"{raw} IN ('true', 'false')"
+    elif isinstance(kind, ArrayType):
+        members = f"from_json({raw}, 'ARRAY<STRING>')"
+        element, element_fits = _read_tagged(inner, kind.elementType, depth + 1)
+        value = f"transform({members}, {inner} -> {element})"
+        fits = f"startswith({raw}, '[') AND forall({members}, {inner} -> {element_fits})"
+    elif isinstance(kind, StructType):
+        members = f"array({_members(raw, *kind.names)})"
+        read = {f.name: _read_tagged(f"{inner}.`:{f.name}`", f.dataType, depth + 1) for f in kind}
+        fields = ", ".join(f"'{name}', {field}" for name, (field, _) in read.items())
+        all_fit = " AND ".join(field_fits for _, field_fits in read.values())
+        value = f"nvl2({raw}, transform({members}, {inner} -> named_struct({fields}))[0], NULL)"
+        fits = f"startswith({raw}, '{{') AND forall({members}, {inner} -> {all_fit})"
+    else:
+        value = as_integer(raw, kind.simpleString())
+        fits = f"{value} IS NOT NULL"
+    return value, f"({raw} IS NULL OR {fits})"

@@ -59,18 +59,24 @@ def extract_scoring_fields(messages: DataFrame) -> DataFrame:
 
 def _decode_scoring_fields(recovered: DataFrame) -> DataFrame:
     """Replace ``payload`` by whether it is ``complete``, and by the fields of the right type."""
-    # Variants keep the JSON type, which tells the text "12" from the number 12.
+    # Variants keep the JSON type, which tells the text "12" from the number 12. They refuse some
+    # valid JSON, such as a repeated key, and those payloads are read again in tagged form.
     variants = dict.fromkeys(_SCORING_FIELDS, "VARIANT")
-    payload, parsed = json_text.mask_surrogate_escapes(F.col("payload")), F.col("parsed")
+    readers = {"BIGINT": json_text.as_integer, "STRING": json_text.as_string}
     typed = [
-        f"if(schema_of_variant(found.{name}) = '{kind}', found.{name}::{kind}, NULL) AS {name}"
+        f"""CASE WHEN schema_of_variant(found.{name}) = '{kind}' THEN found.{name}::{kind}
+                 WHEN tagged IS NOT NULL THEN {readers[kind](json_text.member("tagged", name))}
+            END AS {name}"""
         for name, kind in _SCORING_FIELDS.items()
     ]
+    payload = F.col("payload")
+    refused = F.col("found").isNull() & json_text.is_one_object(payload)
     return (
-        evaluate_once(recovered, parsed=json_text.parse_json(payload, variants))
-        .withColumn("complete", json_text.is_one_object(parsed) & json_text.fits_schema(parsed))
-        .withColumn("found", json_text.parsed_fields(parsed))
-        .selectExpr("* EXCEPT (payload, parsed, found)", *typed)
+        evaluate_once(recovered, payload=json_text.mask_surrogate_escapes(payload))
+        .transform(evaluate_once, found=json_text.try_parse(payload, variants))
+        .transform(evaluate_once, tagged=F.when(refused, F.expr(json_text.tagged("payload"))))
+        .withColumn("complete", F.expr("found IS NOT NULL OR tagged IS NOT NULL"))
+        .selectExpr("* EXCEPT (payload, found, tagged)", *typed)
     )
 
 

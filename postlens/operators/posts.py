@@ -27,19 +27,8 @@ def scan_posts(lines: DataFrame, column: str = "line") -> DataFrame:
     types, and its post fields are then all null. Unknown keys are ignored, so a service notice is a
     well-formed row of nulls.
     """
-    line, parsed = F.col(column), F.col("parsed")
-    complete, fits = json_text.is_one_object(parsed), json_text.fits_schema(parsed)
-    # A value of the wrong type does no harm if a later repeat of its key overrides it.
-    may_be_overridden = complete & ~fits & json_text.repeats_a_key(line)
-    second_try = json_text.parse_json(json_text.keep_last_repeats(line, schemas.POST), schemas.POST)
-    settled = evaluate_once(
-        lines.withColumn("parsed", json_text.parse_json(line, schemas.POST)),
-        parsed=F.when(may_be_overridden, second_try).otherwise(parsed),
-    )
-    well_formed = complete & fits
-    return settled.withColumns(
-        {"malformed": ~well_formed, "post": F.when(well_formed, json_text.parsed_fields(parsed))}
-    ).selectExpr("* EXCEPT (parsed, post)", *(f"post.{field}" for field in schemas.POST))
+    parsed = evaluate_once(lines, post=json_text.parse_object(column, schemas.POST))
+    return parsed.selectExpr("* EXCEPT (post)", "post IS NULL AS malformed", "post.*")
 
 
 def scan_file_lines(lines: DataFrame) -> DataFrame:
@@ -68,6 +57,31 @@ def filter_posts(
     return flagged.where("by_keyword OR by_place").drop("points")
 
 
+def filter_raw_posts(
+    objects: DataFrame,
+    keywords: Sequence[str] = tracking.KEYWORDS,
+    area: tracking.Box = tracking.AREA,
+) -> DataFrame:
+    """``filter_posts`` for rows whose ``line`` is a JSON object, whatever its other keys hold."""
+    text = json_text.as_text(json_text.member("tagged", "text"))
+    outline = json_text.as_text(json_text.member("tagged", "place", "bounding_box", "coordinates"))
+    judged = evaluate_once(
+        evaluate_once(objects, tagged=F.expr(json_text.tagged("line"))),
+        text=F.expr(text),
+        place=F.expr(f"struct(struct({outline} AS coordinates) AS bounding_box)"),
+    )
+    return filter_posts(judged.drop("tagged"), keywords, area).select(*objects.columns)
+
+
+def noticed_deletions(texts: DataFrame) -> DataFrame:
+    """The post ``id`` that each deletion notice names, from a column of raw JSON texts."""
+    # A key may be spelt with escapes, so those texts cannot be ruled out unparsed.
+    likely = texts.toDF("json").where(r"contains(json, 'delete') OR contains(json, '\\u00')")
+    named = json_text.member(json_text.tagged("json"), "delete", "status", "id")
+    post_id = F.when(json_text.is_one_object(F.col("json")), F.expr(json_text.as_integer(named)))
+    return evaluate_once(likely, id=post_id).where("id IS NOT NULL").select("id")
+
+
 def add_creation_instant(posts: DataFrame) -> DataFrame:
     """Add ``created_instant``, which is null where ``created_at`` cannot be read."""
     return evaluate_once(posts, created_instant=times.creation_instant(F.col("created_at")))

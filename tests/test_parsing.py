@@ -4,11 +4,13 @@ import json
 import random
 from datetime import datetime
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, StringType, StructType
 
 from postlens import schemas
 from postlens.functions.tracking import Box
 from postlens.operators import messages, posts
+from postlens.sources.inputs import read_table
 from postlens.sources.topic import FolderTopic, KafkaTopic, open_topic
 from tests.support import NOON, frame, message, post, rows_of, staged
 
@@ -55,6 +57,52 @@ def test_the_last_repeat_of_a_key_counts(spark):
     assert {row[0]: row[1:] for row in rows_of(scanned, "line", "malformed", "id")} == expected
 
 
+def test_no_line_can_forge_or_upset_the_end_of_parsing(spark):
+    expected = {
+        '{"id":1},{"end_of_parsed_text":false}]} junk': (True, None),
+        '{"id":1},{"end_of_parsed_text":true}': (True, None),
+        '{"id":1}],"objects":[{"id":2}': (True, None),
+        '{"id":1,"end_of_parsed_text":"x","rejected":1}': (False, 1),
+    }
+    scanned = posts.scan_posts(frame(spark, zip(expected), LINE))
+    assert {row[0]: row[1:] for row in rows_of(scanned, "line", "malformed", "id")} == expected
+
+
+def test_the_last_repeat_counts_inside_nested_objects_too(spark):
+    expected = {
+        '{"id":1,"user":{"friends_count":"x","friends_count":2}}': (False, 1, 2, None),
+        '{"id":"x","id":1,"user":{"name":"a","name":"b"}}': (False, 1, None, "b"),
+        '{"user":5,"user":{"name":[],"friends_count":1.5,"friends_count":3}}': (False, None, 3, "[]"),
+        '{"id":1,"user":{"friends_count":2,"friends_count":"2"}}': (True, None, None, None),
+    }
+    scanned = posts.scan_posts(frame(spark, zip(expected), LINE))
+    found = rows_of(scanned, "line", "malformed", "id", "user.friends_count", "user.name")
+    assert {row[0]: row[1:] for row in found} == expected
+
+
+def test_values_in_a_string_field_keep_their_spelling(spark):
+    numbers = "0.0001 1e999 2E3 1.50 -0 -0.0 12345678.5 101.123456789012345678 3.25 7".split()
+    expected = {number: number for number in numbers}
+    expected |= {f"[ [{number}, 1.0 ]]": f"[[{number},1.0]]" for number in numbers}
+    expected[r'{"a b": [1.10, "1:", ":\"", true, null]}'] = r'{"a b":[1.10,"1:",":\"",true,null]}'
+    lines = [(v, f'{{"place": {{"bounding_box": {{"coordinates": {v}}}}}}}') for v in expected]
+    scanned = posts.scan_posts(frame(spark, lines, {"value": "STRING"} | LINE))
+    assert dict(rows_of(scanned, "value", "place.bounding_box.coordinates")) == expected
+
+
+def test_odd_but_valid_messages_are_not_called_malformed(spark):
+    good = json.dumps(post(1, "hi"))[:-1]
+    expected = {
+        good + ',"text":{"a":1,"a":2}}': ("missing_field", None),
+        good + ',"text":{"a":1,"a":2},"text":"12:"}': ("ok", "12:"),
+        good + ',"end_of_parsed_text":"x"}': ("ok", "hi"),
+        good + '},{"end_of_parsed_text":true}': ("malformed", None),
+    }
+    topic = frame(spark, [message(value.encode(), 0) for value in expected], schemas.MESSAGE)
+    found = rows_of(messages.extract_scoring_fields(topic), "msg_value", "status", "text")
+    assert {row[0].decode(): row[1:] for row in found} == expected
+
+
 def damaged_lines() -> list[str]:
     chance = random.Random(11)
     values = [None, True, 5, 5.0, 2**31, 2**63, "", "5", [], [None], [5], {}, [{}]]
@@ -91,6 +139,13 @@ def has_type(value, kind: DataType) -> bool:
     return type(value) is int and value.bit_length() < (64 if kind == LongType() else 32)
 
 
+def test_a_respelt_number_under_an_unknown_key_changes_no_field(spark, sample_dir):
+    lines = read_table(spark, sample_dir, "landing_lines").where("line LIKE '{\"%'")
+    marked = lines.withColumn("line", F.expr("""concat('{"x": 1e0, ', substr(line, 2))"""))
+    plain, with_number = (rows_of(posts.scan_posts(rows).drop("line")) for rows in (lines, marked))
+    assert plain == with_number != []
+
+
 def test_damaged_lines_are_judged_as_python_judges_them(spark):
     post_type = StructType.fromDDL(schemas.ddl(schemas.POST))
     scanned = posts.scan_posts(frame(spark, zip(damaged_lines()), LINE))

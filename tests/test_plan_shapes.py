@@ -24,7 +24,7 @@ def test_scoring_needs_no_shuffle_and_no_python(spark, sample_dir):
 def test_a_message_is_parsed_once_however_it_is_filtered(spark, sample_dir):
     extracted = messages.extract_scoring_fields(read_table(spark, sample_dir, "topic_messages"))
     plan = plan_of(messages.accepted_posts(extracted).where("date_id > 0 AND text != ''"))
-    assert plan.count("from_json") == plan.count("gettimestamp") == 1
+    assert plan.count("StructField(id,VariantType") == plan.count("gettimestamp") == 1
 
 
 def test_copies_of_a_post_are_dropped_before_the_shuffle(spark, sample_dir):

@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens import schemas
 from postlens.functions import tracking
@@ -17,17 +18,18 @@ from postlens.functions.analyzers import ANALYZERS
 from postlens.models import training
 from postlens.models.sentiment import SentimentModel
 from postlens.operators import sampling
+from postlens.operators.facets import facet_counts
 from postlens.operators.lexicon import Lexicon
-from postlens.operators.search import Searches
+from postlens.operators.search import Searches, first_pages, most_relevant, within_ranges
 from postlens.plans.directory import all_plans
 from postlens.runtime import local_frame
 from postlens.sources import delivery, landing
 from postlens.sources.corpus import read_lexicon_lines
-from postlens.sources.inputs import read_parquet, stream_parquet
+from postlens.sources.inputs import ANY_FILE_AGE, read_parquet, stream_parquet
 from postlens.sources.table import Load
-from postlens.sources.text_files import read_lines
+from postlens.sources.text_files import read_lines, tag_with_file
 from postlens.sources.topic import open_topic
-from postlens.streaming.collector import start_collector
+from postlens.streaming.collector import start_collector, start_raw_collector
 from postlens.streaming.deployment import Deployment
 from postlens.streaming.lander import Lander
 from postlens.streaming.loader import WarehouseLoader
@@ -35,8 +37,10 @@ from postlens.streaming.scorer import LiveScorer
 from postlens.streaming.views import VIEWS
 from postlens.warehouse import maintenance
 from postlens.warehouse.collections import SentimentCollection
+from postlens.warehouse.deletions import noticed_posts
 from postlens.warehouse.layout import DATABASE, Warehouse
 from postlens.warehouse.quarantine import Quarantine
+from postlens.warehouse.searcher import Searcher
 
 Args = argparse.Namespace
 # A command returns True if it ran to the end but must be reported as failed.
@@ -60,6 +64,8 @@ _OPTIONS = {
     "model": dict(required=True, help="folder of a saved model"),
     "lexicons": dict(required=True, help="folder of en.txt and ms.txt, or a table of their lines"),
     "index": dict(help="http(s) address or folder that documents are also sent to"),
+    "search-index": dict(help="http(s) address or folder that search documents are sent to"),
+    "sentiment-index": dict(help="http(s) address or folder that sentiment documents are sent to"),
     "batch-size": dict(type=int, default=delivery.BATCH_SIZE, help="documents per send"),
     "corpus": dict(required=True, nargs="+", help="labelled CSV files: id,sentiment,text"),
     "seed": dict(type=int, default=sampling.SPLIT_SEED, help="seed of all random choices"),
@@ -70,6 +76,17 @@ _OPTIONS = {
     "query": dict(required=True, help="what to ask"),
     "field": dict(default="text", choices=ANALYZERS, help="document field to search"),
     "mode": dict(default="any", choices=["any", "all", "phrase"], help="how the terms must match"),
+    "range": dict(
+        nargs=3,
+        action="append",
+        default=[],
+        metavar=("FIELD", "LOW", "HIGH"),
+        help="inclusive bounds on a field, '' for none; may be repeated",
+    ),
+    "ranked": dict(action="store_true", help="show the most relevant matches, with their scores"),
+    "sort": dict(metavar="FIELD", help="show the matches that are greatest in this field"),
+    "facets": dict(nargs="+", metavar="FIELD", help="count the matches by these fields' values"),
+    "top": dict(type=int, default=10, help="how many ranked or sorted matches, or facet values"),
     "name": dict(required=True, help="name of a plan; the 'plans' command lists them"),
     "view": dict(required=True, choices=VIEWS, help="which live table to keep"),
     "data": dict(required=True, help="folder of the input tables"),
@@ -99,6 +116,27 @@ def collect(spark: SparkSession, args: Args) -> None:
     start_collector(feed, topic, args.checkpoint, args.keywords, area, args.live).awaitTermination()
 
 
+@_command(
+    "topic",
+    "quarantine",
+    "checkpoint",
+    "keywords",
+    "box",
+    "live",
+    feed={"help": "folder of text files with one JSON post per line"},
+)
+def collect_raw(spark: SparkSession, args: Args) -> None:
+    """Publish the on-topic lines of a raw JSON feed to the topic, with all their keys."""
+    feed = tag_with_file(spark.readStream.option("maxFileAge", ANY_FILE_AGE).text(args.feed))
+    topic, quarantine = open_topic(args.topic), Quarantine(spark, args.quarantine)
+    tracked = (args.keywords, tracking.Box(*args.box))
+    queries = start_raw_collector(feed, topic, quarantine, args.checkpoint, *tracked, args.live)
+    if args.live:
+        spark.streams.awaitAnyTermination()
+    for query in queries:
+        query.awaitTermination()
+
+
 @_command("topic", "landing", "quarantine", "checkpoint", "live")
 def land(spark: SparkSession, args: Args) -> None:
     """Drain the topic into rolling landing files."""
@@ -107,14 +145,17 @@ def land(spark: SparkSession, args: Args) -> None:
     lander.start(open_topic(args.topic).stream(spark), args.live).awaitTermination()
 
 
-@_command("landing", "warehouse", "database", "name-pattern", "max-files", "live")
+@_command(
+    "landing", "warehouse", "database", "name-pattern", "max-files", "index", "batch-size", "live"
+)
 def load_warehouse(spark: SparkSession, args: Args) -> bool:
     """Load new landing files into the warehouse, once or every ten minutes."""
     folder = landing.LandingFolder(spark, args.landing, args.name_pattern, args.max_files)
-    loader = WarehouseLoader(_warehouse(spark, args))
+    receiver = _receiver(spark, args.index)
+    loader = WarehouseLoader(_warehouse(spark, args), folder, receiver, args.batch_size)
     if not args.live:
-        return loader.run_once(folder).failed
-    loader.start(folder.stream()).awaitTermination()
+        return loader.run_once().failed
+    loader.keep_running().awaitTermination()
     return False
 
 
@@ -143,7 +184,7 @@ def score_stream(spark: SparkSession, args: Args) -> None:
         SentimentCollection(spark, args.collection),
         Quarantine(spark, args.quarantine),
         args.checkpoint,
-        args.index and delivery.open_receiver(spark, args.index),
+        _receiver(spark, args.index),
         args.batch_size,
     )
     scorer.start(open_topic(args.topic).stream(spark), args.live).awaitTermination()
@@ -156,6 +197,9 @@ def score_stream(spark: SparkSession, args: Args) -> None:
     "database",
     "keywords",
     "box",
+    "search-index",
+    "sentiment-index",
+    "batch-size",
     "live",
     topic=_OPTIONAL,
     lexicons=_OPTIONAL,
@@ -170,6 +214,9 @@ def deploy(spark: SparkSession, args: Args) -> bool:
         args.keywords,
         tracking.Box(*args.box),
         args.database,
+        _receiver(spark, args.search_index),
+        _receiver(spark, args.sentiment_index),
+        args.batch_size,
     )
     feed = stream_parquet(spark, args.feed, schemas.STAGED_POST)
     if not args.live:
@@ -214,12 +261,42 @@ def sql(spark: SparkSession, args: Args) -> None:
     _emit(spark.sql(args.query), args)
 
 
-@_command("warehouse", "query", "field", "mode", days=_OPTIONAL, output=_SHOWN)
+@_command(
+    "field",
+    "mode",
+    "range",
+    "ranked",
+    "sort",
+    "facets",
+    "top",
+    warehouse=_OPTIONAL,
+    collection=_OPTIONAL,
+    query={"required": False, "help": "terms to match; without them, all documents match"},
+    days=_OPTIONAL,
+    output=_SHOWN,
+)
 def search(spark: SparkSession, args: Args) -> None:
-    """Search the warehouse's documents."""
-    wanted = (0, args.field, args.mode, args.query, *(args.days or (None, None)))
-    searches = Searches(local_frame(spark, [wanted], schemas.SAVED_SEARCH))
-    _emit(Warehouse(spark, args.warehouse).search(searches).drop("search_id"), args)
+    """Search, rank, filter or facet the warehouse's documents or the sentiment collection."""
+    if bool(args.warehouse) == bool(args.collection):
+        raise SystemExit("search needs either --warehouse or --collection")
+    if args.ranked and args.query is None:
+        raise SystemExit("--ranked needs a --query")
+    if args.warehouse:
+        searcher = Warehouse(spark, args.warehouse).searcher()
+    else:
+        searcher = Searcher(SentimentCollection(spark, args.collection))
+
+    ranges = {field: (low or None, high or None) for field, low, high in args.range}
+    found = within_ranges(_matches(spark, searcher, args), ranges)
+    if args.days:
+        found = within_ranges(found, {"date_id": args.days})
+    if args.facets:
+        found = facet_counts(found, args.facets, args.top).orderBy("field_name", "rank_no")
+    elif args.ranked:
+        found = most_relevant(found, args.top).orderBy("rank_no")
+    elif args.sort:
+        found = first_pages(found, {args.sort: F.desc_nulls_last(args.sort)}, args.top)
+    _emit(found.drop("search_id", "sort_name"), args)
 
 
 @_command("warehouse")
@@ -246,7 +323,7 @@ def dedupe(spark: SparkSession, args: Args) -> None:
 def backfill(spark: SparkSession, args: Args) -> None:
     """Insert the retained topic's posts that the fact table lacks."""
     warehouse = _warehouse(spark, args)
-    maintenance.backfill(warehouse.fact, open_topic(args.topic).read(spark))
+    maintenance.backfill(warehouse.fact, warehouse.archive, open_topic(args.topic).read(spark))
     warehouse.sql_fact.refresh()
 
 
@@ -258,6 +335,17 @@ def rebuild(spark: SparkSession, args: Args) -> None:
     warehouse.sql_fact.refresh()
 
 
+@_command("warehouse", "database", collection=_OPTIONAL, topic=_OPTIONAL)
+def apply_deletions(spark: SparkSession, args: Args) -> None:
+    """Remove for good the posts that notices in the archive or the topic say were deleted."""
+    warehouse = _warehouse(spark, args)
+    messages = open_topic(args.topic).read(spark) if args.topic else None
+    noticed = noticed_posts(warehouse.archive.read(), messages)
+    warehouse.delete_posts(noticed)
+    if args.collection:
+        SentimentCollection(spark, args.collection).delete_posts(noticed)
+
+
 @_command("warehouse")
 def obsolete(spark: SparkSession, args: Args) -> None:
     """List the warehouse's folders that rewrites and failed writes have left unused."""
@@ -290,6 +378,19 @@ def _warehouse(spark: SparkSession, args: Args) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.database)
 
 
+def _receiver(spark: SparkSession, location: str | None) -> delivery.Receiver | None:
+    return delivery.open_receiver(spark, location) if location else None
+
+
+def _matches(spark: SparkSession, searcher: Searcher, args: Args) -> DataFrame:
+    if args.query is None:
+        return searcher.collection.read().select(*searcher.collection.fields)
+    wanted = (0, args.field, args.mode, args.query, *(args.days or (None, None)))
+    searches = Searches(local_frame(spark, [wanted], schemas.SAVED_SEARCH))
+    hits = searcher.scores(searches) if args.ranked else searcher.hits(searches).select("id")
+    return searcher.fetch(hits)
+
+
 def _lexicon(spark: SparkSession, args: Args) -> Lexicon:
     return Lexicon.from_lines(read_lexicon_lines(spark, args.lexicons))
 

@@ -13,6 +13,7 @@ REQUIRED_FIELDS = ("id", "user_mentions_name", "text", "user_screen_name", "user
 
 # A search document is keyed by its post and the local date of that post.
 SEARCH_ID = "concat(id, '-', date_id)"
+POST_OF_SEARCH_ID = "try_cast(regexp_extract(id, '^(-?[0-9]+)-') AS BIGINT)"
 
 
 def build_search_docs(dated_posts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -1,5 +1,6 @@
 """Counting documents by the values of their fields."""
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -31,19 +32,25 @@ def _count_values(docs: DataFrame, facets: Sequence[str], *per: str) -> DataFram
     )
 
 
-def facet_counts(docs: DataFrame, facets: Sequence[str], k: int) -> DataFrame:
-    """The ``k`` values of each facet that most documents have. Ties go to the smaller value."""
+def facet_counts(
+    docs: DataFrame, facets: Sequence[str], k: int = sys.maxsize, per: Sequence[str] = ()
+) -> DataFrame:
+    """The ``k`` values of each facet that most documents have, ``per`` group if there are any.
+
+    Ties go to the smaller value.
+    """
     order = [F.desc("documents"), "facet_value"]
-    top = top_k_per_group(_count_values(docs, facets), ["field_name"], order, k)
-    return top.select("field_name", "rank_no", "facet_value", "documents")
+    top = top_k_per_group(_count_values(docs, facets, *per), [*per, "field_name"], order, k)
+    return top.select(*per, "field_name", "rank_no", "facet_value", "documents")
 
 
-def facet_hits(hits: DataFrame, docs: DataFrame, facets: Sequence[str]) -> DataFrame:
-    """For each search and facet value, the hits that have it and their ``share`` of its hits."""
-    hit_docs = materialize(
-        hits.select("search_id", "id").join(docs, "id").select("search_id", *facets), "hits"
-    )
-    counts = _count_values(hit_docs, facets, "search_id")
-    return join_per_key(counts, hit_docs.groupBy("search_id").count(), "search_id").selectExpr(
+def facet_hits(hits: DataFrame, facets: Sequence[str]) -> DataFrame:
+    """For each search and facet value, the hits that have it and their ``share`` of its hits.
+
+    ``hits`` has a ``search_id`` and the fields of a document for each match.
+    """
+    hits = materialize(hits.select("search_id", *facets), "hits")
+    counts = _count_values(hits, facets, "search_id")
+    return join_per_key(counts, hits.groupBy("search_id").count(), "search_id").selectExpr(
         "search_id", *_FACET, "documents", "documents / count AS share"
     )

@@ -1,6 +1,8 @@
 """General building blocks that stay safe when one key holds a large share of the rows."""
 
+import operator
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,11 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     )
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def top_k_per_group(
     rows: DataFrame, group: Iterable[str], order: Iterable[Column | str], k: int
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.analyzers import ANALYZERS, field_tokens, query_tokens
 from postlens.operators.relational import explode_with_positions, join_per_key, top_k_per_group
-from postlens.runtime import collect_at_most, local_frame, materialize
+from postlens.runtime import collect_at_most, local_frame
 
 MAX_KNOWN_TERMS = 100_000
 
@@ -26,6 +26,7 @@ _QUERY_TERM = {
     "needed": "INT",
     "slot": "INT",
     "term": "STRING",
+    "is_repeat": "BOOLEAN",
 }
 _WITHIN_DATES = """(from_date IS NULL OR date_id >= from_date)
                    AND (until_date IS NULL OR date_id <= until_date)"""
@@ -76,10 +77,17 @@ class Searches:
             self.fields = sorted({row.field_name for row in known}) or ["id"]
             self.known_terms = sorted({row.term for row in known})
 
+    def tokenize(self, docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The tokens of documents. Only the fields that are searched are read."""
+        return tokenize(docs, [f for f in self.fields if f in docs.columns] or ["id"], keep)
+
+    def asked_for(self, rows: DataFrame) -> DataFrame:
+        """The tokens or postings whose ``field_name`` and ``term`` some search has."""
+        return rows.join(self.terms, ["field_name", "term"], "left_semi")
+
     def match_docs(self, docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """``match_tokens`` straight on documents. Only the fields that are searched are read."""
-        fields = [field for field in self.fields if field in docs.columns]
-        return self.match_tokens(tokenize(docs, fields, keep), keep)
+        """``match_tokens`` straight on documents."""
+        return self.match_tokens(self.tokenize(docs, keep), keep)
 
     def match_tokens(self, tokens: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """One row per search and document that it matches, from the rows of ``tokenize``.
@@ -104,6 +112,31 @@ class Searches:
             )
         )
 
+    def score_tokens(self, tokens: DataFrame, documents: int) -> DataFrame:
+        """``search_id``, ``id`` and ``score`` of each match among the stored tokens of so many.
+
+        The score is classic TF-IDF: the sum of ``sqrt(tf / length) * (1 + ln(N / (df + 1)))^2`` over
+        the distinct terms found. ``N`` and ``df`` count all documents, whatever the date bounds.
+        """
+        term = ["field_name", "term"]
+        frequencies = tokens.groupBy(*term, "id", "field_length").agg(F.expr("count(*) AS tf"))
+        rarity = frequencies.groupBy(*term).agg(
+            F.expr(f"pow(1 + ln({documents:d} / (count(*) + 1)), 2) AS rarity")
+        )
+        scores = (
+            join_per_key(frequencies, rarity, term)
+            .join(self.terms.where("NOT is_repeat"), term)
+            .groupBy("search_id", "id")
+            .agg(F.expr("sum(sqrt(tf / field_length) * rarity) AS score"))
+        )
+        return scores.join(self.match_tokens(tokens), ["search_id", "id"], "left_semi")
+
+
+def most_relevant(scores: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best rows of each search, with ``rank_no``. Ties go to the smaller id."""
+    # Six decimals hide the order in which the sums were taken, so equal documents tie.
+    return top_k_per_group(scores, ["search_id"], [F.round("score", 6).desc(), "id"], k)
+
 
 def _query_terms(saved: DataFrame) -> DataFrame:
     return (
@@ -115,44 +148,11 @@ def _query_terms(saved: DataFrame) -> DataFrame:
             "if(match_mode = 'any', 1, size(tokens)) AS needed",
             "posexplode(tokens) AS (slot, term)",
         )
+        .withColumn("is_repeat", F.expr("array_position(tokens, term) <= slot"))
         .select(*_QUERY_TERM)
     )
 
 
-def rank_matches(docs: DataFrame, saved: DataFrame, field: str, k: int) -> DataFrame:
-    """The ``k`` most relevant documents of each any-term or all-terms search on ``field``.
-
-    The score is classic TF-IDF: the sum of ``sqrt(tf / length) * (1 + ln(N / (df + 1)))^2`` over
-    the terms found. ``N`` and ``df`` count all documents, whatever the search's date bounds.
-    """
-    on_field = saved.where(F.col("field_name") == field)
-    terms = Searches(on_field.where("match_mode != 'phrase'")).terms
-    frequencies = materialize(
-        tokenize(docs, [field])
-        .join(terms, "term", "left_semi")
-        .groupBy("id", "date_id", "field_length", "term")
-        .agg(F.expr("count(*) AS tf")),
-        "term_frequencies",
-    )
-    total = docs.select(F.count("*")).scalar()
-    rarity = (
-        frequencies.groupBy("term")
-        .count()
-        .select("term", F.pow(1 + F.ln(total / (F.col("count") + 1)), 2).alias("rarity"))
-    )
-    scored = (
-        join_per_key(frequencies, rarity, "term")
-        .join(terms, "term")
-        .where(_WITHIN_DATES)
-        .groupBy("search_id", "id", "needed")
-        .agg(F.expr("count(*) AS found"), F.expr("sum(sqrt(tf / field_length) * rarity) AS score"))
-        .where("found >= needed")
-    )
-    # Six decimals hide the order in which the sums were taken, so equal documents tie.
-    best = top_k_per_group(scored, ["search_id"], [F.round("score", 6).desc(), "id"], k)
-    return best.select("search_id", "rank_no", "id", "score")
-
-
 def within_ranges(docs: DataFrame, ranges: Mapping[str, tuple]) -> DataFrame:
     """The documents inside every inclusive ``(low, high)`` range. ``None`` leaves an end open."""
     for field, (low, high) in ranges.items():

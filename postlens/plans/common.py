@@ -6,9 +6,14 @@ from postlens.models.sentiment import SentimentModel
 from postlens.models.training import train_on_all, usable_examples
 from postlens.operators import documents, messages, posts
 from postlens.operators.lexicon import Lexicon
-from postlens.runtime import scratch_folder
-from postlens.sources.inputs import read_table
-from postlens.sources.landing import is_finished
+from postlens.runtime import scratch_folder, unique_name
+from postlens.sources.inputs import read_table, stream_table
+from postlens.sources.landing import LandingFolder, is_finished
+from postlens.streaming.loader import WarehouseLoader
+from postlens.streaming.scorer import LiveScorer
+from postlens.warehouse.collections import SentimentCollection
+from postlens.warehouse.layout import Warehouse
+from postlens.warehouse.quarantine import Quarantine
 
 
 def lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
@@ -66,3 +71,31 @@ def finished_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest valid version of every submitted search document."""
     return documents.live_docs(read_table(spark, data_dir, "index_updates"))
+
+
+def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse after one run of the load over the landing files."""
+    folder = scratch_folder(spark, "warehouse")
+    landing = LandingFolder(spark, f"{folder}/landing")
+    landing.restore(read_table(spark, data_dir, "landing_lines"))
+    warehouse = Warehouse(spark, folder, database=unique_name("postlens"))
+    WarehouseLoader(warehouse, landing).run_once()
+    return warehouse
+
+
+def scored_topic(
+    spark: SparkSession,
+    data_dir: str,
+    model: SentimentModel | None = None,
+    collection: SentimentCollection | None = None,
+) -> SentimentCollection:
+    """A collection, new unless given, after a new scorer has drained the whole topic into it."""
+    folder = scratch_folder(spark, "scorer")
+    scorer = LiveScorer(
+        model or SentimentModel.from_tables(spark, data_dir),
+        collection or SentimentCollection(spark, f"{folder}/documents"),
+        Quarantine(spark, f"{folder}/quarantine"),
+        f"{folder}/checkpoint",
+    )
+    scorer.drain(stream_table(spark, data_dir, "topic_messages"))
+    return scorer.collection

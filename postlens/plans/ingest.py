@@ -1,15 +1,18 @@
 """Getting posts in: collecting, landing, picking up, archiving and parsing them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens import schemas
-from postlens.operators import messages, posts
+from postlens.functions.json_text import as_integer, as_text, member, tagged
+from postlens.operators import feed_schema, messages, posts
+from postlens.operators.relational import evaluate_once
 from postlens.plans import common
 from postlens.runtime import scratch_folder
 from postlens.sources.inputs import read_table, stream_table
 from postlens.sources.landing import LandingFolder, is_finished
 from postlens.sources.topic import FolderTopic
-from postlens.streaming.collector import start_collector
+from postlens.streaming.collector import start_collector, start_raw_collector
 from postlens.streaming.lander import FileLedger, Lander
 from postlens.warehouse.archive import Archive
 from postlens.warehouse.quarantine import Quarantine
@@ -37,6 +40,29 @@ def collect_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def collect_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the on-topic raw lines whole to a topic, and decode the messages that it then holds."""
+    folder = scratch_folder(spark, "raw_collector")
+    topic, quarantine = FolderTopic(f"{folder}/topic"), Quarantine(spark, f"{folder}/quarantine")
+    feed = stream_table(spark, data_dir, "landing_lines")
+    for query in start_raw_collector(feed, topic, quarantine, f"{folder}/checkpoint", live=False):
+        query.awaitTermination()
+    published = topic.read(spark).selectExpr("topic_partition", "string(msg_value) AS message")
+    return evaluate_once(published, tagged=F.expr(tagged("message"))).selectExpr(
+        "int(topic_partition) AS topic_partition",
+        "message",
+        f"{as_integer(member('tagged', 'id'))} AS id",
+        f"{as_text(member('tagged', 'text'))} AS text",
+        f"{as_integer(member('tagged', 'retweeted_status', 'id'))} AS original_id",
+        "sort_array(array_distinct(json_object_keys(message))) AS top_keys",
+    )
+
+
+def profile_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every path and JSON type in the raw lines, beside the type that the load expects there."""
+    return feed_schema.profile(read_table(spark, data_dir, "landing_lines"), schemas.POST)
+
+
 def scrub_line_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line with its escaped line breaks turned into spaces."""
     scrubbed = posts.scrub_line_breaks(read_table(spark, data_dir, "landing_lines"))

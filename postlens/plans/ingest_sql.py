@@ -50,3 +50,19 @@ SCANNED_POSTS = f"SELECT * EXCLUDE (modified_at, line) FROM ({scanned('landing_l
 LOCAL_TIME_KEYS = with_steps(
     "SELECT arrival_no, tweet_timestamp, hour_id, month_id, date_id FROM dated_staged"
 )
+
+ON_TOPIC_LINES = f"""
+    WITH objects AS MATERIALIZED (
+             SELECT line, row_number() OVER () AS arrival_no FROM landing_lines
+             WHERE try(json_type(line)) = 'OBJECT'),
+         staged_posts AS (
+             SELECT arrival_no,
+                    try_cast(regexp_extract(line -> 'id', '^-?[0-9]+$') AS BIGINT) AS id,
+                    line ->> 'text' AS text,
+                    {{bounding_box: {{coordinates: line ->> '$.place.bounding_box.coordinates'}}}}
+                    AS place,
+                    try_cast((line -> '$.retweeted_status.id')::VARCHAR AS BIGINT) AS original_id,
+                    list_sort(list_distinct(json_keys(line))) AS top_keys
+             FROM objects)
+    SELECT id, translate(text, chr(10) || chr(13), '  ') AS text, original_id, top_keys
+    FROM staged_posts SEMI JOIN ({ON_TOPIC_POSTS}) USING (arrival_no)"""

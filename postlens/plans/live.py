@@ -12,28 +12,17 @@ from postlens.runtime import scratch_folder, unique_name
 from postlens.sources.inputs import stream_table
 from postlens.streaming import views
 from postlens.streaming.deployment import Deployment
-from postlens.streaming.scorer import LiveScorer
-from postlens.warehouse.collections import SentimentCollection
-from postlens.warehouse.quarantine import Quarantine
-
-
-def _score_topic(spark: SparkSession, data_dir: str, model: SentimentModel) -> DataFrame:
-    folder = scratch_folder(spark, "scorer")
-    collection = SentimentCollection(spark, f"{folder}/documents")
-    quarantine = Quarantine(spark, f"{folder}/quarantine")
-    scorer = LiveScorer(model, collection, quarantine, f"{folder}/checkpoint")
-    scorer.drain(stream_table(spark, data_dir, "topic_messages"))
-    return collection.read().select(*schemas.SENTIMENT_DOCUMENT)
 
 
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the topic with the saved forest, and read back the one document of each post."""
-    return _score_topic(spark, data_dir, SentimentModel.from_tables(spark, data_dir))
+    return common.scored_topic(spark, data_dir).read().select(*schemas.SENTIMENT_DOCUMENT)
 
 
 def retrain_and_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a new model, then score the topic with the saved files."""
-    return _score_topic(spark, data_dir, common.retrained_model(spark, data_dir))
+    collection = common.scored_topic(spark, data_dir, common.retrained_model(spark, data_dir))
+    return collection.read().select(*schemas.SENTIMENT_DOCUMENT)
 
 
 def feed_to_collections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,25 @@
 """Building the search collection and its index, and searching them."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens import schemas
-from postlens.operators import documents, facets, posts, search
+from postlens.operators import dashboard, documents, facets, posts, search
 from postlens.plans import common
 from postlens.plans.scoring import build_sentiment_docs
 from postlens.runtime import scratch_folder
 from postlens.sources.inputs import read_table
-from postlens.warehouse.collections import SearchCollection, logged_docs, search_docs
+from postlens.warehouse.collections import (
+    SearchCollection,
+    SentimentCollection,
+    logged_docs,
+    search_docs,
+)
 from postlens.warehouse.postings import PostingsIndex
 from postlens.warehouse.quarantine import Quarantine
+from postlens.warehouse.searcher import Searcher
 
 BROWSE_FACETS = (
     "hashtags",
@@ -24,6 +32,7 @@ BROWSE_FACETS = (
 DASHBOARD_FACETS = ("date_id", "source", "hashtags")
 # Retweeted posts from the afternoons and evenings of the first half of March.
 BROWSE_RANGES = {"date_id": (20160301, 20160314), "hour_id": (12, 23), "retweet_count": (1, None)}
+RECENT_PERIOD = tuple(datetime(2016, 3, day, tzinfo=timezone.utc) for day in (1, 15))
 
 
 def _saved_searches(spark: SparkSession, data_dir: str, condition: str = "true") -> search.Searches:
@@ -37,6 +46,14 @@ def _existing_collection(spark: SparkSession, data_dir: str) -> SearchCollection
     return collection
 
 
+def _indexed_collection(spark: SparkSession, data_dir: str, searches: search.Searches) -> Searcher:
+    """The stored live documents, with an index of the fields that are searched."""
+    collection = _existing_collection(spark, data_dir)
+    index = PostingsIndex(spark, scratch_folder(spark, "index"), searches.fields)
+    index.update(collection.read())
+    return Searcher(collection, index)
+
+
 def _stored_index(spark: SparkSession, data_dir: str) -> PostingsIndex:
     index = PostingsIndex(spark, scratch_folder(spark, "index"))
     index.update(logged_docs(common.live_docs(spark, data_dir)))
@@ -87,24 +104,23 @@ def search_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live documents that match each saved any-term or all-terms search."""
-    docs = common.live_docs(spark, data_dir)
-    hits = _saved_searches(spark, data_dir, "match_mode != 'phrase'").match_docs(docs)
-    return hits.join(docs, "id").select(
-        "search_id", "id", "matched_terms", "user_screen_name", "text"
-    )
+    searches = _saved_searches(spark, data_dir, "match_mode != 'phrase'")
+    found = _indexed_collection(spark, data_dir, searches).documents(searches)
+    return found.select("search_id", "id", "matched_terms", "user_screen_name", "text")
 
 
 def search_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live documents that hold each saved phrase, with how often and where first."""
     phrases = _saved_searches(spark, data_dir, "match_mode = 'phrase'")
-    hits = phrases.match_docs(common.live_docs(spark, data_dir))
+    hits = _indexed_collection(spark, data_dir, phrases).hits(phrases)
     return hits.select("search_id", "id", "occurrences", "first_position")
 
 
 def search_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most relevant live documents for each saved free-text search."""
-    docs = common.live_docs(spark, data_dir)
-    return search.rank_matches(docs, read_table(spark, data_dir, "saved_searches"), "text", k=10)
+    searches = _saved_searches(spark, data_dir, "field_name = 'text' AND match_mode != 'phrase'")
+    scores = _indexed_collection(spark, data_dir, searches).scores(searches)
+    return search.most_relevant(scores, k=10).select("search_id", "rank_no", "id", "score")
 
 
 def search_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,9 +142,17 @@ def facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits of every saved search, broken down by day, client and hashtag."""
-    docs = common.live_docs(spark, data_dir)
-    hits = _saved_searches(spark, data_dir).match_docs(docs)
-    return facets.facet_hits(hits, docs, DASHBOARD_FACETS)
+    searches = _saved_searches(spark, data_dir)
+    found = _indexed_collection(spark, data_dir, searches).documents(searches)
+    return facets.facet_hits(found, DASHBOARD_FACETS)
+
+
+def browse_sentiment_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved topic's facets, best hits and newest hits, from what the live scorer stored."""
+    stored = SentimentCollection(spark, common.scored_topic(spark, data_dir).log.path)
+    topics = _saved_searches(spark, data_dir, "field_name = 'text'")
+    searcher = Searcher(stored)
+    return dashboard.sentiment_dashboard(searcher.fetch(searcher.scores(topics)), *RECENT_PERIOD)
 
 
 def search_sentiment_docs(spark: SparkSession, data_dir: str) -> DataFrame:

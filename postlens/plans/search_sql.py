@@ -7,6 +7,11 @@ _FACET_VALUES = """
     UNION ALL SELECT id, 'date_id', date_id::VARCHAR FROM docs WHERE date_id IS NOT NULL
     UNION ALL SELECT id, 'hour_id', hour_id::VARCHAR FROM docs WHERE hour_id IS NOT NULL"""
 
+_SENTIMENT_TOKENS = r"""
+    SELECT id, date_id, 'text' AS field_name,
+           regexp_extract_all(lower(text), '\w+([''.]\w+)*') AS tokens
+    FROM sentiment_docs"""
+
 
 def _over_live_docs(query: str, **steps: str) -> str:
     return with_steps(query, docs="FROM live_docs", facet_values=_FACET_VALUES, **steps)
@@ -97,8 +102,39 @@ DAILY_TOPIC_SENTIMENT = with_steps(
               max(created_at) AS latest_at
        FROM search_hits JOIN sentiment_docs USING (id, date_id) GROUP BY ALL""",
     texts="FROM winning_messages",
-    doc_tokens=r"""
-        SELECT id, date_id, 'text' AS field_name,
-               regexp_extract_all(lower(text), '\w+([''.]\w+)*') AS tokens
-        FROM sentiment_docs""",
+    doc_tokens=_SENTIMENT_TOKENS,
+)
+
+SENTIMENT_DASHBOARD = with_steps(
+    """SELECT search_id, section, row_number() OVER (
+                  PARTITION BY search_id, section ORDER BY documents DESC, item)::INT AS rank_no,
+              item, documents, NULL::DOUBLE AS score, NULL AS text, NULL::INT AS sentiment
+       FROM (SELECT search_id, section, item, count(*) AS documents
+             FROM (SELECT search_id, unnest(['sentiment', 'date_id', 'hour_id']) AS section,
+                          unnest([sentiment, date_id, hour_id])::VARCHAR AS item
+                   FROM scored_hits)
+             GROUP BY ALL)
+       UNION ALL
+       SELECT search_id, 'relevant', row_number() OVER (
+                  PARTITION BY search_id ORDER BY round(score, 6) DESC, id)::INT AS rank_no,
+              id, NULL, score, text, sentiment
+       FROM scored_hits QUALIFY rank_no <= 10
+       UNION ALL
+       SELECT search_id, 'latest', row_number() OVER (
+                  PARTITION BY search_id ORDER BY created_at DESC, id)::INT AS rank_no,
+              id, NULL, NULL, text, sentiment
+       FROM scored_hits
+       WHERE created_at >= '2016-03-01 00:00:00+00' AND created_at < '2016-03-15 00:00:00+00'
+       QUALIFY rank_no <= 10""",
+    texts="FROM winning_messages",
+    doc_tokens=_SENTIMENT_TOKENS,
+    scored_hits="""
+        SELECT * FROM sentiment_docs JOIN (
+            SELECT search_id, id, sum(sqrt(tf / words) * pow(
+                       1 + ln((SELECT count(*) FROM sentiment_docs) / (df + 1)), 2)) AS score
+            FROM (SELECT search_id, id, len(tokens) AS words, unnest(found) AS term
+                  FROM search_hits)
+            JOIN (SELECT id, term, len(positions) AS tf, count(*) OVER (PARTITION BY term) AS df
+                  FROM doc_postings) USING (id, term)
+            GROUP BY search_id, id) USING (id)""",
 )

@@ -1,5 +1,7 @@
 """Loading, querying, repairing and checking the warehouse."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,16 +9,15 @@ from postlens import schemas
 from postlens.operators import documents, posts
 from postlens.operators.relational import latest_per_key
 from postlens.plans import common
-from postlens.runtime import materialize, scratch_folder, unique_name
+from postlens.runtime import materialize, run_together, scratch_folder, unique_name
 from postlens.sources.inputs import read_table
-from postlens.sources.landing import LandingFolder
 from postlens.sources.table import Load
-from postlens.streaming.loader import WarehouseLoader
 from postlens.warehouse import maintenance
+from postlens.warehouse.archive import Archive
 from postlens.warehouse.catalog import SqlFactTable
 from postlens.warehouse.collections import search_docs
+from postlens.warehouse.deletions import noticed_posts
 from postlens.warehouse.fact import FactTable, fact_rows
-from postlens.warehouse.layout import Warehouse
 
 # Plans that show successive loads cut the staged posts at this landing time.
 SECOND_LOAD_FROM = "2016-03-09 00:00:00Z"
@@ -100,12 +101,7 @@ def query_warehouse(
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the warehouse load over the landing files, and count both of its tables by day."""
-    folder = scratch_folder(spark, "warehouse")
-    landing = LandingFolder(spark, f"{folder}/landing")
-    landing.restore(read_table(spark, data_dir, "landing_lines"))
-    warehouse = Warehouse(spark, folder, database=unique_name("postlens"))
-    WarehouseLoader(warehouse).run_once(landing)
-
+    warehouse = common.loaded_warehouse(spark, data_dir)
     facts = warehouse.fact.read().selectExpr("date_id", "id", "true AS is_fact", "0L AS retweets")
     docs = warehouse.documents.read().selectExpr("int(date_id)", "NULL", "false", "retweet_count")
     return (
@@ -134,7 +130,8 @@ def backfill_missing_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the gaps of the landing files' fact table from the topic, and count each day's gain."""
     fact = _new_fact_table(spark)
     fact.load(fact_rows(posts.file_deliveries(common.finished_lines(spark, data_dir))))
-    maintenance.backfill(fact, read_table(spark, data_dir, "topic_messages"))
+    archive = Archive(spark, scratch_folder(spark, "archive"))
+    maintenance.backfill(fact, archive, read_table(spark, data_dir, "topic_messages"))
     return (
         fact.read()
         .withColumn("is_new", F.col("origin") == posts.RESTORED)
@@ -148,6 +145,43 @@ def backfill_missing_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def apply_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Honour the deletion notices in all three stores, replay the topic, and count what went."""
+    warehouse, sentiment = run_together(
+        spark,
+        lambda: common.loaded_warehouse(spark, data_dir),
+        lambda: common.scored_topic(spark, data_dir),
+    )
+    stores = {"fact": warehouse.fact, "search": warehouse.documents, "sentiment": sentiment}
+
+    def snapshots(is_final: bool) -> list[DataFrame]:
+        return [
+            store.read().selectExpr(
+                f"'{name}' AS store",
+                "bigint(date_id) AS date_id",
+                f"{store.deleted.post_id} AS id",
+                f"{is_final} AS is_final",
+            )
+            for name, store in stores.items()
+        ]
+
+    before = snapshots(is_final=False)
+    noticed = noticed_posts(warehouse.archive.read(), read_table(spark, data_dir, "topic_messages"))
+    run_together(spark, *(partial(store.delete_posts, noticed) for store in (warehouse, sentiment)))
+    common.scored_topic(spark, data_dir, collection=sentiment)
+    return (
+        reduce(DataFrame.union, before + snapshots(is_final=True))
+        .groupBy("store", "date_id", "id")
+        .agg(F.expr("count_if(NOT is_final) AS earlier"), F.expr("count_if(is_final) AS later"))
+        .groupBy("store", "date_id")
+        .agg(
+            F.expr("sum(earlier) AS rows_before"),
+            F.expr("sum(later) AS rows_after"),
+            F.expr("sort_array(collect_list(id) FILTER (WHERE later = 0)) AS removed_ids"),
+        )
+    )
+
+
 def reconcile_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check by day that the landing files and the topic give documents for the same posts."""
     submitted = search_docs(posts.file_deliveries(common.finished_lines(spark, data_dir)))

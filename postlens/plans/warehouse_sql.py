@@ -69,3 +69,16 @@ RECONCILED_DAYS = with_steps(f"""
            count(*) FILTER ({ascii_only("d.text")} <> m.text) AS text_differs
     FROM landed_docs d FULL JOIN winning_messages m ON d.id = m.id || '-' || m.date_id
     GROUP BY ALL""")
+
+DAYS_AFTER_DELETIONS = with_steps(
+    """SELECT store, date_id::BIGINT AS date_id, count(*) AS rows_before,
+              count(*) FILTER (deleted IS NULL) AS rows_after,
+              list_sort(list_distinct(list(deleted))) AS removed_ids
+       FROM (SELECT 'fact' AS store, date_id, id FROM landed_posts
+             UNION ALL SELECT 'search', date_id, id[:-10]::BIGINT FROM landed_docs
+             UNION ALL SELECT 'sentiment', date_id, id FROM winning_messages)
+       LEFT JOIN notices ON id = deleted GROUP BY ALL""",
+    notices="""
+        SELECT DISTINCT try_cast(try(json -> '$.delete.status.id')::VARCHAR AS BIGINT) AS deleted
+        FROM (SELECT line AS json FROM finished_lines UNION ALL SELECT payload FROM payloads)""",
+)

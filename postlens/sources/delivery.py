@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens import schemas
+from postlens.operators.relational import latest_per_key
 from postlens.sources.files import Folder
 
 BATCH_SIZE = 100
@@ -71,15 +72,26 @@ def open_receiver(spark: SparkSession, location: str) -> Receiver:
 
 def read_received(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
     """The documents that a ``FolderReceiver`` holds, each with ``batch_id`` and ``batch_size``."""
+    return _receipts(spark, path, schema).drop("received_at")
+
+
+def read_last_received(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
+    """``read_received`` as an index would keep it: only the last document of each ``id``."""
+    last = latest_per_key(_receipts(spark, path, schema), ["id"], ["received_at", "batch_id"])
+    return last.drop("received_at")
+
+
+def _receipts(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
     Folder(spark, path).make()
     return (
         spark.read.text(path)
         .select(
             F.from_json("value", f"ARRAY<{schemas.struct(schema)}>").alias("documents"),
             F.substring_index("_metadata.file_name", ".", 1).alias("batch_id"),
+            F.col("_metadata.file_modification_time").alias("received_at"),
         )
         .selectExpr("*", "size(documents) AS batch_size")
-        .selectExpr("inline_outer(documents)", "batch_id", "batch_size")
+        .selectExpr("inline_outer(documents)", "batch_id", "batch_size", "received_at")
     )
 
 

@@ -1,8 +1,10 @@
-"""Small metadata operations on any file system that Spark can reach. Nothing here deletes."""
+"""Small metadata operations on any file system that Spark can reach."""
 
 import json
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -22,9 +24,19 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def make(self) -> None:
-        """Create the folder if it is missing."""
-        self._fs.mkdirs(self._at(""))
+    def make(self, name: str = "") -> None:
+        """Create this folder, or one inside it, if it is missing."""
+        self._fs.mkdirs(self._at(name))
+
+    @contextmanager
+    def workspace(self) -> Iterator[str]:
+        """The name of a new hidden folder for the length of a block. Nothing else is ever removed."""
+        name = f"_workspace-{uuid.uuid4().hex}"
+        self.make(name)
+        try:
+            yield name
+        finally:
+            self._fs.delete(self._at(name), True)
 
     def exists(self, name: str = "") -> bool:
         """Whether a file or folder of that name is there."""
@@ -32,19 +44,9 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern such as ``*/part-*``, sorted."""
-        return [self._name_of(status, pattern) for status in self._glob(pattern)]
-
-    def find_last(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern, without fetching all the others."""
-        matches = self._glob(pattern)
-        return self._name_of(matches[len(matches) - 1], pattern) if matches else None
-
-    def _glob(self, pattern: str):
-        return self._fs.globStatus(self._at(pattern)) or []
-
-    @staticmethod
-    def _name_of(status, pattern: str) -> str:
-        return "/".join(status.getPath().toString().split("/")[-1 - pattern.count("/") :])
+        depth = pattern.count("/") + 1
+        paths = (found.getPath().toString() for found in self._fs.globStatus(self._at(pattern)) or [])
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
 
     def usage(self, name: str = "") -> tuple[int, int]:
         """The number of files at or below a name, and their size in bytes."""
@@ -52,7 +54,7 @@ class Folder:
         return summary.getFileCount(), summary.getLength()
 
     def rename(self, name: str, new_name: str) -> bool:
-        """Give a file a new name. Returns False, changing nothing, if it is taken."""
+        """Give a file or folder a new name. Returns False, changing nothing, if it is taken."""
         target = self._at(new_name)
         with _RENAMING:
             if not self._fs.exists(target) and self._fs.rename(self._at(name), target):

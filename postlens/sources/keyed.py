@@ -4,34 +4,45 @@ An update only appends its own rows, so its cost does not grow with the table. R
 are combined when the table is read, and for good when small writes are merged.
 """
 
-import math
 from abc import ABC, abstractmethod
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
-from contextlib import suppress
+from collections.abc import Iterable, Mapping
+from os.path import commonprefix
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators.relational import latest_per_key
+from postlens.operators.relational import any_of, latest_per_key
+from postlens.runtime import collect_at_most
 from postlens.schemas import Schema
-from postlens.sources.table import Load, RewriteConflict, Table
+from postlens.sources.table import Load, Table
 
-# This many writes of similar size are merged into one. A row is thus rewritten only a few times in
-# its life, and a reader meets a few dozen writes however long a stream has run.
-WRITES_PER_MERGE = 12
+MAX_KEY_RANGES = 16
+MAX_INSPECTED_KEYS = 20_000
+# Writes of up to this many bytes in all are laid over a much larger one without shuffling that.
+MAX_OVERLAY_BYTES = 8 << 20
 
+Key = TypeVar("Key", int, str)
 
-def merge_similar_writes(table: Table, rewrite: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace each full set of similarly sized writes by ``rewrite`` of their rows."""
-    by_magnitude = defaultdict(list)
-    for folder in table.folders():
-        by_magnitude[int(math.log(folder.size + 1, WRITES_PER_MERGE))].append(folder)
-    for similar in by_magnitude.values():
-        if len(similar) >= WRITES_PER_MERGE:
-            # A compaction that ran meanwhile has done the same work.
-            with suppress(RewriteConflict):
-                table.replace(similar, rewrite(table.read(similar)))
+
+def covering_ranges(values: DataFrame) -> list[tuple[Key, Key]]:
+    """A few inclusive ranges that cover a column of numbers or strings, parted at its widest gaps.
+
+    As a filter they let Parquet's statistics skip what lies between, say, one old id and the new
+    ones. Very many values get a single range.
+    """
+    values = values.toDF("value").dropna()
+    known = collect_at_most(values, MAX_INSPECTED_KEYS)
+    if known is None:
+        return [tuple(values.selectExpr("min(value)", "max(value)").first())]
+    keys = sorted({row.value for row in known})
+
+    def nearness(at: int) -> int:
+        before, key = keys[at - 1], keys[at]
+        return len(commonprefix([before, key])) if isinstance(key, str) else before - key
+
+    cuts = sorted(sorted(range(1, len(keys)), key=nearness)[: MAX_KEY_RANGES - 1])
+    return [(keys[a], keys[b - 1]) for a, b in zip([0, *cuts], [*cuts, len(keys)]) if a < b]
 
 
 class _CombiningTable(ABC):
@@ -45,19 +56,34 @@ class _CombiningTable(ABC):
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        folders = self.log.folders()
-        rows = self.log.read(folders)
-        return self._combine(rows) if len(folders) > 1 else rows
+        folders = sorted(self.log.folders(), key=lambda folder: folder.size)
+        if len(folders) <= 1:
+            return self.log.read(folders)
+        *others, largest = folders
+        if sum(folder.size for folder in others) > min(MAX_OVERLAY_BYTES, largest.size // 4):
+            return self._combine(self.log.read(folders))
+        base, overlay = self.log.read([largest]), self.log.read(others)
+        changed = F.broadcast(overlay.selectExpr(*(f"{c} AS changed_{c}" for c in self.key)))
+        same_key = F.expr(" AND ".join(f"{c} <=> changed_{c}" for c in self.key))
+        combined = self._combine(base.join(changed, same_key, "left_semi").union(overlay))
+        return base.join(changed, same_key, "left_anti").union(combined)
 
     def compact(self) -> None:
         """Merge all writes into one, after which reading needs no shuffle."""
         folders = self.log.folders()
         if len(folders) > 1:
-            self.log.replace(folders, self._combine(self.log.read(folders)))
+            self.log.replace(folders, self._merge(self.log.read(folders)))
+
+    def in_key_order(self, rows: DataFrame) -> DataFrame:
+        """Lay rows out so that each file, and each page in it, has a narrow range of keys."""
+        return rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return self.in_key_order(self._combine(rows))
 
     def _update(self, rows: DataFrame, load: Load | None) -> None:
-        if self.log.append(self._combine(rows), load):
-            merge_similar_writes(self.log, self._combine)
+        if self.log.append(self._combine(rows).sortWithinPartitions(*self.key), load):
+            self.log.merge_similar_writes(self._merge)
 
 
 class KeyedTable(_CombiningTable):
@@ -87,15 +113,15 @@ class KeyedTable(_CombiningTable):
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows whose first key column occurs in ``wanted``.
 
-        Only those rows are combined, and Parquet's statistics skip files outside their key range.
+        Only those rows are combined, and only the pages with keys near them are read.
         """
         name, folders = self.key[0], self.log.folders()
-        stored = self.log.read(folders)
+        stored, keys = self.log.read(folders), wanted.select(name)
         if not folders:
             return stored
-        low, high = wanted.agg(F.min(name), F.max(name)).first()
-        in_range = stored.where(F.col(name).between(low, high))
-        return self._combine(in_range.join(wanted.select(name), name, "left_semi"))
+        near = any_of(F.col(name).between(*bounds) for bounds in covering_ranges(keys))
+        found = stored.where(near).join(keys, name, "left_semi").select(*self.log.schema)
+        return self._combine(found) if len(folders) > 1 else found
 
 
 class Tally(_CombiningTable):
@@ -120,7 +146,8 @@ class Tally(_CombiningTable):
     def _combine(self, rows: DataFrame) -> DataFrame:
         totals = [F.expr(f"{how}({name}) AS {name}") for name, how in self._functions.items()]
         non_zero = [f"{name} != 0" for name, how in self._functions.items() if how == "sum"]
-        return rows.groupBy(*self.key).agg(*totals).where(" OR ".join(non_zero))
+        summed = rows.groupBy(*self.key).agg(*totals)
+        return summed.where(" OR ".join(non_zero)).select(*self.log.schema)
 
     def add(self, amounts: DataFrame, load: Load) -> None:
         """Add amounts to the totals, unless this load has been added before."""

@@ -1,18 +1,24 @@
 """The landing folder, where raw JSON lines wait in plain text files for the warehouse load."""
 
 import json
+import logging
+import re
 import time
 import uuid
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.runtime import run_together
 from postlens.sources.files import Folder
 from postlens.sources.inputs import ANY_FILE_AGE
 from postlens.sources.table import Load, partition_values
 from postlens.sources.text_files import tag_with_file
 
+log = logging.getLogger(__name__)
+
 # A landing file is finished once its whole name is this prefix and digits.
 FINISHED_PREFIX = "FlumeData."
 FINISHED_NAME = r"FlumeData\.[0-9]+"
@@ -21,6 +27,12 @@ FINISHED_GLOB = "FlumeData.*[0-9]"
 MAX_FILES_PER_BATCH = 50
 MAX_LINES_PER_FILE = 10_000
 
+_MAX_FILES_PER_RUN = 100_000
+_FILES_PER_WRITER = 10
+_STAGING_SUFFIX = ".staging"
+_USABLE_NAME = r"[^_.:/][^:/]*"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 
 def is_finished(name_pattern: str = FINISHED_NAME) -> Column:
     """Whether the whole of ``file_name`` matches a regular expression."""
@@ -39,7 +51,7 @@ class LandingFolder:
     def stream(self) -> DataFrame:
         """The lines of finished files, each file whole and once, at most ``max_files`` a batch.
 
-        The columns are those of ``tag_with_file``; ``number_lines`` numbers a batch of them.
+        The columns are those of ``tag_with_file``.
         """
         Folder(self.spark, self.path).make()
         reader = self.spark.readStream.options(
@@ -50,49 +62,100 @@ class LandingFolder:
             reader = reader.option("pathGlobFilter", FINISHED_GLOB)
         return tag_with_file(reader.text(self.path)).where(is_finished(self.name_pattern))
 
+    def new_files(self) -> DataFrame:
+        """The ``path`` of each finished file, once, as a stream. No file is opened.
+
+        A micro-batch has all files that are waiting, and ``read_in_batches`` works them off.
+        """
+        Folder(self.spark, self.path).make()
+        listed = (
+            self.spark.readStream.format("binaryFile")
+            .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
+            .options(maxFilesPerTrigger=_MAX_FILES_PER_RUN, maxFileAge=ANY_FILE_AGE)
+            .load(self.path)
+        )
+        named = listed.withColumn("file_name", F.substring_index("path", "/", -1))
+        return named.where(is_finished(self.name_pattern)).select("path")
+
+    def read_in_batches(self, files: DataFrame, load: Load) -> Iterator[tuple[DataFrame, Load]]:
+        """The lines of ``new_files`` as in ``stream``, ``max_files`` at a time, each with its load."""
+        paths = sorted(re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for (path,) in files.collect())
+        for first in range(0, len(paths), self.max_files):
+            lines = tag_with_file(self.spark.read.text(paths[first : first + self.max_files]))
+            yield lines, Load(load.writer, load.number * _MAX_FILES_PER_RUN + first)
+
     def read(self) -> DataFrame:
         """The lines of all files that are finished now, with the columns of ``stream``."""
         Folder(self.spark, self.path).make()
         return tag_with_file(self.spark.read.text(self.path)).where(is_finished(self.name_pattern))
 
-    def land(self, lines: DataFrame, load: Load, max_lines: int = MAX_LINES_PER_FILE) -> None:
-        """Add a column of lines as finished files whose names rise with time.
-
-        The files are written out of sight, and their final names are recorded before the first one
-        is renamed. A retry of the load only completes those renames.
+    def land(
+        self,
+        lines: DataFrame,
+        order: Sequence[str],
+        load: Load,
+        max_lines: int = MAX_LINES_PER_FILE,
+    ) -> None:
+        """Add each ``line``, in an order, to finished files whose names rise with time.
+
+        The number of files follows the number of lines, however those were spread over tasks. The
+        files are written beside the folder, and their final names are recorded before the first one
+        is moved in. A retry of the load only completes those moves.
         """
-        folder = Folder(self.spark, self.path)
-        record = f"_staging/{load.name}.json"
-        if not folder.exists(record):
-            staging = self._new_staging_folder()
-            lines.write.option("maxRecordsPerFile", max_lines).text(f"{self.path}/{staging}")
-            parts = [part for part in folder.find(f"{staging}/part-*") if folder.usage(part)[1]]
+        staging, record = self._staging(), f"{load.name}.json"
+        if not staging.exists(record):
+            draft = uuid.uuid4().hex
+            writers = 1 + lines.count() // (_FILES_PER_WRITER * max_lines)
+            (
+                lines.repartitionByRange(writers, *order)
+                .sortWithinPartitions(*order)
+                .select("line")
+                .write.option("maxRecordsPerFile", max_lines)
+                .text(f"{staging.path}/{draft}")
+            )
+            parts = [part for part in staging.find(f"{draft}/part-*") if staging.usage(part)[1]]
             stem = f"{FINISHED_PREFIX}{time.time_ns() // 1000}"
-            folder.create(record, json.dumps({p: f"{stem}{n:07d}" for n, p in enumerate(parts)}))
-        for part, name in json.loads(folder.read(record)).items():
-            if folder.exists(part):
-                self._reveal(folder, part, name)
+            staging.create(record, json.dumps({p: f"{stem}{n:07d}" for n, p in enumerate(parts)}))
+        for part, name in json.loads(staging.read(record)).items():
+            if staging.exists(part):
+                self._reveal(staging, part, name)
 
     def restore(self, file_lines: DataFrame) -> None:
-        """Lay numbered lines, such as those of the archive, out as the files they came from."""
-        folder = Folder(self.spark, self.path)
-        staging = self._new_staging_folder()
-        (
-            file_lines.repartition(self.spark.sparkContext.defaultParallelism, "file_name")
-            .sortWithinPartitions("file_name", "line_no")
-            .select("file_name", "line")
-            .write.partitionBy("file_name")
+        """Lay numbered lines, such as those of the archive, out as the files they came from.
+
+        A file whose name Hadoop cannot hold, or keeps for itself, is left out with a warning.
+        """
+        staging, draft = self._staging(), uuid.uuid4().hex
+        # Readers take a mark at the very start for the file's encoding, so one that is text needs two.
+        opens_with_mark = (F.col("line_no") == 1) & F.col("line").startswith(_BYTE_ORDER_MARK)
+        line = F.concat(F.when(opens_with_mark, _BYTE_ORDER_MARK).otherwise(""), "line")
+        keyed = file_lines.withColumn("file", F.sha2("file_name", 256))
+        writer = (
+            keyed.repartition(self.spark.sparkContext.defaultParallelism, "file")
+            .sortWithinPartitions("file", "line_no")
+            .select("file", line)
+            .write.partitionBy("file")
             .option("maxRecordsPerFile", 0)
-            .text(f"{self.path}/{staging}")
         )
-        for part in folder.find(f"{staging}/file_name=*/part-*"):
-            self._reveal(folder, part, partition_values(part.split("/")[-2])["file_name"])
-
-    @staticmethod
-    def _new_staging_folder() -> str:
-        return f"_staging/{uuid.uuid4().hex}"
+        names, _ = run_together(
+            self.spark,
+            lambda: dict(keyed.select("file", "file_name").distinct().collect()),
+            lambda: writer.text(f"{staging.path}/{draft}"),
+        )
+        for part in staging.find(f"{draft}/file=*/part-*"):
+            name = names[partition_values(part.split("/")[-2])["file"]]
+            if re.fullmatch(_USABLE_NAME, name):
+                self._reveal(staging, part, name)
+            else:
+                log.warning("%r is not restored to %s: no file can have that name", name, self.path)
+
+    def _staging(self) -> Folder:
+        folder = Folder(self.spark, self.path)
+        folder.make()
+        return Folder(self.spark, f"{folder.path}{_STAGING_SUFFIX}")
 
     @staticmethod
-    def _reveal(folder: Folder, part: str, name: str) -> None:
-        if not folder.rename(part, name):
-            raise FileExistsError(f"{folder.path}/{name}")
+    def _reveal(staging: Folder, part: str, name: str) -> None:
+        landing = staging.path.removesuffix(_STAGING_SUFFIX)
+        if not staging.rename(part, f"../{landing.rpartition('/')[2]}/{name}"):
+            raise FileExistsError(f"{landing}/{name}")

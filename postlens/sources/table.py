@@ -4,7 +4,7 @@ Plain Parquet cannot retry an append or swap a partition safely: a job that stop
 rows doubled or lost. So each write here is an ordinary Spark write into a new folder, and counts
 only when a numbered commit file lists it::
 
-    <table>/write_id=<id>/month_id=201603/date_id=20160301/part-....snappy.parquet
+    <table>/month_id=201603/date_id=20160301/write_id=<id>/part-....snappy.parquet
     <table>/_commits/000000000007.json
 
 Data is never changed or removed in place, so readers are not disturbed by a rewrite. Commits rely
@@ -13,9 +13,12 @@ one application write to a table at a time.
 """
 
 import json
+import math
 import uuid
-from collections import Counter
-from collections.abc import Sequence
+from bisect import bisect
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -26,6 +29,10 @@ from postlens.runtime import local_frame
 from postlens.sources.files import Folder
 
 WRITE_ID = "write_id"
+# This many writes of similar size are merged into one. A row is thus rewritten only a few times in
+# its life, and a reader meets a few dozen writes per partition however long a stream has run.
+WRITES_PER_MERGE = 12
+
 # Spark's folder name for a partition whose value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LOCATION = {"file_path": "STRING", "row_index": "BIGINT"}
@@ -49,12 +56,11 @@ class DataFolder(NamedTuple):
     path: str
     files: int
     size: int
-    folders_in_write: int
 
     @property
-    def write(self) -> str:
-        """The top folder of the write."""
-        return self.path.partition("/")[0]
+    def partition(self) -> str:
+        """The folder of the partition; empty in a table that has none."""
+        return self.path.rpartition("/")[0]
 
 
 class RewriteConflict(RuntimeError):
@@ -121,13 +127,10 @@ class Table:
         location = _LOCATION if with_location else {}
         if not folders:
             return local_frame(self.spark, [], self.schema | location)
-        # Naming a whole write instead of each of its partitions saves Spark a listing job.
-        wanted = Counter(folder.write for folder in folders)
-        paths = {f.write if wanted[f.write] == f.folders_in_write else f.path for f in folders}
         return (
             self.spark.read.schema(schemas.ddl(self.schema | {WRITE_ID: "STRING"}))
             .option("basePath", self.path)
-            .parquet(*(f"{self.path}/{path}" for path in sorted(paths)))
+            .parquet(*(f"{self.path}/{folder.path}" for folder in sorted(folders)))
             .selectExpr(*self.schema, *(f"_metadata.{name}" for name in location))
         )
 
@@ -139,34 +142,80 @@ class Table:
         """Swap some folders for ``rows`` in one step. Rows appended meanwhile are kept."""
         self._commit(self._write(rows), folders, None)
 
+    def merge_similar_writes(
+        self, rewrite: Callable[[DataFrame], DataFrame], max_bytes: float = math.inf
+    ) -> None:
+        """Replace each full set of a partition's similarly sized writes by ``rewrite`` of them."""
+        alike = defaultdict(list)
+        for folder in self.folders():
+            if folder.size <= max_bytes:
+                magnitude = int(math.log(folder.size + 1, WRITES_PER_MERGE))
+                alike[folder.partition, magnitude].append(folder)
+        due = [f for similar in alike.values() if len(similar) >= WRITES_PER_MERGE for f in similar]
+        if due:
+            # A compaction that ran meanwhile has done the same work.
+            with suppress(RewriteConflict):
+                self.replace(due, rewrite(self.read(due)))
+
+    def remove(
+        self,
+        unwanted: Callable[[DataFrame], DataFrame],
+        rest: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Rewrite just the folders that have ``unwanted`` rows, with the ``rest`` of their rows."""
+        folders = self.folders()
+        depth = len(self.partition_by) + 1
+        folder_path = f"substring_index(substring_index(file_path, '/', -{depth + 1}), '/', {depth})"
+        found = unwanted(self.read(folders, with_location=True)).selectExpr(folder_path).distinct()
+        paths = {path for (path,) in found.collect()}
+        if affected := [folder for folder in folders if folder.path in paths]:
+            self.replace(affected, rest(self.read(affected)))
+
     def obsolete_folders(self) -> list[str]:
         """Folders that were replaced or never committed, for a retention job to remove.
 
         A write that is still running is listed too, so remove only folders of some age.
         """
-        stored = self._root.find(self._leaf_pattern("*"))
+        stored = self._root.find("/".join(f"{name}=*" for name in [*self.partition_by, WRITE_ID]))
+        stored += self._root.find("_workspace-*")
         live = {folder.path for folder in self.folders()}
         return [f"{self.path}/{path}" for path in stored if path not in live]
 
-    def _leaf_pattern(self, write_id: str) -> str:
-        return "/".join([f"{WRITE_ID}={write_id}", *(f"{name}=*" for name in self.partition_by)])
-
     def _write(self, rows: DataFrame) -> list[DataFolder]:
-        write_id = f"w{uuid.uuid4().hex}"
-        rows.selectExpr(*schemas.casts(self.schema)).write.parquet(
-            f"{self.path}/{WRITE_ID}={write_id}",
-            partitionBy=list(self.partition_by),
-            compression="snappy",
-        )
-        paths = self._root.find(self._leaf_pattern(write_id))
-        return [DataFolder(path, *self._root.usage(path), len(paths)) for path in paths]
+        write = f"{WRITE_ID}=w{uuid.uuid4().hex}"
+        writer = rows.selectExpr(*schemas.casts(self.schema)).write.option("compression", "snappy")
+        if self.partition_by:
+            # Spark's writers cannot share a folder, so partitions are written aside and moved in.
+            with self._root.workspace() as aside:
+                writer.partitionBy(*self.partition_by).parquet(f"{self.path}/{aside}/rows")
+                paths = self._move_partitions(f"{aside}/rows", write)
+        else:
+            writer.parquet(f"{self.path}/{write}")
+            paths = [write]
+        return [DataFolder(path, *self._root.usage(path)) for path in paths]
+
+    def _move_partitions(self, staged: str, write: str) -> list[str]:
+        paths = []
+        for folder in self._root.find("/".join([staged, *(f"{c}=*" for c in self.partition_by)])):
+            partition = folder.removeprefix(f"{staged}/")
+            self._root.make(partition)
+            paths.append(f"{partition}/{write}")
+            self._root.rename(folder, paths[-1])
+        return paths
 
     def _latest(self) -> _Commit:
-        seen = self._last_seen.number
-        if seen == 0 or self._commits.exists(_commit_name(seen + 1)):
-            if name := self._commits.find_last("[0-9]*.json"):
-                stored = _Commit(**json.loads(self._commits.read(name)))
-                self._last_seen = stored._replace(folders=[DataFolder(*f) for f in stored.folders])
+        """Commits are numbered without gaps, so the last is found by bisection, not by listing."""
+
+        def is_missing(number: int) -> bool:
+            return not self._commits.exists(_commit_name(number))
+
+        seen, ahead = self._last_seen.number, 1
+        while not is_missing(seen + ahead):
+            ahead *= 2
+        if ahead > 1:
+            last = seen + bisect(range(seen + 1, seen + ahead), False, key=is_missing)
+            stored = _Commit(**json.loads(self._commits.read(_commit_name(last))))
+            self._last_seen = stored._replace(folders=[DataFolder(*f) for f in stored.folders])
         return self._last_seen
 
     def _commit(

@@ -58,7 +58,9 @@ class FolderTopic:
             "CAST(NULL AS BINARY) AS msg_key",
             "msg_value",
         )
-        writer = messages.writeStream.format("parquet").partitionBy("topic_partition")
+        # Without this, every task would write a file to every partition.
+        gathered = messages.hint("rebalance", "topic_partition")
+        writer = gathered.writeStream.format("parquet").partitionBy("topic_partition")
         return writer.option("path", self.path)
 
 

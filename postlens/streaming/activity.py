@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.operators.posts import add_creation_instant, distinct_tags
-from postlens.sources.keyed import Tally
+from postlens.operators.relational import any_of
+from postlens.sources.keyed import Tally, covering_ranges
 from postlens.sources.table import Load
 from postlens.streaming.job import DistinctRowsTable
 
@@ -48,7 +49,8 @@ class AuthorBursts(DistinctRowsTable):
 
     def __init__(self, spark: SparkSession, path: str, gap_seconds: int = 30 * 60):
         super().__init__(spark, path)
-        self.bursts = Tally(spark, f"{path}/bursts", _SPAN | {"posts": "BIGINT"}, _SPAN)
+        by_time = ["last_at", "first_at", "screen_name"]
+        self.bursts = Tally(spark, f"{path}/bursts", _SPAN | {"posts": "BIGINT"}, by_time)
         self.gap_seconds = gap_seconds
 
     def rows(self, stream: DataFrame) -> DataFrame:
@@ -74,16 +76,15 @@ class AuthorBursts(DistinctRowsTable):
 
     def _within_reach(self, posts: DataFrame) -> DataFrame:
         """The stored bursts of these posts' authors that are near enough in time to be extended."""
-        first, last = posts.selectExpr(
-            f"unix_seconds(min(created_instant)) - {self.gap_seconds:d}",
-            f"unix_seconds(max(created_instant)) + {self.gap_seconds:d}",
-        ).first()
-        return (
-            self.bursts.read()
-            .where(F.col("last_at") >= F.timestamp_seconds(F.lit(first)))
-            .where(F.col("first_at") <= F.timestamp_seconds(F.lit(last)))
-            .join(posts.select("screen_name").distinct(), "screen_name", "left_semi")
+        gap = self.gap_seconds
+        slots = posts.selectExpr(f"floor(unix_seconds(created_instant) / {gap:d})").distinct()
+        near = any_of(
+            (F.col("last_at") >= F.timestamp_seconds(F.lit((first - 1) * gap)))
+            & (F.col("first_at") <= F.timestamp_seconds(F.lit((last + 2) * gap)))
+            for first, last in covering_ranges(slots)
         )
+        authors = posts.select("screen_name").distinct()
+        return self.bursts.read().where(near).join(authors, "screen_name", "left_semi")
 
     def _join_spans(self, spans: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("screen_name").orderBy("first_at")

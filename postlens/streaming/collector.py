@@ -3,13 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postlens.functions import tracking
+from postlens.functions import json_text, tracking
 from postlens.operators.messages import encode_posts
-from postlens.operators.posts import filter_posts
+from postlens.operators.posts import filter_posts, filter_raw_posts, with_lineage
+from postlens.sources.table import Load
 from postlens.sources.topic import Topic
 from postlens.streaming.job import StreamJob, start_writer
+from postlens.warehouse.quarantine import Quarantine
 
 
 def start_collector(
@@ -27,3 +30,38 @@ def start_collector(
     """
     writer = topic.writer(encode_posts(filter_posts(feed, keywords, area)))
     return start_writer(writer, checkpoint, StreamJob.interval if live else None)
+
+
+def start_raw_collector(
+    feed: DataFrame,
+    topic: Topic,
+    quarantine: Quarantine,
+    checkpoint: str,
+    keywords: Sequence[str] = tracking.KEYWORDS,
+    area: tracking.Box = tracking.AREA,
+    live: bool = True,
+) -> list[StreamingQuery]:
+    """As ``start_collector`` for a stream with a ``line`` of JSON, each published whole.
+
+    Only line breaks inside strings are changed, to spaces. A second query quarantines the lines
+    that are not one JSON object. Such a feed has no positions, so a hash of each row stands in.
+    """
+    lines = feed.select("line", F.shiftrightunsigned(F.xxhash64("*"), 1).alias("arrival_no"))
+    on_topic = filter_raw_posts(lines.where(json_text.is_one_object(F.col("line"))), keywords, area)
+    message = json_text.scrub_line_breaks(F.col("line"), numeric_escapes=True).cast("binary")
+    writer = topic.writer(on_topic.withColumn("msg_value", message))
+    return [
+        start_writer(writer, f"{checkpoint}/publish", StreamJob.interval if live else None),
+        _UnreadableLines(quarantine, f"{checkpoint}/quarantine").start(lines, live),
+    ]
+
+
+class _UnreadableLines(StreamJob):
+    def __init__(self, quarantine: Quarantine, checkpoint: str):
+        super().__init__(quarantine.log.spark, checkpoint)
+        self.quarantine = quarantine
+
+    def process(self, batch: DataFrame, load: Load) -> None:
+        line = F.col("line")
+        reason = F.when(~json_text.is_one_object(line), "malformed")
+        self.quarantine.reject(with_lineage(batch, "feed", "arrival_no"), reason, line, load)

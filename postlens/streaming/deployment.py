@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postlens.functions import tracking
 from postlens.models.sentiment import SentimentModel
 from postlens.runtime import run_together
+from postlens.sources.delivery import BATCH_SIZE, Receiver
 from postlens.sources.landing import LandingFolder
 from postlens.sources.topic import FolderTopic, Topic
 from postlens.streaming.collector import start_collector
@@ -20,7 +21,10 @@ from postlens.warehouse.quarantine import LoadReport, Quarantine
 
 
 class Deployment:
-    """The four jobs, wired together under one folder. Each keeps its own progress."""
+    """The four jobs, wired together under one folder. Each keeps its own progress.
+
+    The documents of either collection are also sent to that collection's receiver, if it has one.
+    """
 
     def __init__(
         self,
@@ -31,6 +35,9 @@ class Deployment:
         keywords: Sequence[str] = tracking.KEYWORDS,
         area: tracking.Box = tracking.AREA,
         database: str = DATABASE,
+        search_receiver: Receiver | None = None,
+        sentiment_receiver: Receiver | None = None,
+        batch_size: int = BATCH_SIZE,
     ):
         self.spark = spark
         self.path = path
@@ -45,12 +52,14 @@ class Deployment:
             Quarantine(spark, f"{path}/lander/quarantine"),
             f"{path}/lander/checkpoint",
         )
-        self._loader = WarehouseLoader(self.warehouse)
+        self._loader = WarehouseLoader(self.warehouse, self.landing, search_receiver, batch_size)
         self._scorer = LiveScorer(
             model,
             self.sentiment,
             Quarantine(spark, f"{path}/sentiment/quarantine"),
             f"{path}/sentiment/checkpoint",
+            sentiment_receiver,
+            batch_size,
         )
 
     def start(self, feed: DataFrame) -> list[StreamingQuery]:
@@ -58,7 +67,7 @@ class Deployment:
         return [
             self._start_collector(feed, live=True),
             self._lander.start(self.topic.stream(self.spark)),
-            self._loader.start(self.landing.stream()),
+            self._loader.keep_running(),
             self._scorer.start(self.topic.stream(self.spark)),
         ]
 
@@ -78,4 +87,4 @@ class Deployment:
 
     def _drain_into_warehouse(self) -> LoadReport:
         self._lander.drain(self.topic.stream(self.spark))
-        return self._loader.run_once(self.landing)
+        return self._loader.run_once()

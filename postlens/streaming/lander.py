@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators.messages import recover_payloads, without_accepted_bytes
 from postlens.runtime import cached, run_together
+from postlens.schemas import MESSAGE_ORDER
 from postlens.sources.landing import MAX_LINES_PER_FILE, LandingFolder
 from postlens.sources.table import Load, Table
 from postlens.streaming.job import LiveTable, StreamJob
@@ -19,7 +20,7 @@ _ADMITTED_FILE = {
 
 
 class Lander(StreamJob):
-    """Drains topic messages into landing files, one payload per line.
+    """Drains topic messages into landing files, one payload per line, in message order.
 
     A file is closed when it has ``max_lines`` lines or its batch ends, whatever its size in bytes.
     Messages without a payload are quarantined.
@@ -42,10 +43,10 @@ class Lander(StreamJob):
     def process(self, batch: DataFrame, load: Load) -> None:
         line = F.regexp_replace("payload", r"[\r\n]", " ")
         with cached(without_accepted_bytes(recover_payloads(batch))) as messages:
-            lines = messages.where("status = 'ok'").select(line)
+            lines = messages.where("status = 'ok'").withColumn("line", line)
             run_together(
                 self.spark,
-                lambda: self.landing.land(lines, load, self.max_lines),
+                lambda: self.landing.land(lines, list(MESSAGE_ORDER), load, self.max_lines),
                 lambda: self.quarantine.reject_messages(messages, load),
             )
 

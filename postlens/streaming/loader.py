@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from postlens import schemas
 from postlens.operators import documents, posts
 from postlens.runtime import cached, run_together
+from postlens.sources.delivery import BATCH_SIZE, Receiver, deliver
 from postlens.sources.landing import LandingFolder
 from postlens.sources.table import Load
 from postlens.sources.text_files import number_lines, with_row_numbers
 from postlens.streaming.job import StreamJob
-from postlens.warehouse.archive import archive_date
 from postlens.warehouse.collections import missing_field_reason
 from postlens.warehouse.fact import fact_rows
 from postlens.warehouse.layout import Warehouse
@@ -21,42 +22,71 @@ class WarehouseLoader(StreamJob):
     """Loads every finished landing file exactly once, even if it is stopped between two tables.
 
     Malformed lines are quarantined. Every other line gives a fact row, and a search document unless
-    that would lack a required field, in which case the line is quarantined as well.
+    that would lack a required field, in which case the line is quarantined as well. Each run works
+    off all files that are waiting, in batches of the landing folder's ``max_files``.
+
+    With a ``receiver``, the documents that a batch inserts or replaces are also sent to an outside
+    index, ``batch_size`` at a time. A failed send fails the run, and the next one sends them again.
     """
 
     interval = "10 minutes"
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        landing: LandingFolder,
+        receiver: Receiver | None = None,
+        batch_size: int = BATCH_SIZE,
+    ):
         super().__init__(warehouse.spark, f"{warehouse.path}/checkpoint")
         self.warehouse = warehouse
+        self.landing = landing
+        self.receiver = receiver
+        self.batch_size = batch_size
         self._run_report = LoadReport()
 
-    def run_once(self, landing: LandingFolder) -> LoadReport:
-        """Load all new files, batch by batch, and report on the run as a whole."""
+    def run_once(self) -> LoadReport:
+        """Load all new files, and report on the run as a whole."""
         self._run_report = LoadReport()
-        self.drain(landing.stream())
+        self.drain(self.landing.new_files())
         self.warehouse.quarantine.announce("warehouse load", self._run_report)
         return self._run_report
 
+    def keep_running(self) -> StreamingQuery:
+        """Load all new files now, and again at every ``interval``."""
+        return self.start(self.landing.new_files())
+
     def process(self, batch: DataFrame, load: Load) -> None:
+        for text, part in self.landing.read_in_batches(batch, load):
+            with cached(with_row_numbers(text)) as rows:
+                self._load(number_lines(rows), part)
+
+    def _load(self, file_lines: DataFrame, load: Load) -> None:
         warehouse = self.warehouse
-        scanned = posts.add_local_time_keys(posts.scan_file_lines(number_lines(with_row_numbers(batch))))
-        with cached(scanned) as lines:
+        with cached(posts.add_local_time_keys(posts.scan_file_lines(file_lines))) as lines:
             docs = documents.validate_docs(
                 documents.build_search_docs(lines, keep=[*schemas.LINEAGE, "malformed", "line"])
             )
             reason = F.when(F.col("malformed"), "malformed").otherwise(missing_field_reason())
-            archived = lines.withColumn("archive_date", archive_date(F.current_timestamp()))
             report, *_ = run_together(
                 self.spark,
                 lambda: LoadReport.count(docs, reason),
                 lambda: warehouse.fact.load(fact_rows(lines.where("NOT malformed")), load),
-                lambda: warehouse.archive.append(archived, load),
+                lambda: warehouse.archive.add_lines(lines, load),
                 lambda: warehouse.quarantine.reject(docs, reason, F.col("line"), load),
             )
+            warehouse.fact.merge_small_loads()
             # Documents go last, so that a search never finds a post that SQL cannot.
             warehouse.sql_fact.refresh()
             warehouse.documents.upsert(documents.valid_docs(docs), load)
             warehouse.update_index(docs, load)
+            if self.receiver:
+                self._send_winners(documents.valid_docs(docs))
         warehouse.quarantine.announce(f"warehouse batch {load.number}", report)
         self._run_report += report
+
+    def _send_winners(self, docs: DataFrame) -> None:
+        """Send those documents that the collection now holds; the others lost to later versions."""
+        current = self.warehouse.documents.lookup(docs)
+        winners = current.join(docs, list(schemas.LINEAGE), "left_semi")
+        deliver(winners.select(*schemas.SEARCH_DOCUMENT), self.receiver, self.batch_size)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postlens import schemas
 from postlens.functions.times import date_key, wall_time
 from postlens.operators.relational import broadcast_if_few
-from postlens.sources.table import Table
+from postlens.sources.table import Load, Table
 
 
 def archive_date(processed_at: Column) -> Column:
@@ -14,12 +14,25 @@ def archive_date(processed_at: Column) -> Column:
     return date_key(wall_time(processed_at))
 
 
+def as_lines(deliveries: DataFrame) -> DataFrame:
+    """Posts that came from no file as archive lines, from which they return with their lineage."""
+    return deliveries.select(
+        F.col("origin").alias("file_name"),
+        F.col("position").alias("line_no"),
+        F.to_json(F.struct(*schemas.POST)).alias("line"),
+    )
+
+
 class Archive(Table):
     """Raw lines, unchanged and with their file and position, in folders by processing date."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, schemas.FILE_LINE | {"archive_date": "INT"}, ["archive_date"])
 
+    def add_lines(self, file_lines: DataFrame, load: Load | None = None) -> None:
+        """Archive numbered lines under today's date."""
+        self.append(file_lines.withColumn("archive_date", archive_date(F.current_timestamp())), load)
+
     def add_new_files(self, file_lines: DataFrame, processed_at: str) -> None:
         """Archive the files not yet archived, each under the date of its last ``processed_at``."""
         new_files = (

@@ -8,8 +8,8 @@ from postlens.warehouse.fact import PARTITIONS, FactTable
 class SqlFactTable:
     """The fact table under a database and table name.
 
-    It is an external table of the 31 fact columns and ``write_id``. Its partitions follow the fact
-    table's commits, so SQL never sees a load that is unfinished.
+    It is a view of the 31 fact columns over an external table, ``<name>_writes``. The partitions of
+    that follow the fact table's commits, so SQL never sees a load that is unfinished.
     """
 
     def __init__(self, fact: FactTable, database: str, table: str = "fact_posts"):
@@ -17,37 +17,45 @@ class SqlFactTable:
         self._spark = fact.spark
         self._database = _identifier(database)
         self.name = f"{self._database}.{_identifier(table)}"
+        self._writes = f"{self._database}.{_identifier(f'{table}_writes')}"
+        self._registered: set[str] | None = None
 
     def refresh(self) -> None:
-        """Declare the table if need be, and show the loads and rewrites committed so far."""
-        self._declare()
-        known = {row[0] for row in self._spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        """Declare the table if need be, and show the loads and rewrites committed so far.
+
+        Only the first call lists the catalog's partitions. Later ones touch just what has changed.
+        """
+        known, self._registered = self._registered, None
+        if known is None:
+            known = self._declare()
         live = {folder.path for folder in self._fact.folders()}
         # The table is external, so dropping a partition leaves its files alone.
         if replaced := sorted(known - live):
             specs = ", ".join(map(_partition_spec, replaced))
-            self._spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
+            self._spark.sql(f"ALTER TABLE {self._writes} DROP IF EXISTS {specs}")
         if added := sorted(live - known):
             specs = " ".join(map(_partition_spec, added))
-            self._spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
-        self._spark.catalog.refreshTable(self.name)
+            self._spark.sql(f"ALTER TABLE {self._writes} ADD IF NOT EXISTS {specs}")
+        self._spark.catalog.refreshTable(self._writes)
+        self._registered = live
 
-    def _declare(self) -> None:
-        path = self._fact.path
+    def _declare(self) -> set[str]:
+        """Create whatever is missing, and return the partitions that the catalog has."""
+        sql, path = self._spark.sql, self._fact.path
         comment = f"Posts stored in {path}"
-        if self._spark.catalog.tableExists(self.name):
-            if self._spark.catalog.getTable(self.name).description != comment:
-                raise ValueError(f"{self.name} already names another table than {path}")
-            return
-        columns = schemas.ddl(schemas.FACT | {WRITE_ID: "STRING"})
-        partitions = ", ".join([WRITE_ID, *PARTITIONS])
-        self._spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {_text(f'{path}/_database')}"
-        )
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet"
-            f" PARTITIONED BY ({partitions}) LOCATION {_text(path)} COMMENT {_text(comment)}"
-        )
+        if not self._spark.catalog.tableExists(self._writes):
+            columns = schemas.ddl(schemas.FACT | {WRITE_ID: "STRING"})
+            partitions, home = ", ".join([*PARTITIONS, WRITE_ID]), _text(f"{path}/_database")
+            sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {home}")
+            sql(
+                f"CREATE TABLE IF NOT EXISTS {self._writes} ({columns}) USING parquet"
+                f" PARTITIONED BY ({partitions}) LOCATION {_text(path)} COMMENT {_text(comment)}"
+            )
+        elif self._spark.catalog.getTable(self._writes).description != comment:
+            raise ValueError(f"{self.name} already names another table than {path}")
+        shown = f"SELECT {', '.join(schemas.FACT)} FROM {self._writes}"
+        sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {shown}")
+        return {row[0] for row in sql(f"SHOW PARTITIONS {self._writes}").collect()}
 
 
 def _identifier(name: str) -> str:

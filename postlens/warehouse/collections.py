@@ -7,7 +7,10 @@ from postlens import schemas
 from postlens.operators import documents
 from postlens.operators.posts import RESTORED, with_lineage
 from postlens.runtime import run_together
+from postlens.schemas import Schema
 from postlens.sources.keyed import KeyedTable
+from postlens.sources.table import Load
+from postlens.warehouse.deletions import DeletedPosts
 from postlens.warehouse.quarantine import LoadReport, Quarantine
 
 
@@ -26,12 +29,31 @@ def missing_field_reason() -> Column:
     return F.expr("concat('missing_', missing_field)")
 
 
-class SearchCollection(KeyedTable):
+class Collection(KeyedTable):
+    """One document per ``id``. The SQL expression ``post_id`` tells which post each is about."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, version: Schema, fields: Schema, post_id: str
+    ):
+        super().__init__(spark, path, version | fields, key=["id"], version=version)
+        self.fields = list(fields)
+        self.deleted = DeletedPosts(spark, self.log.path, post_id)
+
+    def upsert(self, rows: DataFrame, load: Load | None = None) -> None:
+        super().upsert(self.deleted.exclude(rows), load)
+
+    def delete_posts(self, ids: DataFrame) -> None:
+        """Remove every version of the documents of each post ``id``, and refuse later ones."""
+        self.deleted.add(ids)
+        self.deleted.purge(self.log, self.in_key_order)
+
+
+class SearchCollection(Collection):
     """Search documents. Of two with the same id, the later delivery is kept."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = schemas.LINEAGE | schemas.SEARCH_DOCUMENT
-        super().__init__(spark, path, schema, key=["id"], version=schemas.LINEAGE)
+        post_id = documents.POST_OF_SEARCH_ID
+        super().__init__(spark, path, schemas.LINEAGE, schemas.SEARCH_DOCUMENT, post_id)
 
     def submit(self, docs: DataFrame, quarantine: Quarantine) -> LoadReport:
         """Upsert the valid documents and quarantine the others, which replace nothing."""
@@ -47,9 +69,9 @@ class SearchCollection(KeyedTable):
         return report
 
 
-class SentimentCollection(KeyedTable):
+class SentimentCollection(Collection):
     """Sentiment documents. Of two with the same id, that of the later message is kept."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = schemas.MESSAGE_ORDER | schemas.SENTIMENT_DOCUMENT
-        super().__init__(spark, path, schema, key=["id"], version=schemas.MESSAGE_ORDER)
+        post_id = "try_cast(id AS BIGINT)"
+        super().__init__(spark, path, schemas.MESSAGE_ORDER, schemas.SENTIMENT_DOCUMENT, post_id)

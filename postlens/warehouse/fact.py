@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens import schemas
 from postlens.operators import posts
 from postlens.sources.table import DataFolder, Load, Table, partition_values
+from postlens.warehouse.deletions import DeletedPosts
 
 PARTITIONS = ("month_id", "date_id")
 STORED_FACT = schemas.LINEAGE | schemas.FACT
+SMALL_FILE_BYTES = 256 << 20
 
 
 def fact_rows(deliveries: DataFrame) -> DataFrame:
@@ -23,14 +25,24 @@ class FactTable(Table):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, STORED_FACT, PARTITIONS)
+        self.deleted = DeletedPosts(spark, self.path, post_id="id")
 
     def load(self, rows: DataFrame, load: Load | None = None) -> bool:
         """Append fact rows, late ones to their own day. A load that is retried adds nothing."""
-        return self.append(_gather_days(rows), load)
+        return self.append(self._to_store(rows), load)
 
     def rewrite(self, folders: Sequence[DataFolder], rows: DataFrame) -> None:
         """Swap some folders for fact rows in one step."""
-        self.replace(folders, _gather_days(rows))
+        self.replace(folders, self._to_store(rows))
+
+    def merge_small_loads(self) -> None:
+        """Merge a day's loads once it has many small ones, so that their number stays bounded."""
+        self.merge_similar_writes(self._to_store, SMALL_FILE_BYTES)
+
+    def delete_posts(self, ids: DataFrame) -> None:
+        """Remove the rows with each ``id``, and keep them out of all later loads."""
+        self.deleted.add(ids)
+        self.remove(self.deleted.among, self._to_store)
 
     def days(self) -> dict[int | None, list[DataFolder]]:
         """The current folders of each ``date_id``. Rows without a time are under ``None``."""
@@ -40,7 +52,6 @@ class FactTable(Table):
             days[None if date_id is None else int(date_id)].append(folder)
         return dict(days)
 
-
-def _gather_days(rows: DataFrame) -> DataFrame:
-    # Unlike repartitioning by day, rebalancing splits a busy day over as many tasks as it needs.
-    return rows.hint("rebalance", *PARTITIONS)
+    def _to_store(self, rows: DataFrame) -> DataFrame:
+        # Unlike repartitioning by day, rebalancing splits a busy day over as many tasks as needed.
+        return self.deleted.exclude(rows).hint("rebalance", *PARTITIONS)

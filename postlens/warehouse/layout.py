@@ -2,17 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens import schemas
 from postlens.operators.posts import staged_deliveries
-from postlens.operators.search import Searches
+from postlens.runtime import run_together
 from postlens.sources.table import Load
-from postlens.warehouse.archive import Archive
+from postlens.warehouse.archive import Archive, as_lines
 from postlens.warehouse.catalog import SqlFactTable
 from postlens.warehouse.collections import SearchCollection, search_docs
 from postlens.warehouse.fact import FactTable, fact_rows
 from postlens.warehouse.maintenance import FactQuarantine, compact_partitions
 from postlens.warehouse.postings import PostingsIndex
 from postlens.warehouse.quarantine import LoadReport, Quarantine
+from postlens.warehouse.searcher import Searcher
 
 DATABASE = "postlens"
 
@@ -34,6 +34,7 @@ class Warehouse:
     def load_staged(self, staged: DataFrame, load: Load) -> LoadReport:
         """Load already parsed posts. Running the same load again changes nothing."""
         deliveries = staged_deliveries(staged)
+        self.archive.add_lines(as_lines(deliveries), load)
         self.fact.load(fact_rows(deliveries), load)
         self.sql_fact.refresh()
         report = self.documents.submit(search_docs(deliveries), self.quarantine)
@@ -47,13 +48,19 @@ class Warehouse:
     def update_index(self, docs: DataFrame, load: Load) -> None:
         """Index newly loaded documents, if this warehouse has an index."""
         if self.index.exists():
-            self.index.update(docs, load)
+            self.index.update(self.documents.deleted.exclude(docs), load)
 
-    def search(self, searches: Searches) -> DataFrame:
-        """Each ``search_id`` with the documents that match it, by the index if there is one."""
-        docs = self.documents.read().select(*schemas.SEARCH_DOCUMENT)
-        hits = self.index.search(searches) if self.index.exists() else searches.match_docs(docs)
-        return hits.select("search_id", "id").join(docs, "id")
+    def searcher(self) -> Searcher:
+        """Answers requests on the search documents, by the index if there is one."""
+        return Searcher(self.documents, self.index if self.index.exists() else None)
+
+    def delete_posts(self, ids: DataFrame) -> None:
+        """Remove each post ``id`` for good from facts, documents and index. The archive is kept."""
+        run_together(
+            self.spark, lambda: self.fact.delete_posts(ids), lambda: self.documents.delete_posts(ids)
+        )
+        self.sql_fact.refresh()
+        self.index.purge(self.documents.deleted)
 
     def compact(self) -> None:
         """Merge the small files that frequent loads leave, and drop replaced documents."""

@@ -13,12 +13,11 @@ from postlens import schemas
 from postlens.operators import posts
 from postlens.operators.messages import recover_payloads
 from postlens.operators.relational import latest_per_key
-from postlens.runtime import local_frame
+from postlens.runtime import local_frame, materialize
 from postlens.sources.table import Table
-from postlens.warehouse.archive import Archive
-from postlens.warehouse.fact import STORED_FACT, FactTable, fact_rows
+from postlens.warehouse.archive import Archive, as_lines
+from postlens.warehouse.fact import SMALL_FILE_BYTES, STORED_FACT, FactTable, fact_rows
 
-SMALL_FILE_BYTES = 256 << 20
 TARGET_FILE_BYTES = 512 << 20
 
 
@@ -78,14 +77,20 @@ def dedupe(fact: FactTable, quarantine: FactQuarantine) -> list[int | None]:
     return untidy_days
 
 
-def backfill(fact: FactTable, messages: DataFrame) -> None:
-    """Insert the posts of a replayed topic that the table lacks, each from its last message."""
+def backfill(fact: FactTable, archive: Archive, messages: DataFrame) -> None:
+    """Insert the posts of a replayed topic that the table lacks, each from its last message.
+
+    They are archived first, so that a later rebuild of their days keeps them.
+    """
     replayed = posts.scan_posts(recover_payloads(messages), "payload").where("id IS NOT NULL")
     latest = latest_per_key(
         replayed.select(*schemas.MESSAGE_ORDER, *schemas.POST), ["id"], schemas.MESSAGE_ORDER
     )
     missing = latest.join(fact.read().select("id").distinct(), "id", "left_anti")
-    restored = posts.with_lineage(missing, posts.RESTORED, "msg_offset")
+    restored = materialize(posts.with_lineage(missing, posts.RESTORED, "msg_offset"), "backfill")
+    # An earlier attempt may have stopped after filling the archive.
+    archived = archive.read().where(F.col("file_name") == posts.RESTORED)
+    archive.add_lines(as_lines(restored).join(archived, list(schemas.FILE_LINE), "left_anti"))
     fact.load(fact_rows(posts.add_local_time_keys(restored)))
 
 

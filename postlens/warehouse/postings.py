@@ -10,9 +10,10 @@ from postlens.functions.analyzers import ANALYZERS
 from postlens.operators.documents import valid_docs
 from postlens.operators.relational import latest_per_key
 from postlens.operators.search import Searches, build_postings
-from postlens.runtime import unique_name
-from postlens.sources.keyed import KeyedTable, merge_similar_writes
+from postlens.runtime import materialize, unique_name
+from postlens.sources.keyed import KeyedTable
 from postlens.sources.table import Load, Table
+from postlens.warehouse.deletions import DeletedPosts
 
 # Up to this many query terms are pushed into the scan; with more, the join alone selects them.
 MAX_PUSHED_TERMS = 1_000
@@ -23,13 +24,14 @@ _POSTING = {
     "term": "STRING",
     "id": "STRING",
     "positions": "ARRAY<INT>",
+    "field_length": "INT",
     "date_id": "BIGINT",
     "indexed_in": "STRING",
 }
 
 
 class PostingsIndex:
-    """Positional postings, sorted by field and term so that a search skips most of each file.
+    """Positional postings, in a folder per field and files by range of terms, so that searches skip.
 
     Every posting names the load that wrote it, and a second table names the load that holds each
     document's current version. Upserting that one row retires all the document's older postings at
@@ -38,7 +40,7 @@ class PostingsIndex:
 
     def __init__(self, spark: SparkSession, path: str, fields: Iterable[str] = ANALYZERS):
         self.fields = list(fields)
-        self.postings = Table(spark, f"{path}/postings", _POSTING)
+        self.postings = Table(spark, f"{path}/postings", _POSTING, partition_by=["field_name"])
         self.current = KeyedTable(
             spark, f"{path}/current", _CURRENT, key=["id"], version=[*schemas.LINEAGE, "indexed_in"]
         )
@@ -55,7 +57,7 @@ class PostingsIndex:
         postings = build_postings(latest, self.fields, keep=["indexed_in"])
         self.postings.append(_in_term_order(postings), load)
         self.current.upsert(latest, load)
-        merge_similar_writes(self.postings, self._without_retired)
+        self.postings.merge_similar_writes(self._without_retired)
 
     def compact(self) -> None:
         """Rewrite the index without its retired postings."""
@@ -63,19 +65,38 @@ class PostingsIndex:
         if folders := self.postings.folders():
             self.postings.replace(folders, self._without_retired(self.postings.read(folders)))
 
+    def purge(self, deleted: DeletedPosts) -> None:
+        """Remove every trace of the documents of deleted posts."""
+        deleted.purge(self.current.log, self.current.in_key_order)
+        deleted.purge(self.postings, _in_term_order)
+
     def read(self) -> DataFrame:
         """The postings of every document's current version."""
         current, postings = self.current.read(), self.postings.read()
-        built_at_once = self.current.log.version() == self.postings.version() == 1
-        return (postings if built_at_once else _current_only(postings, current)).drop("indexed_in")
+        kept = postings if self._built_at_once() else _current_only(postings, current)
+        return kept.drop("indexed_in")
 
-    def search(self, searches: Searches) -> DataFrame:
-        """The matches of saved searches, as ``Searches.match_tokens`` gives them."""
-        postings = self.read().where(F.col("field_name").isin(searches.fields))
+    def postings_for(self, searches: Searches) -> DataFrame:
+        """The postings of the searches' terms, retired ones included."""
+        postings = self.postings.read().where(F.col("field_name").isin(searches.fields))
         if searches.known_terms is not None and len(searches.known_terms) <= MAX_PUSHED_TERMS:
             postings = postings.where(F.col("term").isin(searches.known_terms))
-        tokens = postings.selectExpr("* EXCEPT (positions)", "explode(positions) AS position")
-        return searches.match_tokens(tokens)
+        return searches.asked_for(postings)
+
+    def tokens_for(self, searches: Searches) -> DataFrame:
+        """The current tokens of the searches' terms. Only their documents' versions are checked."""
+        postings = self.postings_for(searches)
+        if not self._built_at_once():
+            postings = materialize(postings, "postings")
+            postings = _current_only(postings, self.current.lookup(postings))
+        return postings.selectExpr("* EXCEPT (positions)", "explode(positions) AS position")
+
+    def search(self, searches: Searches) -> DataFrame:
+        """The matches of saved searches, as ``Searches.match_tokens`` gives them."""
+        return searches.match_tokens(self.tokens_for(searches))
+
+    def _built_at_once(self) -> bool:
+        return self.current.log.version() == self.postings.version() == 1
 
     def _without_retired(self, postings: DataFrame) -> DataFrame:
         # The postings of a load that stopped halfway are not current yet, but will be on its retry.
@@ -91,4 +112,6 @@ def _current_only(postings: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def _in_term_order(postings: DataFrame) -> DataFrame:
-    return postings.sortWithinPartitions("field_name", "term")
+    # With the id in the ranges, a very common term is spread over several files.
+    order = ["field_name", "term", "id"]
+    return postings.repartitionByRange(*order).sortWithinPartitions(*order)

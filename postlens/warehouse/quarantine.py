@@ -61,7 +61,9 @@ class Quarantine(KeyedTable):
     ) -> None:
         """Keep the lineage and ``content`` of those rows whose ``reason`` is not null."""
         judged = rows.select(*schemas.LINEAGE, reason.alias("reason"), content.alias("content"))
-        self.upsert(judged.where("reason IS NOT NULL"), load)
+        rejected = judged.where("reason IS NOT NULL")
+        if not rejected.isEmpty():
+            self.upsert(rejected, load)
 
     def reject_messages(self, messages: DataFrame, load: Load | None = None) -> None:
         """Keep the bytes of the messages whose ``status`` is not ``ok``."""

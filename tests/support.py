@@ -19,6 +19,12 @@ from postlens import schemas
 from postlens.sources.inputs import INPUT_SCHEMAS, table_path
 
 NOON = datetime(2016, 3, 1, 12, tzinfo=timezone.utc)
+# Settings under which a small table is written as a large one would be.
+MANY_SMALL_FILES = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": 32,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
 
 def minutes(count: float) -> datetime:
@@ -109,6 +115,22 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """Compute a result, and count the rows that its file scans could not skip."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns of a result as sorted tuples, with instants in UTC."""
     return _sorted_rows((result.select(*columns) if columns else result).toArrow())

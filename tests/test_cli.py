@@ -2,13 +2,14 @@
 
 import json
 import shlex
+import uuid
 
 import pytest
 
 from postlens import cli, schemas
 from postlens.warehouse.collections import SentimentCollection
 from tests import awkward
-from tests.support import add_file, post, rows_of, staged
+from tests.support import add_file, message, post, rows_of, staged
 
 POSTS = [post(1, "good msia"), post(2, "bad day in msia"), post(2, "awful msia"), post(3, "other")]
 
@@ -84,6 +85,27 @@ def test_an_index_once_built_follows_later_loads(spark, work, saved):
     assert rows_of(spark.read.parquet(f"{work}/hits"), "id") == [("4-20160301",)]
 
 
+def test_both_stored_collections_are_sent_searched_and_cleared_of_deleted_posts(spark, work, saved):
+    def search(request, *columns):
+        output = f"{work}/found/{uuid.uuid4().hex}"
+        run(f"search {request} --output {output}")
+        return rows_of(spark.read.parquet(output), *columns)
+
+    sent = f"--search-index {work}/search --sentiment-index {work}/moods"
+    run(f"deploy --feed {work}/feed --root {work} {saved} --database {work.name} {sent}")
+    assert [len(list(work.glob(f"{name}/*.json"))) for name in ("search", "moods")] == [1, 1]
+    sentiment, warehouse = f"--collection {work}/sentiment/documents", f"--warehouse {work}/warehouse"
+    assert search(f"{sentiment} --query 'msia good' --ranked", "rank_no", "id") == [(1, "1"), (2, "2")]
+    assert search(f"{sentiment} --query msia --range sentiment '' 0", "text") == [("awful msia",)]
+    assert search(f"{sentiment} --sort sentiment --top 1", "id") == [("1",)]
+    assert search(f"{warehouse} --facets hour_id", "facet_value", "documents") == [("20", 2)]
+
+    notice = message({"delete": {"status": {"id": 1}}}, 0)
+    add_file(work / "notices", [notice], schemas.MESSAGE)
+    run(f"apply-deletions {warehouse} --database {work.name} {sentiment} --topic {work}/notices")
+    assert (search(sentiment, "id"), search(warehouse, "id")) == ([("2",)], [("2-20160301",)])
+
+
 def test_a_live_table_resumes_from_its_folder(spark, awkward_dir, tmp_path, capsys):
     shown = []
     for _ in range(2):

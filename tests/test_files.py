@@ -48,7 +48,7 @@ def test_files_of_the_same_name_are_told_apart_by_their_folders(spark, tmp_path)
 
 def test_landing_rolls_files_and_completes_an_interrupted_load(spark, tmp_path, monkeypatch):
     landing = LandingFolder(spark, str(tmp_path))
-    lines = spark.range(25, numPartitions=1).selectExpr("string(id)")
+    lines = spark.range(25, numPartitions=5).selectExpr("id", "string(id) AS line")
     reveal = LandingFolder._reveal
 
     def reveal_one_and_stop(*args):
@@ -57,11 +57,11 @@ def test_landing_rolls_files_and_completes_an_interrupted_load(spark, tmp_path,
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(LandingFolder, "_reveal", staticmethod(reveal_one_and_stop))
-        landing.land(lines, Load("lander"), max_lines=10)
+        landing.land(lines, ["id"], Load("lander"), max_lines=10)
     assert landing.read().count() == 10
 
     for _ in range(2):
-        landing.land(lines, Load("lander"), max_lines=10)
+        landing.land(lines, ["id"], Load("lander"), max_lines=10)
     files = [path.read_text().split() for path in sorted(tmp_path.glob("FlumeData.*"))]
     assert list(map(len, files)) == [10, 10, 5]
     assert sum(files, []) == list(map(str, range(25)))
@@ -78,6 +78,17 @@ def test_files_are_admitted_once_across_runs_by_the_given_pattern(spark, tmp_pat
     assert rows_of(admitted.groupBy("batch_no").count()) == [(0, 2), (1, 1), (2, 1)]
 
 
+def test_stray_files_are_left_alone_and_an_opening_mark_is_kept(spark, tmp_path):
+    strays = ["notes 12:30.txt", "_staging", "_spark_metadata", ".FlumeData.1.crc", "é" * 100]
+    mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
+    lines = [("FlumeData.1", 1, f"{mark}ab"), ("FlumeData.1", 2, mark), *((s, 1, "") for s in strays)]
+    landing = LandingFolder(spark, str(tmp_path / "in"))
+    landing.restore(frame(spark, lines, schemas.FILE_LINE))
+    ledger = FileLedger(spark, str(tmp_path))
+    ledger.drain(landing.stream())
+    assert rows_of(ledger.read()) == [("FlumeData.1", 2, 4, 0)]
+
+
 def test_every_finished_file_is_admitted_whole(spark, data_dir):
     admitted = ingest.ingest_new_files(spark, data_dir)
     sizes = f"""SELECT file_name, count(*), sum(length(line))::BIGINT

@@ -37,6 +37,7 @@ SQL_OF = {
     warehouse.load_warehouse: warehouse_sql.LOADED_DAYS,
     warehouse.dedupe_fact: warehouse_sql.DEDUPED_POSTS,
     warehouse.backfill_missing_posts: warehouse_sql.BACKFILLED_DAYS,
+    warehouse.apply_delete_notices: warehouse_sql.DAYS_AFTER_DELETIONS,
     warehouse.reconcile_collections: warehouse_sql.RECONCILED_DAYS,
     text.load_lexicon: text_sql.LEXICON_TERMS,
     text.clean_text: text_sql.CLEANED_TEXTS,
@@ -74,6 +75,7 @@ SQL_OF = {
     search.facet_counts: search_sql.TOP_FACET_VALUES,
     search.search_dashboard: search_sql.HIT_FACETS,
     search.search_sentiment_docs: search_sql.DAILY_TOPIC_SENTIMENT,
+    search.browse_sentiment_collection: search_sql.SENTIMENT_DASHBOARD,
     insights.hourly_polarity: insights_sql.HOURLY_POLARITY,
     insights.hashtag_sentiment: insights_sql.HASHTAG_SENTIMENT,
     insights.place_sentiment: insights_sql.PLACE_SENTIMENT,

@@ -1,19 +1,23 @@
 """Streams must end with the batch result however their input is cut and wherever they stop."""
 
+import json
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from postlens import schemas
 from postlens.plans import ingest_sql, live, live_sql, scoring_sql, search_sql
-from postlens.plans.common_sql import with_steps
+from postlens.plans.common_sql import ascii_only, with_steps
 from postlens.sources.delivery import open_receiver, read_received
 from postlens.sources.files import Folder
 from postlens.sources.inputs import INPUT_SCHEMAS, read_table, stream_parquet, stream_table
 from postlens.sources.landing import LandingFolder, is_finished
+from postlens.sources.topic import FolderTopic
 from postlens.streaming.activity import AuthorBursts, HashtagWindows
+from postlens.streaming.collector import start_collector
 from postlens.streaming.deployment import Deployment
 from postlens.streaming.lander import Lander
 from postlens.streaming.loader import WarehouseLoader
@@ -26,6 +30,7 @@ from postlens.warehouse.quarantine import Quarantine
 from tests import awkward
 from tests.support import (
     add_file,
+    arrow_table,
     assert_matches_sql,
     message,
     minutes,
@@ -115,7 +120,7 @@ def test_loader_doubles_nothing_wherever_it_stops(spark, tmp_path, drain_with_st
     landing = LandingFolder(spark, f"{tmp_path}/landing", max_files=2)
     landing.restore(read_table(spark, awkward_dir, "landing_lines"))
     warehouse = Warehouse(spark, str(tmp_path), database=tmp_path.name)
-    drain_with_stops(WarehouseLoader(warehouse), landing.stream())
+    drain_with_stops(WarehouseLoader(warehouse, landing), landing.new_files())
 
     for stored, step in [(warehouse.fact, "landed_posts"), (warehouse.documents, "landed_docs")]:
         expected = sql_rows(awkward_dir, with_steps(f"SELECT file_name, line_no, id FROM {step}"))
@@ -125,6 +130,72 @@ def test_loader_doubles_nothing_wherever_it_stops(spark, tmp_path, drain_with_st
     assert rows_of(warehouse.quarantine.log.read()) == rows_of(warehouse.quarantine.read()) != []
 
 
+def test_a_clean_batch_commits_nothing_to_the_quarantine(spark, tmp_path, model):
+    collection = SentimentCollection(spark, tmp_path / "documents")
+    scorer = LiveScorer(model, collection, Quarantine(spark, tmp_path / "bad"), f"{tmp_path}/state")
+    deliver_each(scorer, tmp_path / "topic", [[message(post(1), 0)]], schemas.MESSAGE)
+    assert (collection.log.version(), scorer.quarantine.log.version()) == (1, 0)
+
+
+def test_thousands_of_tiny_topic_files_land_as_one_file_in_order(spark, tmp_path):
+    (tmp_path / "topic").mkdir()
+    messages = arrow_table([message({"id": n}, n) for n in range(3_000)], schemas.MESSAGE)
+    for n in range(3_000):
+        pq.write_table(messages[n : n + 1], tmp_path / "topic" / f"{n}.parquet")
+    landing = LandingFolder(spark, f"{tmp_path}/landing")
+    lander = Lander(landing, Quarantine(spark, tmp_path / "bad"), f"{tmp_path}/state")
+    lander.drain(stream_parquet(spark, f"{tmp_path}/topic", schemas.MESSAGE))
+    (landed,) = tmp_path.glob("landing/FlumeData.*")
+    assert [json.loads(line)["id"] for line in landed.read_text().splitlines()] == [*range(3_000)]
+
+
+def test_a_collector_writes_one_file_per_topic_partition(spark, tmp_path):
+    for first in range(0, 800, 200):
+        posts = staged(map(post, range(first, first + 200)), first)
+        add_file(tmp_path / "feed", posts, schemas.STAGED_POST)
+    feed = stream_parquet(spark, f"{tmp_path}/feed", schemas.STAGED_POST)
+    topic = FolderTopic(f"{tmp_path}/topic")
+    start_collector(feed, topic, f"{tmp_path}/state", live=False).awaitTermination()
+    assert len(list(tmp_path.glob("topic/*/part-*"))) == 20
+
+
+def test_one_live_tick_loads_all_waiting_files_in_batches(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for n in range(120):
+        (tmp_path / "landing" / f"FlumeData.{n}").write_text(json.dumps(post(n)))
+    (tmp_path / "landing" / "notes 12:30.txt").write_text("stray")
+    warehouse = Warehouse(spark, str(tmp_path), database=tmp_path.name)
+    query = WarehouseLoader(warehouse, LandingFolder(spark, f"{tmp_path}/landing")).keep_running()
+    try:
+        while not query.lastProgress:
+            assert not query.awaitTermination(1)
+    finally:
+        query.stop()
+    reports = sorted(tmp_path.glob("quarantine/reports/2*.json"))
+    assert [json.loads(report.read_text())["rows"] for report in reports] == [50, 50, 20]
+    assert rows_of(warehouse.fact.read(), "id") == list(zip(range(120)))
+
+
+def test_a_failed_send_fails_the_run_and_a_losing_version_is_never_sent(spark, tmp_path):
+    def arrive(name, *posts):
+        lines = [(name, n, json.dumps(content)) for n, content in enumerate(posts, 1)]
+        landing.restore(frame(spark, lines, schemas.FILE_LINE))
+
+    def refuse(batch_id, body):
+        raise ConnectionError("index is down")
+
+    landing = LandingFolder(spark, f"{tmp_path}/landing")
+    warehouse = Warehouse(spark, str(tmp_path), database=tmp_path.name)
+    arrive("FlumeData.2", post(1, "new"), post(2, None))
+    with pytest.raises(StreamingQueryException, match="index is down"):
+        WarehouseLoader(warehouse, landing, refuse).run_once()
+    arrive("FlumeData.1", post(1, "old"), post(3, "late"))
+    WarehouseLoader(warehouse, landing, open_receiver(spark, f"{tmp_path}/sent")).run_once()
+    received = read_received(spark, f"{tmp_path}/sent", {"text": "STRING"})
+    assert rows_of(received, "text") == [("late",), ("new",)]
+    assert warehouse.fact.read().count() == 4
+
+
 def test_hourly_sentiment(spark, tmp_path, feed, model, awkward_dir):
     job = HourlySentiment(spark, str(tmp_path), model)
     feed(job, "topic_messages")
@@ -190,6 +261,14 @@ def test_the_deployment_carries_every_on_topic_post_to_its_tables(spark, sample_
         FROM dated_staged SEMI JOIN ({ingest_sql.ON_TOPIC_POSTS}) USING (arrival_no) GROUP BY id""")
     assert_matches_sql(traced.drop("sentiment"), sample_dir, expected)
 
+    as_scored = ascii_only("translate(text, chr(10) || chr(13), '  ')")
+    accepted = f"""SELECT id, {as_scored} AS text
+                   FROM dated_staged SEMI JOIN ({ingest_sql.ON_TOPIC_POSTS}) USING (arrival_no)
+                   WHERE date_id IS NOT NULL"""
+    classes = with_steps("SELECT id, class FROM texts JOIN text_votes USING (text)", texts=accepted)
+    stored = set(rows_of(traced.where("scored"), "id", "sentiment"))
+    assert stored and stored <= set(sql_rows(sample_dir, classes))
+
 
 def test_a_live_deployment_picks_up_posts_that_arrive_later(spark, tmp_path, model, monkeypatch):
     for job in (Lander, WarehouseLoader):

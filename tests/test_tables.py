@@ -6,9 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from postlens.runtime import scratch_root
-from postlens.sources.keyed import WRITES_PER_MERGE, KeyedTable, Tally
-from postlens.sources.table import Load, RewriteConflict, Table
-from tests.support import frame, rows_of
+from postlens.sources.keyed import KeyedTable, Tally
+from postlens.sources.table import WRITES_PER_MERGE, Load, RewriteConflict, Table
+from tests.support import MANY_SMALL_FILES, frame, plan_of, rows_of, rows_scanned, settings
 
 PAIR = {"name": "STRING", "amount": "BIGINT"}
 VERSIONED = PAIR | {"version": "INT"}
@@ -46,7 +46,7 @@ def test_a_failed_rewrite_changes_nothing(spark, table):
 def test_a_rewrite_spares_other_folders_concurrent_appends_and_open_readers(spark, table):
     table.append(frame(spark, [("a", 1), ("b", 2)], PAIR))
     opened_before = table.read()
-    only_a = [folder for folder in table.folders() if folder.path.endswith("name=a")]
+    only_a = [folder for folder in table.folders() if folder.partition == "name=a"]
     Table(spark, table.path, PAIR, ["name"]).append(frame(spark, [("a", 3)], PAIR))
     table.replace(only_a, frame(spark, [("a", 10)], PAIR))
 
@@ -70,6 +70,31 @@ def test_the_greatest_version_wins_whole_in_any_order(spark, tmp_path):
     assert rows_of(keyed.log.read()) == expected
 
 
+def numbered_store(spark, path):
+    keyed = KeyedTable(spark, path, VERSIONED, key=["name"], version=["version"])
+    rows = spark.range(100_000, 140_000).selectExpr("string(id) name", "id amount", "1 version")
+    for half in (0, 1):
+        keyed.upsert(rows.where(f"amount % 2 = {half}"))
+    with settings(spark, MANY_SMALL_FILES):
+        keyed.compact()
+    return keyed
+
+
+def test_one_very_old_and_one_new_key_read_little_of_a_merged_store(spark, tmp_path):
+    keyed = numbered_store(spark, tmp_path)
+    found = keyed.lookup(frame(spark, [("100001",), ("139998",)], PAIR))
+    assert rows_of(found, "amount") == [(100_001,), (139_998,)]
+    assert 2 <= rows_scanned(found) < 40_000 / 8
+
+
+def test_a_small_update_is_laid_over_a_large_write_without_shuffling_it(spark, tmp_path):
+    keyed = numbered_store(spark, tmp_path)
+    keyed.upsert(frame(spark, [("100001", -1, 2), ("100002", -2, 0), (None, -3, 1)], VERSIONED))
+    assert "LeftAnti BuildRight" in plan_of(keyed.read())
+    assert keyed.read().count() == 40_001
+    assert rows_of(keyed.read().where("amount < 0"), "name") == [(None,), ("100001",)]
+
+
 def test_a_tally_keeps_its_totals_while_small_writes_are_merged(spark, tmp_path):
     tally = Tally(spark, tmp_path, VERSIONED, ["name"], extremes={"version": "min"})
     writes = WRITES_PER_MERGE + 2

@@ -1,20 +1,40 @@
 import json
+from unittest.mock import Mock
 
 import pytest
 
 from postlens import schemas
+from postlens.operators.documents import valid_docs
 from postlens.operators.posts import file_deliveries, staged_deliveries
-from postlens.operators.search import Searches
+from postlens.operators.search import Searches, most_relevant
+from postlens.plans import search_sql
+from postlens.sources import table
+from postlens.sources.inputs import read_table
 from postlens.sources.landing import LandingFolder
 from postlens.sources.table import Load
 from postlens.streaming.loader import WarehouseLoader
 from postlens.warehouse import maintenance
 from postlens.warehouse.collections import logged_docs, search_docs
+from postlens.warehouse.deletions import noticed_posts
 from postlens.warehouse.fact import FactTable, fact_rows
 from postlens.warehouse.layout import Warehouse
 from postlens.warehouse.postings import PostingsIndex
 from postlens.warehouse.quarantine import LoadReport
-from tests.support import NOON, document, frame, message, minutes, plan_of, post, rows_of, staged
+from tests.support import (
+    MANY_SMALL_FILES,
+    NOON,
+    assert_matches_sql,
+    document,
+    frame,
+    message,
+    minutes,
+    plan_of,
+    post,
+    rows_of,
+    rows_scanned,
+    settings,
+    staged,
+)
 
 NEXT_DAY = minutes(24 * 60)
 
@@ -42,7 +62,7 @@ def files_per_day(fact):
 
 def test_facts_are_snappy_parquet_by_month_and_day(warehouse, tmp_path):
     load(warehouse.fact, [post(1)])
-    assert list(tmp_path.glob("fact/*/month_id=201603/date_id=20160301/*.snappy.parquet"))
+    assert list(tmp_path.glob("fact/month_id=201603/date_id=20160301/*/*.snappy.parquet"))
 
 
 def test_sql_follows_loads_and_rewrites_and_prunes_by_day(spark, warehouse):
@@ -58,7 +78,28 @@ def test_sql_follows_loads_and_rewrites_and_prunes_by_day(spark, warehouse):
     maintenance.compact_partitions(warehouse.fact)
     assert rows_of(ids()) == [(1,), (2,), (3,), (4,), (5,)]
     assert "PartitionFilters: [isnotnull(date_id" in plan_of(ids("date_id = 20160302"))
-    assert len(warehouse.obsolete_folders()) == 4
+    assert sum("date_id=" in path for path in warehouse.obsolete_folders()) == 4
+    assert spark.table(warehouse.sql_fact.name).columns == list(schemas.FACT)
+
+
+def test_a_later_refresh_touches_only_the_new_partitions(spark, warehouse, monkeypatch):
+    load(warehouse.fact, [post(1)])
+    warehouse.sql_fact.refresh()
+    load(warehouse.fact, [post(2, at=NEXT_DAY)])
+    monkeypatch.setattr(spark, "sql", Mock(wraps=spark.sql))
+    warehouse.sql_fact.refresh()
+    (statement,) = [call.args[0] for call in spark.sql.call_args_list]
+    assert "20160302" in statement and "20160301" not in statement
+
+
+def test_a_day_with_many_small_loads_is_merged(warehouse, monkeypatch):
+    monkeypatch.setattr(table, "WRITES_PER_MERGE", 3)
+    load(warehouse.fact, [post(0, at=NEXT_DAY)])
+    for _ in range(3):
+        load(warehouse.fact, [post(1)])
+        warehouse.fact.merge_small_loads()
+    assert files_per_day(warehouse.fact) == {20160301: 1, 20160302: 1}
+    assert rows_of(warehouse.fact.read(), "id") == [(0,), (1,), (1,), (1,)]
 
 
 def test_a_sql_name_is_not_taken_over_by_another_warehouse(spark, warehouse, tmp_path):
@@ -100,10 +141,55 @@ def test_backfilling_twice_inserts_once(spark, warehouse):
     load(warehouse.fact, [post(1, "loaded")])
     replayed = [message(post(1, "replayed"), 0), message(post(2, "a"), 1), message(post(2, "b"), 2)]
     for _ in range(2):
-        maintenance.backfill(warehouse.fact, frame(spark, replayed, schemas.MESSAGE))
+        topic = frame(spark, replayed, schemas.MESSAGE)
+        maintenance.backfill(warehouse.fact, warehouse.archive, topic)
         assert rows_of(warehouse.fact.read(), "id", "text") == [(1, "loaded"), (2, "b")]
 
 
+def test_a_rebuild_keeps_what_was_backfilled_or_loaded_from_staging(spark, warehouse):
+    tricky = post(1, 'a "b"\n雲', tags=["x", None], place={"bounding_box": {"coordinates": "[1.50]"}})
+    warehouse.load_staged(frame(spark, staged([tricky]), schemas.STAGED_POST), Load("first"))
+    topic = frame(spark, [message(post(2), 7)], schemas.MESSAGE)
+    maintenance.backfill(warehouse.fact, warehouse.archive, topic)
+    before = rows_of(warehouse.fact.read())
+    maintenance.rebuild_days(warehouse.fact, warehouse.archive, 20160301, 20160301)
+    assert rows_of(warehouse.fact.read()) == before and len(before) == 2
+
+
+def test_only_complete_notices_with_a_whole_id_count(spark):
+    notices = [
+        '{"delete": {"status": {"id": 1}}}',
+        '{"delete": 0, "d\\u0065lete": {"status": {"id": "x", "id": -2}}}',
+        '{"delete": {"status": {"id": "3"}}}',
+        '{"delete": {"status": {"id": 4.0}}}',
+        '{"delete": {"status": {"id": 5}}} junk',
+        '{"delete": [{"status": {"id": 6}}]}',
+        '{"delete": {"Status": {"id": 7}}}',
+        '{"delete": {"status": {"id": 9223372036854775808}}}',
+    ]
+    lines = frame(spark, zip(notices * 2), {"line": "STRING"})
+    assert rows_of(noticed_posts(lines)) == [(-2,), (1,)]
+
+
+def test_a_deleted_post_leaves_every_table_and_never_returns(spark, warehouse, tmp_path):
+    posts = [post(1), post(1, at=NEXT_DAY), post(2), post(3, at=minutes(9_000)), {}]
+    feed = frame(spark, staged(posts), schemas.STAGED_POST)
+    warehouse.load_staged(feed, Load("first"))
+    warehouse.build_index()
+    untouched = warehouse.fact.days()[20160308]
+    for _ in range(2):
+        warehouse.delete_posts(frame(spark, [(1,), (99,)], {"id": "BIGINT"}))
+        assert (warehouse.fact.version(), warehouse.fact.days()[20160308]) == (2, untouched)
+    assert rows_of(spark.table(warehouse.sql_fact.name), "id") == [(None,), (2,), (3,)]
+
+    reopened = Warehouse(spark, str(tmp_path), database=tmp_path.name)
+    reopened.load_staged(feed, Load("second"))
+    maintenance.rebuild_days(reopened.fact, reopened.archive, 20160301, 20160302)
+    assert set(rows_of(reopened.fact.read(), "id")) == {(None,), (2,), (3,)}
+    for stored in (reopened.documents.log, reopened.index.postings, reopened.index.current.log):
+        assert set(rows_of(stored.read(), "id")) == {("2-20160301",), ("3-20160308",)}
+
+
 def test_archiving_and_rebuilding_twice_is_the_same_as_once(spark, warehouse):
     lines = frame(spark, [("late", 1, json.dumps(post(1)), minutes(90_000))], schemas.LANDING_LINE)
     warehouse.fact.load(fact_rows(file_deliveries(lines.union(lines))))
@@ -134,7 +220,7 @@ def test_a_run_over_budget_is_reported_but_keeps_its_good_rows(spark, warehouse,
     numbered = [("FlumeData.1", n, line, NOON) for n, line in enumerate(lines, 1)]
     landing.restore(frame(spark, numbered, schemas.LANDING_LINE))
 
-    assert WarehouseLoader(warehouse).run_once(landing) == LoadReport(3, 2)
+    assert WarehouseLoader(warehouse, landing).run_once() == LoadReport(3, 2)
     assert "warehouse load FAILED" in caplog.text
     assert json.loads(max(tmp_path.glob("quarantine/reports/2*.json")).read_text())["failed"]
     assert rows_of(spark.table(warehouse.sql_fact.name), "id") == [(None,), (1,)]
@@ -143,7 +229,7 @@ def test_a_run_over_budget_is_reported_but_keeps_its_good_rows(spark, warehouse,
         ("FlumeData.1", 2, "malformed", lines[1].encode()),
         ("FlumeData.1", 3, "missing_id", lines[2].encode()),
     ]
-    assert WarehouseLoader(warehouse).run_once(landing) == LoadReport(0, 0)
+    assert WarehouseLoader(warehouse, landing).run_once() == LoadReport(0, 0)
 
 
 def test_a_replaced_document_stops_matching_and_compaction_drops_its_postings(spark, tmp_path):
@@ -151,13 +237,36 @@ def test_a_replaced_document_stops_matching_and_compaction_drops_its_postings(sp
     for version, text in [(1, "old"), (3, "new"), (2, "stale"), (3, "new")]:
         index.update(submitted(spark, version, text))
     searches = [(n, "text", "any", word) for n, word in enumerate(["old", "stale", "new"])]
-    hits = index.search(Searches(frame(spark, searches, schemas.SAVED_SEARCH)))
-    assert rows_of(hits, "search_id", "id") == [(2, "a")]
-    assert "In(term, [new,old,stale])" in plan_of(hits)
+    searches = Searches(frame(spark, searches, schemas.SAVED_SEARCH))
+    assert rows_of(index.search(searches), "search_id", "id") == [(2, "a")]
+    assert "In(term, [new,old,stale])" in plan_of(index.postings_for(searches))
     index.compact()
     assert rows_of(index.postings.read(), "term", "positions") == [("new", [0])]
 
 
+def test_an_index_of_several_updates_answers_searches_and_skips(spark, sample_dir, warehouse):
+    updates = logged_docs(read_table(spark, sample_dir, "index_updates"))
+    with settings(spark, MANY_SMALL_FILES):
+        for third in (1, 2, 0):
+            warehouse.index.update(updates.where(f"doc_version % 3 = {third}"))
+    warehouse.documents.upsert(valid_docs(updates))
+    searcher, saved = warehouse.searcher(), read_table(spark, sample_dir, "saved_searches")
+    is_phrase = saved["match_mode"] == "phrase"
+
+    found = searcher.documents(Searches(saved.where(~is_phrase)))
+    shown = found.select("search_id", "id", "matched_terms", "user_screen_name", "text")
+    assert_matches_sql(shown, sample_dir, search_sql.TERM_HITS)
+    phrases = searcher.hits(Searches(saved.where(is_phrase))).drop("date_id", "matched_terms")
+    assert_matches_sql(phrases, sample_dir, search_sql.PHRASE_HITS)
+    scores = searcher.scores(Searches(saved.where(~is_phrase).where("field_name = 'text'")))
+    ranked = most_relevant(scores, 10).select("search_id", "rank_no", "id", "score")
+    assert_matches_sql(ranked, sample_dir, search_sql.RANKED_HITS)
+
+    one_term = Searches(frame(spark, [(0, "text", "any", "malaysia")], schemas.SAVED_SEARCH))
+    scanned = rows_scanned(warehouse.index.postings_for(one_term))
+    assert 0 < scanned < warehouse.index.postings.read().count() / 10
+
+
 def test_compaction_spares_the_postings_of_an_unfinished_load(spark, tmp_path, monkeypatch):
     index = PostingsIndex(spark, str(tmp_path), fields=["text"])
     index.update(submitted(spark, 1, "old"), Load("indexer", 0))

@@ -31,7 +31,7 @@ class Training:
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
     max_buckets: int = 1 << 18
-    min_documents: int = 2
+    min_uses: int = 2
     steps: int = 800
     batch_size: int = 32
     learning_rate: float = 0.02
@@ -219,26 +219,30 @@ def _initial_network(
 def _evidence(
     parts: Sequence[HashedTexts], labels: np.ndarray, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets worth a vector, and a cautious log-odds ratio of label 1 in texts with each."""
+    """The buckets worth a vector, and a cautious log ratio of their use under the two labels.
+
+    Each word counts once per text, so a stem gains from every different word that has it.
+    """
     tallies, first_text = [np.empty((3, 0), np.uint32)], 0
     for part in parts:
-        buckets, bucket_no = np.unique(part.buckets, return_inverse=True)
         text_no = first_text + np.repeat(np.arange(len(part.offsets) - 1), np.diff(part.offsets))
-        pairs = np.sort(text_no[:, None] << 32 | bucket_no[part.words], axis=None)
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        counted = [np.bincount(pairs & 0xFFFFFFFF, each) for each in (None, labels[pairs >> 32])]
-        tallies.append(np.array([buckets, *counted], np.uint32))
+        pairs = np.sort(text_no << 32 | part.words)
+        text_no, word = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+        buckets, bucket_no = np.unique(part.buckets.T.ravel(), return_inverse=True)
+        by_word = [np.bincount(word, labels[text_no] == label) for label in (True, False)]
+        by_bucket = [np.bincount(bucket_no, np.resize(uses, len(bucket_no))) for uses in by_word]
+        tallies.append(np.array([buckets, *by_bucket], np.uint32))
         first_text += len(part.offsets) - 1
     totals = (
-        pa.table(list(np.hstack(tallies)), ["bucket", "texts", "positive"])
+        pa.table(list(np.hstack(tallies)), ["bucket", "positive", "negative"])
         .group_by("bucket", use_threads=False)
-        .aggregate([("texts", "sum"), ("positive", "sum")])
-        .filter(pc.field("texts_sum") >= training.min_documents)
-        .sort_by([("texts_sum", "descending"), ("bucket", "ascending")])
+        .aggregate([("positive", "sum"), ("negative", "sum")])
     )
-    buckets, texts, positive = (column.to_numpy() for column in totals[: training.max_buckets])
-    positive, negative = positive.astype(int), (texts - positive).astype(int)
-    table = 0.5 + np.array([positive, (~labels).sum() - negative, negative, labels.sum() - positive])
-    log_odds = np.log(table[0] * table[1] / (table[2] * table[3]))
-    standard_error = np.sqrt((1 / table).sum(axis=0))
-    return buckets, np.maximum(log_odds - 2 * standard_error - 1, 0)
+    buckets, positive, negative = (column.to_numpy() for column in totals)
+    kept = np.argsort(positive + negative, kind="stable")[-training.max_buckets :]
+    kept = kept[(positive + negative)[kept] >= training.min_uses]
+    usual_ratio = (positive.sum() + 1) / (negative.sum() + 1)
+    positive, negative = positive[kept] + 0.5, negative[kept] + 0.5
+    standard_error = np.sqrt(1 / positive + 1 / negative)
+    lower_bound = np.log(positive / negative / usual_ratio) - 2 * standard_error
+    return buckets[kept], np.maximum(lower_bound - 1, 0)

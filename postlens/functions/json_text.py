@@ -77,8 +77,8 @@ def try_parse(text: Column, schema: Schema) -> Column:
 
     def unwrap(result: Column) -> Column:
         ended = (F.size(result[key]) == 2) & F.get(result[key], 1)[key]
-        first = F.get(result[key], 0)
-        return F.when(ended & result["rejected"].isNull(), first.dropFields(key) if schema else first)
+        first = F.when(ended & result["rejected"].isNull(), F.get(result[key], 0))
+        return first.dropFields(key) if schema else first
 
     return F.transform(F.array(parsed), unwrap)[0]
 

@@ -99,7 +99,7 @@ def _times_drawn(trees: int, rate: float, seed: int) -> str:
 
 
 def grow_trees(bags: DataFrame, roots: int, width: int, seed: int) -> Trees:
-    """Split rows of root ``node``, ``weight``, ``sentiment`` and features ``x`` while any can be."""
+    """Grow trees in full from rows of root ``node``, ``weight``, ``sentiment`` and ``x``."""
     spark = bags.sparkSession
     levels, nodes = [], roots
     rows = cut_lineage(bags.repartition(shuffle_partitions(spark), "node"))

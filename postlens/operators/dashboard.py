@@ -13,6 +13,8 @@ from postlens.runtime import materialize
 FACETS = ("sentiment", "date_id", "hour_id")
 PAGE_SIZE = 10
 
+_COLUMNS = ["search_id", "section", "rank_no", "item", "documents", "score", "text", "sentiment"]
+
 
 def sentiment_dashboard(
     hits: DataFrame, since: datetime, before: datetime, page_size: int = PAGE_SIZE
@@ -33,5 +35,5 @@ def sentiment_dashboard(
     return (
         relevant.union(newest.selectExpr("'latest'", "NULL", *shown))
         .unionByName(facets, allowMissingColumns=True)
-        .select("search_id", "section", "rank_no", "item", "documents", "score", "text", "sentiment")
+        .select(*_COLUMNS)
     )

@@ -33,9 +33,9 @@ _TALLY = {
 def profile(lines: DataFrame, declared: schemas.Schema) -> DataFrame:
     """One row for each ``path`` and ``json_type`` in the lines that are one JSON object.
 
-    ``occurrences`` counts the values and ``lines`` the lines with any; ``first_seen`` is their least
-    ``modified_at``. ``declared_type`` is null for a path that the load drops. Of a repeated key,
-    only the last counts.
+    ``occurrences`` counts the values and ``lines`` the lines with any; ``first_seen`` is their
+    least ``modified_at``. ``declared_type`` is null for a path that the load drops. Of a repeated
+    key, only the last counts.
 
     Spark's functions cannot descend to any depth, so tasks walk the objects and tally each batch.
     """

@@ -113,10 +113,10 @@ class Searches:
         )
 
     def score_tokens(self, tokens: DataFrame, documents: int) -> DataFrame:
-        """``search_id``, ``id`` and ``score`` of each match among the stored tokens of so many.
+        """``search_id``, ``id`` and ``score`` of each match. The tokens should be stored.
 
-        The score is classic TF-IDF: the sum of ``sqrt(tf / length) * (1 + ln(N / (df + 1)))^2`` over
-        the distinct terms found. ``N`` and ``df`` count all documents, whatever the date bounds.
+        The score is classic TF-IDF: the sum of ``sqrt(tf / length) * (1 + ln(N / (df + 1)))^2``
+        over the distinct terms found. ``N`` is ``documents``. It and ``df`` ignore date bounds.
         """
         term = ["field_name", "term"]
         frequencies = tokens.groupBy(*term, "id", "field_length").agg(F.expr("count(*) AS tf"))

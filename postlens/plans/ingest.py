@@ -41,7 +41,7 @@ def collect_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the on-topic raw lines whole to a topic, and decode the messages that it then holds."""
+    """Publish the on-topic raw lines whole to a topic, and decode the messages that it holds."""
     folder = scratch_folder(spark, "raw_collector")
     topic, quarantine = FolderTopic(f"{folder}/topic"), Quarantine(spark, f"{folder}/quarantine")
     feed = stream_table(spark, data_dir, "landing_lines")

@@ -30,7 +30,7 @@ class Folder:
 
     @contextmanager
     def workspace(self) -> Iterator[str]:
-        """The name of a new hidden folder for the length of a block. Nothing else is ever removed."""
+        """The name of a new hidden folder, which is removed again at the end of the block."""
         name = f"_workspace-{uuid.uuid4().hex}"
         self.make(name)
         try:
@@ -45,8 +45,8 @@ class Folder:
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern such as ``*/part-*``, sorted."""
         depth = pattern.count("/") + 1
-        paths = (found.getPath().toString() for found in self._fs.globStatus(self._at(pattern)) or [])
-        return ["/".join(path.split("/")[-depth:]) for path in paths]
+        found = self._fs.globStatus(self._at(pattern)) or []
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
 
     def usage(self, name: str = "") -> tuple[int, int]:
         """The number of files at or below a name, and their size in bytes."""

@@ -78,7 +78,7 @@ class LandingFolder:
         return named.where(is_finished(self.name_pattern)).select("path")
 
     def read_in_batches(self, files: DataFrame, load: Load) -> Iterator[tuple[DataFrame, Load]]:
-        """The lines of ``new_files`` as in ``stream``, ``max_files`` at a time, each with its load."""
+        """The lines of a micro-batch of ``new_files``, in loads of ``max_files`` files."""
         paths = sorted(re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for (path,) in files.collect())
         for first in range(0, len(paths), self.max_files):
             lines = tag_with_file(self.spark.read.text(paths[first : first + self.max_files]))
@@ -126,7 +126,7 @@ class LandingFolder:
         A file whose name Hadoop cannot hold, or keeps for itself, is left out with a warning.
         """
         staging, draft = self._staging(), uuid.uuid4().hex
-        # Readers take a mark at the very start for the file's encoding, so one that is text needs two.
+        # Readers drop a mark at the very start of a file, so one that is text is written twice.
         opens_with_mark = (F.col("line_no") == 1) & F.col("line").startswith(_BYTE_ORDER_MARK)
         line = F.concat(F.when(opens_with_mark, _BYTE_ORDER_MARK).otherwise(""), "line")
         keyed = file_lines.withColumn("file", F.sha2("file_name", 256))

@@ -165,8 +165,8 @@ class Table:
         """Rewrite just the folders that have ``unwanted`` rows, with the ``rest`` of their rows."""
         folders = self.folders()
         depth = len(self.partition_by) + 1
-        folder_path = f"substring_index(substring_index(file_path, '/', -{depth + 1}), '/', {depth})"
-        found = unwanted(self.read(folders, with_location=True)).selectExpr(folder_path).distinct()
+        home = f"substring_index(substring_index(file_path, '/', -{depth + 1}), '/', {depth})"
+        found = unwanted(self.read(folders, with_location=True)).selectExpr(home).distinct()
         paths = {path for (path,) in found.collect()}
         if affected := [folder for folder in folders if folder.path in paths]:
             self.replace(affected, rest(self.read(affected)))

@@ -31,7 +31,8 @@ class Archive(Table):
 
     def add_lines(self, file_lines: DataFrame, load: Load | None = None) -> None:
         """Archive numbered lines under today's date."""
-        self.append(file_lines.withColumn("archive_date", archive_date(F.current_timestamp())), load)
+        today = archive_date(F.current_timestamp())
+        self.append(file_lines.withColumn("archive_date", today), load)
 
     def add_new_files(self, file_lines: DataFrame, processed_at: str) -> None:
         """Archive the files not yet archived, each under the date of its last ``processed_at``."""

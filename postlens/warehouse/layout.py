@@ -57,7 +57,9 @@ class Warehouse:
     def delete_posts(self, ids: DataFrame) -> None:
         """Remove each post ``id`` for good from facts, documents and index. The archive is kept."""
         run_together(
-            self.spark, lambda: self.fact.delete_posts(ids), lambda: self.documents.delete_posts(ids)
+            self.spark,
+            lambda: self.fact.delete_posts(ids),
+            lambda: self.documents.delete_posts(ids),
         )
         self.sql_fact.refresh()
         self.index.purge(self.documents.deleted)

@@ -31,7 +31,7 @@ _POSTING = {
 
 
 class PostingsIndex:
-    """Positional postings, in a folder per field and files by range of terms, so that searches skip.
+    """Positional postings in a folder per field and in files by range of terms.
 
     Every posting names the load that wrote it, and a second table names the load that holds each
     document's current version. Upserting that one row retires all the document's older postings at

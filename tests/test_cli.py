@@ -94,8 +94,10 @@ def test_both_stored_collections_are_sent_searched_and_cleared_of_deleted_posts(
     sent = f"--search-index {work}/search --sentiment-index {work}/moods"
     run(f"deploy --feed {work}/feed --root {work} {saved} --database {work.name} {sent}")
     assert [len(list(work.glob(f"{name}/*.json"))) for name in ("search", "moods")] == [1, 1]
-    sentiment, warehouse = f"--collection {work}/sentiment/documents", f"--warehouse {work}/warehouse"
-    assert search(f"{sentiment} --query 'msia good' --ranked", "rank_no", "id") == [(1, "1"), (2, "2")]
+    sentiment = f"--collection {work}/sentiment/documents"
+    warehouse = f"--warehouse {work}/warehouse"
+    ranked = search(f"{sentiment} --query 'msia good' --ranked", "rank_no", "id")
+    assert ranked == [(1, "1"), (2, "2")]
     assert search(f"{sentiment} --query msia --range sentiment '' 0", "text") == [("awful msia",)]
     assert search(f"{sentiment} --sort sentiment --top 1", "id") == [("1",)]
     assert search(f"{warehouse} --facets hour_id", "facet_value", "documents") == [("20", 2)]

@@ -81,7 +81,8 @@ def test_files_are_admitted_once_across_runs_by_the_given_pattern(spark, tmp_pat
 def test_stray_files_are_left_alone_and_an_opening_mark_is_kept(spark, tmp_path):
     strays = ["notes 12:30.txt", "_staging", "_spark_metadata", ".FlumeData.1.crc", "é" * 100]
     mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
-    lines = [("FlumeData.1", 1, f"{mark}ab"), ("FlumeData.1", 2, mark), *((s, 1, "") for s in strays)]
+    lines = [("FlumeData.1", 1, f"{mark}ab"), ("FlumeData.1", 2, mark)]
+    lines += [(name, 1, "") for name in strays]
     landing = LandingFolder(spark, str(tmp_path / "in"))
     landing.restore(frame(spark, lines, schemas.FILE_LINE))
     ledger = FileLedger(spark, str(tmp_path))

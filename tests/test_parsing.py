@@ -72,7 +72,7 @@ def test_the_last_repeat_counts_inside_nested_objects_too(spark):
     expected = {
         '{"id":1,"user":{"friends_count":"x","friends_count":2}}': (False, 1, 2, None),
         '{"id":"x","id":1,"user":{"name":"a","name":"b"}}': (False, 1, None, "b"),
-        '{"user":5,"user":{"name":[],"friends_count":1.5,"friends_count":3}}': (False, None, 3, "[]"),
+        '{"user":5,"user":{"name":1,"name":[],"friends_count":3}}': (False, None, 3, "[]"),
         '{"id":1,"user":{"friends_count":2,"friends_count":"2"}}': (True, None, None, None),
     }
     scanned = posts.scan_posts(frame(spark, zip(expected), LINE))

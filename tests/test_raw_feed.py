@@ -20,11 +20,11 @@ def test_every_on_topic_line_is_published(spark, data_dir):
 def test_lines_are_published_whole_and_once_across_runs(spark, tmp_path):
     outline = {"bounding_box": {"coordinates": [[[101.50, 3]]]}}
     runs = [
-        [r'{"text": "msia\nx\u000Dy\\n", "id": "odd", "extra": [9007199254740993, null, "é"]}', "{"],
+        [r'{"text": "msia\nx\u000Dy\\n", "id": "?", "more": [9007199254740993, null, "é"]}', "{"],
         [json.dumps({"place": outline, "user": 5}), '{"text": "msia", "text": "elsewhere"}'] * 2,
     ]
     (tmp_path / "feed").mkdir()
-    options = [f"--{name}={tmp_path}/{name}" for name in ("feed", "topic", "quarantine", "checkpoint")]
+    options = [f"--{o}={tmp_path}/{o}" for o in ("feed", "topic", "quarantine", "checkpoint")]
     for number, lines in enumerate(runs):
         (tmp_path / "feed" / f"{number}.json").write_text("\n".join(lines))
         assert cli.main(["collect-raw", *options]) == 0
@@ -32,7 +32,7 @@ def test_lines_are_published_whole_and_once_across_runs(spark, tmp_path):
     messages = rows_of(FolderTopic(f"{tmp_path}/topic").read(spark), "msg_value")
     assert [json.loads(value) for (value,) in messages] == [
         *[{"place": outline, "user": 5}] * 2,
-        {"text": "msia x y\\n", "id": "odd", "extra": [9007199254740993, None, "é"]},
+        {"text": "msia x y\\n", "id": "?", "more": [9007199254740993, None, "é"]},
     ]
     rejected = Quarantine(spark, tmp_path / "quarantine").read()
     assert rows_of(rejected, "reason", "content") == [("malformed", b"{")]

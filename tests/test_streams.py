@@ -32,6 +32,7 @@ from tests.support import (
     add_file,
     arrow_table,
     assert_matches_sql,
+    frame,
     message,
     minutes,
     post,

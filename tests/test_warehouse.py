@@ -147,7 +147,8 @@ def test_backfilling_twice_inserts_once(spark, warehouse):
 
 
 def test_a_rebuild_keeps_what_was_backfilled_or_loaded_from_staging(spark, warehouse):
-    tricky = post(1, 'a "b"\n雲', tags=["x", None], place={"bounding_box": {"coordinates": "[1.50]"}})
+    outline = {"bounding_box": {"coordinates": "[1.50]"}}
+    tricky = post(1, 'a "b"\n雲', tags=["x", None], place=outline)
     warehouse.load_staged(frame(spark, staged([tricky]), schemas.STAGED_POST), Load("first"))
     topic = frame(spark, [message(post(2), 7)], schemas.MESSAGE)
     maintenance.backfill(warehouse.fact, warehouse.archive, topic)

@@ -44,8 +44,8 @@ def find_overlap(
 
     Each document gives ``doc_id``, ``n_words``, the ``hits`` as ranges of word numbers, ``n_hit``
     words in them, and the sorted ``item_ids`` found. A null or empty text has no words, a repeated
-    document is reported again, and a repeated item counts once. Documents and items without an id
-    are left out. Other columns are ignored.
+    document is reported again, and a repeated item counts once. A document without an id is left
+    out; an item without one hits words but is not listed. Other columns are ignored.
     """
     if not 0 < min_containment <= 1 or min(window, shingle_words) < 1:
         raise ValueError("min_containment must lie in (0, 1], and both lengths be at least 1")
@@ -132,9 +132,9 @@ def _item_windows(items: DataFrame, window: int, shingle_words: int) -> DataFram
                     }
                 )
 
-    named = items.where("item_id IS NOT NULL").select("item_id", readable_text().alias("text"))
-    id_type = named.schema[0].dataType.simpleString()
-    return named.mapInArrow(
+    texts = items.select("item_id", readable_text().alias("text"))
+    id_type = texts.schema[0].dataType.simpleString()
+    return texts.mapInArrow(
         cut, f"item_id {id_type}, phrase STRING, width INT, shingles ARRAY<LONG>"
     )
 

@@ -1,5 +1,4 @@
 import hashlib
-import math
 import re
 
 import pytest
@@ -18,8 +17,8 @@ def words_of(text):
 
 def windows_of(items, size):
     owners = {}
-    for item_id, text in usable(items):
-        words = words_of(text)
+    for item_id, text in items:
+        words = words_of(text or "")
         for start in range(max(len(words) - size + 1, bool(words))):
             owners.setdefault(words[start : start + size], set()).add(item_id)
     return owners
@@ -35,7 +34,7 @@ def brute_force(rows, owners, owners_of=None):
                 if matched := (owners_of or owners.get)(words[start : start + size]):
                     hit.update(range(start, start + size))
                     found |= matched
-        results.append((doc_id, len(words), len(hit), sorted(found)))
+        results.append((doc_id, len(words), len(hit), sorted(found - {None})))
     return sorted(results)
 
 
@@ -70,7 +69,7 @@ def test_the_prefix_filter_loses_no_occurrence(spark, min_containment):
 
     def contains(stretch, window):
         shared = [stretch[at : at + 2] == window[at : at + 2] for at in range(len(window) - 1)]
-        return len(stretch) == len(window) and sum(shared) >= math.ceil(min_containment * len(shared))
+        return len(stretch) == len(window) and sum(shared) >= min_containment * len(shared)
 
     def owners_of(stretch):
         return set().union(*(ids for window, ids in owners.items() if contains(stretch, window)))

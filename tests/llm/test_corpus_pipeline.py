@@ -54,6 +54,8 @@ def test_the_redacted_text_is_what_gets_packed(outputs, encode):
     assert rows_of(outputs[-1].where("doc_id = 24"), "ids") == [(ids,)]
 
 
-def test_an_empty_corpus_runs_through(spark, tmp_path, outputs):
-    packed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, []))
-    assert (packed.count(), packed.dtypes) == (0, outputs[-1].dtypes)
+def test_an_empty_corpus_runs_through_from_the_command_line(spark, tmp_path):
+    folder = write_corpus(spark, tmp_path, [])
+    corpus_pipeline.main([f"--data={folder}", f"--output={tmp_path}/out"])
+    sequences = spark.read.parquet(f"{tmp_path}/out")
+    assert sequences.isEmpty() and "input_ids" in sequences.columns

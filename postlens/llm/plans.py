@@ -103,8 +103,9 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words lie in ten-word runs of the benchmark, and of which items."""
-    docs, items = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")
+    """How many of each document's words lie in ten-word runs of benchmark items, and of which."""
+    docs = read_corpus_table(spark, data_dir)
+    items = read_corpus_table(spark, data_dir, "benchmark")
     sorted_as_text = "sort_array(CAST(item_ids AS ARRAY<STRING>))"
     return decontamination.find_overlap(docs, items).selectExpr(
         "doc_id",

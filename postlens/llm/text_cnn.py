@@ -20,7 +20,7 @@ from postlens.llm.words import NON_ALPHANUMERIC, Words, offsets_of, ranges
 # inflections and compounds of a known stem are understood too.
 STEM_LENGTHS = (3, 4, 5, 7)
 # Punctuation beyond ASCII that may cling to a word.
-CLINGING_MARKS = "«»‹›“”„‘’‚…–—¡¿ "
+CLINGING_MARKS = "«»‹›“”„‘’‚…–—¡¿\u00a0"
 
 
 @dataclass(frozen=True)
@@ -100,7 +100,7 @@ class TextCNN:
         return sum(self.embeddings.take(column, axis=0) for column in rows.T)
 
     def pad(self, words: np.ndarray, offsets: np.ndarray, blank: int) -> tuple[np.ndarray, ...]:
-        """Words with enough blanks between texts that no filter spans two, and the texts' starts."""
+        """Words with blanks between texts, so that no filter spans two, and the texts' starts."""
         gap = len(self.kernels)
         padded = np.insert(words, np.repeat(offsets, gap), blank, axis=0)
         return padded, offsets[:-1] + gap * np.arange(len(offsets) - 1)
@@ -194,7 +194,10 @@ class _Adam:
 
 
 def _initial_network(
-    parts: Sequence[HashedTexts], labels: np.ndarray, training: Training, random: np.random.Generator
+    parts: Sequence[HashedTexts],
+    labels: np.ndarray,
+    training: Training,
+    random: np.random.Generator,
 ) -> TextCNN:
     """Small random weights, except that every filter starts out looking for telling words.
 

@@ -104,9 +104,9 @@ def _join_common(texts: DataFrame, common: pa.Table, open_tokenizer: _Opener) ->
     shared = texts.sparkSession.sparkContext.broadcast(common.combine_chunks())
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value["pre_token"].cast(pa.large_binary())
+        known, tokenizer = shared.value["pre_token"].cast(pa.large_binary()), open_tokenizer()
         for batch in text_batches(batches):
-            vocabulary, text_no, pre_token, frequency = _frequencies(batch["text"], open_tokenizer())
+            vocabulary, text_no, pre_token, frequency = _frequencies(batch["text"], tokenizer)
             pieces = shared.value["pieces"].take(pc.index_in(vocabulary, known))
             pieces = pieces.fill_null(0).to_numpy()[pre_token]
             bounds = np.searchsorted(text_no, np.arange(batch.num_rows + 1))

@@ -80,7 +80,7 @@ class BatchTokenizer:
         self._library = Tokenizer.from_str(definition)
         self._library.no_truncation()
         self._library.no_padding()
-        added = {at: token.content for at, token in self._library.get_added_tokens_decoder().items()}
+        added = {at: str(token) for at, token in self._library.get_added_tokens_decoder().items()}
         longest_first = map(re.escape, sorted(added.values(), key=len, reverse=True))
         self._added_token = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
 

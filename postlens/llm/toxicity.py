@@ -56,7 +56,7 @@ class ToxicityModel:
         return cls((trained or next(train(iter([]))))["weights"][0].as_py())
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``lang`` and a ``score`` from 0 to 1. Without a ``lang`` column it is null."""
+        """``doc_id``, a ``score`` from 0 to 1, and ``lang``, null if the documents have none."""
         shared = docs.sparkSession.sparkContext.broadcast(self.weights)
 
         def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +93,7 @@ def training_examples(
 def calibrate_thresholds(
     scores: DataFrame, labels: DataFrame, min_examples: int = MIN_CALIBRATION_EXAMPLES
 ) -> DataFrame:
-    """For each ``lang``, the ``threshold`` in hundredths that gives its labelled scores the best F1.
+    """For each ``lang``, the ``threshold`` in hundredths with the best F1 on its labelled scores.
 
     Of equally good ones, the nearest to ``DEFAULT_THRESHOLD`` wins. A language needs
     ``min_examples`` of each class.

@@ -20,7 +20,7 @@ def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
     choose = random.Random(seed)
     syllables = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeiou"]
     numbers = (choose.randrange(vocabulary) for _ in range(words))
-    return " ".join(syllables[n % 70] + syllables[n // 70 % 70] + "n" * (n // 4900) for n in numbers)
+    return " ".join(syllables[n % 70] + syllables[n // 70 % 70] for n in numbers)
 
 
 ODD_ROWS: list[Row] = [
@@ -31,7 +31,7 @@ ODD_ROWS: list[Row] = [
     (5, prose(1, 60)),
     (5, prose(1, 60)),
     (6, prose(1, 60)),
-    (-7, "Ünïcödé  ΣΊΣΥΦΟΣ   x　   漢字 🙂🙂, it's <|endoftext|>. \x00\x01 end \n"),
+    (-7, "Ünïcödé\xa0 ΣΊΣΥΦΟΣ \u2003 x\u3000  漢字 🙂🙂, it's <|endoftext|>. \x00\x01 end \n"),
     (8, prose(2, 40_000)),
     (9, "ha " * 3_000),
     (10, "x" * 30_000),

@@ -18,6 +18,7 @@ def test_form_does_not_matter_but_every_word_does(spark):
         "Copyright 2001 Ana\nAll rights reserved.\n" + re.sub(r"\d\.", "*", bsd): "BSD-3-Clause",
         bsd.replace("copyright holder", "copyright\nowner"): "BSD-3-Clause",
         known_licenses.TEXTS["Apache-2.0"].replace("http:", "https:"): "Apache-2.0",
+        "Licensed under a GPL-3.0 licence": "GPL-3.0",
         mit.replace("free of charge", "for a charge"): None,
         mit + "The Software shall be used for good.": None,
     }
@@ -35,10 +36,9 @@ def test_a_catalog_may_have_nulls_blanks_and_ties(spark):
     rows = [("b", "Share alike!"), ("a", "share-alike"), (None, "one"), ("c", None), ("d", "...")]
     catalog = spark.createDataFrame(rows, "license STRING, text STRING")
     docs = documents(spark, [*ODD_ROWS, (20, "SHARE ALIKE"), (21, "Hello.\nShare alike.\nBye.")])
-    assert rows_of(scan_licenses(docs, catalog), "doc_id", "text_license", "licenses") == sorted(
-        [(20, "a", ["a"]), (21, None, ["a"]), *((doc_id, None, []) for doc_id, _ in usable(ODD_ROWS))],
-        key=lambda row: row[0],
-    )
+    expected = [(20, "a", ["a"]), (21, None, ["a"]), *((n, None, []) for n, _ in usable(ODD_ROWS))]
+    found = rows_of(scan_licenses(docs, catalog), "doc_id", "text_license", "licenses")
+    assert found == sorted(expected, key=lambda row: row[0])
 
 
 def test_the_notices_of_the_sample_are_found_without_python(spark, sample_dir, sample_rows):
@@ -50,9 +50,12 @@ def test_the_notices_of_the_sample_are_found_without_python(spark, sample_dir, s
         "Released under the MIT License.": "MIT",
     }
 
+    def bare(line):
+        return re.sub(r"\W", "", line.lower())
+
     def named_in(text):
-        lines = {re.sub(r"\W", "", line.lower()) for line in text.split("\n")}
-        return ",".join(name for n, name in notices.items() if re.sub(r"\W", "", n.lower()) in lines)
+        lines = set(map(bare, text.split("\n")))
+        return ",".join(name for notice, name in notices.items() if bare(notice) in lines)
 
     report = plans.scan_licenses(spark, sample_dir)
     assert not re.search("Python|Arrow", plan_of(report))

@@ -36,12 +36,12 @@ def plain_spans(text):
 
 
 def spans_by_id(found):
-    return sorted((n, [(s["kind"], s["start"], s["end"]) for s in spans]) for n, spans in rows_of(found))
+    return [(n, [(s["kind"], s["start"], s["end"]) for s in spans]) for n, spans in rows_of(found)]
 
 
 def test_core_kinds_equal_the_plain_patterns_on_hostile_text(spark):
     choose = random.Random(0)
-    fragments = [*"@@..+-- ()a_🙂\x01\n", "1", "0", "25", "256", "4111", "1111 ", "a@b.c", "1.2.3.4"]
+    fragments = [*"@@..+-- ()a_🙂\x01\n10", "25", "256", "4111", "1111 ", "a@b.c", "1.2.3.4"]
     rows = [(n, "".join(choose.choices(fragments, k=40))) for n in range(1_500)]
     rows += [(-n, f"+{n} 4111 1111 1111 111{n} 00000000001.2.3.0{n}") for n in range(1, 10)]
     found = find_personal_data(documents(spark, rows), CORE_RECOGNIZERS)
@@ -69,7 +69,8 @@ def test_checksums_confirm_and_context_decides(spark):
         "call +1 (202) 555-0143": [("phone", 1.0)],
     }
     found = rows_of(find_personal_data(documents(spark, enumerate(cases))))
-    assert dict(zip(cases, ([(s["kind"], s["score"]) for s in spans] for _, spans in found))) == cases
+    scores = [[(span["kind"], span["score"]) for span in spans] for _, spans in found]
+    assert dict(zip(cases, scores)) == cases
 
 
 def test_odd_documents_long_runs_and_very_many_spans(spark):
@@ -82,11 +83,11 @@ def test_odd_documents_long_runs_and_very_many_spans(spark):
 
 
 def test_redaction_merges_overlapping_spans_and_keeps_the_rest(spark):
-    rows = [(1, "🙂 me@10.2.3.4﻿and a@b.cd"), (2, None), (3, "clean"), (None, "a@b.cd")]
+    rows = [(1, "🙂 me@10.2.3.4\ufeffand a@b.cd"), (2, None), (3, "clean"), (None, "a@b.cd")]
     docs = documents(spark, rows)
     redacted = redact_personal_data(docs, "_", CORE_RECOGNIZERS)
     assert redacted.columns == docs.columns
-    assert rows_of(redacted, "doc_id", "text") == [(1, "🙂 _﻿and _"), (2, None), (3, "clean")]
+    assert rows_of(redacted, "doc_id", "text") == [(1, "🙂 _\ufeffand _"), (2, None), (3, "clean")]
 
 
 def test_the_sample_is_scanned_without_python_or_a_shuffle(spark, sample_dir, sample_rows):

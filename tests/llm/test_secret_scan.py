@@ -17,7 +17,11 @@ from tests.llm.corpora import ODD_ROWS, documents, usable
 from tests.support import plan_of, rows_of
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN_RULES = {"assign": (ASSIGN, 2, 8), "access": ("AKIA[A-Z0-9]+", 0, 16), "hex": ("[0-9a-f]+", 0, 32)}
+PLAIN_RULES = {
+    "assign": (ASSIGN, 2, 8),
+    "access": ("AKIA[A-Z0-9]+", 0, 16),
+    "hex": ("[0-9a-f]+", 0, 32),
+}
 
 
 def plain_spans(text):
@@ -42,7 +46,8 @@ def spans_of(docs, model):
 
 def test_known_shapes_equal_the_plain_patterns_on_hostile_text(spark, randomness):
     choose = random.Random(0)
-    fragments = [*"==:  \"'🙂\x01x", "Token", "API_KEY", "passwd", "ſecret", "AKIA", "QZ345678", "0a1b" * 4]
+    fragments = [*"==:  \"'🙂\x01x", "Token", "API_KEY", "passwd", "ſecret"]
+    fragments += ["AKIA", "QZ345678", "0a1b" * 4]
     rows = [(n, "".join(choose.choices(fragments, k=30))) for n in range(1_500)]
     found = spans_of(documents(spark, rows), randomness)
     known = [(n, [span for span in spans if span[0] != "random"]) for n, spans in found]
@@ -52,7 +57,8 @@ def test_known_shapes_equal_the_plain_patterns_on_hostile_text(spark, randomness
 def test_unseen_keys_are_told_from_unseen_identifiers(spark, randomness):
     choose = random.Random(1)
     keys = [base64.b64encode(choose.randbytes(24)).decode() for _ in range(200)]
-    keys += ["".join(choose.choices(string.ascii_lowercase + string.digits, k=32)) for _ in range(200)]
+    base_36 = string.ascii_lowercase + string.digits
+    keys += ["".join(choose.choices(base_36, k=32)) for _ in range(200)]
     owners = (F, pyspark.sql.DataFrame, pyspark.RDD, pyspark.SparkContext, pyspark.errors, pytest)
     names = sorted({name for owner in owners for name in dir(owner) if len(name) >= 20})
     flagged = [bool(s) for _, s in spans_of(documents(spark, enumerate(keys + names)), randomness)]

@@ -13,7 +13,7 @@ from tests.llm.corpora import ODD_ROWS, documents, usable
 from tests.support import rows_of
 
 FRAGMENTS = [
-    *" \t\n\r\v\f\x1c\x85\xa0    　﻿",
+    *" \t\n\r\v\f\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000\ufeff",
     *"aZs9.,;!?'<|>é©漢あ🙂\x00",
     *["  ", " the", "'ll", "'s", "<|endoftext|>", "12", "..."],
 ]
@@ -48,7 +48,7 @@ def test_the_sample_counts_as_the_library_does(spark, sample_dir, sample_rows, e
 def test_bytes_that_are_not_text_count_as_replacement_characters(spark, encode):
     # The text is corrupted on purpose.
     docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
-    assert rows_of(count_tokens(docs)) == [(1, 5, len(encode("a�b")))]
+    assert rows_of(count_tokens(docs)) == [(1, 5, len(encode("a\ufffdb")))]
 
 
 def test_no_documents_give_no_counts(no_docs):

@@ -37,7 +37,8 @@ def test_wide_filters_learn_what_no_single_word_tells():
 def test_gradients_equal_finite_differences():
     texts, labels = hashed([prose(n, 9, 20) for n in range(6)]), np.arange(6) % 2 == 1
     network = text_cnn.fit([texts], labels, Training(steps=3))
-    for name in ("embeddings", "kernels", "kernel_bias", "weights", "bias"):
+    names = ("kernels", "kernel_bias", "weights", "bias", "embeddings")
+    for name in names:
         setattr(network, name, getattr(network, name).astype(np.float64))
     rows = network.rows_of(texts.buckets)[texts.words]
     slopes, touched, row_slopes = text_cnn.gradients(network, rows, texts.offsets, labels)
@@ -47,8 +48,7 @@ def test_gradients_equal_finite_differences():
     def loss():
         return -np.log(np.abs(network.predict(texts) - ~labels)).mean()
 
-    arrays = [network.kernels, network.kernel_bias, network.weights, network.bias, network.embeddings]
-    for array, slope in zip(arrays, slopes):
+    for array, slope in zip((getattr(network, name) for name in names), slopes):
         # Weights beyond a filter's width are fixed at zero, and are not moved here either.
         direction = 1e-7 * np.random.default_rng(0).normal(size=array.shape) * (array != 0)
         before = loss()
@@ -58,7 +58,8 @@ def test_gradients_equal_finite_differences():
 
 def test_whole_texts_are_scored_whatever_else_a_row_holds(spark):
     rows = [(n, with_phrase(n, "nitwit" if n % 4 == 0 else "friend")) for n in range(100, 300)]
-    labels = [(n, int(n % 4 == 0)) for n in range(100, 300)] + [(100, 0), (101, 7), (102, None), (None, 1)]
+    labels = [(n, int(n % 4 == 0)) for n in range(100, 300)]
+    labels += [(100, 0), (101, 7), (102, None), (None, 1)]
     docs = documents(spark, [*ODD_ROWS, *rows, (50, prose(5, 50_000) + " «NITWIT»")])
     kept = toxicity.drop_toxic(docs, frame(spark, labels, LABEL))
     assert kept.dtypes == docs.dtypes

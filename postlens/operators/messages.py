@@ -13,10 +13,15 @@ _SCORING_FIELDS = {"id": "BIGINT", "created_at": "STRING", "text": "STRING"}
 
 
 def encode_posts(staged: DataFrame) -> DataFrame:
-    """Serialise each post as one line of JSON in ``msg_value``, beside its ``arrival_no``."""
+    """Serialise each post as one line of JSON in ``msg_value``, beside its ``arrival_no``.
+
+    All deliveries of a post have one ``partition_key``, as a topic keeps order only per partition.
+    """
     json = F.to_json(F.struct(*schemas.POST), {"ignoreNullFields": "false"})
     return staged.select(
-        "arrival_no", json_text.scrub_line_breaks(json).cast("binary").alias("msg_value")
+        "arrival_no",
+        F.coalesce("id", "arrival_no").alias("partition_key"),
+        json_text.scrub_line_breaks(json).cast("binary").alias("msg_value"),
     )
 
 

@@ -28,12 +28,11 @@ class Topic(Protocol):
         """The messages that are retained now, as a batch."""
 
     def writer(self, encoded_posts: DataFrame) -> DataStreamWriter:
-        """A writer that publishes a stream of ``arrival_no`` and ``msg_value``."""
+        """A writer for a stream of ``arrival_no``, ``partition_key`` and ``msg_value``."""
 
 
 def _partition_of(partitions: int) -> str:
-    # Feed positions spread evenly whoever writes the posts, and alike when a batch is retried.
-    return f"pmod(xxhash64(arrival_no), {partitions:d})"
+    return f"pmod(xxhash64(partition_key), {partitions:d})"
 
 
 @dataclass(frozen=True)

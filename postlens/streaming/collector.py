@@ -49,7 +49,8 @@ def start_raw_collector(
     lines = feed.select("line", F.shiftrightunsigned(F.xxhash64("*"), 1).alias("arrival_no"))
     on_topic = filter_raw_posts(lines.where(json_text.is_one_object(F.col("line"))), keywords, area)
     message = json_text.scrub_line_breaks(F.col("line"), numeric_escapes=True).cast("binary")
-    writer = topic.writer(on_topic.withColumn("msg_value", message))
+    encoded = on_topic.withColumns({"partition_key": F.col("arrival_no"), "msg_value": message})
+    writer = topic.writer(encoded)
     return [
         start_writer(writer, f"{checkpoint}/publish", StreamJob.interval if live else None),
         _UnreadableLines(quarantine, f"{checkpoint}/quarantine").start(lines, live),

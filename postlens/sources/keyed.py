@@ -72,18 +72,15 @@ class _CombiningTable(ABC):
         """Merge all writes into one, after which reading needs no shuffle."""
         folders = self.log.folders()
         if len(folders) > 1:
-            self.log.replace(folders, self._merge(self.log.read(folders)))
+            self.log.replace(folders, self.as_one_write(self.log.read(folders)))
 
-    def in_key_order(self, rows: DataFrame) -> DataFrame:
-        """Lay rows out so that each file, and each page in it, has a narrow range of keys."""
-        return rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        return self.in_key_order(self._combine(rows))
+    def as_one_write(self, rows: DataFrame) -> DataFrame:
+        """Combine the rows of several writes, and give each file and page a narrow key range."""
+        return self._combine(rows).repartitionByRange(*self.key).sortWithinPartitions(*self.key)
 
     def _update(self, rows: DataFrame, load: Load | None) -> None:
         if self.log.append(self._combine(rows).sortWithinPartitions(*self.key), load):
-            self.log.merge_similar_writes(self._merge)
+            self.log.merge_similar_writes(self.as_one_write)
 
 
 class KeyedTable(_CombiningTable):

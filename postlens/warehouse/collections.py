@@ -45,7 +45,7 @@ class Collection(KeyedTable):
     def delete_posts(self, ids: DataFrame) -> None:
         """Remove every version of the documents of each post ``id``, and refuse later ones."""
         self.deleted.add(ids)
-        self.deleted.purge(self.log, self.in_key_order)
+        self.deleted.purge(self.log, self.as_one_write)
 
 
 class SearchCollection(Collection):

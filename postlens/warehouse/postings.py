@@ -67,7 +67,7 @@ class PostingsIndex:
 
     def purge(self, deleted: DeletedPosts) -> None:
         """Remove every trace of the documents of deleted posts."""
-        deleted.purge(self.current.log, self.current.in_key_order)
+        deleted.purge(self.current.log, self.current.as_one_write)
         deleted.purge(self.postings, _in_term_order)
 
     def read(self) -> DataFrame:

@@ -191,6 +191,14 @@ def test_a_deleted_post_leaves_every_table_and_never_returns(spark, warehouse, t
         assert set(rows_of(stored.read(), "id")) == {("2-20160301",), ("3-20160308",)}
 
 
+def test_deleting_from_several_writes_revives_no_older_version(spark, warehouse):
+    for first, text in [(0, "old"), (2, "new")]:
+        docs = search_docs(deliveries(spark, [post(1), post(2, text)], first))
+        warehouse.documents.upsert(docs)
+    warehouse.documents.delete_posts(frame(spark, [(1,)], {"id": "BIGINT"}))
+    assert rows_of(warehouse.documents.read(), "text") == [("new",)]
+
+
 def test_archiving_and_rebuilding_twice_is_the_same_as_once(spark, warehouse):
     lines = frame(spark, [("late", 1, json.dumps(post(1)), minutes(90_000))], schemas.LANDING_LINE)
     warehouse.fact.load(fact_rows(file_deliveries(lines.union(lines))))

@@ -20,6 +20,7 @@ from postlens.runtime import local_frame, materialize
 TABLES = 4
 TARGET_RECALL = 0.98
 TRIAL_QUERIES = 200
+MAX_PROBES = 1024
 ROWS_PER_CELL = 256
 ROWS_PER_BLOCK = 1024
 
@@ -36,6 +37,7 @@ def nearest_neighbours(
     tables: int = TABLES,
     target_recall: float = TARGET_RECALL,
     trial_queries: int = TRIAL_QUERIES,
+    max_probes: int = MAX_PROBES,
     rows_per_block: int = ROWS_PER_BLOCK,
     seed: int = 0,
 ) -> DataFrame:
@@ -44,15 +46,16 @@ def nearest_neighbours(
     Both inputs have ``vec_id`` and ``embedding``. A query is never matched with its own id. The
     distance is Euclidean, in double precision, and ties go to the smaller id. A query whose cells
     hold fewer than ``k`` vectors is compared with all of them. The centre and the number of probes
-    are fitted on at most ``trial_queries`` vectors.
+    are fitted on at most ``trial_queries`` vectors. If those need over ``max_probes`` probes of a
+    table to reach ``target_recall``, the cells are made larger until they do not.
 
     Rows without an id take no part, nor do vectors that are null, zero, hold a null or non-finite
     number, or are not of the commonest length. A repeated row counts once, and an id with several
     vectors counts at its least distance. Other columns are ignored, and an empty input gives an
     empty result.
     """
-    if k < 1:
-        raise ValueError(f"k must be at least 1, not {k}")
+    if k < 1 or max_probes < 2:
+        raise ValueError("k must be at least 1, and max_probes at least 2")
     dimension, count = _commonest_length(vectors)
     if not count:
         return local_frame(vectors.sparkSession, [], _RESULT)
@@ -60,9 +63,12 @@ def nearest_neighbours(
     queries = _usable(queries, dimension)
 
     trials = bounded_sample(vectors, "vec_id", trial_queries, seed).toArrow()
-    cells = max(count // ROWS_PER_CELL, _MIN_CELLS)
-    hashing = CrossPolytopeHash.draw(_matrix(trials).mean(axis=0), tables, cells, seed)
-    probes = _probes_needed(hashing, vectors, trials, k, target_recall)
+    truth = _true_neighbours(vectors, trials, k)
+    cells, probes = max(count // ROWS_PER_CELL, _MIN_CELLS), None
+    while probes is None:
+        hashing = CrossPolytopeHash.draw(_matrix(trials).mean(axis=0), tables, cells, seed)
+        probes = _probes_needed(hashing, trials, truth, target_recall, max_probes)
+        cells //= 4
 
     stored = materialize(_with_cells(vectors, hashing, 1), "hashed_vectors")
     asking = materialize(_with_cells(queries, hashing, probes), "probes")
@@ -113,25 +119,28 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return numbers.astype(np.float64).reshape(rows.num_rows, -1)
 
 
+def _true_neighbours(vectors: DataFrame, trials: pa.Table, k: int) -> pa.Table:
+    pairs = _best(_scan(vectors, trials, k), k)
+    return vectors.join(F.broadcast(pairs), "vec_id").limit(k * trials.num_rows).toArrow()
+
+
 def _probes_needed(
-    hashing: CrossPolytopeHash, vectors: DataFrame, trials: pa.Table, k: int, target: float
-) -> int:
+    hashing: CrossPolytopeHash, trials: pa.Table, truth: pa.Table, target: float, limit: int
+) -> int | None:
     """The fewest probes per table, to within an eighth, at which the trials reach the recall."""
-    pairs = _best(_scan(vectors, trials, k), k)
-    truth = vectors.join(F.broadcast(pairs), "vec_id").limit(k * trials.num_rows).toArrow()
     if not truth.num_rows:
         return 1
     trial_no = {vec_id: at for at, vec_id in enumerate(trials["vec_id"].to_pylist())}
     asked_by = np.array([trial_no[vec_id] for vec_id in truth["query_id"].to_pylist()])
     wanted = hashing.cells(_matrix(truth)) * trials.num_rows + asked_by[:, None]
     probes = 1
-    while probes < hashing.cells_per_table:
+    while probes <= limit:
         probed = hashing.cells(_matrix(trials), probes) * trials.num_rows
         probed += np.arange(trials.num_rows)[:, None]
-        if np.isin(wanted, probed).any(axis=1).mean() >= target:
-            break
+        if np.isin(wanted, probed).any(axis=1).mean() >= min(target, 1):
+            return probes
         probes += 1 + probes // 8
-    return probes
+    return None
 
 
 def _with_cells(rows: DataFrame, hashing: CrossPolytopeHash, probes: int) -> DataFrame:

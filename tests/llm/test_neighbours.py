@@ -60,7 +60,7 @@ def test_recall_with_uneven_lengths_many_copies_and_crowded_cells(spark):
     rows = list(enumerate(matrix.tolist()))
     vectors = frame(spark, rows, VECTOR)
     queries = vectors.where("vec_id % 25 = 0")
-    found = nearest_neighbours(vectors, queries, rows_per_block=16)
+    found = nearest_neighbours(vectors, queries, max_probes=2, rows_per_block=32)
     exact = exact_neighbours(vectors, queries)
     assert_recalls(found, brute_force(rows, 25))
     assert set(rows_of(exact, "query_id", "vec_id")) == set(brute_force(rows, 25))

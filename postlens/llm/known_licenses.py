@@ -3,8 +3,10 @@
 Case, punctuation, line breaks and copyright lines do not matter here: they are normalised away.
 """
 
-from collections.abc import Iterator
-from itertools import product
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postlens.functions.constants import constant_array
 
 _BSD_CONDITIONS = """
     Redistribution and use in source and binary forms, with or without modification, are permitted
@@ -146,18 +148,38 @@ ALL_RIGHTS_RESERVED = "All rights reserved."
 # The parts of a one-line notice, such as "This work is licensed under the MIT License."
 _SUBJECTS = ["", "This work is", "This project is", "This software is", "This file is"]
 _VERBS = ["licensed", "released", "distributed", "available"]
-_ARTICLES = ["", "the"]
 
 
-def known_texts() -> Iterator[tuple[str, str]]:
-    """Each identifier with every wording of it: its text under any title, and one-line notices."""
-    yield "LicenseRef-All-Rights-Reserved", ALL_RIGHTS_RESERVED
-    for identifier, names in NAMES.items():
-        titles = [f"{name} {end}" for name in [identifier, *names] for end in ("", "License")]
-        yield identifier, f"SPDX-License-Identifier: {identifier}"
-        for subject, verb, article, title in product(_SUBJECTS, _VERBS, _ARTICLES, titles):
-            yield identifier, f"{subject} {verb} under {article} {title}"
-        if identifier in TEXTS:
-            headings = ["", *titles, *(f"The {title}" for title in titles)]
-            for heading, reservation in product(headings, ["", ALL_RIGHTS_RESERVED]):
-                yield identifier, f"{heading}\n{reservation}\n{TEXTS[identifier]}"
+def default_catalog(spark: SparkSession) -> DataFrame:
+    """Each ``license`` with every wording as ``text``: in full under any title, and as a notice."""
+
+    def each_of(values: list[str]) -> Column:
+        return F.explode(constant_array(values, "STRING"))
+
+    entries = [
+        {"license": identifier, "names": [identifier, *names], "body": TEXTS.get(identifier)}
+        for identifier, names in NAMES.items()
+    ]
+    entry_type = "STRUCT<license: STRING, names: ARRAY<STRING>, body: STRING>"
+    one_row = spark.range(1, numPartitions=1)
+    licenses = one_row.select(F.inline(constant_array(entries, entry_type)))
+    titled = (
+        licenses.withColumn("name", F.explode("names"))
+        .withColumn("article", each_of(["", "the"]))
+        .withColumn("ending", each_of(["", "License"]))
+        .withColumn("title", F.concat_ws(" ", "article", "name", "ending"))
+    )
+    notices = (
+        titled.withColumn("subject", each_of(_SUBJECTS))
+        .withColumn("verb", each_of(_VERBS))
+        .selectExpr("license", "concat_ws(' ', subject, verb, 'under', title) AS text")
+    )
+    in_full = (
+        titled.where("body IS NOT NULL")
+        .withColumn("heading", F.expr("explode(array('', title))"))
+        .withColumn("reservation", each_of(["", ALL_RIGHTS_RESERVED]))
+        .select("license", F.concat_ws("\n", "heading", "reservation", "body"))
+    )
+    tags = licenses.selectExpr("license", "concat('SPDX-License-Identifier: ', license)")
+    reserved = one_row.select(F.lit("LicenseRef-All-Rights-Reserved"), F.lit(ALL_RIGHTS_RESERVED))
+    return notices.union(in_full).union(tags).union(reserved)

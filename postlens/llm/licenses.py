@@ -4,13 +4,13 @@ The canonical form drops what does not change a licence's meaning: case, copyrig
 numbers, spacing, punctuation and variant spellings.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.corpus import DOCUMENT_KEY, keyed_texts_of, readable_text
-from postlens.llm.known_licenses import known_texts
-from postlens.operators.relational import broadcast_if_few, evaluate_once
-from postlens.runtime import local_frame
+from postlens.llm.known_licenses import default_catalog
+from postlens.operators.relational import MAX_BROADCAST_ROWS, evaluate_once
+from postlens.runtime import materialize
 
 # Equivalents that need their spaces or punctuation: "under a GPL" must not become "under AGPL".
 EQUIVALENT_PHRASES = {"&": "and", "under a ": "under the "}
@@ -37,11 +37,6 @@ _IGNORED_OPENING = rf"(?m)^[^\p{{L}}\p{{N}}(©\r\n]*+(?:{_COPYRIGHT_LINE}|\(?{_L
 _PUNCTUATION = r"[^\p{L}\p{N}\r\n]++"
 
 
-def default_catalog(spark: SparkSession) -> DataFrame:
-    """The built-in wordings as rows of ``license`` and ``text``."""
-    return local_frame(spark, known_texts(), {"license": "STRING", "text": "STRING"})
-
-
 def license_digests(catalog: DataFrame) -> DataFrame:
     """One ``license`` for each ``digest`` of a catalog: the least name, if wordings coincide."""
     canonical = F.array_join(_canonical_lines(readable_text()), "")
@@ -63,13 +58,17 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     A null or empty text has no licence, a repeated row is reported again, and a row without an id
     is left out. Other columns are ignored, as are catalog rows with a null or without letters.
     """
-    known = license_digests(default_catalog(docs.sparkSession) if catalog is None else catalog)
+    if catalog is None:
+        catalog = default_catalog(docs.sparkSession)
+    known = materialize(license_digests(catalog), "license_digests")
+    if known.count() <= MAX_BROADCAST_ROWS:
+        known = F.broadcast(known)
     units = evaluate_once(keyed_texts_of(docs), lines=_canonical_lines(F.col("text"))).selectExpr(
         *DOCUMENT_KEY, "posexplode(array_prepend(lines, array_join(lines, ''))) AS (line_no, unit)"
     )
     return (
         evaluate_once(units, digest=_digest(F.col("unit")))
-        .join(broadcast_if_few(known), "digest", "left")
+        .join(known, "digest", "left")
         .where("line_no = 0 OR license IS NOT NULL")
         .groupBy(*DOCUMENT_KEY)
         .agg(

@@ -27,7 +27,7 @@ def test_form_does_not_matter_but_every_word_does(spark):
 
 
 def test_every_built_in_wording_is_recognised_as_itself(spark):
-    names, texts = zip(*known_licenses.known_texts())
+    names, texts = zip(*rows_of(known_licenses.default_catalog(spark)))
     found = rows_of(scan_licenses(documents(spark, enumerate(texts))), "doc_id", "text_license")
     assert found == list(enumerate(names))
 

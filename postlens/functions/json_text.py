@@ -124,11 +124,9 @@ def as_integer(value: str, kind: str = "BIGINT") -> str:
 
 def as_text(value: str) -> str:
     """SQL for a tagged string's content, or for the compact JSON text of any other value."""
-    inner = f"""r'"([-0-9][^":]*+):"|("):({_STRING_BODY}")'"""
-    return f"""transform(array({value}), raw -> CASE
-        WHEN startswith(raw, ':') THEN substr(raw, 2)
-        WHEN endswith(raw, ':') THEN substring_index(raw, ':', 1)
-        ELSE regexp_replace(raw, {inner}, '$1$2$3') END)[0]"""
+    scalar = r"(?s)^:(.*)|^([-0-9].*):"
+    nested_scalar = f'"([-0-9][^":]*+):"|("):({_STRING_BODY}")'
+    return f"regexp_replace({value}, r'{scalar}|{nested_scalar}', '$1$2$3$4$5')"
 
 
 def _members(tagged_object: str, *keys: str) -> str:

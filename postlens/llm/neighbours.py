@@ -3,12 +3,19 @@
 Every vector goes to one cell of each hash table, and every query probes its likeliest cells. How
 many it must probe depends on the data, so that is measured: a bounded sample of rows is searched by
 brute force, and the probes are raised until they reach enough of the true neighbours.
+
+The trials also show how far away neighbours lie. Cells report only candidates within that radius,
+so few rows are shuffled however many cells are probed. A query that is left short is searched again
+without the radius, which therefore changes no result.
 """
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +70,8 @@ def nearest_neighbours(
     queries = _usable(queries, dimension)
 
     trials = bounded_sample(vectors, "vec_id", trial_queries, seed).toArrow()
-    truth = _true_neighbours(vectors, trials, k)
+    nearby = _true_neighbours(vectors, trials, 2 * k)
+    truth, radius = nearby.filter(pc.field("rank") <= k), pc.max(nearby["distance"]).as_py()
     cells, probes = max(count // ROWS_PER_CELL, _MIN_CELLS), None
     while probes is None:
         hashing = CrossPolytopeHash.draw(_matrix(trials).mean(axis=0), tables, cells, seed)
@@ -71,14 +79,17 @@ def nearest_neighbours(
         cells //= 4
 
     stored = materialize(_with_cells(vectors, hashing, 1), "hashed_vectors")
-    asking = materialize(_with_cells(queries, hashing, probes), "probes")
-    found = materialize(_best(_compare_in_cells(stored, asking, k, rows_per_block), k), "found")
-
-    served = found.where(f"rank = {k:d}").selectExpr("query_id AS vec_id")
-    starved = materialize(queries.join(served, "vec_id", "left_anti"), "starved_queries")
-    if starved.isEmpty():
-        return found
-    return _best(found.drop("rank").union(_compare_all(vectors, starved, k)), k)
+    waiting = materialize(_with_cells(queries, hashing, probes), "queries")
+    in_cells = partial(_compare_in_cells, rows_per_block=rows_per_block)
+    answered = local_frame(vectors.sparkSession, [], _RESULT)
+    for compare in (partial(in_cells, radius=radius or 0), in_cells):
+        found = materialize(_best(compare(stored, waiting, k), k), "neighbours")
+        served = found.where(f"rank = {k:d}").select("query_id")
+        answered = answered.union(found.join(served, "query_id", "left_semi"))
+        waiting = materialize(waiting.join(served.toDF("vec_id"), "vec_id", "left_anti"), "queries")
+        if waiting.isEmpty():
+            return answered
+    return answered.union(_best(_compare_all(stored, waiting, k), k))
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -158,7 +169,11 @@ def _with_cells(rows: DataFrame, hashing: CrossPolytopeHash, probes: int) -> Dat
 
 
 def _compare_in_cells(
-    vectors: DataFrame, queries: DataFrame, k: int, rows_per_block: int = ROWS_PER_BLOCK
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int,
+    rows_per_block: int = ROWS_PER_BLOCK,
+    radius: float = math.inf,
 ) -> DataFrame:
     """The nearest pairs among queries and vectors that have one of their ``cells`` in common.
 
@@ -183,7 +198,8 @@ def _compare_in_cells(
 
     def compare(block: pa.Table) -> pa.Table:
         asks = block["asks"].to_numpy()
-        return _nearest_in_block(block.filter(asks), block.filter(~asks), k)
+        nearest = _nearest_in_block(block.filter(asks), block.filter(~asks), k)
+        return nearest.filter(pc.less_equal(nearest["distance"], radius))
 
     return (
         members.join(materialize(grids, "cell_grids"), "cell")

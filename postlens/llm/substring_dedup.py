@@ -27,9 +27,8 @@ WINDOW_WORDS = 20
 PASSAGES_PER_SHARD = 20_000
 MAX_PASSAGES_PER_ANCHOR = 256
 
-_KEY = "doc_id LONG, text_hash INT"
-_PASSAGE = f"{_KEY}, start INT, route LONG, provisional BOOLEAN, text STRING"
-_OUTCOME = f"{_KEY}, start INT, end INT, text STRING"
+_OUTCOME = "doc_id LONG, text_hash INT, start INT, end INT, text STRING"
+_PASSAGE = f"{_OUTCOME}, route LONG, provisional BOOLEAN"
 _RESULT = (
     "doc_id LONG, n_words LONG, n_removed LONG,"
     " removed ARRAY<STRUCT<start: LONG, end: LONG>>, kept_text STRING"
@@ -49,7 +48,7 @@ def remove_repeats(
     the ``removed`` ranges of word numbers, and ``kept_text``: what is left, joined by spaces.
 
     The n passages of an anchor with over ``max_passages_per_anchor`` are spread over √n shards. The
-    windows that come first in their shard then meet in a second round, dealt by their own words.
+    windows that come first in their shard then meet in a second search, dealt by their own words.
 
     A null or empty text has no words, and a row without an id is left out. A repeated row is not
     earlier than itself and is reported again; different texts under one id are ordered by a hash.
@@ -58,25 +57,30 @@ def remove_repeats(
     if window < 1:
         raise ValueError(f"window must be at least 1, not {window}")
 
-    def search(passages: DataFrame, count: int) -> DataFrame:
-        shards = with_shard(passages, "route", count, passages_per_shard).drop("route")
-        found = shards.groupBy("shard").applyInArrow(lambda rows: _search(rows, window), _OUTCOME)
-        return materialize(found, "repeats")
+    def search(rows: DataFrame, count: int) -> DataFrame:
+        shards = with_shard(rows, "route", count, passages_per_shard).drop("route")
+        return shards.groupBy("shard").applyInArrow(lambda shard: _search(shard, window), _OUTCOME)
 
     texts = keyed_texts_of(docs)
     shared = materialize(_shared_anchors(texts, window, max_passages_per_anchor), "anchors")
-    count = shared.selectExpr("coalesce(sum(size(anchors)), 0)").first()[0]
-    first_round = search(_cut_passages(texts.join(shared, "doc_id"), window), count)
-    undecided = first_round.where("text IS NOT NULL").selectExpr(
-        *DOCUMENT_KEY, "start", "xxhash64(text) AS route", "false AS provisional", "text"
+    passages, crowded = (
+        shared.selectExpr("inline(anchors)").selectExpr("count(*)", "count_if(shards > 1)").first()
+    )
+    # The rest is one query, in which both joins share a single shuffle of the texts. So that the
+    # first search runs once, the ranges that it has settled pass through the second.
+    first_search = search(_cut_passages(texts.join(shared, "doc_id"), window), passages).selectExpr(
+        "*", "nvl2(text, xxhash64(text), xxhash64(doc_id, start)) AS route", "false AS provisional"
     )
     repeats = (
-        first_round.where("text IS NULL")
-        .union(search(undecided, undecided.count()))
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
+        search(first_search, passages // 4 + crowded * window // 4)
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("text_hash", "start", "end")).alias("repeats"))
+    )
+    return (
+        texts.join(repeats, "doc_id", "left")
+        .withColumn("repeats", F.expr("filter(repeats, repeat -> repeat.text_hash = text_hash)"))
+        .mapInArrow(_cut_out, _RESULT)
     )
-    return texts.join(repeats, DOCUMENT_KEY, "left").mapInArrow(_cut_out, _RESULT)
 
 
 class _Passages(NamedTuple):
@@ -147,57 +151,77 @@ def _cut_passages(texts: DataFrame, window: int) -> DataFrame:
             wanted = np.flatnonzero(shards.is_valid())
             shards, start = shards.drop_null().to_numpy(), found.start[wanted]
             keys = batch.select(DOCUMENT_KEY).take(words.text_no[start])
-            position = words.position[start]
+            position, length = words.position[start], found.windows[wanted] + window - 1
             salt = ((keys["doc_id"].to_numpy() + (position << 20)) * 0x5851F42D4C957F2D) >> 32
             yield pa.record_batch(
                 {
                     **dict(zip(DOCUMENT_KEY, keys.columns)),
                     "start": position.astype(np.int32),
+                    "end": (position + length).astype(np.int32),
+                    "text": words.phrases(start, length),
                     "route": found.anchor[wanted] + salt % shards,
                     "provisional": shards > 1,
-                    "text": words.phrases(start, found.windows[wanted] + window - 1),
                 }
             )
 
     return texts.mapInArrow(cut, _PASSAGE)
 
 
-def _search(passages: pa.Table, window: int) -> pa.Table:
-    """Index the first copy of each passage of a shard, and stream all of them past the index.
+def _search(shard: pa.Table, window: int) -> pa.Table:
+    """The ranges of words in a shard's passages that match an earlier place, without ``text``.
 
-    Gives the ranges of words that match an earlier place, without ``text``, and the unmatched
-    windows of provisional passages, with it.
+    The unmatched windows of provisional passages are returned too, with it.
     """
+    settled = shard.filter(shard["text"].is_null()).drop_columns(["provisional", "shard"])
+    passages = shard.filter(shard["text"].is_valid())
+    if not passages.num_rows:
+        return settled
     passages = passages.sort_by([(name, "ascending") for name in (*DOCUMENT_KEY, "start")])
-    keys = passages.select(DOCUMENT_KEY)
-    texts = passages["text"].combine_chunks()
-    words = Words.split(texts, WHITESPACE)
+    keys, start = passages.select(DOCUMENT_KEY), passages["start"].to_numpy()
     new_document = np.any([key.to_numpy()[1:] != key.to_numpy()[:-1] for key in keys], axis=0)
-    position = passages["start"].to_numpy()[words.text_no] + words.position
-    places = offsets_of(new_document)[words.text_no] << 32 | position
-
-    firsts = np.unique(texts.dictionary_encode().indices, return_index=True)[1]
-    indexed = ranges(words.offsets[firsts], words.counts[firsts])
-    index = FMIndex(words.ids[indexed], offsets_of(words.counts[firsts]), places[indexed])
-    repeated = index.matching_statistics(words.ids, words.offsets, places) >= window
+    places = offsets_of(new_document) << 32 | start
+    words, matched = _matching_statistics(passages["text"].combine_chunks(), places)
 
     def outcome(first: np.ndarray, last: np.ndarray, text: pa.Array) -> pa.Table:
+        passage = np.searchsorted(words.offsets, first, side="right") - 1
+        shift = start[passage] - words.offsets[passage]
         return (
-            keys.take(words.text_no[first])
-            .append_column("start", pa.array(position[first], pa.int32()))
-            .append_column("end", pa.array(position[last] + window, pa.int32()))
+            keys.take(passage)
+            .append_column("start", pa.array(first + shift, pa.int32()))
+            .append_column("end", pa.array(last + shift + window, pa.int32()))
             .append_column("text", text)
         )
 
-    first, last = _runs(words, repeated)
-    provisional = passages["provisional"].to_numpy()[words.text_no]
-    unmatched = np.flatnonzero(provisional & ~repeated & (words.remaining >= window))
-    return pa.concat_tables(
-        [
-            outcome(first, last, pa.nulls(len(first), pa.string())),
-            outcome(unmatched, unmatched, words.phrases(unmatched, np.full_like(unmatched, window))),
-        ]
-    )
+    first, last = _runs(words, matched >= window)
+    provisional = np.repeat(passages["provisional"].to_numpy(), words.counts)
+    unmatched = np.flatnonzero(provisional & (matched < window) & (words.remaining >= window))
+    repeats = outcome(first, last, pa.nulls(len(first), pa.string()))
+    windows = words.phrases(unmatched, np.full_like(unmatched, window))
+    return pa.concat_tables([settled, repeats, outcome(unmatched, unmatched, windows)])
+
+
+def _matching_statistics(texts: pa.Array, places: np.ndarray) -> tuple[Words, np.ndarray]:
+    """The words of passages in order of place, and the longest earlier match from each word.
+
+    The first copy of each passage is indexed. It and one later copy are streamed past the index,
+    as all later copies have the same statistics.
+    """
+    distinct = texts.dictionary_encode()
+    copy_of, unique = distinct.indices.to_numpy(), Words.split(distinct.dictionary, WHITESPACE)
+
+    def spelt_out(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        counts = unique.counts[copy_of[chosen]]
+        ids = unique.ids[ranges(unique.offsets[copy_of[chosen]], counts)]
+        return ids, offsets_of(counts), ranges(places[chosen], counts)
+
+    firsts = np.unique(copy_of, return_index=True)[1]
+    role = 2 * copy_of + (places > places[firsts][copy_of])
+    _, streamed, stand_in = np.unique(role, return_index=True, return_inverse=True)
+    ids, offsets, streamed_places = spelt_out(streamed)
+    matched = FMIndex(*spelt_out(firsts)).matching_statistics(ids, offsets, streamed_places)
+    counts = unique.counts[copy_of]
+    at = ranges(offsets[stand_in], counts)
+    return Words(unique.vocabulary, ids[at], offsets_of(counts)), matched[at]
 
 
 def _runs(words: Words, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

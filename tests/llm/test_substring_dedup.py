@@ -10,7 +10,7 @@ from postlens.llm.fm_index import FMIndex, WaveletTree
 from postlens.llm.substring_dedup import remove_repeats
 from postlens.llm.words import offsets_of
 from tests.llm.corpora import ODD_ROWS, documents, prose, usable
-from tests.support import rows_of
+from tests.support import plan_of, rows_of, settings
 
 
 def brute_force(rows, window=20):
@@ -39,7 +39,8 @@ def test_the_wavelet_tree_ranks_and_takes_about_the_entropy():
     )
     tree = WaveletTree(sequence)
     symbols, at = generator.choice(sequence, 500), generator.integers(0, 20_001, 500)
-    assert tree.rank(symbols, at).tolist() == [(sequence[:n] == s).sum() for s, n in zip(symbols, at)]
+    expected = [(sequence[:before] == symbol).sum() for symbol, before in zip(symbols, at)]
+    assert tree.rank(symbols, at).tolist() == expected
     assert tree.bits < -(counts * np.log2(counts / 20_000)).sum() + 20_000
 
 
@@ -49,12 +50,12 @@ def test_matching_statistics_are_the_longest_earlier_matches(alphabet):
     offsets = offsets_of(generator.integers(1, 25, 20))
     symbols = np.unique(generator.integers(0, alphabet, offsets[-1]), return_inverse=True)[1]
     places = np.arange(len(symbols))
-    suffixes = [symbols[at:stop] for at, stop in enumerate(np.repeat(offsets[1:], np.diff(offsets)))]
+    tails = [symbols[at:stop] for at, stop in enumerate(np.repeat(offsets[1:], np.diff(offsets)))]
 
     def common(a, b):
         return int(np.cumprod(a[: len(b)] == b[: len(a)]).sum())
 
-    expected = [max((common(s, t) for t in suffixes[:at]), default=0) for at, s in enumerate(suffixes)]
+    expected = [max((common(s, t) for t in tails[:at]), default=0) for at, s in enumerate(tails)]
     index = FMIndex(symbols, offsets, places)
     assert index.matching_statistics(symbols, offsets, places).tolist() == expected
 
@@ -77,7 +78,7 @@ def test_crowded_anchors_and_small_shards_lose_no_repeat(spark, window, vocabula
 
 def test_a_run_must_reach_the_window_and_is_reported_as_one_range(spark):
     shared = prose(1, 30).split()
-    rows = [(1, " ".join(shared)), (2, " ".join(shared[:19])), (3, "a b\n" + "\t".join(shared) + " c")]
+    rows = enumerate(map("\t".join, [shared, shared[:19], ["a", "b", *shared, "c"]]), 1)
     assert rows_of(remove_repeats(documents(spark, rows)), "doc_id", "removed") == [
         (1, []),
         (2, []),
@@ -92,5 +93,12 @@ def test_the_sample(spark, sample_dir, sample_rows):
     ]
 
 
+def test_the_texts_are_shuffled_once(spark, sample_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        result = plans.dedupe_substrings(spark, sample_dir)
+        result.collect()
+        assert "ReusedExchange" in plan_of(result)
+
+
 def test_no_documents(no_docs):
     assert deduplicated(no_docs) == []

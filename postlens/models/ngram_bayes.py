@@ -15,6 +15,7 @@ from postlens.models.evaluation import Outcome
 from postlens.models.training import Study
 from postlens.operators import sampling
 from postlens.operators.features import ngram_lists
+from postlens.operators.relational import salted_join
 from postlens.runtime import materialize
 from postlens.sources.files import Folder
 
@@ -68,8 +69,7 @@ class NgramModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace ``text`` by a ``prediction``. The other columns must tell the rows apart."""
         return (
-            _grams(rows)
-            .join(self.weights, "gram", "left")
+            salted_join(_grams(rows), self.weights, "gram", "left")
             .groupBy(*(name for name in rows.columns if name != "text"))
             .agg(F.expr(f"int({self.prior} + coalesce(sum(weight), 0) > 0) AS prediction"))
         )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from postlens.operators.relational import join_per_key
+from postlens.operators.relational import join_per_key, salted_join
 from postlens.runtime import cached, cut_lineage, materialize, shuffle_partitions
 
 # An account's outgoing links are spread over shards of about this many.
@@ -63,8 +63,8 @@ def influence(
 def _link_shares(links: DataFrame, accounts: DataFrame, damping: float) -> DataFrame:
     """Each link's shard, the ``share`` of influence that it carries, and its target."""
     return (
-        links.join(accounts.toDF("source", "given", "source_shards"), "source")
-        .join(accounts.selectExpr("account AS target", "shards"), "target")
+        salted_join(links, accounts.toDF("source", "given", "source_shards"), "source")
+        .transform(salted_join, accounts.selectExpr("account AS target", "shards"), "target")
         .selectExpr(
             "source",
             "int(pmod(xxhash64(target), source_shards)) AS shard",

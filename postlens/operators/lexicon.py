@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.constants import constant_array
-from postlens.operators.relational import join_per_key
+from postlens.operators.relational import join_per_key, salted_join
 from postlens.runtime import collect_at_most
 
 LANGUAGES = ("en", "ms")
@@ -89,7 +89,7 @@ class Lexicon:
         keyed = rows.withColumn("words_key", F.sha2(F.to_json(words), 256))
         found = (
             keyed.select("words_key", F.explode(words).alias("term"))
-            .join(self.entries.where("score != 0"), "term")
+            .transform(salted_join, self.entries.where("score != 0"), "term")
             .distinct()
             .groupBy("words_key")
             .agg(F.collect_list("score").alias(scores))

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.runtime import shuffle_partitions, unique_name
+
 MAX_BROADCAST_ROWS = 100_000
 
 
@@ -57,6 +59,39 @@ def join_per_key(
     return rows.join(per_key.hint("rebalance"), key, how)
 
 
+def salted_join(
+    rows: DataFrame, other: DataFrame, key: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that deals the ``rows`` of each hot key over as many tasks as it needs.
+
+    The keys of ``rows`` are counted now, so they should be stored or cheap to compute. A key is hot
+    if it holds more than one shuffle partition's share, which fewer keys than partitions can. Its
+    rows are salted by the partition that they come from, so even equal rows part, and its rows of
+    ``other`` are copied for each salt.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
+    names = [key] if isinstance(key, str) else key
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in names))
+    salts, salt = _salts_needed(rows, key_hash), unique_name("salt")
+    salted = rows.withColumn(salt, F.spark_partition_id() % salts)
+    copied = other.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*names, salt], how).drop(salt)
+
+
+def _salts_needed(rows: DataFrame, key_hash: Column) -> Column:
+    """How many shuffle partitions' shares of ``rows`` a key holds, and at least 1."""
+    counts = rows.groupBy(key_hash.alias("key_hash")).count()
+    share = F.col("count") / counts.select(F.sum("count")).scalar()
+    needed = F.ceil(share * shuffle_partitions(rows.sparkSession)).alias("salts")
+    # A map is searched key by key, so the hottest come first and other keys never reach it.
+    hot = sorted(counts.select(needed, "key_hash").where("salts > 1").collect(), reverse=True)
+    if not hot:
+        return F.lit(1)
+    by_key = F.expr(f"map({', '.join(f'{hashed}L, {salts}' for salts, hashed in hot)})")
+    return F.when(key_hash.isin([hashed for _, hashed in hot]), by_key[key_hash]).otherwise(1)
+
+
 def broadcast_if_few(side: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count a join side of short rows now, and have it broadcast if there are at most ``limit``.
 

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from postlens import schemas
-from postlens.sources.inputs import INPUT_SCHEMAS, table_path
+from postlens.sources.inputs import INPUT_SCHEMAS
 
 NOON = datetime(2016, 3, 1, 12, tzinfo=timezone.utc)
 # Settings under which a small table is written as a large one would be.
@@ -98,14 +98,18 @@ def write_tables(folder: Path, tables: Mapping[str, list]) -> None:
 
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping) -> Iterator[None]:
-    """Set some otherwise unset session settings for a block."""
+    """Change some session settings for a block."""
+    before = {key: spark.conf.get(key, None) for key in changed}
     for key, value in changed.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in changed:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def plan_of(result: DataFrame) -> str:
@@ -137,12 +141,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def sql_result(data_dir: str, sql: str) -> pa.Table:
-    """The result of DuckDB SQL over the input tables of a folder."""
+    """The result of DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            path = Path(table_path(data_dir, name))
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -2,14 +2,15 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from postlens.models.sentiment import SentimentModel
 from postlens.operators import messages, posts, search
-from postlens.operators.relational import broadcast_if_few, join_per_key
+from postlens.operators.relational import broadcast_if_few, join_per_key, salted_join
 from postlens.plans import common, insights, search_sql
 from postlens.sources.inputs import read_table
-from tests.support import assert_matches_sql, plan_of, settings
+from tests.support import assert_matches_sql, plan_of, rows_of, settings
 
 
 def test_scoring_needs_no_shuffle_and_no_python(spark, sample_dir):
@@ -77,3 +78,25 @@ def test_a_hot_key_is_split_when_joined_with_its_aggregate(spark):
         total = joined.agg(F.expr("sum(id * count)"))
         total.collect()
         assert "skew=true" in plan_of(total)
+
+
+def test_salting_parts_equal_rows_without_adaptive_execution(spark):
+    rows = spark.range(60_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    other = spark.range(60_000).toDF("key")
+    fixed_plan = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    with settings(spark, fixed_plan | {"spark.sql.shuffle.partitions": 32}):
+        per_task = salted_join(rows, other, "key").groupBy(F.spark_partition_id()).count()
+        sizes = [size for _, size in per_task.collect()]
+    assert sum(sizes) == 60_000
+    assert max(sizes) < 10_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("size", [0, 90])
+def test_salting_changes_no_row_of_a_join(spark, how, size):
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    rows = spark.range(size, numPartitions=5).selectExpr(key, "id AS salt")
+    other = spark.range(60).selectExpr("int(nullif(id % 30, 7)) AS key", "id AS count")
+    joined, expected = salted_join(rows, other, "key", how), rows.join(other, "key", how)
+    assert joined.columns == expected.columns
+    assert rows_of(joined) == rows_of(expected)

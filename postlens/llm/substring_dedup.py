@@ -27,6 +27,7 @@ WINDOW_WORDS = 20
 PASSAGES_PER_SHARD = 20_000
 MAX_PASSAGES_PER_ANCHOR = 256
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _OUTCOME = "doc_id LONG, text_hash INT, start INT, end INT, text STRING"
 _PASSAGE = f"{_OUTCOME}, route LONG, provisional BOOLEAN"
 _RESULT = (
@@ -62,7 +63,7 @@ def remove_repeats(
         return shards.groupBy("shard").applyInArrow(lambda shard: _search(shard, window), _OUTCOME)
 
     texts = keyed_texts_of(docs)
-    shared = materialize(_shared_anchors(texts, window, max_passages_per_anchor), "anchors")
+    shared = _store_anchors(_shared_anchors(texts, window, max_passages_per_anchor))
     passages, crowded = (
         shared.selectExpr("inline(anchors)").selectExpr("count(*)", "count_if(shards > 1)").first()
     )
@@ -139,6 +140,20 @@ def _shared_anchors(texts: DataFrame, window: int, max_passages: int) -> DataFra
     )
 
 
+def _store_anchors(anchors: DataFrame) -> DataFrame:
+    """Store the anchors, and have Spark free their shuffle files before the texts need the disk.
+
+    Left to itself, Spark would keep those files until a garbage collection happens to notice them.
+    """
+    settings = anchors.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, True)
+    try:
+        return materialize(anchors, "anchors")
+    finally:
+        settings.set(_FREE_SHUFFLES, before)
+
+
 def _cut_passages(texts: DataFrame, window: int) -> DataFrame:
     """The passages with one of a document's ``anchors``, each with the ``route`` to its shard."""
 

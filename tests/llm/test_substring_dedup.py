@@ -100,5 +100,12 @@ def test_the_texts_are_shuffled_once(spark, sample_dir):
         assert "ReusedExchange" in plan_of(result)
 
 
+def test_the_session_keeps_its_own_rule_for_freeing_shuffles(spark, no_docs):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with settings(spark, {setting: False}):
+        remove_repeats(no_docs)
+        assert spark.conf.get(setting) == "false"
+
+
 def test_no_documents(no_docs):
     assert deduplicated(no_docs) == []

@@ -16,12 +16,13 @@ class RankBits:
     def __init__(self, bits: np.ndarray):
         padded = np.append(bits, np.zeros(64 - len(bits) % 64, bool))
         self._words = np.packbits(padded, bitorder="little").view("<u8")
-        self._ones_before = offsets_of(np.bitwise_count(self._words))
+        self._ones_through = np.cumsum(np.bitwise_count(self._words), dtype=np.int64)
 
     def rank(self, at: np.ndarray) -> np.ndarray:
         """The number of ones before each position."""
-        word, below = at >> 6, (np.uint64(1) << (at & 63).view(np.uint64)) - np.uint64(1)
-        return self._ones_before[word] + np.bitwise_count(self._words[word] & below)
+        word = at >> 6
+        from_there = self._words.take(word) >> (at & 63).view(np.uint64)
+        return self._ones_through.take(word) - np.bitwise_count(from_there)
 
 
 class WaveletTree:
@@ -36,6 +37,7 @@ class WaveletTree:
         low, high = np.array([0]), np.array([len(self.smaller) - 1])
         levels, sizes, splits, children = [], [], [], []
         nodes = 1
+        self._depth = np.zeros(len(self.smaller), np.uint8)
         while len(low):
             size = self.smaller[high] - self.smaller[low]
             split = np.searchsorted(self.smaller, self.smaller[low] + size // 2)
@@ -49,6 +51,7 @@ class WaveletTree:
             inner = high - low > 1
             children.append(np.where(inner, nodes + np.cumsum(inner) - 1, -1).reshape(2, -1).T)
             nodes += inner.sum()
+            self._depth[low[~inner]] = len(levels)
             unsettled = np.repeat(inner, self.smaller[high] - self.smaller[low])
             sequence = np.append(sequence[~right], sequence[right])[unsettled]
             low, high = low[inner], high[inner]
@@ -64,17 +67,22 @@ class WaveletTree:
         return int(self._start[-1])
 
     def rank(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """How often each symbol occurs before its position."""
+        """How often each symbol occurs before its position, in each row of positions."""
+        # In order of depth, the symbols that have yet to reach their leaf are always the last ones.
+        depths = self._depth.take(symbols)
+        by_depth = np.argsort(depths, kind="stable")
+        symbols, node = symbols.take(by_depth), np.zeros(len(symbols), np.int64)
+        descending = ordered = at.take(by_depth, axis=-1)
+        for arrived in np.bincount(depths)[:-1]:
+            symbols, node, descending = symbols[arrived:], node[arrived:], descending[..., arrived:]
+            ones = self._bits.rank(self._start.take(node) + descending)
+            ones -= self._ones_before.take(node)
+            right = symbols >= self._split.take(node)
+            descending -= ones
+            descending += right * (ones - descending)
+            node = self._child.take(2 * node + right)
         ranks = np.empty_like(at)
-        asked, node = np.arange(len(at)), np.zeros_like(at)
-        while len(asked):
-            ones = self._bits.rank(self._start[node] + at) - self._ones_before[node]
-            right = symbols >= self._split[node]
-            ranks[asked] = at = np.where(right, ones, at - ones)
-            node = self._child[2 * node + right]
-            if node.min() < 0:
-                inner = np.flatnonzero(node >= 0)
-                asked, node, symbols, at = asked[inner], node[inner], symbols[inner], at[inner]
+        ranks[..., by_depth] = ordered
         return ranks
 
 
@@ -141,17 +149,18 @@ class FMIndex:
         self._places = MinTree(np.insert(places, offsets[1:], 0)[suffixes])
 
     def matching_statistics(
-        self, symbols: np.ndarray, offsets: np.ndarray, places: np.ndarray
+        self, symbols: np.ndarray, offsets: np.ndarray, places: np.ndarray, threshold: int = 0
     ) -> np.ndarray:
         """For each position of some passages, the longest run from it that has an earlier place.
 
         All passages are read backwards in step. A match grows by one symbol to the left where the
         index holds the longer run at an earlier place, and otherwise gives up symbols on its right.
+        Once no match in the rest of a passage can reach ``threshold``, that rest gets length 0.
         """
         lengths = np.zeros(len(symbols), np.int32)
         first, at = offsets[:-1], offsets[1:] - 1
         low, high, matched = np.zeros_like(at), np.full_like(at, self._size), np.zeros_like(at)
-        while (unread := at >= first).any():
+        while (unread := (at >= first) & (at - first + 1 + matched >= threshold)).any():
             first, at, low, high, matched = (v[unread] for v in (first, at, low, high, matched))
             new_low, new_high = self._prepend(symbols[at] + 1, low, high)
             grows = self._places.any_below(new_low, new_high, places[at])
@@ -165,8 +174,8 @@ class FMIndex:
 
     def _prepend(self, symbols: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """One step of backward search: the suffixes that are a symbol and then ``low:high``."""
-        ranks = self._transform.rank(np.tile(symbols, 2), np.append(low, high))
-        return self._transform.smaller[symbols] + ranks.reshape(2, -1)
+        ranks = self._transform.rank(symbols, np.array([low, high]))
+        return self._transform.smaller[symbols] + ranks
 
     def _widen(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next larger range of suffixes with a common prefix, and that prefix's length."""

@@ -195,7 +195,7 @@ def _search(shard: pa.Table, window: int) -> pa.Table:
     keys, start = passages.select(DOCUMENT_KEY), passages["start"].to_numpy()
     new_document = np.any([key.to_numpy()[1:] != key.to_numpy()[:-1] for key in keys], axis=0)
     places = offsets_of(new_document) << 32 | start
-    words, matched = _matching_statistics(passages["text"].combine_chunks(), places)
+    words, matched = _matching_statistics(passages["text"].combine_chunks(), places, window)
 
     def outcome(first: np.ndarray, last: np.ndarray, text: pa.Array) -> pa.Table:
         passage = np.searchsorted(words.offsets, first, side="right") - 1
@@ -215,11 +215,13 @@ def _search(shard: pa.Table, window: int) -> pa.Table:
     return pa.concat_tables([settled, repeats, outcome(unmatched, unmatched, windows)])
 
 
-def _matching_statistics(texts: pa.Array, places: np.ndarray) -> tuple[Words, np.ndarray]:
+def _matching_statistics(
+    texts: pa.Array, places: np.ndarray, threshold: int
+) -> tuple[Words, np.ndarray]:
     """The words of passages in order of place, and the longest earlier match from each word.
 
     The first copy of each passage is indexed. It and one later copy are streamed past the index,
-    as all later copies have the same statistics.
+    as all later copies have the same statistics. Lengths are exact from ``threshold`` up.
     """
     distinct = texts.dictionary_encode()
     copy_of, unique = distinct.indices.to_numpy(), Words.split(distinct.dictionary, WHITESPACE)
@@ -233,7 +235,8 @@ def _matching_statistics(texts: pa.Array, places: np.ndarray) -> tuple[Words, np
     role = 2 * copy_of + (places > places[firsts][copy_of])
     _, streamed, stand_in = np.unique(role, return_index=True, return_inverse=True)
     ids, offsets, streamed_places = spelt_out(streamed)
-    matched = FMIndex(*spelt_out(firsts)).matching_statistics(ids, offsets, streamed_places)
+    index = FMIndex(*spelt_out(firsts))
+    matched = index.matching_statistics(ids, offsets, streamed_places, threshold)
     counts = unique.counts[copy_of]
     at = ranges(offsets[stand_in], counts)
     return Words(unique.vocabulary, ids[at], offsets_of(counts)), matched[at]

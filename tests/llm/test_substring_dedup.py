@@ -58,6 +58,9 @@ def test_matching_statistics_are_the_longest_earlier_matches(alphabet):
     expected = [max((common(s, t) for t in tails[:at]), default=0) for at, s in enumerate(tails)]
     index = FMIndex(symbols, offsets, places)
     assert index.matching_statistics(symbols, offsets, places).tolist() == expected
+    for threshold in (1, 3, 6):
+        lengths = index.matching_statistics(symbols, offsets, places, threshold)
+        assert lengths.clip(threshold - 1).tolist() == [max(n, threshold - 1) for n in expected]
 
 
 def test_odd_documents(odd_docs):

@@ -116,6 +116,38 @@ TEXTS = {
     "AGPL-3.0": _GNU_HEADER.format(name="GNU Affero General Public License"),
 }
 
+# Canonical digests of the published texts of long licences. Where a text ends with advice on how to
+# apply it, the further digests are of its terms alone.
+FULL_TEXT_DIGESTS = {
+    "Apache-2.0": [
+        "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2",
+        "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa",
+        "4a5c997f699d48a9d5d896407c9483ff173d598244ff0c434b9d500b0a6e23c1",
+    ],
+    "CC0-1.0": ["2132d310533b586537ad67cc28b2334fc533ec4cf489177ae01f89954523c1de"],
+    "GFDL-1.2": ["14e38fe255b8c3b46e4ef8f98d5e1b93ab1b52177615c0853879e38309be705c"],
+    "GFDL-1.3": ["c956c133b63da8eb5d66d4eadf1d9bc9c7adbdb4faaa4d86fa7deb7864c519c4"],
+    "GPL-2.0": [
+        "5fc8d1eb79e6808272a01e6e9ae6b8d734050881e58db56a51c96db3926d9367",
+        "3f4f55ef8c3c9732171ec35fe19de593a34a9657aabe4e69a32242e85e18b370",
+    ],
+    "GPL-3.0": [
+        "b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e",
+        "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903",
+    ],
+    "LGPL-2.0": [
+        "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4",
+        "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674",
+    ],
+    "LGPL-2.1": [
+        "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
+        "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
+    ],
+    "LGPL-3.0": ["a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"],
+    "MPL-1.1": ["dc67d8346da48d65f3d552589decb74a66fef709f2786b286f5d30290e46c584"],
+    "MPL-2.0": ["39648de33ef70f19ceb64c82453269b36e1bcd115d045991ed104bf773571a57"],
+}
+
 # What titles and one-line notices call each licence, besides its identifier.
 NAMES = {
     "MIT": ["MIT License (MIT)", "Expat"],
@@ -150,6 +182,17 @@ _SUBJECTS = ["", "This work is", "This project is", "This software is", "This fi
 _VERBS = ["licensed", "released", "distributed", "available"]
 
 
+def full_text_digests(spark: SparkSession) -> DataFrame:
+    """``FULL_TEXT_DIGESTS`` as rows of ``digest`` and ``license``."""
+    entries = [
+        {"digest": digest, "license": identifier}
+        for identifier, digests in FULL_TEXT_DIGESTS.items()
+        for digest in digests
+    ]
+    listed = constant_array(entries, "STRUCT<digest: STRING, license: STRING>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
 def default_catalog(spark: SparkSession) -> DataFrame:
     """Each ``license`` with every wording as ``text``: in full under any title, and as a notice."""
 

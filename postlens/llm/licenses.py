@@ -4,11 +4,11 @@ The canonical form drops what does not change a licence's meaning: case, copyrig
 numbers, spacing, punctuation and variant spellings.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.corpus import DOCUMENT_KEY, keyed_texts_of, readable_text
-from postlens.llm.known_licenses import default_catalog
+from postlens.llm.known_licenses import default_catalog, full_text_digests
 from postlens.operators.relational import MAX_BROADCAST_ROWS, evaluate_once
 from postlens.runtime import materialize
 
@@ -37,6 +37,12 @@ _IGNORED_OPENING = rf"(?m)^[^\p{{L}}\p{{N}}(©\r\n]*+(?:{_COPYRIGHT_LINE}|\(?{_L
 _PUNCTUATION = r"[^\p{L}\p{N}\r\n]++"
 
 
+def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalog from a folder with one file for each licence, such as ``Apache-2.0.txt``."""
+    name = F.regexp_replace("_metadata.file_name", r"\.(?:txt|md)$", "")
+    return spark.read.text(folder, wholetext=True).select(name, "value").toDF("license", "text")
+
+
 def license_digests(catalog: DataFrame) -> DataFrame:
     """One ``license`` for each ``digest`` of a catalog: the least name, if wordings coincide."""
     canonical = F.array_join(_canonical_lines(readable_text()), "")
@@ -51,6 +57,8 @@ def license_digests(catalog: DataFrame) -> DataFrame:
 def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """Look every document up in a ``catalog`` of ``license`` and ``text``, of any size.
 
+    Without a catalog, the texts, notices and digests of ``known_licenses`` are used.
+
     ``digest`` is that of the entire text and ``text_license`` the licence that it belongs to, or
     null. Each line is looked up as well, which finds notices inside other texts; ``licenses`` lists
     everything found, sorted. A licence with a changed or added word is not recognised.
@@ -58,9 +66,8 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     A null or empty text has no licence, a repeated row is reported again, and a row without an id
     is left out. Other columns are ignored, as are catalog rows with a null or without letters.
     """
-    if catalog is None:
-        catalog = default_catalog(docs.sparkSession)
-    known = materialize(license_digests(catalog), "license_digests")
+    digests = _built_in_digests(docs.sparkSession) if catalog is None else license_digests(catalog)
+    known = materialize(digests, "license_digests")
     if known.count() <= MAX_BROADCAST_ROWS:
         known = F.broadcast(known)
     units = evaluate_once(keyed_texts_of(docs), lines=_canonical_lines(F.col("text"))).selectExpr(
@@ -82,6 +89,10 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     )
 
 
+def _built_in_digests(spark: SparkSession) -> DataFrame:
+    return license_digests(default_catalog(spark)).unionByName(full_text_digests(spark))
+
+
 def _canonical_lines(text: Column) -> Column:
     """The letters and digits of each line that has any, without copyright lines and numbering."""
     kept = F.regexp_replace(F.lower(text), _IGNORED_OPENING, "")

@@ -1,11 +1,16 @@
 import re
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from postlens.llm import known_licenses, plans
-from postlens.llm.licenses import scan_licenses
+from postlens.llm.licenses import read_catalog, scan_licenses
 from tests.llm.corpora import ODD_ROWS, documents, usable
 from tests.support import plan_of, rows_of
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def test_form_does_not_matter_but_every_word_does(spark):
     mit, bsd = known_licenses.MIT, known_licenses.TEXTS["BSD-3-Clause"]
@@ -32,6 +37,30 @@ def test_every_built_in_wording_is_recognised_as_itself(spark):
     assert found == list(enumerate(names))
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system ships no licence texts")
+def test_long_licences_are_recognised_in_full_and_without_their_appendix(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-3": "GPL-3.0", "MPL-2.0": "MPL-2.0"}
+    cases = []
+    for file_name, identifier in files.items():
+        text = (SYSTEM_LICENSES / file_name).read_text()
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        # The copyright holder is made up for the test.
+        filled_in = text.replace("[yyyy] [name of copyright owner]", "2019 Ana Ilse").upper()
+        cases += [(wording, identifier) for wording in (text, terms + end, filled_in)]
+        cases.append((text.replace(" not ", " ", 1), None))
+    texts, expected = zip(*cases)
+    found = rows_of(scan_licenses(documents(spark, enumerate(texts))), "doc_id", "text_license")
+    assert found == list(enumerate(expected))
+
+
+def test_a_folder_of_texts_is_a_catalog(spark, tmp_path):
+    # The licence is made up for the test.
+    (tmp_path / "Kindness-1.0.txt").write_text("Share alike,\nand say thanks.\n")
+    docs = documents(spark, [(1, "SHARE ALIKE & SAY THANKS"), (2, "Share alike")])
+    found = scan_licenses(docs, read_catalog(spark, str(tmp_path)))
+    assert rows_of(found, "doc_id", "text_license") == [(1, "Kindness-1.0"), (2, None)]
+
+
 def test_a_catalog_may_have_nulls_blanks_and_ties(spark):
     rows = [("b", "Share alike!"), ("a", "share-alike"), (None, "one"), ("c", None), ("d", "...")]
     catalog = spark.createDataFrame(rows, "license STRING, text STRING")

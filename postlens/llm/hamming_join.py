@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm.corpus import with_shard
 from postlens.llm.words import offsets_of
+from postlens.operators.relational import broadcast_if_few
 from postlens.runtime import materialize
 
 MAX_PAIR_SIZE = 20_000
@@ -48,6 +49,7 @@ def spanning_links(
     )
     ready = members.limit(0)
     while not (splits := materialize(_splits(members, max_pair_size), "splits")).isEmpty():
+        splits = broadcast_if_few(splits)
         ready = ready.unionByName(members.join(splits, "pair", "left_anti"))
         members = materialize(_descend(members.join(splits, "pair"), max_distance), "node_pairs")
     ready = ready.unionByName(members).select("pair", "side", "fingerprint", "id")
@@ -77,7 +79,7 @@ def _splits(members: DataFrame, max_pair_size: int) -> DataFrame:
     """
     oversized = members.groupBy("pair").count().where(f"count > {max_pair_size:d}")
     return (
-        members.join(oversized.hint("rebalance"), "pair", "left_semi")
+        members.join(broadcast_if_few(oversized), "pair", "left_semi")
         .selectExpr("*", f"explode(sequence(0, {_BITS - 1})) AS bit")
         .where("getbit(tested, bit) = 0")
         .groupBy("pair", "bit")

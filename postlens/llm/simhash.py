@@ -16,6 +16,7 @@ from postlens.llm.corpus import only, texts_of, without
 from postlens.llm.hamming_join import MAX_PAIR_SIZE, spanning_links
 from postlens.llm.words import WHITESPACE, Words, text_batches
 from postlens.operators.graph import communities
+from postlens.operators.relational import salted_join
 from postlens.runtime import materialize
 
 SHINGLE_WORDS = 4
@@ -93,7 +94,7 @@ def near_duplicate_groups(
     components = distinct.join(linked, F.expr("id = account"), "left").selectExpr(
         "fingerprint", "coalesce(community, id) AS component_id"
     )
-    return documents.join(components, "fingerprint").select(
+    return salted_join(documents, components, "fingerprint").select(
         "doc_id", "fingerprint", "component_id", "copies"
     )
 

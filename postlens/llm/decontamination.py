@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from postlens.llm.corpus import DOCUMENT_KEY, keyed_texts_of, readable_text, without
 from postlens.llm.spans import merge_spans
 from postlens.llm.words import NON_ALPHANUMERIC, Words, ranges, text_batches
-from postlens.operators.relational import evaluate_once, join_per_key
+from postlens.operators.relational import evaluate_once, join_per_key, salted_join
 from postlens.runtime import materialize
 
 WINDOW_WORDS = 10
@@ -54,13 +54,14 @@ def find_overlap(
     prefixes = materialize(_prefixes(windows, texts, min_containment), "prefixes")
     probed = materialize(_probe(texts, _ShingleFilter(prefixes), window, shingle_words), "probes")
 
-    occurrences = _verify(probed.where("shingle IS NOT NULL").join(prefixes, ["shingle", "width"]))
+    candidates = salted_join(probed.where("shingle IS NOT NULL"), prefixes, ["shingle", "width"])
     found = (
-        occurrences.groupBy(*DOCUMENT_KEY, "phrase")
-        .agg(F.collect_set(F.struct("start", "end")).alias("hits"))
-        .join(windows.select("phrase", "item_id"), "phrase")
+        _verify(candidates)
         .groupBy(*DOCUMENT_KEY)
-        .agg(F.expr("flatten(collect_set(hits)) AS hits"), F.expr("collect_set(item_id) AS ids"))
+        .agg(
+            F.collect_set(F.struct("start", "end")).alias("hits"),
+            F.expr("array_distinct(flatten(collect_set(item_ids))) AS ids"),
+        )
     )
     every_document = probed.where("shingle IS NULL").join(found, DOCUMENT_KEY, "left")
     merged = evaluate_once(every_document, hits=merge_spans(F.coalesce("hits", F.array())))
@@ -140,12 +141,16 @@ def _item_windows(items: DataFrame, window: int, shingle_words: int) -> DataFram
 
 
 def _prefixes(windows: DataFrame, texts: DataFrame, min_containment: float) -> DataFrame:
-    """The shingles of each distinct window that are rarest in the corpus, as many as necessary."""
+    """The shingles of each distinct window that are rarest in the corpus, as many as necessary.
+
+    Each comes with the ``item_ids`` that have its window.
+    """
     shingles = (
-        windows.drop("item_id")
-        .distinct()
+        windows.groupBy("phrase", "width", "shingles")
+        .agg(F.expr("sort_array(collect_set(item_id)) AS item_ids"))
         .selectExpr(
             "phrase",
+            "item_ids",
             "width",
             "size(shingles) + width - 1 AS size",
             f"int(greatest(ceil({min_containment!r}D * size(shingles) - 1e-9), 1)) AS needed",

@@ -78,6 +78,13 @@ def test_the_prefix_filter_loses_no_occurrence(spark, min_containment):
     assert overlap(spark, rows, items, **options) == brute_force(rows, owners, owners_of)
 
 
+def test_a_passage_that_most_documents_and_many_items_share(spark):
+    shared = prose(0, 10)
+    rows = [(n, f"{prose(n, 5)} {shared if n % 4 else ''}") for n in range(1, 200)]
+    items = [(n, f"{shared} {prose(900 + n, 3)}") for n in range(40)]
+    assert overlap(spark, rows, items) == brute_force(rows, windows_of(items, 10))
+
+
 def test_the_sample(spark, sample_dir, sample_rows):
     owners = windows_of(rows_of(plans.read_corpus_table(spark, sample_dir, "benchmark")), 10)
 

@@ -15,16 +15,22 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from postlens.llm.words import WHITESPACE, Words, binary_array, bytes_of, offsets_of
+from postlens.llm.words import WHITESPACE, Words, binary_array, bytes_of, offsets_of, ranges
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 _CHUNKS_PER_CALL = 128
-_CACHE_BYTES = 128 << 20
-_CACHE_BYTES_PER_ENTRY = 130
+_CACHE_BYTES = 64 << 20
+_CACHE_PARTS = 256
+_CACHE_ENTRY = pa.schema(
+    {"slot": pa.uint32(), "chunk": pa.large_binary(), "packed": pa.large_binary()}
+)
+_SLOT_BITS = 22
+_SLOT_WEIGHTS = np.random.default_rng(0).integers(1 << 32, size=64, dtype=np.uint32)
 
 _SENTENCE_MARKS = ".,;:!?"
 _BLANK, _MARK, _LETTER = 1, 2, 3
@@ -132,6 +138,14 @@ def _safe_cuts(data: bytes) -> np.ndarray:
     return safe
 
 
+def _slots(chunks: pa.Array) -> np.ndarray:
+    """A quick hash of ``_SLOT_BITS`` bits for each chunk, none of which is empty."""
+    data, bounds = bytes_of(chunks)
+    places = ranges(np.zeros(len(chunks), np.int64), np.diff(bounds)) & (len(_SLOT_WEIGHTS) - 1)
+    weighted = np.frombuffer(data, np.uint8) * _SLOT_WEIGHTS.take(places)
+    return np.add.reduceat(weighted, bounds[:-1], dtype=np.uint32) >> (32 - _SLOT_BITS)
+
+
 class _ChunkCache:
     """Remembers the numbers that each chunk stands for, and starts afresh when it is full.
 
@@ -144,21 +158,15 @@ class _ChunkCache:
         bytes_in: Callable[[np.ndarray], np.ndarray],
     ):
         self._numbers_of, self._bytes_in = numbers_of, bytes_in
-        self._packed: dict[bytes, bytes] = {}
-        self._bytes = 0
+        self._known = _CACHE_ENTRY.empty_table()
 
     def expand(self, data: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the texts between ``bounds`` end to end, and each text's offset."""
-        if self._bytes > _CACHE_BYTES:
-            self._packed, self._bytes = {}, 0
         cut = _safe_cuts(data)
         cut[bounds] = True
         cuts = np.flatnonzero(cut)
         chunks = Words.of(binary_array(data, cuts), np.searchsorted(cuts, bounds))
-        distinct = chunks.vocabulary.to_numpy(zero_copy_only=False)
-        self._learn([chunk for chunk in distinct if chunk not in self._packed])
-        packed = pa.array(list(map(self._packed.get, distinct)), pa.large_binary())
-        numbers, offsets = bytes_of(packed.take(chunks.ids))
+        numbers, offsets = bytes_of(self._look_up(chunks.vocabulary).take(chunks.ids))
         return np.frombuffer(numbers, np.uint32), offsets[chunks.offsets] // 4
 
     def compute(self, data: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -169,9 +177,26 @@ class _ChunkCache:
         numbers = np.fromiter(chain.from_iterable(map(self._numbers_of, calls)), np.uint32)
         return numbers, np.searchsorted(offsets_of(self._bytes_in(numbers)), bounds)
 
-    def _learn(self, chunks: list[bytes]) -> None:
-        data, bounds = bytes_of(pa.array(chunks, pa.large_binary()))
-        numbers, offsets = self.compute(data, bounds)
-        packed = binary_array(numbers, 4 * offsets).to_numpy(zero_copy_only=False)
-        self._packed.update(zip(chunks, packed))
-        self._bytes += len(data) + numbers.nbytes + _CACHE_BYTES_PER_ENTRY * len(chunks)
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The numbers of each chunk, packed into bytes. Those not yet known are learnt."""
+        # Slots rule out most known chunks. Only the others have their bytes compared.
+        slots, wanted = _slots(distinct), np.zeros(1 << _SLOT_BITS, bool)
+        wanted[slots] = True
+        likely = self._known.filter(pc.take(pa.array(wanted), self._known["slot"]))
+        asked_at = pc.index_in(likely["chunk"], distinct)
+        old = asked_at.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), old)
+        remembered = likely["packed"].filter(asked_at.is_valid())
+        packed = pa.concat_arrays([*remembered.chunks, self._learn(distinct.take(new), slots[new])])
+        return packed.take(np.argsort(np.append(old, new)))
+
+    def _learn(self, chunks: pa.Array, slots: np.ndarray) -> pa.Array:
+        numbers, offsets = self.compute(*bytes_of(chunks))
+        packed = binary_array(numbers, 4 * offsets)
+        learnt = pa.table([slots, chunks, packed], schema=_CACHE_ENTRY)
+        self._known = pa.concat_tables([self._known, learnt])
+        if self._known.nbytes > _CACHE_BYTES:
+            self._known = _CACHE_ENTRY.empty_table()
+        elif self._known["chunk"].num_chunks > _CACHE_PARTS:
+            self._known = self._known.combine_chunks()
+        return packed

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.runtime import shuffle_partitions, unique_name
+from postlens.runtime import shuffle_partitions
 
 MAX_BROADCAST_ROWS = 100_000
 
@@ -73,7 +73,9 @@ def salted_join(
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     names = [key] if isinstance(key, str) else key
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in names))
-    salts, salt = _salts_needed(rows, key_hash), unique_name("salt")
+    salts, salt = _salts_needed(rows, key_hash), "salt"
+    while salt in map(str.lower, rows.columns + other.columns):
+        salt += "_"
     salted = rows.withColumn(salt, F.spark_partition_id() % salts)
     copied = other.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*names, salt], how).drop(salt)

@@ -5,6 +5,7 @@ decreasing. Spark's external sort puts a group's pieces in decreasing order, so
 tournament tree of free room while the pieces stream past.
 """
 
+import tempfile
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,11 +16,14 @@ from pyspark.sql import functions as F
 from postlens.llm.corpus import texts_of
 from postlens.llm.tokenizer import share_tokenizer
 from postlens.llm.words import binary_array, bytes_of, offsets_of, ranges, text_batches
+from postlens.runtime import shuffle_partitions
 
 SEQUENCE_LENGTH = 1024
 DOCUMENTS_PER_GROUP = 4096
 
 _PIECE = "doc_id LONG, start LONG, length LONG, doc_tokens LONG, ids BINARY"
+_GROUPS_PER_TASK = 4
+_HELD_IN_MEMORY_BYTES = 32 << 20
 
 
 class FirstFit:
@@ -104,22 +108,29 @@ def pack_documents(
 
     texts = texts_of(docs)
     groups = max(-(-texts.count() // documents_per_group), 1)
+    tasks = max(-(-groups // _GROUPS_PER_TASK), min(groups, shuffle_partitions(docs.sparkSession)))
     return (
         _pieces(texts, tokenizer_path, sequence_length, end_id)
         .withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(groups)))
-        .repartition("group")
+        .repartitionById(tasks, F.pmod("group", F.lit(tasks)).cast("int"))
         .sortWithinPartitions("group", F.desc("length"), "doc_id", "start", "doc_tokens", "ids")
-        .mapInArrow(place, f"{_PIECE}, sequence_id LONG, offset LONG")
+        .mapInArrow(
+            lambda batches: map(_with_wide_ids, _held_back(place(batches))),
+            f"{_PIECE}, sequence_id LONG, offset LONG",
+        )
     )
 
 
 def _pieces(texts: DataFrame, tokenizer_path: str | None, limit: int, end_id: int) -> DataFrame:
+    """The pieces of all texts. Their ``ids`` have 16 bits each if every possible id fits."""
     open_tokenizer = share_tokenizer(texts.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            ids, offsets = open_tokenizer().encode(batch["text"])
-            ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
+            tokenizer = open_tokenizer()
+            narrow = tokenizer.largest_id < 1 << 16 and 0 <= end_id < 1 << 16
+            ids, offsets = tokenizer.encode(batch["text"])
+            ids = np.insert(ids, offsets[1:], end_id).astype("<u2" if narrow else "<u4", copy=False)
             doc_tokens = np.diff(offsets) + 1
             pieces = -(-doc_tokens // limit)
             doc = np.repeat(np.arange(len(pieces)), pieces)
@@ -131,11 +142,43 @@ def _pieces(texts: DataFrame, tokenizer_path: str | None, limit: int, end_id: in
                     "start": start,
                     "length": length,
                     "doc_tokens": doc_tokens[doc],
-                    "ids": binary_array(ids, 4 * offsets_of(length)).cast(pa.binary()),
+                    "ids": binary_array(ids, ids.itemsize * offsets_of(length)).cast(pa.binary()),
                 }
             )
 
-    return texts.mapInArrow(cut, _PIECE)
+    return texts.mapInArrow(lambda batches: _held_back(cut(batches)), _PIECE)
+
+
+def _with_wide_ids(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    """The same pieces with 32 bits for each of their ``ids``."""
+    data, _ = bytes_of(pieces["ids"])
+    offsets = offsets_of(pieces["length"].to_numpy())
+    if len(data) == 4 * offsets[-1]:
+        return pieces
+    wide = binary_array(np.frombuffer(data, "<u2").astype("<u4"), 4 * offsets)
+    return pieces.set_column(pieces.schema.get_field_index("ids"), "ids", wide.cast(pa.binary()))
+
+
+def _held_back(results: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's results, but only once all are made. Those beyond a limit wait in a temporary file.
+
+    Spark goes on sending input while a worker answers. With large batches in both directions their
+    socket fills up at both ends, and the task can then stall for good.
+    """
+    in_memory, size = [], 0
+    while size <= _HELD_IN_MEMORY_BYTES:
+        if (result := next(results, None)) is None:
+            yield from in_memory
+            return
+        in_memory.append(result)
+        size += result.nbytes
+    with tempfile.TemporaryFile() as rest:
+        with pa.ipc.new_stream(rest, result.schema) as writer:
+            for result in results:
+                writer.write_batch(result)
+        yield from in_memory
+        rest.seek(0)
+        yield from pa.ipc.open_stream(rest)
 
 
 def assemble_sequences(

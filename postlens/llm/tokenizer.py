@@ -92,7 +92,8 @@ class BatchTokenizer:
 
         # The library spells all but added tokens with one character for each byte.
         vocabulary = self._library.get_vocab()
-        token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.largest_id = max(vocabulary.values())
+        token_bytes = np.zeros(self.largest_id + 1, np.int64)
         for token, at in vocabulary.items():
             token_bytes[at] = len(token.encode() if at in added else token)
         self._ids = _ChunkCache(self._ids_of, token_bytes.take)

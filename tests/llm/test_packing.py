@@ -4,11 +4,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from postlens.llm import packing, plans
 from tests.llm.corpora import ODD_ROWS, documents, prose, usable
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 
 def test_the_tournament_tree_picks_the_first_bin_with_room():
@@ -59,6 +60,50 @@ def test_ties_are_packed_alike_on_any_partitioning(spark):
     assert packed[0] == packed[1]
 
 
+def test_no_task_answers_while_it_is_still_sent_input(spark, monkeypatch):
+    docs = documents(spark, [(n, prose(n, 7)) for n in range(40)], 2)
+    expected, map_in_arrow = rows_of(packing.pack_documents(docs)), type(docs).mapInArrow
+
+    def map_watched(rows, function, schema):
+        def watched(batches):
+            batches = iter(batches)
+            for result in function(batches):
+                if next(batches, None) is not None:
+                    raise RuntimeError("answered before the end of the input")
+                yield result
+
+        return map_in_arrow(rows, watched, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", map_watched)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert rows_of(packing.pack_documents(docs)) == expected
+
+
+@pytest.mark.parametrize("count", [0, 1, 3, 7])
+def test_results_that_wait_on_disk_come_back_in_order(monkeypatch, count):
+    monkeypatch.setattr(packing, "_HELD_IN_MEMORY_BYTES", 20)
+    made = [pa.record_batch({"n": [n]}) for n in range(count)]
+    results, given = iter(made), []
+    for result in packing._held_back(results):
+        assert next(results, None) is None
+        given.append(result)
+    assert given == made
+
+
+def test_a_task_places_only_a_few_groups_however_many_there_are(spark):
+    docs = documents(spark, [(n, "a") for n in range(400)])
+    pieces = packing.pack_documents(docs, documents_per_group=10)
+    placed = set(rows_of(pieces.selectExpr("spark_partition_id()", "sequence_id % 40")))
+    assert Counter(task for task, _ in placed) == dict.fromkeys(range(10), 4)
+
+
+@pytest.mark.parametrize("end_id", [2**16 - 1, 2**16])
+def test_ids_at_the_edge_of_16_bits_come_back_whole(spark, encode, end_id):
+    pieces = packing.pack_documents(documents(spark, [(1, "a few words")]), end_id=end_id)
+    ids = np.array(encode("a few words") + [end_id], "<u4")
+    assert rows_of(pieces, "ids") == [(ids.tobytes(),)]
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, encode):
     (word,) = encode(" a")
     docs = documents(spark, [(1, " a" * 8), (2, " a" * 7), (3, " a" * 6), (4, " a" * 2)])

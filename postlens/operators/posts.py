@@ -75,8 +75,10 @@ def filter_raw_posts(
 
 def noticed_deletions(texts: DataFrame) -> DataFrame:
     """The post ``id`` that each deletion notice names, from a column of raw JSON texts."""
-    # A key may be spelt with escapes, so those texts cannot be ruled out unparsed.
-    likely = texts.toDF("json").where(r"contains(json, 'delete') OR contains(json, '\\u00')")
+    # The key's letters may be spelt as escapes, so texts with those cannot be ruled out unparsed.
+    likely = texts.toDF("json").where(
+        r"contains(json, 'delete') OR contains(json, '\\u006') OR contains(json, '\\u007')"
+    )
     named = json_text.member(json_text.tagged("json"), "delete", "status", "id")
     post_id = F.when(json_text.is_one_object(F.col("json")), F.expr(json_text.as_integer(named)))
     return evaluate_once(likely, id=post_id).where("id IS NOT NULL").select("id")

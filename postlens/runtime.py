@@ -5,7 +5,9 @@ import uuid
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from functools import partial
+from itertools import cycle
 from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
@@ -86,6 +88,23 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     return [future.result() for future in futures]
 
 
+def use_in_turn(
+    spark: SparkSession, contexts: Iterable[AbstractContextManager[T]], use: Callable[[T], None]
+) -> None:
+    """Use the value of each context in order, and enter the next context meanwhile.
+
+    At most two are open at a time. After a failure all are closed and no later one is used.
+    """
+    with ExitStack() as even, ExitStack() as odd:
+        waiting = []
+        for slot, context in zip(cycle([even, odd]), contexts):
+            slot.close()
+            *_, value = run_together(spark, *waiting, partial(slot.enter_context, context))
+            waiting = [partial(use, value)]
+        for last in waiting:
+            last()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, for shuffles that Spark must not coalesce."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

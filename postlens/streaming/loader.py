@@ -1,12 +1,16 @@
 """The warehouse load: landing files feed the fact table, the search collection and the archive."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import starmap
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens import schemas
 from postlens.operators import documents, posts
-from postlens.runtime import cached, run_together
+from postlens.runtime import cached, run_together, use_in_turn
 from postlens.sources.delivery import BATCH_SIZE, Receiver, deliver
 from postlens.sources.landing import LandingFolder
 from postlens.sources.table import Load
@@ -23,7 +27,8 @@ class WarehouseLoader(StreamJob):
 
     Malformed lines are quarantined. Every other line gives a fact row, and a search document unless
     that would lack a required field, in which case the line is quarantined as well. Each run works
-    off all files that are waiting, in batches of the landing folder's ``max_files``.
+    off all files that are waiting, in batches of the landing folder's ``max_files``. Batches are
+    stored strictly in order, and the next one is parsed meanwhile.
 
     With a ``receiver``, the documents that a batch inserts or replaces are also sent to an outside
     index, ``batch_size`` at a time. A failed send fails the run, and the next one sends them again.
@@ -57,31 +62,29 @@ class WarehouseLoader(StreamJob):
         return self.start(self.landing.new_files())
 
     def process(self, batch: DataFrame, load: Load) -> None:
-        for text, part in self.landing.read_in_batches(batch, load):
-            with cached(with_row_numbers(text)) as rows:
-                self._load(number_lines(rows), part)
+        parts = starmap(_parsed, self.landing.read_in_batches(batch, load))
+        use_in_turn(self.spark, parts, lambda part: self._load(*part))
 
-    def _load(self, file_lines: DataFrame, load: Load) -> None:
+    def _load(self, lines: DataFrame, load: Load) -> None:
         warehouse = self.warehouse
-        with cached(posts.add_local_time_keys(posts.scan_file_lines(file_lines))) as lines:
-            docs = documents.validate_docs(
-                documents.build_search_docs(lines, keep=[*schemas.LINEAGE, "malformed", "line"])
-            )
-            reason = F.when(F.col("malformed"), "malformed").otherwise(missing_field_reason())
-            report, *_ = run_together(
-                self.spark,
-                lambda: LoadReport.count(docs, reason),
-                lambda: warehouse.fact.load(fact_rows(lines.where("NOT malformed")), load),
-                lambda: warehouse.archive.add_lines(lines, load),
-                lambda: warehouse.quarantine.reject(docs, reason, F.col("line"), load),
-            )
-            warehouse.fact.merge_small_loads()
-            # Documents go last, so that a search never finds a post that SQL cannot.
-            warehouse.sql_fact.refresh()
-            warehouse.documents.upsert(documents.valid_docs(docs), load)
-            warehouse.update_index(docs, load)
-            if self.receiver:
-                self._send_winners(documents.valid_docs(docs))
+        docs = documents.validate_docs(
+            documents.build_search_docs(lines, keep=[*schemas.LINEAGE, "malformed", "line"])
+        )
+        reason = F.when(F.col("malformed"), "malformed").otherwise(missing_field_reason())
+        report, *_ = run_together(
+            self.spark,
+            lambda: LoadReport.count(docs, reason),
+            lambda: warehouse.fact.load(fact_rows(lines.where("NOT malformed")), load),
+            lambda: warehouse.archive.add_lines(lines, load),
+            lambda: warehouse.quarantine.reject(docs, reason, F.col("line"), load),
+        )
+        warehouse.fact.merge_small_loads()
+        # Documents go last, so that a search never finds a post that SQL cannot.
+        warehouse.sql_fact.refresh()
+        warehouse.documents.upsert(documents.valid_docs(docs), load)
+        warehouse.update_index(docs, load)
+        if self.receiver:
+            self._send_winners(documents.valid_docs(docs))
         warehouse.quarantine.announce(f"warehouse batch {load.number}", report)
         self._run_report += report
 
@@ -90,3 +93,12 @@ class WarehouseLoader(StreamJob):
         current = self.warehouse.documents.lookup(docs)
         winners = current.join(docs, list(schemas.LINEAGE), "left_semi")
         deliver(winners.select(*schemas.SEARCH_DOCUMENT), self.receiver, self.batch_size)
+
+
+@contextmanager
+def _parsed(text: DataFrame, load: Load) -> Iterator[tuple[DataFrame, Load]]:
+    """The lines of one load, numbered, parsed and cached for the length of a block."""
+    with cached(with_row_numbers(text)) as rows:
+        scanned = posts.scan_file_lines(number_lines(rows))
+        with cached(posts.add_local_time_keys(scanned)) as lines:
+            yield lines, load

@@ -1,12 +1,14 @@
 """The stored search and sentiment collections: one current document per id."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens import schemas
 from postlens.operators import documents
 from postlens.operators.posts import RESTORED, with_lineage
-from postlens.runtime import run_together
+from postlens.runtime import cached, run_together
 from postlens.schemas import Schema
 from postlens.sources.keyed import KeyedTable
 from postlens.sources.table import Load
@@ -40,7 +42,8 @@ class Collection(KeyedTable):
         self.deleted = DeletedPosts(spark, self.log.path, post_id)
 
     def upsert(self, rows: DataFrame, load: Load | None = None) -> None:
-        super().upsert(self.deleted.exclude(rows), load)
+        with cached(rows) if self.deleted.is_long() else nullcontext():
+            super().upsert(self.deleted.exclude(rows), load)
 
     def delete_posts(self, ids: DataFrame) -> None:
         """Remove every version of the documents of each post ``id``, and refuse later ones."""

@@ -11,6 +11,9 @@ from postlens.runtime import materialize
 from postlens.sources.keyed import KeyedTable
 from postlens.sources.table import Table
 
+# A list of deleted posts that is stored in at most this many bytes is broadcast whole.
+MAX_BROADCAST_BYTES = 2 << 20
+
 
 def noticed_posts(file_lines: DataFrame, messages: DataFrame | None = None) -> DataFrame:
     """The distinct post ``id`` values that notices in raw lines or topic messages name."""
@@ -41,11 +44,22 @@ class DeletedPosts:
         """The rows of deleted posts."""
         return rows.join(self._ids.log.read(), F.expr(f"{self.post_id} = deleted_id"), "left_semi")
 
+    def is_long(self) -> bool:
+        """Whether the list has outgrown a broadcast."""
+        return sum(folder.size for folder in self._ids.log.folders()) > MAX_BROADCAST_BYTES
+
     def exclude(self, rows: DataFrame) -> DataFrame:
-        """The other rows. Only the parts of the list that are near their ids are read."""
+        """The other rows, in one pass over them unless the list ``is_long``.
+
+        Of a long list only the parts near their ids are read. Finding those takes further passes,
+        so rows that are costly to compute should then be cached.
+        """
         if not self._ids.log.folders():
             return rows
-        listed = self._ids.lookup(rows.selectExpr(f"{self.post_id} AS deleted_id"))
+        if self.is_long():
+            listed = self._ids.lookup(rows.selectExpr(f"{self.post_id} AS deleted_id"))
+        else:
+            listed = F.broadcast(self._ids.log.read())
         return rows.join(listed, F.expr(f"{self.post_id} = deleted_id"), "left_anti")
 
     def purge(self, table: Table, lay_out: Callable[[DataFrame], DataFrame]) -> None:

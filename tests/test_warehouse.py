@@ -1,19 +1,23 @@
 import json
+import threading
+from contextlib import contextmanager
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from postlens import schemas
 from postlens.operators.documents import valid_docs
-from postlens.operators.posts import file_deliveries, staged_deliveries
+from postlens.operators.posts import file_deliveries, scan_file_lines, staged_deliveries
 from postlens.operators.search import Searches, most_relevant
 from postlens.plans import search_sql
+from postlens.runtime import use_in_turn
 from postlens.sources import table
 from postlens.sources.inputs import read_table
 from postlens.sources.landing import LandingFolder
 from postlens.sources.table import Load
 from postlens.streaming.loader import WarehouseLoader
-from postlens.warehouse import maintenance
+from postlens.warehouse import deletions, maintenance
 from postlens.warehouse.collections import logged_docs, search_docs
 from postlens.warehouse.deletions import noticed_posts
 from postlens.warehouse.fact import FactTable, fact_rows
@@ -172,6 +176,27 @@ def test_only_complete_notices_with_a_whole_id_count(spark):
     assert rows_of(noticed_posts(lines)) == [(-2,), (1,)]
 
 
+def test_a_notice_counts_whichever_letter_of_its_key_is_an_escape(spark):
+    keys = ["delete".replace(letter, f"\\u{ord(letter):04X}") for letter in "delt"]
+    notices = [f'{{"{key}": {{"status": {{"id": {n}}}}}}}' for n, key in enumerate(keys)]
+    lines = frame(spark, zip(notices), {"line": "STRING"})
+    assert rows_of(noticed_posts(lines)) == [(0,), (1,), (2,), (3,)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_documents_are_computed_once_after_a_deletion(
+    spark, warehouse, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(deletions, "MAX_BROADCAST_BYTES", broadcast_bytes, raising=False)
+    computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: computed.add(1) or value).asNondeterministic()
+    docs = search_docs(deliveries(spark, [post(1), post(2), post(3)]))
+    warehouse.documents.delete_posts(frame(spark, [(2,)], {"id": "BIGINT"}))
+    warehouse.documents.upsert(docs.withColumn("id", counted("id")))
+    assert rows_of(warehouse.documents.read(), "id") == [("1-20160301",), ("3-20160301",)]
+    assert computed.value == 3
+
+
 def test_a_deleted_post_leaves_every_table_and_never_returns(spark, warehouse, tmp_path):
     posts = [post(1), post(1, at=NEXT_DAY), post(2), post(3, at=minutes(9_000)), {}]
     feed = frame(spark, staged(posts), schemas.STAGED_POST)
@@ -241,6 +266,51 @@ def test_a_run_over_budget_is_reported_but_keeps_its_good_rows(spark, warehouse,
     assert WarehouseLoader(warehouse, landing).run_once() == LoadReport(0, 0)
 
 
+def test_the_next_files_are_parsed_while_a_batch_is_stored(spark, warehouse, tmp_path, monkeypatch):
+    landing = LandingFolder(spark, str(tmp_path / "landing"), max_files=1)
+    files = [(f"FlumeData.{n}", 1, json.dumps(post(n)), NOON) for n in (1, 2)]
+    landing.restore(frame(spark, files, schemas.LANDING_LINE))
+    parsing, load_facts = [threading.Event(), threading.Event()], warehouse.fact.load
+
+    def scan(lines):
+        next(event for event in parsing if not event.is_set()).set()
+        return scan_file_lines(lines)
+
+    def load_once_both_are_parsing(rows, part):
+        assert parsing[1].wait(20)
+        return load_facts(rows, part)
+
+    monkeypatch.setattr("postlens.operators.posts.scan_file_lines", scan)
+    monkeypatch.setattr(warehouse.fact, "load", load_once_both_are_parsing)
+    assert WarehouseLoader(warehouse, landing).run_once() == LoadReport(2, 0)
+    assert rows_of(warehouse.fact.read(), "id") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("failing", ["enter", "use"])
+def test_a_failed_turn_closes_everything_and_ends_the_later_ones(spark, failing):
+    still_open, used = set(), []
+
+    @contextmanager
+    def opened(n):
+        if (failing, n) == ("enter", 2):
+            raise InterruptedError
+        still_open.add(n)
+        try:
+            yield n
+        finally:
+            still_open.remove(n)
+
+    def use(n):
+        assert {n} <= still_open <= {n, n + 1}
+        if (failing, n) == ("use", 2):
+            raise InterruptedError
+        used.append(n)
+
+    with pytest.raises(InterruptedError):
+        use_in_turn(spark, map(opened, range(5)), use)
+    assert (used, still_open) == ([0, 1], set())
+
+
 def test_a_replaced_document_stops_matching_and_compaction_drops_its_postings(spark, tmp_path):
     index = PostingsIndex(spark, str(tmp_path), fields=["text"])
     for version, text in [(1, "old"), (3, "new"), (2, "stale"), (3, "new")]:
